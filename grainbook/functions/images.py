@@ -64,20 +64,24 @@ def with_parsed_image(entries: DataFrame, side: str) -> DataFrame:
     A value is readable if it is a JSON array of exactly one object, in which every key of a value column is left
     out, null or of the column's type. Other keys are ignored.
     """
-    text, keys = f"{side}_value", {column: f"_parsed[0][0].{json_key(column.name)}" for column in HARVEST_VALUES}
+    text = f"{side}_value"
     # Spark's parser overlooks whatever follows a complete value. So the value goes into an array, followed by an
-    # object with its hash, and counts only if that object comes out second and last.
+    # object with its hash, and counts only if that seal comes out second.
     sealed = F.expr(f"""concat('[', {text}, ',[{{"FieldId":', xxhash64({text}), '}}]]')""")
     schema = f"array<array<struct<{', '.join(f'{json_key(name)} variant' for name in VALUE_COLUMNS)}>>>"
-    is_whole = f"""size(_parsed) = 2 AND size(_parsed[0]) = 1 AND size(_parsed[1]) = 1 AND _parsed[0][0] IS NOT NULL
-        AND TRY_CAST(_parsed[1][0].FieldId AS bigint) = xxhash64({text})"""
+    is_sealed = f"TRY_CAST(get(get(_parsed, 1), 0).FieldId AS bigint) = xxhash64({text})"
+    only_object = f"if({is_sealed} AND size(get(_parsed, 0)) = 1, get(get(_parsed, 0), 0), NULL)"
+
+    keys = {column: f"_object.{json_key(column.name)}" for column in HARVEST_VALUES}
     typed = ", ".join(f"{_typed(value, column)} AS {column.name}" for column, value in keys.items())
     all_fit = " AND ".join(
         f"(_typed.{column.name} IS NOT NULL OR {value} IS NULL OR is_variant_null({value}))"
         for column, value in keys.items()
     )
-    parsed = entries.withColumn("_parsed", F.from_json(sealed, schema, _READ_OPTIONS)).withColumn(
-        "_typed", F.expr(f"if({is_whole}, struct({typed}), NULL)")
+    parsed = (
+        entries.withColumn("_parsed", F.from_json(sealed, schema, _READ_OPTIONS))
+        .selectExpr("*", f"{only_object} AS _object")
+        .selectExpr("*", f"struct({typed}) AS _typed")
     )
-    readable = F.expr(f"if(_typed IS NOT NULL AND {all_fit}, _typed, NULL)")
-    return with_column_once(parsed, side, readable).drop("_parsed", "_typed")
+    readable = F.expr(f"if(_object IS NOT NULL AND {all_fit}, _typed, NULL)")
+    return with_column_once(parsed, side, readable).drop("_parsed", "_object", "_typed")

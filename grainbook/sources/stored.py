@@ -11,6 +11,7 @@ and a merge costs what it changes rather than what the table holds. A write with
 it, as a restarted job does, changes nothing. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,12 +119,15 @@ class StoredTable:
         return self._scan(parts)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
+        paths = [folders.as_pattern(part.path) for part in parts]
         if self._schema is None:
-            self._schema = self.spark.read.parquet(parts[-1].path).drop(_DELETED).schema
+            self._schema = self.spark.read.parquet(paths[-1]).drop(_DELETED).schema
         reader = self.spark.read.schema(StructType([*self._schema, *_BOOKKEEPING]))
-        return reader.option("basePath", self.path).parquet(*(part.path for part in parts))
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        if label and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+            raise ValueError(f"The label {label!r} may only have letters, digits, '_', '.' and '-'")
         written = [part for part in self._parts() if part.label == label] if label else []
         if not written:
             # A stopped write leaves its folder behind, and its number is not used again.

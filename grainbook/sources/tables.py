@@ -49,7 +49,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 @lru_cache(maxsize=256)
 def _schema_as_of(spark: SparkSession, path: str, modified_at: int) -> StructType:
     """Reading a Parquet footer takes a Spark job, so it is done again only when the path has changed."""
-    return spark.read.parquet(path).schema
+    return spark.read.parquet(folders.as_pattern(path)).schema
 
 
 def stored_schema(spark: SparkSession, source: str, spec: TableSpec) -> StructType:
@@ -60,7 +60,7 @@ def stored_schema(spark: SparkSession, source: str, spec: TableSpec) -> StructTy
 
 def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     reader = spark.read.schema(stored_schema(spark, source, spec))
-    return conform(reader.parquet(table_path(source, spec)), spec)
+    return conform(reader.parquet(folders.as_pattern(table_path(source, spec))), spec)
 
 
 def read_tables(spark: SparkSession, source: str, *specs: TableSpec) -> list[DataFrame]:

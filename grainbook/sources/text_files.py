@@ -11,7 +11,12 @@ _SPLIT = ["file_name", "split_start"]
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the folder's files as a stream, whose batches ``numbered_lines`` takes."""
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(folder))
-    return text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split_start", "value AS line_text")
+    return text.selectExpr(
+        # Spark gives the name as part of a URL.
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
+    )
 
 
 def numbered_lines(lines: DataFrame, after_id: int) -> DataFrame:
