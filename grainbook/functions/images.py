@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainbook.operators.frames import with_column_once
-from grainbook.sources.schemas import HARVEST_VALUES, TEXT, TIME, VALUE_COLUMNS, ColumnSpec
+from grainbook.sources.schemas import HARVEST_VALUES, ID, TEXT, TIME, VALUE_COLUMNS, ColumnSpec
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _JSON_PATTERNS = {"date": DATE_PATTERN, TIME: rf"{DATE_PATTERN}T{CLOCK_PATTERN}(\.[0-9]+)?"}
+_JSON_KINDS = {TEXT: "'STRING'", ID: "'BIGINT', 'DECIMAL(%,0)'"}
+_ANY_NUMBER = "'DECIMAL%', 'BIGINT', 'DOUBLE'"
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
     "dateFormat": "yyyy-MM-dd",
@@ -35,7 +37,7 @@ def feed_image(side: str) -> Column:
 
 def change_type() -> Column:
     """The kind of a change in the feed, told by the images that it has."""
-    return F.expr("CASE WHEN new_field_id IS NULL THEN 'DELETE' WHEN old_field_id IS NULL THEN 'INSERT' ELSE 'UPDATE' END")
+    return F.expr("if(new_field_id IS NULL, 'DELETE', if(old_field_id IS NULL, 'INSERT', 'UPDATE'))")
 
 
 def image_json(image: str, yield_bushels: Column | None = None) -> Column:
@@ -50,12 +52,10 @@ def image_json(image: str, yield_bushels: Column | None = None) -> Column:
 
 def _typed(value: str, column: ColumnSpec) -> str:
     """SQL for a JSON value, held as a variant, in its column's type; null if it has another kind or doesn't fit."""
-    text = f"CAST({value} AS string)"
+    kind, cast = f"schema_of_variant({value})", f"TRY_CAST({value} AS {column.type})"
     if column.type in _JSON_PATTERNS:
-        has_form = rf"{text} RLIKE r'^{_JSON_PATTERNS[column.type]}\z'"
-    else:
-        has_form = f"schema_of_variant({value}) {'=' if column.type == TEXT else '!='} 'STRING'"
-    return f"if({has_form}, TRY_CAST({text} AS {column.type}), NULL)"
+        return rf"if(CAST({value} AS string) RLIKE r'^{_JSON_PATTERNS[column.type]}\z', {cast}, NULL)"
+    return f"if({kind} LIKE ANY ({_JSON_KINDS.get(column.type, _ANY_NUMBER)}), {cast}, NULL)"
 
 
 def with_parsed_image(entries: DataFrame, side: str) -> DataFrame:

@@ -31,6 +31,17 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def narrowed(table: DataFrame, batch: DataFrame, *on: str) -> DataFrame:
+    """A table that is about to be searched for a batch's keys, without the other keys if that saves its shuffle.
+
+    Spark can't broadcast the kept side of an outer join, so a small batch would otherwise shuffle a huge table.
+    """
+    keys = batch.select(*on)
+    if fits_broadcast(keys) and not fits_broadcast(table):
+        return table.join(F.broadcast(keys), list(on), "left_semi")
+    return table
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
     wanted = keys.selectExpr(*(f"{name} AS _key_{name}" for name in on))
     return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in on)), how)
@@ -55,17 +66,16 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join many facts to a dimension that has at most one row per key; ``how`` is inner, left or full.
 
-    A dimension that fits is broadcast. Otherwise a sample of the facts finds their hot keys, null included. Those
-    facts stay where they are and meet a broadcast of at most ``MAX_HOT_KEYS`` dimension rows, while the rest is
-    shuffled. The sample only chooses a row's way; the result is always that of the plain join. The facts may be
-    read three times, so they should be cheap to compute.
+    A dimension that fits is broadcast, and facts that would fit are too few to be skewed. Otherwise a sample of the
+    facts finds their hot keys, null included. Those facts stay where they are and meet a broadcast of at most
+    ``MAX_HOT_KEYS`` dimension rows, while the rest is shuffled. The sample only chooses a row's way; the result is
+    always that of the plain join. The facts may be read three times, so they should be cheap to compute.
     """
     on = [on] if isinstance(on, str) else on
-    if how == "full":
-        if fits_broadcast(facts):
-            return facts.join(dimension, on, how)
-    elif fits_broadcast(dimension):
+    if how != "full" and fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
+    if fits_broadcast(facts):
+        return facts.join(dimension if how == "full" else narrowed(dimension, facts, *on), on, how)
 
     hot = _hot_keys(facts, on)
     if hot.isEmpty():

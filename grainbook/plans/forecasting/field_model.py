@@ -5,65 +5,83 @@ shrunk towards zero where there is little to go by. These offsets grow with the
 are aggregated and joined, not coefficients.
 """
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainbook.operators.frames import run_together, summarize
 from grainbook.operators.joins import lookup, measured
+from grainbook.sources.folders import as_pattern
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
 
-# Traits come from free text. The most frequent ones get a coefficient, and the offsets take up the rest.
+# Traits come from free text. The most widespread ones get a coefficient, and the offsets take up the rest.
 _MAX_TRAITS = 256
 # An offset is the mean of its residuals and of this many imagined ones that are zero.
-_MEMBER_SHRINKAGE = 2.0
-_FIELD_SHRINKAGE = 2.0
+_SHRINKAGE = 2
+
+
+@dataclass(frozen=True)
+class SharedEffects:
+    """A linear model on an array of texts, ``traits``, and on some numeric columns."""
+
+    intercept: float
+    by_trait: dict[str, float]
+    by_number: dict[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, numbers: list[str]) -> "SharedEffects":
+        """Least squares on the mean ``label`` of equal examples, weighted by their count, fits as on all of them."""
+        cells = materialize(summarize(examples, ["traits", *numbers], "avg(label) AS label", "count(*) AS weight"))
+        if cells.isEmpty():
+            return cls(0.0, {}, {})
+        traits = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS).fit(cells)
+        features = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
+        regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
+        fitted = regression.fit(features.transform(traits.transform(cells)))
+        slopes = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(traits.vocabulary, slopes[len(numbers) :])), dict(zip(numbers, slopes)))
+
+    def prediction(self) -> Column:
+        """The model as a plain expression, which is far cheaper per row than a feature vector."""
+        effects = F.from_json(F.lit(json.dumps(self.by_trait)), "map<string, double>")
+        start = sum((F.col(name) * slope for name, slope in self.by_number.items()), F.lit(self.intercept))
+        return F.aggregate("traits", start, lambda total, trait: total + F.zeroifnull(F.try_element_at(effects, trait)))
 
 
 @dataclass(frozen=True)
 class FieldModel:
-    """Its examples have a ``field_id``, an array of texts ``traits``, some numbers, and for training a ``label``."""
+    """Its examples have a ``field_id``, the inputs of the ``SharedEffects``, and for training a ``label``."""
 
-    shared: PipelineModel
+    shared: SharedEffects
     member_offsets: DataFrame
     field_offsets: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, numbers: list[str], fields: DataFrame) -> "FieldModel":
-        """Learn from the examples. Without any, the model predicts zero."""
-        examples = materialize(examples.select("field_id", "traits", *numbers, "label"))
-        if examples.isEmpty():
-            zeros = [f"0D AS {name}" for name in (*numbers, "label")]
-            examples = examples.sparkSession.range(1).selectExpr("id AS field_id", "array('') AS traits", *zeros)
-        shared = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_MAX_TRAITS),
-                VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
-                LinearRegression(solver="normal", regParam=0.001),
-            ]
-        ).fit(examples)
-
-        residuals = summarize(shared.transform(examples), ["field_id"], "avg(label - prediction) AS mean", "count(*) AS n")
-        residuals = materialize(
-            residuals.join(fields.select("field_id", "member_id"), "field_id", "left").selectExpr(
-                "field_id", "member_id", "mean", f"n / (n + {_FIELD_SHRINKAGE}D) AS trust"
-            )
+        """Learn from the examples in two aggregating scans. Without any, the model predicts zero."""
+        shared = SharedEffects.fit(examples, numbers)
+        by_field = summarize(
+            examples.withColumn("expected", shared.prediction()),
+            ["field_id"],
+            "avg(label - expected) AS residual",
+            f"count(*) / (count(*) + {_SHRINKAGE}) AS trust",
         )
-        members = summarize(
+        residuals = materialize(by_field.join(fields.select("field_id", "member_id"), "field_id", "left"))
+        member_offsets = summarize(
             residuals.where("member_id IS NOT NULL"),
             ["member_id"],
-            f"sum(trust * mean) / (sum(trust) + {_MEMBER_SHRINKAGE}D) AS member_offset",
+            f"sum(trust * residual) / (sum(trust) + {_SHRINKAGE}) AS member_offset",
         )
-        own = lookup(residuals, members, "member_id").selectExpr(
-            "field_id", "trust * (mean - coalesce(member_offset, 0)) AS field_offset"
+        field_offsets = lookup(residuals, member_offsets, "member_id").selectExpr(
+            "field_id", "trust * (residual - coalesce(member_offset, 0)) AS field_offset"
         )
-        return cls(shared, members, own)
+        return cls(shared, member_offsets, field_offsets)
 
     def predict(self, examples: DataFrame, fields: DataFrame) -> DataFrame:
         """Add a ``prediction``. Traits, members and fields that the model has never seen add nothing to it."""
@@ -72,26 +90,30 @@ class FieldModel:
             .join(self.field_offsets, "field_id", "full")
             .selectExpr("field_id", "coalesce(member_offset, 0) + coalesce(field_offset, 0) AS offset")
         )
-        predicted = self.shared.transform(lookup(examples, measured(offsets), "field_id"))
-        return predicted.selectExpr(*examples.columns, "prediction + coalesce(offset, 0) AS prediction")
+        prediction = self.shared.prediction() + F.zeroifnull("offset")
+        return lookup(examples, measured(offsets), "field_id").select(*examples.columns, prediction.alias("prediction"))
 
     def save(self, store: Store, name: str) -> None:
-        """Write the model to a new folder, and only then make it the current one of its name."""
-        folder = f"model_files/{name}-{uuid.uuid4().hex}"
+        """Write the offsets to a new folder, and only then make this the current model of its name."""
+        folder = f"model_offsets/{name}-{uuid.uuid4().hex}"
         run_together(
             store.spark,
-            lambda: self.shared.save(f"{store.root}/{folder}/shared"),
-            lambda: self.member_offsets.write.parquet(f"{store.root}/{folder}/member_offsets"),
-            lambda: self.field_offsets.write.parquet(f"{store.root}/{folder}/field_offsets"),
+            lambda: self.member_offsets.write.parquet(f"{store.root}/{folder}/members"),
+            lambda: self.field_offsets.write.parquet(f"{store.root}/{folder}/fields"),
+        )
+        entry = store.spark.range(0, 1, numPartitions=1).select(
+            F.lit(name).alias("name"),
+            F.lit(json.dumps(asdict(self.shared))).alias("shared_effects"),
+            F.lit(folder).alias("offsets_folder"),
+            F.localtimestamp().alias("trained_at"),
         )
-        entry = {"name": F.lit(name), "folder": F.lit(folder), "trained_at": F.localtimestamp()}
-        store["models"].upsert(store.spark.range(0, 1, numPartitions=1).withColumns(entry).drop("id"))
+        store["models"].upsert(entry)
 
     @classmethod
     def load(cls, store: Store, name: str) -> "FieldModel":
         entry = store["models"].read().where(F.col("name") == name).first()
         if entry is None:
             raise FileNotFoundError(f"No {name} model has been trained in {store.root}")
-        folder, reader = f"{store.root}/{entry.folder}", store.spark.read
-        offsets = (reader.parquet(f"{folder}/{level}_offsets") for level in ("member", "field"))
-        return cls(PipelineModel.load(f"{folder}/shared"), *offsets)
+        folder = as_pattern(f"{store.root}/{entry.offsets_folder}")
+        offsets = (store.spark.read.parquet(f"{folder}/{level}") for level in ("members", "fields"))
+        return cls(SharedEffects(**json.loads(entry.shared_effects)), *offsets)

@@ -17,9 +17,9 @@ def contact_links(accounts: DataFrame) -> DataFrame:
 
     That connects the same accounts as all pairs would, with n - 1 edges for a contact that n accounts share.
     """
-    contacts = accounts.selectExpr(
-        "member_id", "posexplode(array(lower(trim(email)), regexp_replace(phone_number, '[^0-9]', ''))) AS (kind, contact)"
-    ).where("contact != ''")
+    email_and_phone = "array(lower(trim(email)), regexp_replace(phone_number, '[^0-9]', ''))"
+    listed = accounts.selectExpr("member_id", f"posexplode({email_and_phone}) AS (kind, contact)")
+    contacts = listed.where("contact != ''")
     holders = summarize(contacts, _CONTACT, "min(member_id) AS lowest_id", "count(*) AS accounts")
     shared = lookup(contacts, measured(holders.where("accounts > 1")), _CONTACT, "inner")
     return shared.where("member_id != lowest_id").selectExpr("member_id AS a", "lowest_id AS b")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grainbook.functions.checks import first_that_applies
 from grainbook.operators.frames import run_together, summarize, union_all
-from grainbook.operators.joins import lookup, measured
+from grainbook.operators.joins import lookup, measured, narrowed
 from grainbook.operators.ordering import Ordering
 from grainbook.plans.migration.screening import declared_faults
 from grainbook.sources.schemas import ACCOUNT_COLUMNS, MEMBER_ACCOUNTS, MEMBER_UPDATES
@@ -23,6 +23,7 @@ def judge_applicants(applicants: DataFrame, accounts: DataFrame, enrolled_before
     the same whether that applicant came in this run or in one before.
     """
     checked = applicants.withColumn("fault", first_that_applies(declared_faults(MEMBER_ACCOUNTS)))
+    accounts = narrowed(accounts, applicants, "member_number")
     claims = union_all(
         [
             checked.where("fault IS NULL").selectExpr("member_number", "update_id", "NULL AS refusal"),
@@ -60,7 +61,7 @@ def enroll_new_members(spark: SparkSession, source: str, target: str | None = No
     store = Store(spark, target)
     store["member_accounts"].start_from(snapshot)
     decisions = store["enrollments"]
-    last_intake = decisions.read().agg(F.max("intake")).first()[0] if decisions.exists() else None
+    last_intake = decisions.highest("intake")
     if last_intake:
         _carry_out(store, last_intake)
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainbook.operators.joins import narrowed
 from grainbook.operators.latest import latest_per_key
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import MEMBER_ACCOUNTS, MEMBER_UPDATES
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_table, stream_table
+from grainbook.sources.tables import read_table
 
 # In a struct, null sorts first: an undated version is the oldest, and on a tie the account row loses to any update.
 _RECENCY = "struct(modified_date, update_id)"
@@ -21,17 +22,19 @@ def winning_updates(updates: DataFrame, accounts: DataFrame, applied: DataFrame
     kept = ["member_id", f"{_RECENCY} AS standing", "created_date", "origin"]
     versions = accounts.selectExpr("*", "CAST(NULL AS bigint) AS update_id", "'updated' AS origin").selectExpr(*kept)
     if applied is not None:
-        versions = latest_per_key(versions.unionByName(applied.selectExpr(*kept)), ["member_id"], "standing")
+        versions = versions.unionByName(applied.selectExpr(*kept))
     return (
         latest_per_key(updates.where("member_id IS NOT NULL"), ["member_id"], _RECENCY)
-        .join(versions, "member_id", "left")
+        .join(latest_per_key(narrowed(versions, updates, "member_id"), ["member_id"], "standing"), "member_id", "left")
         .where(f"standing IS NULL OR {_RECENCY} > standing")
         .fillna({"origin": "inserted"})
         .drop("standing")
     )
 
 
-def sync_member_accounts(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def sync_member_accounts(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Merge the extract files that no earlier run has read into ``member_accounts``, and return the accounts.
 
     A target without accounts starts from the source's. The version with the latest ``modified_date`` wins. Applied
@@ -48,6 +51,6 @@ def sync_member_accounts(spark: SparkSession, source: str, target: str | None =
         logged = applied.append(winners, label)
         accounts.upsert(logged.select(*MEMBER_ACCOUNTS.names, "is_deleted"), delete_if="is_deleted", label=label)
 
-    follow(stream_table(spark, source, MEMBER_UPDATES, pace.files_per_batch), applied, merge, pace)
+    follow(stream_table(spark, source, MEMBER_UPDATES, pace), applied, merge, pace)
     origins = applied.read().select("member_id", "origin").distinct()
     return accounts.read().join(origins, "member_id", "left").fillna({"origin": "kept"})

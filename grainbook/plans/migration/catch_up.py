@@ -7,7 +7,7 @@ arrival and the old images don't.
 from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.functions.units import stored_yield
-from grainbook.operators.joins import measured
+from grainbook.operators.joins import measured, narrowed
 from grainbook.operators.latest import latest_per_key
 from grainbook.sources.schemas import HARVEST_CHANGES, HARVESTS, TARGET_HARVESTS, VALUE_COLUMNS
 from grainbook.sources.scratch import materialize
@@ -16,11 +16,6 @@ from grainbook.sources.stored import KeyedTable
 from grainbook.sources.tables import read_tables
 
 
-def with_stored_yield(harvests: DataFrame) -> DataFrame:
-    """Harvests in the target's form."""
-    return harvests.withColumn("yield_bushels", stored_yield()).select(*TARGET_HARVESTS.names)
-
-
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each changed harvest's final state: ``last_change_id``, ``is_deleted``, and unless deleted the target's columns.
 
@@ -43,10 +38,10 @@ def with_changes_applied(harvests: DataFrame, deciding: DataFrame) -> DataFrame:
     return untouched.unionByName(deciding.where("NOT is_deleted").select(*harvests.columns))
 
 
-def _not_superseded(deciding: DataFrame, applied: KeyedTable) -> DataFrame:
-    before = applied.read_or_empty(deciding).selectExpr("harvest_id", "last_change_id AS applied_id")
-    compared = deciding.join(before, "harvest_id", "left")
-    return compared.where("applied_id IS NULL OR applied_id < last_change_id").drop("applied_id")
+def newer_than(states: DataFrame, known: KeyedTable) -> DataFrame:
+    """The harvests' states that stem from a later change than their ``known`` row, with that row as ``before``."""
+    before = narrowed(known.read_or_empty(states), states, "harvest_id").selectExpr("harvest_id", "struct(*) AS before")
+    return states.join(before, "harvest_id", "left").where("before IS NULL OR before.last_change_id < last_change_id")
 
 
 def apply_harvest_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -59,10 +54,10 @@ def apply_harvest_changes(spark: SparkSession, source: str, target: str | None =
     snapshot, changes = read_tables(spark, source, HARVESTS, HARVEST_CHANGES)
     store = Store(spark, target)
     harvests = store["harvests"]
-    harvests.start_from(with_stored_yield(snapshot))
+    harvests.start_from(snapshot.withColumn("yield_bushels", stored_yield()))
 
     applied = store["applied_harvest_changes"]
-    due = materialize(_not_superseded(deciding_changes(changes), applied))
-    harvests.upsert(due.drop("last_change_id"), delete_if="is_deleted")
+    due = materialize(newer_than(deciding_changes(changes), applied).drop("before"))
+    harvests.upsert(due, delete_if="is_deleted")
     applied.upsert(due.select("harvest_id", "last_change_id"))
-    return harvests.read().select(*TARGET_HARVESTS.names).join(applied.read(), "harvest_id", "left")
+    return harvests.read().select(*TARGET_HARVESTS.names, "last_change_id")

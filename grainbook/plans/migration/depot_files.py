@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grainbook.functions.checks import any_null, any_overlong, first_that_applies
 from grainbook.functions.delimited import split_line, strictly_typed, unquoted
 from grainbook.operators.frames import run_together, summarize
-from grainbook.operators.joins import lookup, measured
+from grainbook.operators.joins import lookup, measured, narrowed
 from grainbook.sources.feeds import Pace, follow
 from grainbook.sources.schemas import HARVEST_EXPORT_LINES, HARVESTS
 from grainbook.sources.scratch import materialize
@@ -48,7 +48,7 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Stage or quarantine each line that is no header and has no verdict yet, and return all verdicts so far."""
     staging, quarantine = store["staged_harvests"], store.quarantine("staged_harvests")
     parsed = materialize(parsed_lines(quarantine.unseen(staging.unseen(lines.where("line_no > 1")))))
-    judged = _with_outcome(parsed, staging.read_or_empty(parsed))
+    judged = _with_outcome(parsed, narrowed(staging.read_or_empty(parsed), parsed, "harvest_id"))
     run_together(
         store.spark,
         lambda: staging.append(judged.where("outcome = 'loaded'").select(*_ORIGIN, *HARVESTS.names)),
@@ -76,8 +76,7 @@ def load_harvest_files(spark: SparkSession, source: str, target: str | None = No
     received = store["harvest_export_lines"]
 
     def receive(batch: DataFrame, label: str) -> None:
-        last_id = received.read().agg(F.max("line_id")).first()[0] if received.exists() else None
-        received.append(numbered_lines(batch, after_id=last_id or 0), label)
+        received.append(numbered_lines(batch, after_id=received.highest("line_id") or 0), label)
 
-    follow(stream_lines(spark, source, pace.files_per_batch), received, receive, pace)
-    return load_lines(received.read_or_empty(spark.createDataFrame([], HARVEST_EXPORT_LINES.ddl)), store)
+    follow(stream_lines(spark, source, pace), received, receive, pace)
+    return load_lines(received.read(), store)

@@ -13,9 +13,8 @@ from grainbook.plans.validation.duckdb_sql import SOURCE_KEYS
 TARGET_VALUES = f"""field_id, crop_type_id, harvest_date, quantity, unit_type, {STORED_YIELD} AS yield_bushels,
     moisture_content, grade_code, created_date"""
 
-OVERLONG_ACCOUNT_COLUMN = (
-    "CASE " + " ".join(f"WHEN length({name}) > {limit} THEN '{name}'" for name, limit in ACCOUNT_LENGTHS.items()) + " END"
-)
+_OVERLONG_CASES = (f"WHEN length({name}) > {limit} THEN '{name}'" for name, limit in ACCOUNT_LENGTHS.items())
+OVERLONG_ACCOUNT_COLUMN = f"CASE {' '.join(_OVERLONG_CASES)} END"
 
 MIGRATE_MEMBER_ACCOUNTS_SQL = f"""
 WITH accounts AS (SELECT *, {OVERLONG_ACCOUNT_COLUMN} AS overlong FROM member_accounts)

@@ -3,13 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grainbook.functions.checks import first_that_applies
 from grainbook.functions.images import with_parsed_image
+from grainbook.functions.units import stored_yield
 from grainbook.operators.frames import run_together, summarize
 from grainbook.operators.latest import latest_per_key
-from grainbook.plans.migration.catch_up import with_stored_yield
+from grainbook.plans.reconciliation.pairing import paired_rows
 from grainbook.plans.validation.acceptance import MigrationRejected
 from grainbook.sources.schemas import HARVESTS, LEGACY_AUDIT_LOG, MIGRATED_HARVESTS
 from grainbook.sources.scratch import materialize
@@ -19,15 +19,18 @@ from grainbook.sources.tables import read_tables
 
 def repair_actions(harvests: DataFrame, migrated: DataFrame) -> DataFrame:
     """Per id that is wrong in the copy: the ``action``, the number of its rows to remove, and the right row."""
-    row = f"struct({', '.join(MIGRATED_HARVESTS.names[1:])})"
-    right = with_stored_yield(harvests).selectExpr("harvest_id", f"{row} AS right_row")
-    # An id with several rows is replaced whatever they hold, so any one of them will do.
-    found = summarize(migrated, ["harvest_id"], "count(*) AS copies", f"any_value({row}) AS found_row")
-    action = first_that_applies({"insert": "copies IS NULL", "delete": "right_row IS NULL"}, "replace")
+    due = stored_yield("source.quantity", "source.unit_type")
+    ids = summarize(
+        paired_rows(harvests, migrated).withColumn("due", due),
+        ["harvest_id", "source"],
+        "count(target) AS rows_removed",
+        "every(source <=> target AND due <=> yield_bushels) AS is_right",
+    )
+    action = first_that_applies({"insert": "rows_removed = 0", "delete": "source IS NULL"}, "replace")
     return (
-        right.join(found, "harvest_id", "full")
-        .where("copies > 1 OR right_row IS DISTINCT FROM found_row")
-        .select("harvest_id", action.alias("action"), F.expr("coalesce(copies, 0) AS rows_removed"), "right_row.*")
+        ids.where("rows_removed > 1 OR NOT is_right")
+        .select("harvest_id", action.alias("action"), "rows_removed", "source.*", due.alias("yield_bushels"))
+        .select("harvest_id", "action", "rows_removed", *MIGRATED_HARVESTS.names[1:])
     )
 
 

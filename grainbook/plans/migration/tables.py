@@ -23,9 +23,8 @@ from grainbook.sources.tables import read_table, read_tables
 
 def migrate_table(spark: SparkSession, source: str, target: str | None, spec: TableSpec) -> DataFrame:
     """Replace one target table and its quarantine, checking foreign keys against the source's parent tables."""
-    parents = {
-        parent.name: read_table(spark, source, parent) for parent in SOURCE_TABLES if parent.name in spec.parents.values()
-    }
+    parent_specs = [other for other in SOURCE_TABLES if other.name in spec.parents.values()]
+    parents = {parent.name: read_table(spark, source, parent) for parent in parent_specs}
     store = Store(spark, target)
     load(store, spec.name, screen(read_table(spark, source, spec), spec, **parents))
     return screened_rows(store, spec.name)
@@ -46,7 +45,7 @@ def migrate_member_accounts(spark: SparkSession, source: str, target: str | None
 
     A missing status becomes 'Active'; nothing else is changed. ``failed_column`` names what to correct.
     """
-    failed_column = F.coalesce(first_overlong(MEMBER_ACCOUNTS), F.expr("if(outcome = 'duplicate', 'member_number', NULL)"))
+    failed_column = F.when(F.col("outcome") == "duplicate", "member_number").otherwise(first_overlong(MEMBER_ACCOUNTS))
     return migrate_table(spark, source, target, MEMBER_ACCOUNTS).withColumn("failed_column", failed_column)
 
 
@@ -91,11 +90,12 @@ def migrate_commodity_prices(spark: SparkSession, source: str, target: str | Non
     quotes, crops = read_tables(spark, source, COMMODITY_PRICES, CROP_TYPES)
     store, name = Store(spark, target), COMMODITY_PRICES.name
     table, quarantine, progress = store[name], store.quarantine(name), store["commodity_prices_progress"]
-    copied_up_to = progress.read().agg(F.max("price_id")).first()[0] if progress.exists() else None
+    copied_up_to = progress.highest("price_id")
     if copied_up_to is not None:
         quotes = quotes.where(F.col("price_id") > copied_up_to)
 
     screened = screen(quarantine.unseen(table.unseen(quotes)), COMMODITY_PRICES, crop_types=crops)
     run_together(spark, lambda: table.append(accepted(screened, name)), lambda: quarantine.append(refused(screened)))
-    progress.append(quotes.selectExpr("max(price_id) AS price_id", "count(*) AS quotes", "localtimestamp() AS copied_at"))
+    reached = quotes.selectExpr("max(price_id) AS price_id", "count(*) AS quotes", "localtimestamp() AS copied_at")
+    progress.append(reached)
     return screened_rows(store, name)

@@ -61,10 +61,8 @@ def field_crop_history(spark: SparkSession, source: str) -> DataFrame:
     """
     by_year = "OVER (PARTITION BY field_id ORDER BY harvest_year)"
     by_year_of_crop = "OVER (PARTITION BY field_id, main_crop_id ORDER BY harvest_year)"
+    year_before = f"if(lag(harvest_year) {by_year} = harvest_year - 1, lag(main_crop_id) {by_year}, NULL)"
     run_start = f"max(if(years_since_grown = 1, NULL, harvest_year)) {by_year_of_crop}"
-    years = main_crops(read_table(spark, source, HARVESTS)).selectExpr(
-        "*", f"if(lag(harvest_year) {by_year} = harvest_year - 1, lag(main_crop_id) {by_year}, NULL) AS previous_crop_id"
-    )
-    return years.selectExpr("*", f"harvest_year - lag(harvest_year) {by_year_of_crop} AS years_since_grown").selectExpr(
-        *years.columns, f"harvest_year - {run_start} + 1 AS years_in_a_row", "years_since_grown"
-    )
+    years = main_crops(read_table(spark, source, HARVESTS)).selectExpr("*", f"{year_before} AS previous_crop_id")
+    spaced = years.selectExpr("*", f"harvest_year - lag(harvest_year) {by_year_of_crop} AS years_since_grown")
+    return spaced.selectExpr(*years.columns, f"harvest_year - {run_start} + 1 AS years_in_a_row", "years_since_grown")

@@ -18,14 +18,16 @@ FROM (
 GROUP BY month_start, crop_type_id"""
 
 RECONCILE_ROWS_SQL = f"""
-SELECT harvest_id, {VALUE_LIST}, count(*) FILTER (side = 1) AS source_copies, count(*) FILTER (side = 2) AS target_copies
+SELECT harvest_id, {VALUE_LIST},
+    count(*) FILTER (side = 1) AS source_copies, count(*) FILTER (side = 2) AS target_copies
 FROM (SELECT *, 1 AS side FROM harvests UNION ALL BY NAME SELECT *, 2 AS side FROM migrated_harvests)
 GROUP BY ALL HAVING source_copies != target_copies"""
 
 RECONCILE_COLUMNS_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(*) AS compared,
-    count(s.{name}) FILTER (t.{name} IS NULL) AS became_null, count(t.{name}) FILTER (s.{name} IS NULL) AS became_filled,
+    count(s.{name}) FILTER (t.{name} IS NULL) AS became_null,
+    count(t.{name}) FILTER (s.{name} IS NULL) AS became_filled,
     count(*) FILTER (s.{name} != t.{name}) AS changed,
     min(harvest_id) FILTER (s.{name} IS DISTINCT FROM t.{name}) AS first_harvest_id
 FROM harvests s JOIN migrated_harvests t USING (harvest_id)"""

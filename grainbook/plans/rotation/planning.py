@@ -21,8 +21,7 @@ _EMPTY_PLAN = f"named_struct('cost', CAST(0 AS decimal(24,6)), 'steps', {_NO_STE
 _STEP_SCORE = total_score(ruled_score("offer.crop_type_id"), "offer.current_price")
 
 # A soil's offers are the quoted crops, each with the best plan to follow it: at most the catalogue's size.
-_OFFERS = """collect_list(
-    if(current_price IS NOT NULL AND plan IS NOT NULL, struct(last_crop_id AS crop_type_id, current_price, plan), NULL))"""
+_OFFERS = "collect_list(if(plan IS NULL, NULL, struct(last_crop_id AS crop_type_id, current_price, plan)))"
 
 # A plan's cost is its negated score, so the least plan is the best, and of equals the one with the lowest crop ids.
 _BEST_PLAN = f"""array_min(transform(

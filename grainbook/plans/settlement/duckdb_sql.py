@@ -46,7 +46,8 @@ SELECT member_id, 2024 AS settlement_year, harvest_count, bad_grades, total_yiel
 FROM counts LEFT JOIN (SELECT * FROM ({MEMBER_SETTLEMENT_SQL}) WHERE settlement_year = 2024) USING (member_id)"""
 
 _PAYABLE_AFTER_CHANGES = f"""(
-SELECT * FROM {CHANGED_HARVESTS} WHERE crop_type_id IS NOT NULL AND harvest_date IS NOT NULL AND quantity IS NOT NULL)"""
+SELECT * FROM {CHANGED_HARVESTS}
+WHERE crop_type_id IS NOT NULL AND harvest_date IS NOT NULL AND quantity IS NOT NULL)"""
 
 SETTLEMENT_ADJUSTMENTS_SQL = f"""
 SELECT member_id, settlement_year, b.top_crop_id AS old_top_crop_id, a.top_crop_id AS new_top_crop_id,

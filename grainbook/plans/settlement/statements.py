@@ -62,9 +62,8 @@ def settlement_pro_rata(spark: SparkSession, source: str) -> DataFrame:
         "*", "total_payment * yield_so_far AS including", "total_payment * (yield_so_far - field_yield) AS excluding"
     )
     share = rounded_quotient("including", "total_yield", 32, 4) - rounded_quotient("excluding", "total_yield", 32, 4)
-    return weighted.select(
-        "field_id", "settlement_year", "member_id", "field_yield", share.try_cast("decimal(19,4)").alias("field_payment")
-    )
+    field_payment = share.try_cast("decimal(19,4)").alias("field_payment")
+    return weighted.select("field_id", "settlement_year", "member_id", "field_yield", field_payment)
 
 
 def member_top_crop(spark: SparkSession, source: str) -> DataFrame:

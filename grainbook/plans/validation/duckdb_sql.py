@@ -29,7 +29,9 @@ VALIDATE_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     f"""
 SELECT '{table}.{column}' AS check_name, count(value) FILTER (is_orphan) AS issue_count,
     count(DISTINCT value) FILTER (is_orphan) AS missing_parents, count(*) - count(value) AS null_count
-FROM (SELECT {column} AS value, {column} NOT IN (SELECT {SOURCE_KEYS[parent]} FROM {parent}) AS is_orphan FROM {table})"""
+FROM (
+    SELECT {column} AS value, {column} NOT IN (SELECT {SOURCE_KEYS[parent]} FROM {parent}) AS is_orphan
+    FROM {table})"""
     for table, column, parent in (
         ("farm_fields", "member_id", "member_accounts"),
         ("farm_fields", "current_crop_id", "crop_types"),
@@ -125,7 +127,8 @@ VALIDATE_MIGRATION_SQL = f"""
 WITH checks (check_name, issue_count) AS (
     SELECT 'row_count', abs((SELECT count(*) FROM harvests) - (SELECT count(*) FROM migrated_harvests))
     UNION ALL SELECT 'missing_ids', count(*) FROM harvests ANTI JOIN migrated_harvests USING (harvest_id)
-    UNION ALL SELECT 'extra_ids', count(DISTINCT harvest_id) FROM migrated_harvests ANTI JOIN harvests USING (harvest_id)
+    UNION ALL SELECT 'extra_ids', count(DISTINCT harvest_id)
+        FROM migrated_harvests ANTI JOIN harvests USING (harvest_id)
     UNION ALL SELECT 'repeated_ids', count(*)
         FROM (SELECT harvest_id FROM migrated_harvests GROUP BY harvest_id HAVING count(*) > 1)
     UNION ALL SELECT 'changed_ids', count(DISTINCT harvest_id)

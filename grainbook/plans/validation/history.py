@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grainbook.functions.checks import first_that_applies
 from grainbook.functions.images import feed_image, values, with_parsed_image
+from grainbook.operators.joins import narrowed
 from grainbook.operators.latest import latest_per_key
 from grainbook.operators.ordering import Ordering
 from grainbook.sources.schemas import HARVEST_CHANGES, HARVESTS, LEGACY_AUDIT_LOG, VALUE_COLUMNS
@@ -51,7 +52,7 @@ def validate_change_chain(spark: SparkSession, source: str) -> DataFrame:
     links = ["change_id", "harvest_id", "previous.change_id AS previous_change_id", "old"]
     later = chained.where("previous IS NOT NULL").selectExpr(*links, "previous.new AS state")
     # Only a harvest's first change meets the snapshot, so a disputed harvest is one row in this join.
-    snapshot = harvests.select("harvest_id", values().alias("state"))
+    snapshot = narrowed(harvests, changes, "harvest_id").select("harvest_id", values().alias("state"))
     first = chained.where("previous IS NULL").selectExpr(*links).join(snapshot, "harvest_id", "left")
 
     kinds = {"insert_over_live_row": "old IS NULL", "change_of_missing_row": "state IS NULL"}

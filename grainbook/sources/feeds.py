@@ -4,10 +4,15 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from grainbook.sources.folders import as_pattern
+from grainbook.sources.schemas import TableSpec
+from grainbook.sources.scratch import temporary_results
 from grainbook.sources.stored import StoredTable
+from grainbook.sources.tables import conform, stored_schema
 
 # State that grows with the data is kept on the executors' disks rather than their heaps, unless the session says
 # otherwise. Either way it is checkpointed to the target.
@@ -31,6 +36,25 @@ class Pace:
     files_per_batch: int = 10_000
 
 
+def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader for a feed that grows by new files. A file that was read must not change."""
+    # By default Spark overlooks a file that is a week older than the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, source: str, spec: TableSpec, pace: Pace) -> DataFrame:
+    """A source table as a stream of its files, with its declared columns. Its folder may still be empty."""
+    try:
+        schema = stored_schema(spark, source, spec)
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = spec.ddl
+    # The file source takes a plain path for a folder. As a pattern, it may be a single file too.
+    pattern = f"{as_pattern(str(source))}/{{{spec.name}}}.parquet"
+    return conform(file_stream(spark, pace).schema(schema).parquet(pattern), spec)
+
+
 def _start(feed: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
     """A stream takes a copy of the session's settings when it starts, so they can be put back right away."""
     conf = feed.sparkSession.conf
@@ -51,14 +75,19 @@ def follow(feed: DataFrame, into: StoredTable, handle: Callable[[DataFrame, str]
     that carry this label and were completed before the stop don't happen again.
     """
     stream_id: Future[str] = Future()
-    writer = (
-        feed.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{into.path}/_checkpoint")
-        .foreachBatch(lambda batch, number: handle(batch, f"{stream_id.result()}-{number}"))
-    )
-    stream = _start(feed, writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True))
+
+    def handle_batch(batch: DataFrame, number: int | str) -> None:
+        with temporary_results(feed.sparkSession):
+            handle(batch, f"{stream_id.result()}-{number}")
+
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = feed.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    stream = _start(feed, writer.option("checkpointLocation", f"{into.path}/_checkpoint"))
     stream_id.set_result(stream.id)
     try:
         stream.awaitTermination()
     finally:
         stream.stop()
+    if not into.exists():
+        # A feed without files has no batch, but the job's tables should be there all the same.
+        handle_batch(feed.sparkSession.createDataFrame([], feed.schema), "empty")

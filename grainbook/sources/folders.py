@@ -1,23 +1,20 @@
-"""Read-only questions about paths, answered by whichever file system Spark uses for them."""
+"""Questions about paths, answered by whichever file system Spark uses for them."""
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path as that takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def modified_at(spark: SparkSession, path: str) -> int:
     """The path's modification time in milliseconds."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     return file_system.getFileStatus(location).getModificationTime()
@@ -30,5 +27,5 @@ def as_pattern(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below a folder; none if the folder doesn't exist."""
-    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{as_pattern(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])

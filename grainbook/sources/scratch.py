@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainbook.sources.folders import locate
+
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the folder that ``spark.checkpoint.dir`` names.
@@ -25,4 +32,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, which cuts their lineage and tells Spark their true size."""
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
+    _materialized.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` made inside it, and nothing else.
+
+    DataFrames that were built in the block must not be used after it.
+    """
+    made: list[str] = []
+    outer = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)

@@ -64,7 +64,7 @@ TABLES: dict[str, tuple[type[StoredTable], tuple[str, ...]]] = {
     "change_verdicts": (LogTable, ("change_id",)),
     "accepted_changes": (LogTable, ("change_id",)),
     "accepted_changes_quarantine": (LogTable, ("change_id",)),
-    # The folder of each model's latest training.
+    # Each model's latest training.
     "models": (KeyedTable, ("name",)),
 }
 
@@ -78,7 +78,9 @@ _BELONGS_TO = {
 }
 
 _PARTITIONINGS = {
-    "harvests": Partitioning("harvest_year", "year(harvest_date)", f"{TARGET_HARVESTS.ddl}, harvest_year int"),
+    "harvests": Partitioning(
+        "harvest_year", "year(harvest_date)", f"{TARGET_HARVESTS.ddl}, last_change_id bigint, harvest_year int"
+    ),
     "settlements": Partitioning(
         "settlement_year",
         "settlement_year",

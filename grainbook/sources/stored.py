@@ -8,7 +8,7 @@ Every write is an ordinary Spark write into a new numbered folder below the tabl
 A folder counts once Spark has put its ``_SUCCESS`` file there. The table is the last ``full`` folder plus the
 ``delta`` folders after it. So a write shows completely or not at all, a job may read the table that it replaces,
 and a merge costs what it changes rather than what the table holds. A write with a label happens once: repeating
-it, as a restarted job does, changes nothing. Nothing is ever deleted, and a table has one writer at a time.
+it, as a restarted job does, changes nothing. No folder is ever deleted, and a table has one writer at a time.
 """
 
 import re
@@ -18,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from grainbook.operators.joins import without_keys
+from grainbook.operators.joins import narrowed, stored_bytes, without_keys
 from grainbook.operators.latest import latest_per_key
 from grainbook.sources import folders
 
+# After every so many deltas a table is compacted, provided that they have reached this share of its size.
+COMPACT_EVERY = 50
+COMPACT_SHARE = 0.2
+
+_COMPACTION = "compacted"
 _DELETED = "_deleted"
 _BOOKKEEPING = (StructField(_DELETED, BooleanType()), StructField("part", StringType()))
-_COMPACTION = "compacted"
 
 
 @dataclass(frozen=True)
@@ -44,12 +48,12 @@ class _Part:
     path: str
     number: int
     is_full: bool
-    label: str | None
+    label: str
 
     @classmethod
     def at(cls, path: str) -> "_Part":
         number, kind, *label = path.rpartition("/part=")[2].split("-", 2)
-        return cls(path, int(number), kind == "full", label[0] if label else None)
+        return cls(path, int(number), kind == "full", "".join(label))
 
 
 class StoredTable:
@@ -63,6 +67,8 @@ class StoredTable:
         self.key = list(key)
         self._partitioning = partitioning
         self._schema = StructType.fromDDL(partitioning.schema) if partitioning else None
+        self._known_parts: list[_Part] | None = None
+        self._last_number: int | None = None
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -73,14 +79,13 @@ class StoredTable:
 
     def load_number(self) -> int:
         """A number that changes whenever the table's content is replaced, and only then."""
-        loads = [part for part in self._parts() if part.is_full and not (part.label or "").startswith(_COMPACTION)]
-        return loads[-1].number if loads else 0
+        loads = (part.number for part in self._parts() if part.is_full and not part.label.startswith(_COMPACTION))
+        return max(loads, default=0)
 
     def read(self) -> DataFrame:
-        parts = self._live_parts()
-        if not parts:
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._combine(parts).selectExpr(*self._schema.names)
+        return self._combine(*self._live_parts()).selectExpr(*self._schema.names)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or before its first write no rows with the columns of ``like``."""
@@ -88,35 +93,52 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        return self._write(rows, "full", label)
+        return self._rows_of(self._write(rows, "full", label))
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table with the rows, unless it has been written before."""
         if not self.exists():
-            self.replace(rows)
+            self._write(rows, "full", None)
 
     def compact(self) -> None:
         """Fold the deltas into one folder of evenly sized files in key order, which makes later reads cheaper."""
-        parts = self._live_parts()
-        if len(parts) > 1:
+        base, deltas = self._live_parts()
+        if len(base + deltas) > 1:
             rows = self.read().orderBy(*self.key) if self.key else self.read().hint("rebalance")
-            self.replace(rows, f"{_COMPACTION}-{parts[-1].number}")
+            self._write(rows, "full", f"{_COMPACTION}-{deltas[-1].number}")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that reads no longer use. An operator may remove them while no job is running or stopped."""
-        live = self._live_parts()
-        return [part.path for part in self._parts() if part.number < live[0].number]
+        """The folders that reads no longer use.
+
+        Once every job on the table has run to its end, an operator may remove their Parquet files. Their ``_SUCCESS``
+        files must stay, as the record of which writes were done.
+        """
+        base, _ = self._live_parts()
+        return [part.path for part in self._parts() if base and part.number < base[0].number]
 
     def _parts(self) -> list[_Part]:
+        """The completed parts. A reader looks each time; the table's one writer knows them."""
+        if self._known_parts is not None:
+            return self._known_parts
         markers = folders.find(self.spark, self.path, "part=*/_SUCCESS")
         return [_Part.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
-    def _live_parts(self) -> list[_Part]:
+    def _next_number(self) -> int:
+        """A stopped write leaves its folder behind, and its number is not used again."""
+        if self._last_number is None:
+            started = folders.find(self.spark, self.path, "part=*")
+            self._last_number = max((_Part.at(path).number for path in started), default=0)
+        self._last_number += 1
+        return self._last_number
+
+    def _live_parts(self) -> tuple[list[_Part], list[_Part]]:
+        """The last full part, if there is one, and the deltas after it."""
         parts = self._parts()
-        return parts[max((index for index, part in enumerate(parts) if part.is_full), default=0) :]
+        base = [part for part in parts if part.is_full][-1:]
+        return base, [part for part in parts if not base or part.number > base[0].number]
 
-    def _combine(self, parts: list[_Part]) -> DataFrame:
-        return self._scan(parts)
+    def _combine(self, base: list[_Part], deltas: list[_Part]) -> DataFrame:
+        return self._scan(base + deltas)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         paths = [folders.as_pattern(part.path) for part in parts]
@@ -125,23 +147,35 @@ class StoredTable:
         reader = self.spark.read.schema(StructType([*self._schema, *_BOOKKEEPING]))
         return reader.option("basePath", self.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        if label and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"The label {label!r} may only have letters, digits, '_', '.' and '-'")
-        written = [part for part in self._parts() if part.label == label] if label else []
-        if not written:
-            # A stopped write leaves its folder behind, and its number is not used again.
-            used = [_Part.at(path).number for path in folders.find(self.spark, self.path, "part=*")]
-            path = f"{self.path}/part={max(used, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
-            if self._partitioning:
-                column = self._partitioning.column
-                writer = rows.withColumn(column, F.expr(self._partitioning.expression)).write.partitionBy(column)
-            else:
-                self._schema = rows.drop(_DELETED).schema
-                writer = rows.write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-            written = [_Part.at(path)]
-        return self._scan(written).selectExpr(*self._schema.names)
+    def _rows_of(self, part: _Part) -> DataFrame:
+        return self._scan([part]).selectExpr(*self._schema.names)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> _Part:
+        if label is not None and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+            raise ValueError(f"The label {label!r} must consist of letters, digits, '_', '.' and '-'")
+        self._known_parts = self._parts()
+        for part in self._known_parts:
+            if part.label == label:
+                return part
+
+        if self._partitioning:
+            column = self._partitioning.column
+            writer = rows.withColumn(column, F.expr(self._partitioning.expression)).write.partitionBy(column)
+        else:
+            self._schema = StructType([field for field in rows.schema if field.name != _DELETED])
+            writer = rows.write
+        path = f"{self.path}/part={self._next_number():08d}-{kind}" + (f"-{label}" if label else "")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._known_parts.append(_Part.at(path))
+        return self._known_parts[-1]
+
+    def _add_delta(self, rows: DataFrame, label: str | None) -> _Part:
+        written = self._write(rows, "delta", label)
+        base, deltas = self._live_parts()
+        if deltas and len(deltas) % COMPACT_EVERY == 0:
+            if stored_bytes(self._scan(deltas)) >= COMPACT_SHARE * stored_bytes(self._scan(base + deltas)):
+                self.compact()
+        return written
 
 
 class LogTable(StoredTable):
@@ -149,10 +183,14 @@ class LogTable(StoredTable):
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows, and return them as written."""
-        return self._write(rows, "delta", label)
+        return self._rows_of(self._add_delta(rows, label))
+
+    def highest(self, column: str) -> int | None:
+        """The column's greatest value; None while the table has no rows."""
+        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows, which have distinct keys, whose key is not in the table yet.
+        """Those of the rows, which have distinct keys, whose key is not in the table yet.
 
         Keys rise over time, so limiting the search to the rows' key range lets Parquet skip most of a long log.
         """
@@ -160,7 +198,7 @@ class LogTable(StoredTable):
             return rows
         (key,) = self.key
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        held = self.read().where(F.col(key).between(low, high)).selectExpr(key, "true AS _is_held")
+        held = narrowed(self.read().where(F.col(key).between(low, high)), rows, key).selectExpr(key, "true AS _is_held")
         # An outer join, because Spark may move an anti-join below the step that reduced a key's copies to one row.
         return rows.join(held, key, "left").where("_is_held IS NULL").select(*rows.columns)
 
@@ -175,17 +213,14 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, delete_if: str | None = None, label: str | None = None) -> None:
         """Merge the rows, one per key. ``delete_if`` names a boolean column, not stored, that marks deletions."""
         marked = rows.withColumnRenamed(delete_if, _DELETED) if delete_if else rows.withColumn(_DELETED, F.lit(False))
-        self._write(marked, "delta", label)
+        self._add_delta(marked, label)
 
     def exchange(self, old: DataFrame, new: DataFrame, label: str | None = None) -> None:
         """In one write, take out the keys of ``old`` and put in the rows of ``new``."""
         gone = without_keys(old.select(*self.key), new, self.key).withColumn(_DELETED, F.lit(True))
-        changes = new.withColumn(_DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True)
-        self._write(changes, "delta", label)
+        self._add_delta(new.withColumn(_DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True), label)
 
-    def _combine(self, parts: list[_Part]) -> DataFrame:
-        base = [part for part in parts if part.is_full]
-        deltas = parts[len(base) :]
+    def _combine(self, base: list[_Part], deltas: list[_Part]) -> DataFrame:
         if not deltas:
             return self._scan(base)
         changes = self._scan(deltas)

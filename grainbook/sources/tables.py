@@ -65,10 +65,3 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, source, spec) for spec in specs]
-
-
-def stream_table(spark: SparkSession, source: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
-    """The table as a stream of its files. A feed grows by new files; a file that was read must not change."""
-    reader = spark.readStream.schema(stored_schema(spark, source, spec)).option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder. As a pattern, it may be a single file too.
-    return conform(reader.parquet(f"{folders.as_pattern(str(source))}/{{{spec.name}}}.parquet"), spec)

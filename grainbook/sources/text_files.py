@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.operators.frames import summarize
+from grainbook.sources.feeds import Pace, file_stream
+from grainbook.sources.folders import as_pattern
 from grainbook.sources.scratch import materialize
 
 _SPLIT = ["file_name", "split_start"]
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """The lines of the folder's files as a stream, whose batches ``numbered_lines`` takes."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(folder))
+    text = file_stream(spark, pace).text(as_pattern(str(folder)))
     return text.selectExpr(
         # Spark gives the name as part of a URL.
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",

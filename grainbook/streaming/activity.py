@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from grainbook.functions.images import change_type
 from grainbook.functions.times import hour_start, seconds_between
 from grainbook.operators.frames import run_together, summarize
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import HARVEST_CHANGES
 from grainbook.sources.store import Store
-from grainbook.sources.tables import stream_table
 
 _IS_LATE = "lag_ms > 3600000"
 _COUNTS = {
@@ -49,7 +48,9 @@ def change_activity_stream(
         so_far = activity.read_or_empty(added).join(added, "window_start", "left_semi")
         sums = (f"sum({name}) AS {name}" for name in _COUNTS)
         hours = summarize(so_far.unionByName(added), ["window_start"], *sums, "max(max_lag_ms) AS max_lag_ms")
-        run_together(spark, lambda: activity.upsert(hours, label=label), lambda: late.append(fresh.where(_IS_LATE), label))
+        run_together(
+            spark, lambda: activity.upsert(hours, label=label), lambda: late.append(fresh.where(_IS_LATE), label)
+        )
 
-    follow(stream_table(spark, source, HARVEST_CHANGES, pace.files_per_batch), activity, count, pace)
+    follow(stream_table(spark, source, HARVEST_CHANGES, pace), activity, count, pace)
     return activity.read()

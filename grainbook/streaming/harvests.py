@@ -10,16 +10,18 @@ from grainbook.operators.joins import lookup
 from grainbook.plans.audit.entries import audit_entries
 from grainbook.plans.migration.catch_up import deciding_changes
 from grainbook.plans.migration.screening import declared_faults
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import CROP_TYPES, FARM_FIELDS, HARVEST_CHANGES, HARVESTS, VALUE_COLUMNS
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables, stream_table
+from grainbook.sources.tables import read_tables
 
 
-def harvest_audit_stream(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def harvest_audit_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Replace the audit trigger: append every change to ``harvest_audit_log`` once, plain deletes included."""
     log = Store(spark, target)["harvest_audit_log"]
-    changes = stream_table(spark, source, HARVEST_CHANGES, pace.files_per_batch)
+    changes = stream_table(spark, source, HARVEST_CHANGES, pace)
     follow(changes, log, lambda batch, label: log.append(audit_entries(log.first_deliveries(batch)), label), pace)
     return log.read()
 
@@ -33,7 +35,7 @@ def replicate_harvests_stream(
     stay as markers, so a lower change that comes late can't revive a harvest.
     """
     replica = Store(spark, target)["harvest_replica"]
-    states = deciding_changes(stream_table(spark, source, HARVEST_CHANGES, pace.files_per_batch))
+    states = deciding_changes(stream_table(spark, source, HARVEST_CHANGES, pace))
     follow(states, replica, lambda touched, _: replica.upsert(touched), pace)
     return replica.read()
 
@@ -62,7 +64,8 @@ def harvest_integrity_stream(
     on, so a change that is delivered again can't get a second, different one. Those on new images are returned.
     """
     store = Store(spark, target)
-    verdicts, passed, quarantine = store["change_verdicts"], store["accepted_changes"], store.quarantine("accepted_changes")
+    verdicts = store["change_verdicts"]
+    passed, quarantine = store["accepted_changes"], store.quarantine("accepted_changes")
 
     def sort_out(batch: DataFrame, label: str) -> None:
         parents = read_tables(spark, source, FARM_FIELDS, CROP_TYPES)
@@ -73,5 +76,5 @@ def harvest_integrity_stream(
             lambda: quarantine.append(judged.where("verdict != 'accepted'"), label),
         )
 
-    follow(stream_table(spark, source, HARVEST_CHANGES, pace.files_per_batch), verdicts, sort_out, pace)
+    follow(stream_table(spark, source, HARVEST_CHANGES, pace), verdicts, sort_out, pace)
     return verdicts.read().where("new_field_id IS NOT NULL").select("change_id", "harvest_id", "member_id", "verdict")

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup, measured
 from grainbook.operators.ordering import Ordering
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import ACCOUNT_COLUMNS, MEMBER_UPDATES
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import stream_table
 
 _ENTRY = ["update_id", "member_id", "change_type", "previous_update_id", "old_status", "new_status", "changed_columns"]
 
@@ -35,7 +34,9 @@ def with_audit_entries(updates: DataFrame) -> DataFrame:
     )
 
 
-def member_audit_stream(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def member_audit_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``member_audit_log``: each update as an insert, update or delete, with the columns that it changed.
 
     Updates count in the order of their ids, not of their arrival. A late one changes what its successor is compared
@@ -52,5 +53,5 @@ def member_audit_stream(spark: SparkSession, source: str, target: str | None = N
         entries = with_audit_entries(histories).where("update_id >= earliest_new_id")
         log.upsert(entries.selectExpr(*_ENTRY, "change_type IS NULL AS is_void"), delete_if="is_void", label=label)
 
-    follow(stream_table(spark, source, MEMBER_UPDATES, pace.files_per_batch), log, audit, pace)
+    follow(stream_table(spark, source, MEMBER_UPDATES, pace), log, audit, pace)
     return log.read()

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from grainbook.operators.frames import union_all
 from grainbook.operators.joins import with_keys
 from grainbook.plans.prices.quotes import closing_quotes
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import COMMODITY_PRICES
 from grainbook.sources.store import Store
-from grainbook.sources.tables import stream_table
 
 _LISTING = ["crop_type_id", "market_name"]
 _QUOTE = ["market_date", "price_id", "price_per_bushel"]
@@ -29,7 +28,9 @@ def board_rows(quotes: DataFrame) -> DataFrame:
     )
 
 
-def latest_prices_stream(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def latest_prices_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``price_board``: each crop's latest price per market, with its change since the quoted day before.
 
     The board is the job's whole memory. A batch's quotes compete with the two on the board, so a late quote for an
@@ -45,5 +46,5 @@ def latest_prices_stream(spark: SparkSession, source: str, target: str | None =
             quotes = union_all([quotes, posted.select(*quotes.columns), previous.toDF(*quotes.columns)])
         board.upsert(board_rows(quotes), label=label)
 
-    follow(stream_table(spark, source, COMMODITY_PRICES, pace.files_per_batch), board, post, pace)
+    follow(stream_table(spark, source, COMMODITY_PRICES, pace), board, post, pace)
     return board.read().drop("previous_price_id")

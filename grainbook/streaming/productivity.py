@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from grainbook.functions.units import bushels
 from grainbook.operators.frames import summarize, union_all
 from grainbook.operators.joins import lookup, measured
-from grainbook.plans.migration.catch_up import deciding_changes
+from grainbook.plans.migration.catch_up import deciding_changes, newer_than
 from grainbook.plans.production.productivity import owned_fields, with_productivity
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import FARM_FIELDS, HARVEST_CHANGES, HARVESTS, MEMBER_ACCOUNTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables, stream_table
+from grainbook.sources.tables import read_tables
 
 _LOAD = "struct(field_id, harvest_date, quantity, unit_type)"
 
@@ -44,14 +44,6 @@ def _totals(movements: DataFrame) -> DataFrame:
     )
 
 
-def _newer_states(batch: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The harvests that the batch moves on, each with its ``load`` and, if it was changed before, that state."""
-    states = deciding_changes(batch).selectExpr("harvest_id", "last_change_id", f"{_LOAD} AS load")
-    known = states.limit(0) if known is None else known
-    compared = states.join(known.selectExpr("harvest_id", "struct(last_change_id, load) AS before"), "harvest_id", "left")
-    return compared.where("before IS NULL OR before.last_change_id < last_change_id")
-
-
 def field_productivity_stream(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -70,7 +62,8 @@ def field_productivity_stream(
     productivity.start_from(with_productivity(owned, _totals(movements.read())).drop("acreage"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        newer = materialize(_newer_states(batch, changed.read() if changed.exists() else None))
+        states = deciding_changes(batch).selectExpr("harvest_id", "last_change_id", f"{_LOAD} AS load")
+        newer = materialize(newer_than(states, changed))
         originals = snapshot.join(newer.where("before IS NULL"), "harvest_id", "left_semi")
         moved = movements.append(_movements(newer, newer.select("before.load"), originals), label)
         touched = measured(moved.select("field_id").distinct())
@@ -78,5 +71,5 @@ def field_productivity_stream(
         productivity.upsert(with_productivity(owned.join(touched, "field_id"), totals).drop("acreage"), label=label)
         changed.upsert(newer.drop("before"), label=label)
 
-    follow(stream_table(spark, source, HARVEST_CHANGES, pace.files_per_batch), productivity, apply, pace)
+    follow(stream_table(spark, source, HARVEST_CHANGES, pace), productivity, apply, pace)
     return productivity.read()

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from grainbook.functions.times import epoch_seconds
 from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup
-from grainbook.sources.feeds import Pace, follow
+from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import HARVEST_CHANGES
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import stream_table
+from grainbook.sources.stored import KeyedTable
 
 LONGEST_PAUSE_MINUTES = 30
 
+_LONGEST_PAUSE = f"INTERVAL {LONGEST_PAUSE_MINUTES} MINUTES"
 _SESSION = ["changed_by", "session_start", "session_end"]
 _LOGIN_SLOT = ["changed_by", "slot"]
 
@@ -27,19 +28,17 @@ def _slot(time: str) -> Column:
     return F.floor(epoch_seconds(time) / (60 * LONGEST_PAUSE_MINUTES)).cast("bigint")
 
 
-def _touched_slots(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _touched_slots(fresh: DataFrame, sessions: KeyedTable) -> DataFrame:
     """Chain the fresh changes and stored sessions, and give one row per slot of each chain with a fresh change."""
     spans = summarize(fresh, _LOGIN_SLOT, "min(changed_at) AS session_start", "max(changed_at) AS session_end")
-    spans = spans.selectExpr(*_SESSION, "true AS is_fresh")
-    if stored is not None:
-        spans = spans.unionByName(stored.selectExpr(*_SESSION, "false AS is_fresh"))
+    in_reach = F.col("session_end") >= fresh.selectExpr(f"min(changed_at) - {_LONGEST_PAUSE}").scalar()
+    earlier = sessions.read_or_empty(spans).where(in_reach).selectExpr(*_SESSION, "false AS is_fresh")
+    spans = spans.selectExpr(*_SESSION, "true AS is_fresh").unionByName(earlier)
     in_time = "PARTITION BY changed_by ORDER BY session_start, is_fresh"
     last_active = f"max(session_end) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    chained = spans.selectExpr(
-        "*", f"session_start > {last_active} + INTERVAL {LONGEST_PAUSE_MINUTES} MINUTES AS follows_pause"
-    ).selectExpr("*", f"count_if(follows_pause) OVER ({in_time}) AS chain")
+    paused = spans.selectExpr("*", f"session_start > {last_active} + {_LONGEST_PAUSE} AS follows_pause")
     chains = summarize(
-        chained,
+        paused.selectExpr("*", f"count_if(follows_pause) OVER ({in_time}) AS chain"),
         ["changed_by", "chain"],
         "min(session_start) AS session_start",
         "max(session_end) AS session_end",
@@ -49,7 +48,9 @@ def _touched_slots(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
     return chains.where("is_touched").select(*_SESSION, slots.alias("slot"))
 
 
-def edit_sessions_stream(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def edit_sessions_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``edit_sessions``: each login's runs of changes without a pause of more than 30 minutes.
 
     No session is ever closed for good. A late change may extend one or join two, so a batch counts the sessions
@@ -63,8 +64,7 @@ def edit_sessions_stream(spark: SparkSession, source: str, target: str | None =
             "change_id", "harvest_id", "changed_by", "changed_at", "new_field_id IS NULL AS is_delete"
         )
         fresh = seen.append(edits.withColumn("slot", _slot("changed_at")), label)
-        stored = sessions.read() if sessions.exists() else None
-        slots = materialize(_touched_slots(fresh, stored))
+        slots = materialize(_touched_slots(fresh, sessions))
         first, last = slots.agg(F.min("slot"), F.max("slot")).first()
         counted = summarize(
             lookup(seen.read().where(F.col("slot").between(first, last)), slots, _LOGIN_SLOT, "inner"),
@@ -76,5 +76,5 @@ def edit_sessions_stream(spark: SparkSession, source: str, target: str | None =
         covered = sessions.read_or_empty(counted).withColumn("slot", _slot("session_start"))
         sessions.exchange(covered.join(slots, _LOGIN_SLOT, "left_semi"), counted, label)
 
-    follow(stream_table(spark, source, HARVEST_CHANGES, pace.files_per_batch), sessions, extend, pace)
+    follow(stream_table(spark, source, HARVEST_CHANGES, pace), sessions, extend, pace)
     return sessions.read()

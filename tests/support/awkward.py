@@ -6,6 +6,7 @@ is made up for the tests: the names, emails and phone numbers, and the deliberat
 
 import json
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -15,12 +16,14 @@ from tests.support.sources import account, box, change, crop, field, log_entry,
 _UNITS = ["bushels", "bushels", "tonnes", "tonnes", "hundredweight", "kilograms"]
 _ODD_UNITS = ["Tonnes", "tonnes ", " tonnes", "tonnes\t", "Kilograms", "", "x" * 21, "🌾" * 20, 'a"\\/\n\x01é']
 _GRADES = ["70", "69.995", "79.994", "80", "89.995", "90", "95.5", "55", "100"]
-_ODD_GRADES = [None, "", " 91 ", "91\n", "\t91", "9e1", "88,5", "+77", "-5", ".5", "80.", "999.995", "NaN", "٩٠", "x" * 11]
+_ODD_GRADES = [None, "", " 91 ", "91\n", "\t91", "9e1", "88,5", "+77", "-5", ".5", "80.", "999.995"]
+_ODD_GRADES += ["NaN", "٩٠", "x" * 11]
 _QUANTITIES = ["10.00", "10.00", "0", "-10.00", "0.01", "15.00", "-15.00", "50.00", "1234.56", "9999999999.99"]
 _SOILS = [None, "Loam", "Loam", "loam", "Loam ", "", "Clay", "Peat", "x" * 51]
 _STATUSES = [None, "Active", "active ", " ACTIVE", "Inactive", "", "deleted", "x" * 21]
 # The second time doesn't exist in the tests' session zone, and the third exists twice.
-_TIMES = [None, "2024-03-10 02:30:00", "2024-11-03 01:30:00.999999", "2024-01-01", "2023-12-31 23:59:59.5", "1965-05-05"]
+_TIMES = [None, "2024-03-10 02:30:00", "2024-11-03 01:30:00.999999", "2024-01-01", "2023-12-31 23:59:59.5"]
+_TIMES += ["1965-05-05"]
 _CROP_IDS = [1, 2, 3, 4, 5, -6]
 _MEMBER_IDS = [-2, 0, *range(1, 36), 2**40]
 _FIELD_IDS = [-1, *range(1, 100), 2**53 + 1, 2**53 + 2]
@@ -35,7 +38,7 @@ class _Maker:
     def chance(self, share: float) -> bool:
         return self.random.random() < share
 
-    def skewed(self, known: list, unknown=777):
+    def skewed(self, known: Sequence, unknown=777):
         """A third of the time the same value, now and then an unknown one."""
         return known[2] if self.chance(1 / 3) else unknown if self.chance(0.08) else self.pick(known)
 
@@ -84,12 +87,14 @@ class _Maker:
         if self.chance(0.8):
             holes = [box(x, y, x + scale / 4, y + scale / 4)] * self.pick([0, 0, 1, 2])
             return wkb(ring, *holes, order=self.pick("<>"))
-        return self.pick([None, b"", wkb(), wkb(ring)[:-1], wkb(ring) + b"\0", wkb(ring, kind=6), wkb(box(0, 0, 181, 1))])
+        unsound = [b"", wkb(), wkb(ring)[:-1], wkb(ring) + b"\0", wkb(ring, kind=6), wkb(box(0, 0, 181, 1))]
+        return self.pick([None, *unsound])
 
     def logged(self, load: dict | None) -> str | None:
         if load is None:
             return None
-        texts = {**load, "created_date": load["created_date"] and datetime.fromisoformat(load["created_date"]).isoformat()}
+        entered = load["created_date"]
+        texts = {**load, "created_date": entered and datetime.fromisoformat(entered).isoformat()}
         is_number = {"field_id", "crop_type_id", "quantity", "moisture_content"}
         pairs = [
             f'"{name.title().replace("_", "")}":{value if name in is_number else json.dumps(str(value))}'
@@ -101,9 +106,10 @@ class _Maker:
         return self.pick(damaged) if self.chance(0.15) else text
 
     def line(self) -> str:
-        usual = [str(self.skewed(list(range(150)))), "1", "+2", "2024-02-29", "1.005", "tonnes", "", "", ""]
-        odd = ['""', '"1"', '"a,""b"""', '"open', '"a"b', 'a"b', "1,2", " 1", "1e2", ".5", "5.", "999.995", "", "x" * 21]
-        odd += [str(2**63), str(-(2**63)), "2023-02-29", "2024-2-1", "2024-03-10 02:30:00.000", "2024-01-01 24:00:00.000"]
+        usual = [str(self.skewed(range(150))), "1", "+2", "2024-02-29", "1.005", "tonnes", "", "", ""]
+        odd = ['""', '"1"', '"a,""b"""', '"open', '"a"b', 'a"b', "1,2", " 1", "1e2", ".5", "5.", "999.995"]
+        odd += ["", "x" * 21, str(2**63), str(-(2**63))]
+        odd += ["2023-02-29", "2024-2-1", "2024-03-10 02:30:00.000", "2024-01-01 24:00:00.000"]
         return ",".join(self.pick(odd) if self.chance(0.1) else value for value in usual)
 
     def changes(self, harvests: dict[int, dict]) -> list[dict]:
@@ -114,7 +120,7 @@ class _Maker:
             new = state[harvest_id] = None if self.chance(0.25) else self.altered(old or self.load())
             now += timedelta(minutes=self.pick([0, 0, 1, 10, 30, 30, 45]), microseconds=self.pick([0, 0, 0, 1]))
             lag = timedelta(microseconds=self.pick([-1, 0, 1500, 3_600_000_999, 3_600_001_000, 10**11]))
-            origin = {"statement_id": self.skewed(list(range(200))), "changed_by": self.skewed(["a", "A", "svc", "a "], "")}
+            origin = {"statement_id": self.skewed(range(200)), "changed_by": self.skewed(["a", "A", "svc", "a "], "")}
             rows.append(change(change_id, harvest_id, old, new, changed_at=now, captured_at=now + lag, **origin))
         return self.redelivered(rows)
 
@@ -137,7 +143,8 @@ class _Maker:
         for harvest_id in ids + [5] * 250:
             load = harvests.get(harvest_id) or self.load()
             load = self.altered(load) if self.chance(0.2) else load
-            rows.append({"harvest_id": harvest_id, **load, "yield_bushels": self.pick([load["quantity"]] * 4 + ["367.44", None])})
+            stored_yield = self.pick([load["quantity"]] * 4 + ["367.44", None])
+            rows.append({"harvest_id": harvest_id, **load, "yield_bushels": stored_yield})
         return rows
 
     def log(self, harvests: dict[int, dict]) -> list[dict]:
@@ -147,8 +154,8 @@ class _Maker:
             load = harvests.get(harvest_id) or self.load()
             old, new = (self.logged(self.pick([None, load, load, self.altered(load)])) for _ in range(2))
             when = self.pick(["2024-10-01", "2024-10-01 00:00:00.000001", "2024-12-31 23:30", "2024-03-10 02:30"])
-            origin = {"change_type": self.pick(["INSERT", "UPDATE", "DELETE", "update"]), "changed_by": self.pick("aAb")}
-            rows.append(log_entry(audit_id, harvest_id, old, new, change_date=when, **origin))
+            kind, login = self.pick(["INSERT", "UPDATE", "DELETE", "update"]), self.pick("aAb")
+            rows.append(log_entry(audit_id, harvest_id, old, new, change_date=when, change_type=kind, changed_by=login))
         return rows
 
     def lot(self, stock_id: int) -> dict:
@@ -202,15 +209,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "fertilizer_stock": [make.lot(stock_id) for stock_id in range(10, 90)],
         "rotation_rules": [
-            rule(rule_id, make.skewed(_CROP_IDS), make.skewed(_CROP_IDS), make.pick([-1, 5, 7, 10]), make.pick(_SOILS[:4]))
-            for rule_id in range(-1, 50)
+            rule(n, make.skewed(_CROP_IDS), make.skewed(_CROP_IDS), make.pick([-1, 5, 7, 10]), make.pick(_SOILS[:4]))
+            for n in range(-1, 50)
         ],
         "harvest_changes": make.changes(harvests),
         "member_updates": make.updates(),
         "legacy_audit_log": make.log(harvests),
         "harvest_export_lines": [
-            {"line_id": line_id, "file_name": f"{line_id // 100}.csv", "line_no": line_id % 100, "line_text": make.line()}
-            for line_id in range(600)
+            {"line_id": n, "file_name": f"{n // 100}.csv", "line_no": n % 100, "line_text": make.line()}
+            for n in range(600)
         ],
         "migrated_harvests": make.migrated(harvests),
     }

@@ -38,7 +38,8 @@ def _exact(ring: Ring) -> list[tuple[Fraction, Fraction]]:
 
 
 def acres(rings: list[Ring]) -> float:
-    areas = [abs(sum(ax * by - bx * ay for (ax, ay), (bx, by) in itertools.pairwise(_exact(ring)))) / 2 for ring in rings]
+    edges = [itertools.pairwise(_exact(ring)) for ring in rings]
+    areas = [abs(sum(ax * by - bx * ay for (ax, ay), (bx, by) in ring)) / 2 for ring in edges]
     latitudes = [y for _, y in rings[0]]
     narrowing = math.cos(math.radians((min(latitudes) + max(latitudes)) / 2))
     return float(areas[0] - sum(areas[1:])) * 111195 * 111195 * narrowing / 4046.8564224
@@ -91,7 +92,8 @@ def migration_outcomes(source: str) -> list[tuple]:
     for table in list(SPECS)[:6]:
         spec, outcomes[table] = SPECS[table], {}
         for row in sorted(rows_of(source, table), key=lambda row: row[spec.key]):
-            parents = {outcomes[parent].get(row[name]) for name, parent in spec.parents.items() if row[name] is not None}
+            links = [(parent, row[name]) for name, parent in spec.parents.items() if row[name] is not None]
+            parents = {outcomes[parent].get(key) for parent, key in links}
             if is_too_long(table, row):
                 outcome = "too_long"
             elif table == "member_accounts":
@@ -164,14 +166,15 @@ def line_verdicts(lines: list[dict]) -> list[tuple]:
         if outcome == "loaded":
             outcome = "duplicate" if row["harvest_id"] in loaded_ids else outcome
             loaded_ids.add(row["harvest_id"])
-        verdicts.append((line["line_id"], line["file_name"], outcome, *(row.values() if outcome == "loaded" else [None] * 9)))
+        values = row.values() if outcome == "loaded" else [None] * 9
+        verdicts.append((line["line_id"], line["file_name"], outcome, *values))
     return verdicts
 
 
 def best_plans(source: str, seasons: int) -> list[tuple]:
     """Tries every sequence of crops."""
-    quotes = sorted((q["market_date"], q["price_per_bushel"], q["crop_type_id"]) for q in rows_of(source, "commodity_prices"))
-    prices = {crop_id: price for _, price, crop_id in quotes}
+    quotes = sorted(rows_of(source, "commodity_prices"), key=lambda row: (row["market_date"], row["price_per_bushel"]))
+    prices = {row["crop_type_id"]: row["price_per_bushel"] for row in quotes}
     crops = sorted(row["crop_type_id"] for row in rows_of(source, "crop_types") if row["crop_type_id"] in prices)
     in_order = sorted(rows_of(source, "rotation_rules"), key=lambda row: row["rule_id"])
     rules = {(row["last_crop_id"], row["next_crop_id"], row["soil_type"]): row["score"] for row in in_order}

@@ -1,7 +1,10 @@
 """Compare a job's result with rows from DuckDB or Python, in any order."""
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,8 +38,18 @@ def _is_same(left, right) -> bool:
     return left == right
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """Doubles may differ in their last digits. Everything else must be equal."""
+    """Doubles may differ in their last digits. Everything else must be equal.
+
+    A result doesn't count if its plan pairs all rows with each other, or calls Python for each of them.
+    """
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     found, wanted = tuples(result), _sorted(expected)
     differing = [(left, right) for left, right in zip(found, wanted) if not all(map(_is_same, left, right))]
     assert not differing, f"{len(differing)} rows differ, first:\n  found {differing[0][0]}\n wanted {differing[0][1]}"

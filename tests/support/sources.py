@@ -38,7 +38,8 @@ _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 def _column(values: list, type_name: str) -> pa.Array:
     if type_name.startswith("decimal"):
         precision, scale = map(int, type_name[8:-1].split(","))
-        return pa.array([value if value is None else Decimal(str(value)) for value in values], pa.decimal128(precision, scale))
+        decimals = [None if value is None else Decimal(str(value)) for value in values]
+        return pa.array(decimals, pa.decimal128(precision, scale))
     if type_name in _PARSERS:
         values = [_PARSERS[type_name](value) if isinstance(value, str) else value for value in values]
     return pa.array(values, _ARROW_TYPES[type_name])
@@ -47,7 +48,8 @@ def _column(values: list, type_name: str) -> pa.Array:
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
     spec = SPECS[name]
     assert all(row.keys() <= set(spec.names) for row in rows)
-    return pa.table({column.name: _column([row.get(column.name) for row in rows], column.type) for column in spec.columns})
+    arrays = [_column([row.get(column.name) for row in rows], column.type) for column in spec.columns]
+    return pa.table(arrays, spec.names)
 
 
 def rows_of(source: str, name: str) -> list[dict]:
@@ -115,7 +117,8 @@ def rule(rule_id: int, last_crop_id: int, next_crop_id: int, score: int, soil_ty
 
 
 def change(change_id: int, harvest_id: int, old: dict | None = None, new: dict | None = None, **columns) -> dict:
-    images = {f"{side}_{name}": value for side, image in (("old", old), ("new", new)) for name, value in (image or {}).items()}
+    sides = {"old": old or {}, "new": new or {}}
+    images = {f"{side}_{name}": value for side, image in sides.items() for name, value in image.items()}
     usual = {"statement_id": change_id, "changed_by": "clerk", "changed_at": "2025-01-05", "captured_at": "2025-01-05"}
     return {"change_id": change_id, "harvest_id": harvest_id, **usual, **images, **columns}
 

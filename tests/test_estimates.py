@@ -37,7 +37,8 @@ def test_active_members(spark, database):
             SELECT member_id, CAST(date_trunc('month', harvest_date) AS DATE) AS month
             FROM harvests JOIN farm_fields USING (field_id))
         SELECT month, count(*), count(DISTINCT member_id),
-            (SELECT count(DISTINCT member_id) FROM loads b WHERE b.month BETWEEN a.month - INTERVAL 11 MONTH AND a.month)
+            (SELECT count(DISTINCT member_id) FROM loads b
+            WHERE b.month BETWEEN a.month - INTERVAL 11 MONTH AND a.month)
         FROM loads a GROUP BY month ORDER BY month""",
     ).fetchall()
     for found, truth in zip(tuples(active_members_approx(spark, database)), truths, strict=True):
@@ -103,7 +104,8 @@ def test_yield_forecasts_beat_the_crop_median_and_ignore_the_year_itself(spark,
     assert np.median([abs(predicted - actual) for _, _, actual, predicted in rows]) <= 0.85 * simple_error
 
     assert_same_rows(yield_forecast(spark, sample, target, train=False), rows)
-    reweighed = {row[:2]: row[3] for row in tuples(yield_forecast(spark, with_other_2024(sample, tmp_path / "other", quantity=1)))}
+    other = with_other_2024(sample, tmp_path / "other", quantity=1)
+    reweighed = {row[:2]: row[3] for row in tuples(yield_forecast(spark, other))}
     same_crop = [row for row in rows if row[:2] in reweighed]
     assert len(same_crop) > 500 and all(math.isclose(row[3], reweighed[row[:2]]) for row in same_crop)
 
@@ -123,7 +125,8 @@ def test_price_forecasts_beat_the_mean_and_keep_up_with_the_last_price(spark, sa
     months = query(
         sample,
         f"""SELECT *, avg(monthly_price) OVER earlier, last(monthly_price) OVER earlier FROM {MONTHLY_MEDIANS}
-        WINDOW earlier AS (PARTITION BY crop_type_id ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        WINDOW earlier AS (
+            PARTITION BY crop_type_id ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         QUALIFY year(month_start) = 2024 AND count(*) OVER earlier >= 12 ORDER BY ALL""",
     ).fetchall()
     forecasts = price_forecast(spark, sample)

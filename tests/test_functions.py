@@ -50,7 +50,8 @@ def test_conversions_in_sql(spark):
 
 
 def test_grades(spark):
-    grades = {" 91 ": "91", "+77": "77", "80.": "80", ".5": "0.5", "89.995": "90", "-0.005": "-0.01", "0" * 50 + "7": "7"}
+    grades = {" 91 ": "91", "+77": "77", "80.": "80", ".5": "0.5", "89.995": "90", "-0.005": "-0.01"}
+    grades["0" * 50 + "7"] = "7"
     others = [None, "", ".", "B+", "88,5", "9e1", "1000", "999.995", "NaN", "91\n", "\t91", "9 1", "٩٠"]
     found = evaluate(spark, grade(), "grade_code string", [*grades, *others])
     assert found == [*decimals(*grades.values()), *[None] * len(others)]
@@ -88,7 +89,8 @@ def test_a_time_that_the_session_zone_skips_is_not_moved(spark):
 
 def test_a_line_of_megabytes_is_split_whole(spark):
     cell = '"' + 'a,""' * 500_000 + '"'
-    assert evaluate(spark, split_line("line", 3), "line string", [f"1,{cell},", f"1,{cell[:-1]},"]) == [["1", cell, ""], None]
+    lines = [f"1,{cell},", f"1,{cell[:-1]},"]
+    assert evaluate(spark, split_line("line", 3), "line string", lines) == [["1", cell, ""], None]
 
 
 def test_only_well_formed_images_are_readable(spark):
@@ -99,8 +101,9 @@ def test_only_well_formed_images_are_readable(spark):
         '[{"HarvestId":"ignored","fieldid":"another key"}]',
         '[{"CreatedDate":"2024-03-10T02:30:00.1234567","HarvestDate":"2024-02-29"}]',
     ]
-    broken = ["", "null", "{}", "[]", "[null]", "[1]", "[[]]", "[{},{}]", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{},]"]
-    broken += ["[{'FieldId':1}]", '[{"FieldId":01}]', '[{"UnitType":"a\tb"}]', '[{"Other":NaN}]', '[{}],[{"FieldId":1}]]']
+    broken = ["", "null", "{}", "[]", "[null]", "[1]", "[[]]", "[{},{}]", "[{}", "[{}]]", "[{}] x"]
+    broken += ["[{},]", "[{}],[{}]", '[{}],[{"FieldId":1}]]']
+    broken += ["[{'FieldId':1}]", '[{"FieldId":01}]', '[{"UnitType":"a\tb"}]', '[{"Other":NaN}]']
     misfits = {
         "FieldId": ['"1"', "1.5", "true", "[1]", str(2**63)],
         "Quantity": ['"1"', '""', "1e10", "false", "{}"],
@@ -110,7 +113,8 @@ def test_only_well_formed_images_are_readable(spark):
     }
     broken += [f'[{{"{key}":{value}}}]' for key, values in misfits.items() for value in values]
     texts = spark.createDataFrame([(text,) for text in readable + broken], "old_value string")
-    assert tuples(with_parsed_image(texts, "old").where("old IS NOT NULL"), "old_value") == [(t,) for t in sorted(readable)]
+    found = with_parsed_image(texts, "old").where("old IS NOT NULL")
+    assert tuples(found, "old_value") == [(text,) for text in sorted(readable)]
 
 
 def test_an_image_survives_the_way_to_json_and_back(spark, source):

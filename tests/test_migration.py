@@ -72,9 +72,9 @@ def test_a_restarted_migration_skips_finished_tables(spark, farm, target):
 
 def test_the_old_databases_names_and_narrow_ids_are_accepted(spark, farm, target, tmp_path):
     def as_in_the_old_database(table: pa.Table) -> pa.Table:
-        narrow = pa.schema(column.with_type(pa.int32()) if column.type == pa.int64() else column for column in table.schema)
+        narrow = [column.with_type(pa.int32()) if column.type == pa.int64() else column for column in table.schema]
         names = [name.title().replace("_", "").replace("Gps", "GPS") for name in table.column_names]
-        return table.cast(narrow).rename_columns(names).select(names[::-1])
+        return table.cast(pa.schema(narrow)).rename_columns(names).select(names[::-1])
 
     report = migrate_database(spark, rewritten(farm, tmp_path / "old", as_in_the_old_database), target)
     assert_same_rows(report, brute_force.migration_outcomes(farm.path))
@@ -95,8 +95,9 @@ def test_a_missing_or_mistyped_column_stops_the_migration_before_any_write(spark
 
 
 def test_the_schema_report_shows_moved_retyped_missing_and_extra_columns(spark, tmp_path):
-    table = as_arrow("migrated_harvests", []).drop_columns("grade_code").append_column("note", pa.array([], pa.string()))
-    pq.write_table(table.set_column(4, "quantity", pa.array([], pa.decimal128(9, 1))), tmp_path / "migrated_harvests.parquet")
+    table = as_arrow("migrated_harvests", []).set_column(4, "quantity", pa.array([], pa.decimal128(9, 1)))
+    table = table.drop_columns("grade_code").append_column("note", pa.array([], pa.string()))
+    pq.write_table(table, tmp_path / "migrated_harvests.parquet")
     assert tuples(validate_schema(spark, str(tmp_path)).where("status = 'FAIL'").drop("status")) == [
         ("created_date", 9, "timestamp_ntz", "timestamp_ntz", None, None, None),
         ("grade_code", None, None, "string", 10, None, None),
@@ -111,7 +112,8 @@ def test_loaded_boundaries_turn_little_endian_and_refused_ones_keep_their_bytes(
     migrate_fields(spark, farm.path, target)
     migrate_fields(spark, farm.path, target)
     store = Store(spark, target)
-    assert tuples(store["farm_fields"].read(), "field_id", "gps_boundary", "srid")[2:] == [(3, wkb(box(0, 0, 1, 1)), 4326)]
+    loaded = store["farm_fields"].read().where("field_id > 2")
+    assert tuples(loaded, "gps_boundary", "srid") == [(wkb(box(0, 0, 1, 1)), 4326)]
     assert tuples(store.quarantine("farm_fields").read(), "gps_boundary", "outcome") == [(big_endian, "no_member")]
 
 
@@ -145,7 +147,8 @@ def test_a_repair_leaves_exactly_the_right_rows(spark, farm, target):
     right = harvest(1, yield_bushels=100)
     farm.add(migrated_harvests=[right, right, harvest(2, field_id=2, yield_bushels=100), harvest(8)])
     actions = despite_stops(lambda: repair_migrated_harvests(spark, farm.path, target))
-    assert tuples(actions, "harvest_id", "action", "rows_removed") == [(1, "replace", 2), (3, "insert", 0), (8, "delete", 1)]
+    taken = tuples(actions, "harvest_id", "action", "rows_removed")
+    assert taken == [(1, "replace", 2), (3, "insert", 0), (8, "delete", 1)]
     repaired = Store(spark, target)["migrated_harvests"].read()
     assert tuples(repaired, "harvest_id", "yield_bushels") == [(1, 100), (2, 100), (3, 100)]
     assert tuples(repair_migrated_harvests(spark, farm.path, target)) == []
@@ -153,7 +156,8 @@ def test_a_repair_leaves_exactly_the_right_rows(spark, farm, target):
 
 def test_a_rollback_writes_a_new_table_and_lists_what_it_cannot_restore(spark, farm, target):
     # The second image is cut off on purpose.
-    farm.add(legacy_audit_log=[log_entry(1, 1, '[{"Quantity":7}]', change_date="2024-06-01"), log_entry(2, 2, '[{"Qua')])
+    entries = [log_entry(1, 1, '[{"Quantity":7}]', change_date="2024-06-01"), log_entry(2, 2, '[{"Qua')]
+    farm.add(legacy_audit_log=entries)
     assert tuples(rollback_harvests(spark, farm.path), "harvest_id", "quantity") == [(1, 100), (2, None), (3, 100)]
     rollback_harvests(spark, farm.path, target, to=datetime(2024, 1, 1))
     store = Store(spark, target)

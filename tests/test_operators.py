@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grainbook.operators.components import connected_components
 from grainbook.operators.gaps import id_gaps
-from grainbook.operators.joins import lookup, spread_join
+from grainbook.operators.joins import lookup, narrowed, spread_join
 from grainbook.operators.ordering import Ordering
 from tests.support.compare import tuples
 
@@ -33,7 +33,8 @@ def shuffled(spark):
 def skewed(spark, hot: str = "0", rows: int = 90_000) -> DataFrame:
     """The first third of the rows has one key. ``place`` rises with ever larger steps."""
     key = f"if(id < {rows // 3}, {hot}, id % 5000)"
-    return spark.range(0, rows, numPartitions=24).selectExpr(f"{key} AS key", "id * id * id AS place", "id % 7 - 3 AS x")
+    numbers = spark.range(0, rows, numPartitions=24)
+    return numbers.selectExpr(f"{key} AS key", "id * id * id AS place", "id % 7 - 3 AS x")
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -50,6 +51,12 @@ def test_lookup_with_a_known_unknown_or_null_hot_key(spark, shuffled, how, hot):
     assert largest_share(found) < 0.15
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark):
+    table, batch = spark.range(5_000_000).selectExpr("id", "-id AS label"), spark.range(4_999_998, 5_000_001)
+    assert narrowed(table, batch, "id").count() == 2 and narrowed(table, table, "id") is table
+    assert tuples(lookup(batch, table, "id"), "label") == [(None,), (-4_999_999,), (-4_999_998,)]
+
+
 def test_spread_join_pairs_every_row_once_across_tasks(spark, shuffled):
     left = skewed(spark, rows=12_000).selectExpr("key", "place AS a")
     right = skewed(spark, rows=12_000).selectExpr("key", "place AS b")
@@ -70,12 +77,15 @@ def test_neighbours_and_running_totals_equal_plain_windows(spark, shuffled):
 
 
 def test_values_at_ranks_with_many_ties(spark):
-    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id % 400) AS key", "if(id % 3 = 0, 7, id * 37 % 101) AS value")
+    rows = spark.range(3000).selectExpr(
+        "if(id < 2000, 0, id % 400) AS key", "if(id % 3 = 0, 7, id * 37 % 101) AS value"
+    )
     found = Ordering.of(rows, "value").values_at(rows, ["key"], "array(1L, group_rows DIV 4 + 1, group_rows)")
     expected = []
     for key, group in itertools.groupby(tuples(rows), lambda row: row[0]):
         values = [value for _, value in group]
-        expected += [(key, len(values), rank, values[rank - 1]) for rank in sorted({1, len(values) // 4 + 1, len(values)})]
+        ranks = sorted({1, len(values) // 4 + 1, len(values)})
+        expected += [(key, len(values), rank, values[rank - 1]) for rank in ranks]
     assert tuples(found) == expected
 
 
@@ -100,6 +110,7 @@ def test_gaps_within_and_between_words_and_spans(spark):
     expected = []
     for name, ids in groups.items():
         gaps = [(high - low - 1, low + 1) for low, high in itertools.pairwise(ids) if high - low > 1]
-        expected.append((name, len(ids), ids[0], ids[-1], len(gaps), *max(gaps, key=lambda gap: gap[0], default=(0, None))))
-    rows = spark.createDataFrame([(name, value) for name, ids in groups.items() for value in ids], "name string, id bigint")
-    assert tuples(id_gaps(rows, "name")) == sorted(expected)
+        largest = max(gaps, key=lambda gap: gap[0], default=(0, None))
+        expected.append((name, len(ids), ids[0], ids[-1], len(gaps), *largest))
+    rows = [(name, value) for name, ids in groups.items() for value in ids]
+    assert tuples(id_gaps(spark.createDataFrame(rows, "name string, id bigint"), "name")) == sorted(expected)

@@ -54,7 +54,8 @@ def test_closing_a_year_replaces_only_that_year_and_those_members(spark, farms,
     settlement_year_close(spark, farms.path, target, year=2023, member_ids=[1])
     assert payments(spark, target) == [(1, 2023, None), (1, 2024, 575), (2, 2024, None), (3, 2024, 10)]
     exceptions = Store(spark, target)["settlement_exceptions"].read()
-    assert tuples(exceptions, "member_id", "settlement_year", "outcome") == [(1, 2023, "no_price"), (2, 2024, "bad_grade")]
+    unpaid = tuples(exceptions, "member_id", "settlement_year", "outcome")
+    assert unpaid == [(1, 2023, "no_price"), (2, 2024, "bad_grade")]
 
 
 def test_adjustments_reach_untouched_years_and_are_booked_once(spark, farms, target):

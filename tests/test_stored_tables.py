@@ -1,10 +1,13 @@
 """Stored tables show each write completely or not at all, and do a labelled write once."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from grainbook.sources.scratch import materialize, scratch_folder
+from grainbook.operators.frames import run_together
+from grainbook.sources import stored
+from grainbook.sources.scratch import materialize, scratch_folder, temporary_results
 from grainbook.sources.stored import KeyedTable, LogTable, Partitioning, StoredTable
 from tests.support.compare import tuples
 from tests.support.stops import STOP_MESSAGE, stopping_after
@@ -12,7 +15,7 @@ from tests.support.stops import STOP_MESSAGE, stopping_after
 
 @pytest.fixture
 def rows(spark):
-    return lambda values: spark.sql(f"SELECT bigint(id) AS id, string(name) AS name FROM VALUES {values} AS t(id, name)")
+    return lambda values: spark.sql(f"SELECT bigint(id) AS id, string(name) AS name FROM VALUES {values} t(id, name)")
 
 
 def test_a_stopped_write_is_not_seen_and_does_not_block_the_next(spark, target, rows):
@@ -63,6 +66,15 @@ def test_merges_supersede_all_earlier_rows_of_a_key_even_a_null_one(spark, targe
     assert all("compacted" in path for path in table.read().inputFiles())
 
 
+def test_a_table_compacts_itself_and_still_knows_its_labels(spark, target, rows, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_EVERY", 3)
+    for night in (1, 2, 3, 3, 4):
+        added = LogTable(spark, target, ("id",)).append(rows(f"({night}, 'x')"), f"night-{night}")
+        assert tuples(added) == [(night, "x")]
+    log = LogTable(spark, target, ("id",))
+    assert tuples(log.read(), "id") == [(1,), (2,), (3,), (4,)] and len(log.superseded_folders()) == 3
+
+
 def test_a_partitioned_table_keeps_its_column_order_and_may_be_empty(spark, tmp_path, rows):
     path = str(tmp_path / "odd [name] {here}")
     table = KeyedTable(spark, path, ("name",), Partitioning("id", "id", "id bigint, name string"))
@@ -79,6 +91,14 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_results_are_removed_and_others_are_not(spark):
+    kept = materialize(spark.range(3))
+    with temporary_results(spark):
+        (dropped,) = run_together(spark, lambda: materialize(kept).inputFiles())
+    assert kept.count() == 3
+    assert dropped and not any(Path(urlparse(path).path).exists() for path in dropped)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

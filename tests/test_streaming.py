@@ -1,9 +1,11 @@
 """The continuous jobs end with the same tables however their feed is split, ordered, repeated or interrupted."""
 
+import os
 import threading
 import time
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -112,6 +114,16 @@ def test_a_verdict_stands_when_the_change_comes_again_after_its_field(spark, sou
     assert tuples(store.quarantine("accepted_changes").read(), "change_id", "verdict") == [(1, "no_field")]
 
 
+def test_a_feed_may_start_without_files_and_get_one_that_is_very_old(spark, source, target):
+    feed = Path(source.path) / "harvest_changes.parquet"
+    (feed / "0000.parquet").unlink()
+    assert tuples(replicate_harvests_stream(spark, source.path, target)) == []
+    replicate_harvests_stream(spark, source.add(harvest_changes=[change(2, 2)]).path, target)
+    source.add(harvest_changes=[change(1, 1)])
+    os.utime(feed / "0001.parquet", (10**9, 10**9))
+    assert tuples(replicate_harvests_stream(spark, source.path, target), "harvest_id") == [(1,), (2,)]
+
+
 def test_a_paced_job_takes_up_new_files_until_it_is_stopped(spark, source, target):
     def wait_for_entries(count: int) -> None:
         log, deadline = Store(spark, target)["harvest_audit_log"], time.monotonic() + 120
