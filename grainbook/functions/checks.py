@@ -1,4 +1,4 @@
-"""Judge a row against its table's declared constraints."""
+"""Check a row against its table's declared constraints."""
 
 from collections.abc import Iterable, Mapping
 

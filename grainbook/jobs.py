@@ -52,6 +52,7 @@ from grainbook.plans.validation.content import (
     validate_view_sample,
 )
 from grainbook.plans.validation.history import validate_audit_coverage, validate_change_chain
+from grainbook.plans.validation.indexes import index_effectiveness
 from grainbook.plans.validation.structure import (
     validate_constraints,
     validate_foreign_keys,
@@ -139,6 +140,7 @@ JOBS = {
         profile_columns_approx,
         validate_audit_coverage,
         validate_change_chain,
+        index_effectiveness,
         validate_row_counts,
         validate_foreign_keys,
         validate_constraints,

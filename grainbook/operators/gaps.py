@@ -13,19 +13,27 @@ _MERGE_BITS = (20, 42)
 _GAP = "named_struct('length', CAST({length} AS bigint), 'flipped_start', ~({start}))"
 
 
-def _words(ids: DataFrame, group: str) -> DataFrame:
-    """One stretch per 64 integers, whose used ids are packed into the bits of one word before the shuffle."""
-    packed = summarize(
+def packed_ids(ids: DataFrame, *group: str) -> DataFrame:
+    """One row per 64 integers with an ``id`` among them, whose ``bits`` tell which ones are used.
+
+    Neighbouring ids lie together in the files, so this shuffles up to 64 times fewer rows than grouping by id.
+    """
+    return summarize(
         ids,
-        [group, "shiftright(id, 6) AS word"],
+        [*group, "shiftright(id, 6) AS word"],
         "count(*) AS row_count",
         "min(id) AS min_id",
         "max(id) AS max_id",
         "bit_or(shiftleft(1L, CAST(id & 63 AS int))) AS bits",
     )
+
+
+def _words(ids: DataFrame, group: str) -> DataFrame:
+    """One stretch per word of packed ids, with the gaps inside it."""
     longest = _GAP.format(length="length(array_max(holes))", start="min_id + (instr(used, array_max(holes)) - 1)")
     return (
-        packed.selectExpr("*", "trim(BOTH '0' FROM reverse(bin(bits))) AS used")
+        packed_ids(ids, group)
+        .selectExpr("*", "trim(BOTH '0' FROM reverse(bin(bits))) AS used")
         .selectExpr("*", "regexp_extract_all(used, '0+', 0) AS holes")
         .selectExpr("*", "size(holes) AS gap_count", f"if(size(holes) > 0, {longest}, NULL) AS gap")
     )

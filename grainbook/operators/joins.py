@@ -91,7 +91,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str], left_id: str,
     """An inner join in which both sides may repeat a key.
 
     The rows of a crowded key are dealt into blocks by their ids, and each pair of blocks is joined on its own. Every
-    pair of rows still meets exactly once.
+    pair of rows still meets exactly once. A crowd that has no partner isn't shuffled at all.
     """
     sides = left.selectExpr(*on, "true AS _is_left").unionByName(right.selectExpr(*on, "false AS _is_left"))
     block_counts = summarize(
@@ -100,19 +100,21 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str], left_id: str,
         f"ceil(count_if(_is_left) / {BLOCK_ROWS}) AS _left_blocks",
         f"ceil(count_if(NOT _is_left) / {BLOCK_ROWS}) AS _right_blocks",
     )
-    crowded = materialize(block_counts.where("_left_blocks * _right_blocks > 1"))
+    crowded = block_counts.where("greatest(_left_blocks, _right_blocks) > 1")
     if crowded.isEmpty():
-        return left.join(right, on)
+        return left.join(right.hint("merge"), on)
 
+    crowded = materialize(crowded)
     block_pair = [*on, "_left_block", "_right_block"]
     # A fixed number of partitions, since adaptive execution would merge them by their small input.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_blocks(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        dealt = lookup(rows, crowded, on).selectExpr(
+        counted = lookup(rows, crowded, on).fillna(1, ["_left_blocks", "_right_blocks"])
+        dealt = counted.where(f"_{other}_blocks > 0").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({row_id}), coalesce(_{own}_blocks, 1)) AS _{own}_block",
-            f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}_block",
+            f"pmod(xxhash64({row_id}), _{own}_blocks) AS _{own}_block",
+            f"explode(sequence(0, _{other}_blocks - 1)) AS _{other}_block",
         )
         return dealt.repartition(partitions, *block_pair)
 

@@ -1,18 +1,19 @@
 """Compare the fields' boundaries with their declared acreage, and with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grainbook.functions.checks import pass_or_fail
 from grainbook.functions.outlines import outlines_meet
 from grainbook.functions.polygons import outline, polygon
 from grainbook.operators.boxes import overlapping_boxes
-from grainbook.operators.frames import with_column_once
-from grainbook.operators.joins import lookup
+from grainbook.operators.frames import summarize, with_column_once
+from grainbook.operators.joins import lookup, spread_join
 from grainbook.sources.schemas import FARM_FIELDS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.tables import read_table
 
+_BOUNDS = ["west", "south", "east", "north"]
+
 
 def mapped_fields(fields: DataFrame) -> DataFrame:
     """The fields whose boundary is a sound polygon, with its measures as ``polygon``."""
@@ -34,31 +35,41 @@ def field_boundary_acreage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _meeting_shapes(shapes: DataFrame) -> DataFrame:
+    """The pairs of different shapes that meet. Only those whose bounding boxes overlap fetch their outlines."""
+    boxes = shapes.select("shape", *_BOUNDS)
+    pairs = materialize(overlapping_boxes(boxes, "shape").selectExpr("a.shape AS shape_a", "b.shape AS shape_b"))
+    for side in ("a", "b"):
+        outlines = shapes.selectExpr(f"shape AS shape_{side}", f"outline AS outline_{side}")
+        pairs = lookup(pairs, outlines, f"shape_{side}", "inner")
+    return pairs.where(outlines_meet("outline_a", "outline_b")).select("shape_a", "shape_b")
+
+
 def field_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the pairs of fields whose outlines cross, touch or contain one another, since land may be counted twice.
 
-    Holes are ignored. A grid finds the pairs whose bounding boxes overlap, without moving the outlines. Only those
-    pairs fetch their outlines for the exact test, and copies of one outline need no test at all.
+    Holes are ignored. Fields with the same outline are one shape while the geometry is worked out, and become
+    single fields again only for the pairs that are reported.
     """
-    shapes = materialize(
+    mapped = materialize(
         mapped_fields(read_table(spark, source, FARM_FIELDS))
         .select("field_id", "member_id", "polygon.*", outline("polygon").alias("outline"))
-        .select("field_id", "member_id", "west", "south", "east", "north", "outline")
-        .withColumn("digest", F.expr("unhex(sha2(outline, 256))"))
+        .selectExpr("field_id", "member_id", "unhex(sha2(outline, 256)) AS shape", "outline", *_BOUNDS)
     )
-    candidates = materialize(
-        overlapping_boxes(shapes.drop("outline"), "field_id").selectExpr(
+    shapes = materialize(summarize(mapped, ["shape", "outline", *_BOUNDS], "count(*) AS fields"))
+    shared = shapes.where("fields > 1").selectExpr("shape AS shape_a", "shape AS shape_b")
+    pairs = materialize(_meeting_shapes(shapes).unionByName(shared))
+    for side, pair_id in (("a", "shape_b"), ("b", "field_a")):
+        owners = mapped.selectExpr(f"shape AS shape_{side}", f"struct(field_id, member_id) AS field_{side}")
+        pairs = spread_join(pairs, owners, [f"shape_{side}"], pair_id, f"field_{side}")
+    return (
+        pairs.where("shape_a != shape_b OR field_a < field_b")
+        .selectExpr("least(field_a, field_b) AS a", "greatest(field_a, field_b) AS b")
+        .selectExpr(
             "a.field_id AS field_a",
             "b.field_id AS field_b",
             "a.member_id AS member_a",
             "b.member_id AS member_b",
             "a.member_id = b.member_id AS same_member",
-            "a.digest = b.digest AS is_copy",
         )
     )
-    tested = candidates.where("NOT is_copy")
-    for side in ("a", "b"):
-        outlines = shapes.selectExpr(f"field_id AS field_{side}", f"outline AS outline_{side}")
-        tested = lookup(tested, outlines, f"field_{side}", "inner")
-    meeting = tested.where(outlines_meet("outline_a", "outline_b")).select(*candidates.columns)
-    return candidates.where("is_copy").unionByName(meeting).drop("is_copy")

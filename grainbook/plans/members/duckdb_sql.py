@@ -23,7 +23,7 @@ WITH checked AS (
             WHEN {OVERLONG_ACCOUNT_COLUMN} IS NOT NULL THEN 'too_long'
             WHEN member_number IN (SELECT member_number FROM member_accounts) THEN 'taken' END AS fault
     FROM member_updates WHERE member_id IS NULL AND NOT is_deleted),
-judged AS (
+assessed AS (
     SELECT *, coalesce(fault,
         if(row_number() OVER (PARTITION BY member_number, fault ORDER BY update_id) = 1, 'enrolled', 'duplicate'))
         AS outcome
@@ -32,7 +32,7 @@ SELECT update_id, member_number, outcome,
     CASE WHEN outcome = 'enrolled' THEN (SELECT coalesce(max(member_id), 0) FROM {_VERSIONS})
         + row_number() OVER (PARTITION BY outcome ORDER BY update_id) END AS member_id,
     status
-FROM judged"""
+FROM assessed"""
 
 MEMBER_STATUS_HISTORY_SQL = f"""
 WITH counted AS (

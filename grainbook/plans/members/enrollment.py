@@ -16,7 +16,7 @@ from grainbook.sources.tables import read_tables
 _IS_ENROLLED = "outcome = 'enrolled'"
 
 
-def judge_applicants(applicants: DataFrame, accounts: DataFrame, enrolled_before: DataFrame) -> DataFrame:
+def assess_applicants(applicants: DataFrame, accounts: DataFrame, enrolled_before: DataFrame) -> DataFrame:
     """Add each applicant's ``outcome``.
 
     A member number is 'taken' if an account has it, and a 'duplicate' if an earlier applicant got it. The outcome is
@@ -72,17 +72,17 @@ def enroll_new_members(spark: SparkSession, source: str, target: str | None = No
 
     applicants = decisions.first_deliveries(updates.where("member_id IS NULL AND NOT is_deleted"))
     applicants = applicants.select("update_id", *ACCOUNT_COLUMNS).fillna(MEMBER_ACCOUNTS.defaults)
-    judged = materialize(judge_applicants(applicants, accounts, enrolled))
-    numbered = Ordering.of(judged, "update_id").with_running_total(judged, [], f"if({_IS_ENROLLED}, 1, 0)", "place")
+    assessed = materialize(assess_applicants(applicants, accounts, enrolled))
+    numbered = Ordering.of(assessed, "update_id").with_running_total(assessed, [], f"if({_IS_ENROLLED}, 1, 0)", "place")
     intake = (last_intake or 0) + 1
     decisions.append(
         numbered.selectExpr(
-            *judged.columns,
+            *assessed.columns,
             f"if({_IS_ENROLLED}, {last_id} + place, NULL) AS member_id",
             f"{intake} AS intake",
             "localtimestamp() AS decided_at",
         )
     )
-    if not judged.isEmpty():
+    if not assessed.isEmpty():
         _carry_out(store, intake)
     return decisions.read().select("update_id", "member_number", "outcome", "member_id", "status")

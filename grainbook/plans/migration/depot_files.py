@@ -48,11 +48,11 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Stage or quarantine each line that is no header and has no verdict yet, and return all verdicts so far."""
     staging, quarantine = store["staged_harvests"], store.quarantine("staged_harvests")
     parsed = materialize(parsed_lines(quarantine.unseen(staging.unseen(lines.where("line_no > 1")))))
-    judged = _with_outcome(parsed, narrowed(staging.read_or_empty(parsed), parsed, "harvest_id"))
+    assessed = _with_outcome(parsed, narrowed(staging.read_or_empty(parsed), parsed, "harvest_id"))
     run_together(
         store.spark,
-        lambda: staging.append(judged.where("outcome = 'loaded'").select(*_ORIGIN, *HARVESTS.names)),
-        lambda: quarantine.append(judged.where("outcome != 'loaded'").select(*_ORIGIN, "line_text", "outcome")),
+        lambda: staging.append(assessed.where("outcome = 'loaded'").select(*_ORIGIN, *HARVESTS.names)),
+        lambda: quarantine.append(assessed.where("outcome != 'loaded'").select(*_ORIGIN, "line_text", "outcome")),
     )
     loaded = staging.read().selectExpr("line_id", "file_name", "'loaded' AS outcome", *HARVESTS.names)
     return loaded.unionByName(quarantine.read().select("line_id", "file_name", "outcome"), allowMissingColumns=True)

@@ -46,6 +46,7 @@ def field_deliveries(harvests: DataFrame, fields: DataFrame) -> DataFrame:
         harvests.withColumn("grade", grade()),
         ["field_id", "year(harvest_date) AS settlement_year", "crop_type_id"],
         "coalesce(sum(yield_bushels), 0) AS total_yield",
+        # The widest decimal that Spark still sums as a plain integer.
         "sum(CAST(grade AS decimal(8,2))) AS grade_sum",
         "count(grade) AS graded_count",
         "count(grade_code) - count(grade) AS bad_grades",

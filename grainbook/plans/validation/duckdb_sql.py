@@ -69,6 +69,24 @@ FROM (SELECT {condition} AS is_broken FROM {table})"""
     for table, name, rule, condition in _CONSTRAINTS
 )
 
+INDEX_EFFECTIVENESS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{columns}' AS index_columns, count(*) AS row_count,
+    count(*) FILTER (place = 1) AS key_count, max(found) AS largest_key_rows, avg(found) AS rows_per_search
+FROM (
+    SELECT count(*) OVER same AS found, row_number() OVER same AS place
+    FROM {table} WINDOW same AS (PARTITION BY {columns}))"""
+    for table, indexes in {
+        "crop_types": ["name", "growing_season"],
+        "member_accounts": ["member_number", "last_name,first_name"],
+        "farm_fields": ["member_id", "current_crop_id"],
+        "harvests": ["field_id", "harvest_date"],
+        "commodity_prices": ["crop_type_id,market_date"],
+        "fertilizer_stock": ["product_name"],
+    }.items()
+    for columns in indexes
+)
+
 VALIDATE_COMPUTED_YIELD_SQL = f"""
 SELECT harvest_id, quantity, unit_type, yield_bushels,
     CAST(CAST(quantity AS DECIMAL(24,2)) * {factor()} AS DECIMAL(22,9)) AS calculated_yield,

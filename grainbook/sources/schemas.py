@@ -33,6 +33,7 @@ class TableSpec:
 
     name: str
     columns: tuple[ColumnSpec, ...]
+    indexes: tuple[tuple[str, ...], ...] = ()
 
     @property
     def key(self) -> str:
@@ -86,6 +87,7 @@ CROP_TYPES = TableSpec(
         ColumnSpec("created_date", TIME),
         ColumnSpec("modified_date", TIME),
     ),
+    indexes=(("name",), ("growing_season",)),
 )
 
 ACCOUNT_VALUES = (
@@ -111,6 +113,7 @@ MEMBER_ACCOUNTS = TableSpec(
         ColumnSpec("created_date", TIME),
         ColumnSpec("modified_date", TIME),
     ),
+    indexes=(("member_number",), ("last_name", "first_name")),
 )
 
 FARM_FIELDS = TableSpec(
@@ -127,6 +130,7 @@ FARM_FIELDS = TableSpec(
         ColumnSpec("created_date", TIME),
         ColumnSpec("modified_date", TIME),
     ),
+    indexes=(("member_id",), ("current_crop_id",)),
 )
 
 HARVEST_VALUES = (
@@ -141,7 +145,11 @@ HARVEST_VALUES = (
 )
 VALUE_COLUMNS = [column.name for column in HARVEST_VALUES]
 
-HARVESTS = TableSpec("harvests", (ColumnSpec("harvest_id", ID, required=True), *HARVEST_VALUES))
+HARVESTS = TableSpec(
+    "harvests",
+    (ColumnSpec("harvest_id", ID, required=True), *HARVEST_VALUES),
+    indexes=(("field_id",), ("harvest_date",)),
+)
 
 COMMODITY_PRICES = TableSpec(
     "commodity_prices",
@@ -153,6 +161,7 @@ COMMODITY_PRICES = TableSpec(
         ColumnSpec("market_name", TEXT, length=100),
         ColumnSpec("created_date", TIME),
     ),
+    indexes=(("crop_type_id", "market_date"),),
 )
 
 FERTILIZER_STOCK = TableSpec(
@@ -169,6 +178,7 @@ FERTILIZER_STOCK = TableSpec(
         ColumnSpec("expiration_date", "date"),
         ColumnSpec("created_date", TIME),
     ),
+    indexes=(("product_name",),),
 )
 
 ROTATION_RULES = TableSpec(

@@ -40,7 +40,7 @@ def replicate_harvests_stream(
     return replica.read()
 
 
-def judge_changes(changes: DataFrame, fields: DataFrame, crops: DataFrame) -> DataFrame:
+def assess_changes(changes: DataFrame, fields: DataFrame, crops: DataFrame) -> DataFrame:
     """The changes with the ``verdict`` on their new image, and the ``member_id`` of its field. Deletes are accepted."""
     images = changes.selectExpr("*", *(f"new_{name} AS {name}" for name in VALUE_COLUMNS))
     images = lookup(images, crops.selectExpr("crop_type_id", "true AS has_crop"), "crop_type_id")
@@ -60,7 +60,7 @@ def harvest_integrity_stream(
 ) -> DataFrame:
     """Replace the database's constraints: sort the changes into ``accepted_changes`` and its quarantine.
 
-    Each batch is judged against the fields and crops as they then stand. Verdicts are logged before they are acted
+    Each batch is assessed against the fields and crops as they then stand. Verdicts are logged before they are acted
     on, so a change that is delivered again can't get a second, different one. Those on new images are returned.
     """
     store = Store(spark, target)
@@ -69,11 +69,11 @@ def harvest_integrity_stream(
 
     def sort_out(batch: DataFrame, label: str) -> None:
         parents = read_tables(spark, source, FARM_FIELDS, CROP_TYPES)
-        judged = verdicts.append(judge_changes(verdicts.first_deliveries(batch), *parents), label)
+        assessed = verdicts.append(assess_changes(verdicts.first_deliveries(batch), *parents), label)
         run_together(
             spark,
-            lambda: passed.append(judged.where("verdict = 'accepted'").drop("verdict"), label),
-            lambda: quarantine.append(judged.where("verdict != 'accepted'"), label),
+            lambda: passed.append(assessed.where("verdict = 'accepted'").drop("verdict"), label),
+            lambda: quarantine.append(assessed.where("verdict != 'accepted'"), label),
         )
 
     follow(stream_table(spark, source, HARVEST_CHANGES, pace), verdicts, sort_out, pace)
