@@ -9,7 +9,7 @@ from grainbook.functions.images import with_parsed_image
 from grainbook.functions.units import stored_yield
 from grainbook.operators.frames import run_together, summarize
 from grainbook.operators.latest import latest_per_key
-from grainbook.plans.reconciliation.pairing import paired_rows
+from grainbook.plans.reconciliation.pairing import paired_rows, unequal_rows
 from grainbook.plans.validation.acceptance import MigrationRejected
 from grainbook.sources.schemas import HARVESTS, LEGACY_AUDIT_LOG, MIGRATED_HARVESTS
 from grainbook.sources.scratch import materialize
@@ -45,9 +45,9 @@ def repair_migrated_harvests(spark: SparkSession, source: str, target: str | Non
     copy.start_from(migrated)
     actions = materialize(repair_actions(harvests, copy.read()))
     copy.upsert(actions.selectExpr(*migrated.columns, "action = 'delete' AS is_deleted"), delete_if="is_deleted")
-    remaining = repair_actions(harvests, copy.read()).count()
+    remaining = unequal_rows(harvests.withColumn("yield_bushels", stored_yield()), copy.read()).count()
     if remaining:
-        raise MigrationRejected(f"{remaining} harvests still differ from the source after the repair")
+        raise MigrationRejected(f"{remaining} rows still differ from the source after the repair")
     return actions
 
 

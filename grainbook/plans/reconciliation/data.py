@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainbook.functions.checks import pass_or_fail
 from grainbook.functions.units import bushels
 from grainbook.operators.frames import summarize
-from grainbook.plans.reconciliation.pairing import paired_rows, stacked_rows
+from grainbook.plans.reconciliation.pairing import paired_rows, stacked_rows, unequal_rows
 from grainbook.sources.schemas import HARVESTS, MIGRATED_HARVESTS, VALUE_COLUMNS
 from grainbook.sources.store import Store
 from grainbook.sources.tables import read_tables
@@ -65,13 +65,8 @@ def reconcile_rows(spark: SparkSession, source: str, target: str | None = None)
 
     A changed harvest gives two rows, one for each side. The stored yield is not compared.
     """
-    copies = summarize(
-        stacked_rows(*read_tables(spark, source, HARVESTS, MIGRATED_HARVESTS)),
-        HARVESTS.names,
-        "count_if(is_source) AS source_copies",
-        "count_if(NOT is_source) AS target_copies",
-    )
-    return Store(spark, target)["harvest_differences"].replace(copies.where("source_copies != target_copies"))
+    differences = unequal_rows(*read_tables(spark, source, HARVESTS, MIGRATED_HARVESTS))
+    return Store(spark, target)["harvest_differences"].replace(differences)
 
 
 def _column_damage(name: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from grainbook.functions.images import values
+from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup
 
 
@@ -21,3 +22,13 @@ def stacked_rows(harvests: DataFrame, migrated: DataFrame) -> DataFrame:
     """The rows of both sides in one table, told apart by ``is_source``, for comparisons that need no join."""
     source = harvests.selectExpr("*", "true AS is_source")
     return source.unionByName(migrated.selectExpr(*harvests.columns, "false AS is_source"))
+
+
+def unequal_rows(harvests: DataFrame, migrated: DataFrame) -> DataFrame:
+    """The distinct rows, over the columns of ``harvests``, that the two sides don't hold equally often."""
+    return summarize(
+        stacked_rows(harvests, migrated),
+        harvests.columns,
+        "count_if(is_source) AS source_copies",
+        "count_if(NOT is_source) AS target_copies",
+    ).where("source_copies != target_copies")

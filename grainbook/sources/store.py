@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from grainbook.sources.schemas import SOURCE_TABLES, TARGET_HARVESTS
 from grainbook.sources.scratch import scratch_folder
-from grainbook.sources.stored import KeyedTable, LogTable, Partitioning, StoredTable
+from grainbook.sources.stored import KeyedTable, LogTable, Partitioning, StoredTable, UncheckedTable
 
 # Each table's kind and key.
 TABLES: dict[str, tuple[type[StoredTable], tuple[str, ...]]] = {
@@ -25,7 +25,7 @@ TABLES: dict[str, tuple[type[StoredTable], tuple[str, ...]]] = {
     **{f"{spec.name}_extract": (StoredTable, ()) for spec in SOURCE_TABLES},
     # Catching up, repairing and loading.
     "applied_harvest_changes": (KeyedTable, ("harvest_id",)),
-    "migrated_harvests": (KeyedTable, ("harvest_id",)),
+    "migrated_harvests": (UncheckedTable, ("harvest_id",)),
     "rolled_back_harvests": (StoredTable, ()),
     "unrecoverable_harvests": (StoredTable, ()),
     "harvest_export_lines": (LogTable, ("line_id",)),

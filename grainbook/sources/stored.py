@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from grainbook.operators.joins import narrowed, stored_bytes, without_keys
+from grainbook.operators.joins import lookup, narrowed, stored_bytes, without_keys
 from grainbook.operators.latest import latest_per_key
 from grainbook.sources import folders
 
@@ -226,4 +226,15 @@ class KeyedTable(StoredTable):
         changes = self._scan(deltas)
         standing = latest_per_key(changes, self.key, "part") if len(deltas) > 1 else changes
         kept = standing.where(f"NOT {_DELETED}")
-        return without_keys(self._scan(base), changes, self.key).unionByName(kept) if base else kept
+        return self._untouched(self._scan(base), changes).unionByName(kept) if base else kept
+
+    def _untouched(self, loaded: DataFrame, changes: DataFrame) -> DataFrame:
+        return without_keys(loaded, changes, self.key)
+
+
+class UncheckedTable(KeyedTable):
+    """A keyed table that was loaded without constraints: a key, though never null, may be in very many rows."""
+
+    def _untouched(self, loaded: DataFrame, changes: DataFrame) -> DataFrame:
+        touched = changes.selectExpr(*self.key, "true AS _is_touched").distinct()
+        return lookup(loaded, touched, self.key).where("_is_touched IS NULL").drop("_is_touched")

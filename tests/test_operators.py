@@ -66,6 +66,12 @@ def test_spread_join_pairs_every_row_once_across_tasks(spark, shuffled):
     assert largest_share(pairs) < 0.35
 
 
+def test_spread_join_leaves_out_a_crowd_without_partners(spark, shuffled):
+    left = skewed(spark, hot="-1", rows=12_000).selectExpr("key", "place AS a")
+    right = spark.range(5000).selectExpr("id AS key", "-id AS b")
+    assert tuples(spread_join(left, right, ["key"], "a", "b")) == tuples(left.join(right, "key"))
+
+
 def test_neighbours_and_running_totals_equal_plain_windows(spark, shuffled):
     rows = skewed(spark)
     ordering = Ordering.of(rows, "place")
