@@ -10,7 +10,7 @@ therefore sees one row per year and crop, whatever share of the harvests or fiel
 
 from pyspark.sql import DataFrame
 
-from grainbook.functions.decimals import payment, rounded_quotient
+from grainbook.functions.decimals import payment
 from grainbook.functions.grades import grade, quality_multiplier
 from grainbook.functions.units import bushels
 from grainbook.operators.frames import summarize
@@ -61,7 +61,7 @@ def crop_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def with_quality(deliveries: DataFrame) -> DataFrame:
     """Add the average grade, and the bonus that it earns once it is rounded to two places."""
-    graded = deliveries.withColumn("average_grade", rounded_quotient("grade_sum", "nullif(graded_count, 0)", 5, 2))
+    graded = deliveries.selectExpr("*", "CAST(try_divide(grade_sum, graded_count) AS decimal(5,2)) AS average_grade")
     return graded.withColumn("quality_multiplier", quality_multiplier())
 
 
