@@ -14,6 +14,7 @@ from grainbook.sources.schemas import FARM_FIELDS, HARVESTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.tables import read_tables
 
+_MEASURES = ["log_size", "log_yield", "crop_count"]
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _STARTS = 4
 
@@ -38,12 +39,13 @@ def member_segments(spark: SparkSession, source: str, *, segments: int = 5) -> D
     are standardised to weigh the same.
     """
     profiles = materialize(farm_profiles(*read_tables(spark, source, HARVESTS, FARM_FIELDS)))
-    if profiles.isEmpty():
-        return profiles.selectExpr("*", "0 AS segment")
     measures = profiles.selectExpr("*", "ln(total_acreage) AS log_size", "ln(yield_per_acre) AS log_yield")
+    (farms_differ,) = measures.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in _MEASURES)).first()
+    if not farms_differ:
+        return profiles.selectExpr("*", "0 AS segment")
     scaling = Pipeline(
         stages=[
-            VectorAssembler(inputCols=["log_size", "log_yield", "crop_count"], outputCol="measures"),
+            VectorAssembler(inputCols=_MEASURES, outputCol="measures"),
             StandardScaler(inputCol="measures", outputCol="features", withMean=True),
         ]
     )

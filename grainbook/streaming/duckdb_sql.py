@@ -33,7 +33,8 @@ SELECT date_trunc('hour', changed_at) AS window_start, count(new_field_id) FILTE
     count(new_field_id) FILTER (old_field_id IS NOT NULL) AS updates, count(*) - count(new_field_id) AS deletes,
     count(*) FILTER (lag_ms > 3600000) AS late_changes, max(lag_ms) AS max_lag_ms
 FROM (
-    SELECT *, CAST(floor((epoch_us(captured_at) - epoch_us(changed_at)) / 1000) AS BIGINT) AS lag_ms
+    SELECT *, epoch_us(captured_at) - epoch_us(changed_at) AS lag_us,
+        lag_us // 1000 - if(lag_us % 1000 < 0, 1, 0) AS lag_ms
     FROM {DISTINCT_CHANGES})
 GROUP BY ALL"""
 

@@ -17,7 +17,7 @@ from grainbook.plans.production.duckdb_sql import MAIN_CROPS
 from grainbook.plans.production.grading import grade_percentiles_approx
 from grainbook.plans.validation.content import profile_columns_approx
 from tests.support.compare import assert_same_rows, query, tuples
-from tests.support.sources import SPECS, Source, quote, rows_of
+from tests.support.sources import SPECS, Source, field, harvest, quote, rows_of
 
 
 def is_near(estimate: int, truth: int) -> bool:
@@ -142,6 +142,15 @@ def test_a_price_forecast_ignores_its_own_month_and_a_wild_one_before(spark, sou
     assert tuples(price_forecast(spark, source.path), "month(month_start)", "predicted_price") == [(1, 5.0), (4, 5.0)]
 
 
+def test_farms_that_are_all_alike_are_one_segment_and_get_their_past_as_forecast(spark, source):
+    earlier = [harvest(n, field_id=n, harvest_date="2023-08-01", grade_code="80") for n in (1, 2)]
+    source.add(farm_fields=[field(1, 1), field(2, 2)], harvests=earlier)
+    assert tuples(member_segments(spark, source.path), "segment") == [(0,), (0,)]
+    source.add(harvests=[harvest(3, crop_type_id=9, quantity=1)])
+    assert_same_rows(yield_forecast(spark, source.path), [(1, 9, 0.1, 10.0)])
+    assert_same_rows(grade_estimate(spark, source.path), [(3, None, 80.0)])
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_clusters(spark, data_dir, size):
     source = str(data_dir / size)
