@@ -1,5 +1,7 @@
 """Convert harvest quantities to and from bushels."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,33 +12,44 @@ STANDARD_POUNDS_PER_BUSHEL = 60
 WEIGHT_UNITS = list(BUSHELS_PER_UNIT)
 KNOWN_UNITS = ["bushels", *WEIGHT_UNITS]
 
+# Multiplying is several times faster than dividing decimals. It rounds the same way: at 21 places a reciprocal puts
+# no amount off by as much as 1e-9, and no exact quotient is within 1e-8 of the middle between two hundredths.
+_UNITS_PER_BUSHEL = {unit: f"{1 / Decimal(factor):.21f}" for unit, factor in BUSHELS_PER_UNIT.items()}
+
 
-def _converted(amount: str, operator: str, unit: str, result_type: str, cast: str = "CAST") -> str:
-    """SQL for the amount multiplied or divided by the unit's factor, rounded half-up into ``result_type``."""
+def _converted(amount: str, unit: str, factors: dict[str, str], result_type: str, cast: str = "CAST") -> str:
+    """SQL for the amount times the unit's factor, rounded half-up into ``result_type``."""
     weights = " ".join(
-        f"WHEN '{name}' THEN {cast}(({amount}) {operator} {factor} AS {result_type})"
-        for name, factor in BUSHELS_PER_UNIT.items()
+        f"WHEN '{name}' THEN {cast}(({amount}) * {factor} AS {result_type})" for name, factor in factors.items()
     )
     return f"CASE {unit} {weights} ELSE {cast}({amount} AS {result_type}) END"
 
 
+def _to_bushels(quantity: str, unit: str) -> str:
+    return _converted(quantity, unit, BUSHELS_PER_UNIT, "decimal(14,2)")
+
+
+def _from_bushels(amount: str, unit: str) -> str:
+    return _converted(f"CAST({amount} AS decimal(14,2))", unit, _UNITS_PER_BUSHEL, "decimal(16,2)")
+
+
 def bushels(quantity: str = "quantity", unit: str = "unit_type") -> Column:
     """A quantity in bushels, to two places. Unit names must match exactly. No quantity overflows this type."""
-    return F.expr(_converted(quantity, "*", unit, "decimal(14,2)"))
+    return F.expr(_to_bushels(quantity, unit))
 
 
 def unrounded_bushels(quantity: str = "quantity", unit: str = "unit_type") -> Column:
-    return F.expr(_converted(quantity, "*", unit, "decimal(22,9)"))
+    return F.expr(_converted(quantity, unit, BUSHELS_PER_UNIT, "decimal(22,9)"))
 
 
 def stored_yield(quantity: str = "quantity", unit: str = "unit_type") -> Column:
     """The bushels as the harvests table stores them: null if they don't fit its column."""
-    return F.expr(_converted(quantity, "*", unit, "decimal(12,2)", cast="TRY_CAST"))
+    return F.expr(_converted(quantity, unit, BUSHELS_PER_UNIT, "decimal(12,2)", cast="TRY_CAST"))
 
 
 def from_bushels(amount: str, unit: str) -> Column:
     """Bushels in another unit, to two places."""
-    return F.expr(_converted(amount, "/", unit, "decimal(16,2)"))
+    return F.expr(_from_bushels(amount, unit))
 
 
 def loose_unit(unit: str = "unit_type") -> Column:
@@ -51,9 +64,9 @@ def register_sql_functions(spark: SparkSession) -> None:
     """
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION to_bushels(quantity decimal(12,2), unit_type string)
-        RETURNS decimal(14,2) RETURN {_converted("quantity", "*", "unit_type", "decimal(14,2)")}"""
+        RETURNS decimal(14,2) RETURN {_to_bushels("quantity", "unit_type")}"""
     )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION from_bushels(bushels decimal(14,2), unit_type string)
-        RETURNS decimal(16,2) RETURN {_converted("bushels", "/", "unit_type", "decimal(16,2)")}"""
+        RETURNS decimal(16,2) RETURN {_from_bushels("bushels", "unit_type")}"""
     )

@@ -36,7 +36,7 @@ def narrowed(table: DataFrame, batch: DataFrame, *on: str) -> DataFrame:
 
     Spark can't broadcast the kept side of an outer join, so a small batch would otherwise shuffle a huge table.
     """
-    keys = batch.select(*on)
+    keys = batch.select(*on).distinct()
     if fits_broadcast(keys) and not fits_broadcast(table):
         return table.join(F.broadcast(keys), list(on), "left_semi")
     return table

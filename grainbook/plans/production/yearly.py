@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from grainbook.functions.decimals import rounded_quotient
 from grainbook.functions.units import bushels
 from grainbook.operators.frames import summarize
 
@@ -32,5 +31,6 @@ def main_crops(harvests: DataFrame) -> DataFrame:
 def yields_per_acre(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     """The ``crop_yields`` of known fields with acreage, with their member and ``yield_per_acre`` to six places."""
     sized = fields.where("acreage > 0").select("field_id", "member_id", "acreage")
-    yields = crop_yields(harvests).join(sized, "field_id")
-    return yields.withColumn("yield_per_acre", rounded_quotient("crop_yield", "acreage", 28, 6))
+    # With five places in the dividend Spark divides to sixteen, enough for any acreage to round as the exact quotient.
+    per_acre = "CAST(CAST(crop_yield AS decimal(25,5)) / acreage AS decimal(28,6)) AS yield_per_acre"
+    return crop_yields(harvests).join(sized, "field_id").selectExpr("*", per_acre)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grainbook.functions.checks import first_that_applies
 from grainbook.operators.frames import run_together, summarize
+from grainbook.operators.joins import measured, narrowed
 from grainbook.plans.migration.catch_up import deciding_changes, with_changes_applied
 from grainbook.plans.settlement.rules import (
     MEMBER_YEAR,
@@ -54,7 +55,10 @@ def settlement_year_close(
     )
     is_chosen = F.lit(True) if member_ids is None else F.col("member_id").isin(list(member_ids))
     in_scope = is_chosen & (F.col("settlement_year") == year)
-    settlements = settle(field_deliveries(harvests, fields.where(is_chosen)), settlement_prices(prices))
+    if member_ids is not None:
+        fields = measured(fields.where(is_chosen).select("field_id", "member_id"))
+        harvests = narrowed(harvests, fields, "field_id")
+    settlements = settle(field_deliveries(harvests, fields), settlement_prices(prices))
     obstacles = {
         "no_harvests": "harvest_count = 0",
         "overflow": "TRY_CAST(total_yield AS decimal(12,2)) IS NULL",

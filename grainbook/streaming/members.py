@@ -34,6 +34,14 @@ def with_audit_entries(updates: DataFrame) -> DataFrame:
     )
 
 
+def _affected_updates(seen: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each member's updates from their ``earliest_new_id`` on, and the one before, with which that is compared."""
+    members = measured(summarize(fresh, ["member_id"], "min(update_id) AS earliest_new_id"))
+    histories = lookup(seen, members, "member_id", "inner")
+    last_unaffected = latest_per_key(histories.where("update_id < earliest_new_id"), ["member_id"], "update_id")
+    return materialize(histories.where("update_id >= earliest_new_id").unionByName(last_unaffected))
+
+
 def member_audit_stream(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -48,9 +56,7 @@ def member_audit_stream(
     def audit(batch: DataFrame, label: str) -> None:
         updates = batch.where("member_id IS NOT NULL").select("update_id", "member_id", "is_deleted", *ACCOUNT_COLUMNS)
         fresh = seen.append(seen.first_deliveries(updates), label)
-        members = measured(summarize(fresh, ["member_id"], "min(update_id) AS earliest_new_id"))
-        histories = materialize(lookup(seen.read(), members, "member_id", "inner"))
-        entries = with_audit_entries(histories).where("update_id >= earliest_new_id")
+        entries = with_audit_entries(_affected_updates(seen.read(), fresh)).where("update_id >= earliest_new_id")
         log.upsert(entries.selectExpr(*_ENTRY, "change_type IS NULL AS is_void"), delete_if="is_void", label=label)
 
     follow(stream_table(spark, source, MEMBER_UPDATES, pace), log, audit, pace)

@@ -4,14 +4,16 @@ import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pytest
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from grainbook.functions.decimals import payment, rounded_quotient
 from grainbook.functions.delimited import split_line
 from grainbook.functions.grades import grade, quality_multiplier
 from grainbook.functions.images import with_parsed_image
 from grainbook.functions.times import hour_start, time_text
-from grainbook.functions.units import bushels, register_sql_functions, stored_yield
+from grainbook.functions.units import BUSHELS_PER_UNIT, bushels, from_bushels, register_sql_functions, stored_yield
 from grainbook.plans.audit.entries import harvest_audit
 from tests.support.compare import tuples
 from tests.support.sources import change, load
@@ -43,6 +45,14 @@ def test_bushels(spark):
     assert evaluate(spark, stored_yield(), schema, rows) == [*decimals(*cases.values())[:-1], None]
 
 
+@pytest.mark.parametrize(("unit", "factor"), BUSHELS_PER_UNIT.items())
+def test_the_largest_amounts_convert_back_as_by_exact_division(spark, unit, factor):
+    """The amounts leave every remainder that the factors can, so also those that come closest to a half."""
+    hundredths = spark.range(10**14 - 400_000, 10**14).selectExpr("explode(array(id, -id)) AS n")
+    amounts = hundredths.selectExpr("CAST(n * 0.01 AS decimal(14,2)) AS b")
+    assert amounts.where(from_bushels("b", f"'{unit}'") != F.expr(f"round(b / {factor}, 2)")).isEmpty()
+
+
 def test_conversions_in_sql(spark):
     register_sql_functions(spark)
     converted = spark.sql("SELECT to_bushels(10, 'tonnes'), from_bushels(367.44, 'tonnes'), from_bushels(1, 'bales')")
