@@ -69,14 +69,31 @@ from grainbook.streaming.sessions import edit_sessions_stream
 JOBS = {
     job.__name__: job
     for job in (
-        harvest_audit,
-        harvest_snapshot_audit,
-        migrate_audit_log,
-        audit_column_changes,
-        audit_compliance_report,
-        grade_estimate,
-        price_forecast,
-        yield_forecast,
+        field_productivity,
+        convert_yield_units,
+        yield_by_crop_factor,
+        collation_impact,
+        grade_percentiles_approx,
+        duplicate_harvests,
+        yield_outliers,
+        planting_season_check,
+        production_rollup,
+        top_fields_by_crop,
+        field_crop_history,
+        member_settlement,
+        settlement_year_close,
+        settlement_adjustments,
+        settlement_by_crop,
+        settlement_pro_rata,
+        member_top_crop,
+        rotation_recommendation,
+        rotation_by_soil_rules,
+        rotation_multi_season_plan,
+        year_end_prices,
+        current_crop_prices,
+        price_moving_average,
+        price_correlation,
+        harvest_market_value,
         reorder_alerts,
         stock_expiry_value,
         field_boundary_acreage,
@@ -87,6 +104,11 @@ JOBS = {
         member_status_history,
         member_segments,
         sync_member_accounts,
+        harvest_audit,
+        harvest_snapshot_audit,
+        migrate_audit_log,
+        audit_column_changes,
+        audit_compliance_report,
         apply_harvest_changes,
         migrate_database,
         identity_reseed,
@@ -100,39 +122,6 @@ JOBS = {
         migrate_fields,
         migrate_harvests,
         migrate_commodity_prices,
-        year_end_prices,
-        current_crop_prices,
-        price_moving_average,
-        price_correlation,
-        harvest_market_value,
-        convert_yield_units,
-        yield_by_crop_factor,
-        collation_impact,
-        grade_percentiles_approx,
-        duplicate_harvests,
-        yield_outliers,
-        planting_season_check,
-        field_productivity,
-        production_rollup,
-        top_fields_by_crop,
-        field_crop_history,
-        reconcile_totals,
-        reconcile_checksums,
-        reconcile_rows,
-        reconcile_columns,
-        reconcile_productivity,
-        reconcile_settlement,
-        reconcile_rotation,
-        reconcile_audit,
-        rotation_recommendation,
-        rotation_by_soil_rules,
-        rotation_multi_season_plan,
-        member_settlement,
-        settlement_year_close,
-        settlement_adjustments,
-        settlement_by_crop,
-        settlement_pro_rata,
-        member_top_crop,
         validate_migration,
         validate_computed_yield,
         validate_view_sample,
@@ -145,13 +134,24 @@ JOBS = {
         validate_foreign_keys,
         validate_constraints,
         validate_schema,
+        reconcile_totals,
+        reconcile_checksums,
+        reconcile_rows,
+        reconcile_columns,
+        reconcile_productivity,
+        reconcile_settlement,
+        reconcile_rotation,
+        reconcile_audit,
+        grade_estimate,
+        price_forecast,
+        yield_forecast,
+        field_productivity_stream,
         change_activity_stream,
         harvest_audit_stream,
         replicate_harvests_stream,
         harvest_integrity_stream,
         member_audit_stream,
         latest_prices_stream,
-        field_productivity_stream,
         edit_sessions_stream,
     )
 }

@@ -70,7 +70,8 @@ def load_harvest_export(spark: SparkSession, source: str, target: str | None = N
 def load_harvest_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Do as ``load_harvest_export`` does, with a folder of the files themselves as the source.
 
-    Files that no earlier run has read are added, as numbered lines, to the target's ``harvest_export_lines``.
+    Files that no earlier run has read are added, as numbered lines, to the target's ``harvest_export_lines``. The
+    two jobs number lines independently, so a target must be fed by only one of them.
     """
     store, pace = Store(spark, target), Pace()
     received = store["harvest_export_lines"]

@@ -101,7 +101,7 @@ def _book(ledger: LogTable, restated: DataFrame) -> None:
         "max(revision) AS last_revision",
         "max_by(new_payment, revision) AS last_payment",
     )
-    entries = payments.join(booked, MEMBER_YEAR, "left").selectExpr(
+    entries = payments.join(booked, MEMBER_YEAR, "full").selectExpr(
         *MEMBER_YEAR,
         "coalesce(last_revision, 0) + 1 AS revision",
         "if(last_revision IS NULL, old_payment, last_payment) AS old_payment",

@@ -74,6 +74,12 @@ def test_adjustments_reach_untouched_years_and_are_booked_once(spark, farms, tar
     assert ledger()[2:] == [(2, 2023, -2700), (2, 2024, -4025)]
 
 
+def test_a_booked_year_that_vanishes_altogether_is_paid_back(spark, farms, target):
+    settlement_adjustments(spark, farms.add(harvest_changes=[change(1, 9, new=load(field_id=3))]).path, target)
+    settlement_adjustments(spark, farms.add(harvest_changes=[change(2, 9)]).path, target)
+    assert tuples(Store(spark, target)["settlement_ledger"].read(), "revision", "adjustment") == [(1, 500), (2, -500)]
+
+
 def test_field_shares_add_up_to_the_payment(spark, source):
     source.add(
         farm_fields=[field(field_id) for field_id in (1, 2, 3)],
