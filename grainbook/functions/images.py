@@ -17,7 +17,7 @@ _WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
 }
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def json_key(column: str) -> str:
@@ -58,30 +58,34 @@ def _typed(value: str, column: ColumnSpec) -> str:
     return f"if({kind} LIKE ANY ({_JSON_KINDS.get(column.type, _ANY_NUMBER)}), {cast}, NULL)"
 
 
+def _with_only_object(entries: DataFrame, text: str) -> DataFrame:
+    """Add ``_object``: the value columns' keys as variants, if the text is valid JSON and an array of one object.
+
+    Spark's parser overlooks whatever follows a complete value. So the text goes into an array, followed by an object
+    with its hash, and counts only if that seal comes out second and the parser has skipped no fault.
+    """
+    sealed = F.expr(f"""concat('{{"sealed":[', {text}, ',[{{"FieldId":', xxhash64({text}), '}}]]}}')""")
+    variants = ", ".join(f"{json_key(name)} variant" for name in VALUE_COLUMNS)
+    parsed = F.from_json(sealed, f"sealed array<array<struct<{variants}>>>, faulty string", _READ_OPTIONS)
+    content, seal = "get(_parsed.sealed, 0)", "TRY_CAST(get(get(_parsed.sealed, 1), 0).FieldId AS bigint)"
+    is_whole = f"_parsed.faulty IS NULL AND {seal} = xxhash64({text}) AND size({content}) = 1"
+    return entries.withColumn("_parsed", parsed).selectExpr(
+        *entries.columns, f"if({is_whole}, get({content}, 0), NULL) AS _object"
+    )
+
+
 def with_parsed_image(entries: DataFrame, side: str) -> DataFrame:
     """Read the audit log's ``<side>_value`` into the struct ``<side>``, which is null unless the value is readable.
 
     A value is readable if it is a JSON array of exactly one object, in which every key of a value column is left
     out, null or of the column's type. Other keys are ignored.
     """
-    text = f"{side}_value"
-    # Spark's parser overlooks whatever follows a complete value. So the value goes into an array, followed by an
-    # object with its hash, and counts only if that seal comes out second.
-    sealed = F.expr(f"""concat('[', {text}, ',[{{"FieldId":', xxhash64({text}), '}}]]')""")
-    schema = f"array<array<struct<{', '.join(f'{json_key(name)} variant' for name in VALUE_COLUMNS)}>>>"
-    is_sealed = f"TRY_CAST(get(get(_parsed, 1), 0).FieldId AS bigint) = xxhash64({text})"
-    only_object = f"if({is_sealed} AND size(get(_parsed, 0)) = 1, get(get(_parsed, 0), 0), NULL)"
-
     keys = {column: f"_object.{json_key(column.name)}" for column in HARVEST_VALUES}
     typed = ", ".join(f"{_typed(value, column)} AS {column.name}" for column, value in keys.items())
     all_fit = " AND ".join(
         f"(_typed.{column.name} IS NOT NULL OR {value} IS NULL OR is_variant_null({value}))"
         for column, value in keys.items()
     )
-    parsed = (
-        entries.withColumn("_parsed", F.from_json(sealed, schema, _READ_OPTIONS))
-        .selectExpr("*", f"{only_object} AS _object")
-        .selectExpr("*", f"struct({typed}) AS _typed")
-    )
+    parsed = _with_only_object(entries, f"{side}_value").selectExpr("*", f"struct({typed}) AS _typed")
     readable = F.expr(f"if(_object IS NOT NULL AND {all_fit}, _typed, NULL)")
-    return with_column_once(parsed, side, readable).drop("_parsed", "_object", "_typed")
+    return with_column_once(parsed, side, readable).drop("_object", "_typed")

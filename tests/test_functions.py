@@ -114,6 +114,7 @@ def test_only_well_formed_images_are_readable(spark):
     broken = ["", "null", "{}", "[]", "[null]", "[1]", "[[]]", "[{},{}]", "[{}", "[{}]]", "[{}] x"]
     broken += ["[{},]", "[{}],[{}]", '[{}],[{"FieldId":1}]]']
     broken += ["[{'FieldId':1}]", '[{"FieldId":01}]', '[{"UnitType":"a\tb"}]', '[{"Other":NaN}]']
+    broken += ['[{"GradeCode":"a\t}]', '[{"GradeCode":"a\\q}]', '[{"Quantity":{"a":1,"a":2}}]']
     misfits = {
         "FieldId": ['"1"', "1.5", "true", "[1]", str(2**63)],
         "Quantity": ['"1"', '""', "1e10", "false", "{}"],
