@@ -12,8 +12,8 @@ STANDARD_POUNDS_PER_BUSHEL = 60
 WEIGHT_UNITS = list(BUSHELS_PER_UNIT)
 KNOWN_UNITS = ["bushels", *WEIGHT_UNITS]
 
-# Multiplying is several times faster than dividing decimals. It rounds the same way: at 21 places a reciprocal puts
-# no amount off by as much as 1e-9, and no exact quotient is within 1e-8 of the middle between two hundredths.
+# Decimals multiply faster than they divide, and here the two round alike: at 21 places a reciprocal puts no amount
+# off by as much as 1e-9, and no exact quotient is within 1e-8 of the middle between two hundredths.
 _UNITS_PER_BUSHEL = {unit: f"{1 / Decimal(factor):.21f}" for unit, factor in BUSHELS_PER_UNIT.items()}
 
 

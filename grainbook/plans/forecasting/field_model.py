@@ -20,38 +20,46 @@ from grainbook.sources.folders import as_pattern
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
 
-# Traits come from free text. The most widespread ones get a coefficient, and the offsets take up the rest.
-_MAX_TRAITS = 256
+# Traits may be free text. Their most widespread values get a coefficient, and the offsets take up the rest.
+_MAX_TRAIT_VALUES = 256
 # An offset is the mean of its residuals and of this many imagined ones that are zero.
 _SHRINKAGE = 2
 
 
 @dataclass(frozen=True)
 class SharedEffects:
-    """A linear model on an array of texts, ``traits``, and on some numeric columns."""
+    """A linear model, with an effect per value of each trait column and a slope per numeric column."""
 
     intercept: float
-    by_trait: dict[str, float]
+    by_trait: dict[str, dict[str, float]]
     by_number: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, numbers: list[str]) -> "SharedEffects":
+    def fit(cls, examples: DataFrame, traits: list[str], numbers: list[str]) -> "SharedEffects":
         """Least squares on the mean ``label`` of equal examples, weighted by their count, fits as on all of them."""
-        cells = materialize(summarize(examples, ["traits", *numbers], "avg(label) AS label", "count(*) AS weight"))
+        cells = materialize(summarize(examples, [*traits, *numbers], "avg(label) AS label", "count(*) AS weight"))
         if cells.isEmpty():
             return cls(0.0, {}, {})
-        traits = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS).fit(cells)
+        terms = ", ".join(f"'{name}=' || {name}" for name in traits)
+        described = cells.selectExpr("*", f"array_compact(array({terms})) AS terms")
+        flags = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=_MAX_TRAIT_VALUES).fit(described)
         features = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
         regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
-        fitted = regression.fit(features.transform(traits.transform(cells)))
-        slopes = fitted.coefficients.toArray().tolist()
-        return cls(fitted.intercept, dict(zip(traits.vocabulary, slopes[len(numbers) :])), dict(zip(numbers, slopes)))
+        fitted = regression.fit(features.transform(flags.transform(described)))
+
+        coefficients, by_trait = fitted.coefficients.toArray().tolist(), {name: {} for name in traits}
+        for term, effect in zip(flags.vocabulary, coefficients[len(numbers) :]):
+            name, _, value = term.partition("=")
+            by_trait[name][value] = effect
+        return cls(fitted.intercept, by_trait, dict(zip(numbers, coefficients)))
 
     def prediction(self) -> Column:
         """The model as a plain expression, which is far cheaper per row than a feature vector."""
-        effects = F.from_json(F.lit(json.dumps(self.by_trait)), "map<string, double>")
-        start = sum((F.col(name) * slope for name, slope in self.by_number.items()), F.lit(self.intercept))
-        return F.aggregate("traits", start, lambda total, trait: total + F.zeroifnull(F.try_element_at(effects, trait)))
+        total = sum((F.col(name) * slope for name, slope in self.by_number.items()), F.lit(self.intercept))
+        for name, effects in self.by_trait.items():
+            by_value = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
+            total += F.zeroifnull(F.try_element_at(by_value, F.col(name).cast("string")))
+        return total
 
 
 @dataclass(frozen=True)
@@ -63,9 +71,9 @@ class FieldModel:
     field_offsets: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, numbers: list[str], fields: DataFrame) -> "FieldModel":
+    def fit(cls, examples: DataFrame, traits: list[str], numbers: list[str], fields: DataFrame) -> "FieldModel":
         """Learn from the examples in two aggregating scans. Without any, the model predicts zero."""
-        shared = SharedEffects.fit(examples, numbers)
+        shared = SharedEffects.fit(examples, traits, numbers)
         by_field = summarize(
             examples.withColumn("expected", shared.prediction()),
             ["field_id"],

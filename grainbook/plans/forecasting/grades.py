@@ -12,6 +12,7 @@ from grainbook.sources.tables import read_tables
 # Damp grain grades lower, but not in proportion. The model may bend at each of these percentages of moisture.
 _MOISTURE_KNOTS = (8, 13, 16, 22)
 _HIGHEST_PLAUSIBLE_MOISTURE = 45
+_TRAITS = ["crop_type_id", "is_untested"]
 _NUMBERS = [f"moisture_above_{knot}" for knot in _MOISTURE_KNOTS]
 
 
@@ -22,7 +23,8 @@ def _examples(harvests: DataFrame) -> DataFrame:
         "field_id",
         "harvest_date",
         "actual_grade",
-        "array('crop ' || crop_type_id, if(moisture_content IS NULL, 'untested', 'tested')) AS traits",
+        "crop_type_id",
+        "moisture_content IS NULL AS is_untested",
         *(f"greatest({moisture} - {knot}, 0) AS {name}" for knot, name in zip(_MOISTURE_KNOTS, _NUMBERS)),
     )
 
@@ -40,7 +42,7 @@ def grade_estimate(
     is_known = F.expr(f"actual_grade IS NOT NULL AND harvest_date < DATE '{from_year:04d}-01-01'")
     if train:
         labelled = examples.where(is_known).selectExpr("*", "least(greatest(actual_grade, 0D), 100D) AS label")
-        model = FieldModel.fit(labelled, _NUMBERS, fields)
+        model = FieldModel.fit(labelled, _TRAITS, _NUMBERS, fields)
         model.save(store, "grade")
     else:
         model = FieldModel.load(store, "grade")

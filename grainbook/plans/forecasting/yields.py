@@ -14,6 +14,7 @@ from grainbook.sources.tables import read_tables
 
 # A yield this many times above or below the crop's median comes from a wrong quantity, unit or acreage.
 _IMPLAUSIBLE_FACTOR = 3
+_TRAITS = ["crop_type_id", "soil", "irrigation"]
 
 
 def _examples(harvests: DataFrame, fields: DataFrame) -> DataFrame:
@@ -25,10 +26,8 @@ def _examples(harvests: DataFrame, fields: DataFrame) -> DataFrame:
         "harvest_year",
         "main_crop_id AS crop_type_id",
         "actual_per_acre",
-        """array(
-            'crop ' || main_crop_id,
-            concat_ws(' ', 'soil', lower(trim(soil_type))),
-            concat_ws(' ', 'irrigation', lower(trim(irrigation_type)))) AS traits""",
+        "lower(trim(soil_type)) AS soil",
+        "lower(trim(irrigation_type)) AS irrigation",
     )
 
 
@@ -54,7 +53,7 @@ def yield_forecast(
     harvests, fields = read_tables(spark, source, HARVESTS, FARM_FIELDS)
     store, examples = Store(spark, target), materialize(_examples(harvests, fields))
     if train:
-        model = FieldModel.fit(_labelled(examples.where(f"harvest_year < {year:d}")), [], fields)
+        model = FieldModel.fit(_labelled(examples.where(f"harvest_year < {year:d}")), _TRAITS, [], fields)
         model.save(store, "yield")
     else:
         model = FieldModel.load(store, "yield")

@@ -37,11 +37,11 @@ def field_boundary_acreage(spark: SparkSession, source: str) -> DataFrame:
 
 def _meeting_shapes(shapes: DataFrame) -> DataFrame:
     """The pairs of different shapes that meet. Only those whose bounding boxes overlap fetch their outlines."""
-    boxes = shapes.select("shape", *_BOUNDS)
-    pairs = materialize(overlapping_boxes(boxes, "shape").selectExpr("a.shape AS shape_a", "b.shape AS shape_b"))
+    boxes = shapes.select("shape_id", *_BOUNDS)
+    pairs = materialize(overlapping_boxes(boxes, "shape_id").selectExpr("a.shape_id AS id_a", "b.shape_id AS id_b"))
     for side in ("a", "b"):
-        outlines = shapes.selectExpr(f"shape AS shape_{side}", f"outline AS outline_{side}")
-        pairs = lookup(pairs, outlines, f"shape_{side}", "inner")
+        outlines = shapes.selectExpr(f"shape_id AS id_{side}", f"shape AS shape_{side}", f"outline AS outline_{side}")
+        pairs = lookup(pairs, outlines, f"id_{side}", "inner")
     return pairs.where(outlines_meet("outline_a", "outline_b")).select("shape_a", "shape_b")
 
 
@@ -56,7 +56,9 @@ def field_overlaps(spark: SparkSession, source: str) -> DataFrame:
         .select("field_id", "member_id", "polygon.*", outline("polygon").alias("outline"))
         .selectExpr("field_id", "member_id", "unhex(sha2(outline, 256)) AS shape", "outline", *_BOUNDS)
     )
-    shapes = materialize(summarize(mapped, ["shape", "outline", *_BOUNDS], "count(*) AS fields"))
+    shapes = materialize(
+        summarize(mapped, ["shape", "outline", *_BOUNDS], "min(field_id) AS shape_id", "count(*) AS fields")
+    )
     shared = shapes.where("fields > 1").selectExpr("shape AS shape_a", "shape AS shape_b")
     pairs = materialize(_meeting_shapes(shapes).unionByName(shared))
     for side, pair_id in (("a", "shape_b"), ("b", "field_a")):
