@@ -3,6 +3,7 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass every vertex
 merges into the neighbour with the lowest hash, which removes a constant share of the vertices whatever the graph's
 shape. A chain of n vertices takes about log n passes, and each pass works on a smaller graph than the one before.
+Only the first pass goes by the vertices' own order, so that stars around their lowest vertex are done at once.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from grainbook.sources.scratch import materialize
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For every vertex, the one that it merges into: itself or a neighbour."""
-    reach = edges.selectExpr(
-        "explode(array(a, b)) AS vertex", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lowest"
-    )
-    return summarize(reach, ["vertex"], f"min_by(lowest, xxhash64({seed}, lowest)) AS merged")
+
+    def rank(vertex: str) -> str:
+        return f"xxhash64({seed}, {vertex})" if seed else vertex
+
+    reach = edges.selectExpr("explode(array(a, b)) AS vertex", f"if({rank('a')} < {rank('b')}, a, b) AS lowest")
+    return summarize(reach, ["vertex"], f"min_by(lowest, {rank('lowest')}) AS merged")
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -28,14 +28,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/grainbook-{context.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back, which cuts their lineage and tells Spark their true size."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
     _materialized.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once and read them back, which cuts their lineage and tells Spark their true size.
+
+    ``options`` go to the Parquet writer.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.options(**(options or {})).parquet(path)
+    return _read_back(rows, path)
+
+
+def materialize_outcome(
+    spark: SparkSession, steps: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Materialize the rows that ``steps`` returns, and remove whatever it materialized on the way to them."""
+    path = scratch_folder(spark)
+    with temporary_results(spark):
+        rows = steps()
+        rows.write.options(**(options or {})).parquet(path)
+    return _read_back(rows, path)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that ``materialize`` made inside it, and nothing else.

@@ -3,9 +3,13 @@
 import importlib
 import pkgutil
 
-import grainbook
+from grainbook import plans, streaming
 
-_MODULES = [module.name for module in pkgutil.walk_packages(grainbook.__path__, "grainbook.")]
+_MODULES = [
+    module.name
+    for package in (plans, streaming)
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+]
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
