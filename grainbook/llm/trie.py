@@ -44,7 +44,7 @@ def build(trigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, dis
         nodes = np.flatnonzero(run_starts(trigrams >> shift))
         pointers = np.append(np.searchsorted(nodes, parents), len(nodes))
         words, fanouts = (trigrams[nodes] >> shift & WORD_MASK) + 1, np.diff(pointers)
-        bases = offsets_of(words[pointers[1:-1] - 1])
+        bases = offsets_of(words[pointers[1:-1] - 1])[: len(parents)]
         sections += [elias_fano.encode(pointers), elias_fano.encode(np.append(0, words + np.repeat(bases, fanouts)))]
         levels.append(parents := nodes)
 
