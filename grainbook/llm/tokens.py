@@ -16,7 +16,8 @@ from grainbook.llm import corpus
 from grainbook.llm.arrays import offsets_of
 from grainbook.llm.batches import Batches, as_binary, chunks, joined, map_batches
 
-TOKENIZE_BYTES = 16 << 20
+TOKENIZE_BYTES = 6 << 20
+REMEMBERED_BYTES = 32 << 20
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -63,8 +64,8 @@ def piece_rows(placed: list[tuple[Piece, int, int]]) -> pa.RecordBatch:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
-    A byte-level BPE tokenizer never joins a space to a visible character before it. Texts can be cut there, so each
-    distinct word of a batch is encoded once, which is several times faster. Other tokenizers see the whole texts.
+    A byte-level BPE tokenizer never joins a space to a visible character before it. Texts can be cut there, and
+    the ids of the words remembered, which is several times faster. Other tokenizers see the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -84,6 +85,7 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._cuts_at_spaces:
@@ -95,9 +97,20 @@ class Encoder:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, np.diff(cuts)).dictionary_encode()
-        ids, counts = joined(self._of_words(words.dictionary).take(words.indices), np.uint32)
+        ids, counts = joined(self._recalled(words.dictionary).take(words.indices), np.uint32)
         return np.split(ids, offsets_of(counts)[np.searchsorted(cuts, text_starts[1:-1])])
 
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are remembered while there is room, so the common ones soon are."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new_words = words.filter(is_new)
+        places[is_new] = len(self._known_words) + np.arange(len(new_words))
+        all_ids = pa.concat_arrays([self._known_ids, self._of_words(new_words)])
+        if all_ids.nbytes + self._known_words.nbytes < REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
+        return all_ids.take(places)
+
     def _one_by_one(self, texts: pa.Array) -> list[np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
         return [np.array(encode([text.as_py()], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
