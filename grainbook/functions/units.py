@@ -57,6 +57,11 @@ def loose_unit(unit: str = "unit_type") -> Column:
     return F.expr(f"translate(rtrim({unit}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
 
 
+def standard_unit(unit: str = "unit_type") -> Column:
+    """The standard name that the old database takes a unit for, or else the unit as it is."""
+    return F.when(loose_unit(unit).isin(KNOWN_UNITS), loose_unit(unit)).otherwise(F.col(unit))
+
+
 def register_sql_functions(spark: SparkSession) -> None:
     """Offer ``to_bushels(quantity, unit_type)`` and ``from_bushels(bushels, unit_type)`` to the session's SQL.
 

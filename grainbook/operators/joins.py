@@ -11,6 +11,7 @@ from grainbook.sources.scratch import materialize
 HOT_SAMPLE_SHARE = 0.001
 HOT_SAMPLE_HITS = 10
 MAX_HOT_KEYS = 1000
+MAX_HOT_BYTES = 32 << 20
 
 # A many-to-many join pairs about this many rows of each side per key and task.
 BLOCK_ROWS = 1000
@@ -59,17 +60,29 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     hits = summarize(rows.select(*on).sample(HOT_SAMPLE_SHARE, seed=0), on, "count(*) AS _hits")
-    busiest = hits.where(f"_hits >= {HOT_SAMPLE_HITS}").orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS)
-    return materialize(busiest.select(*on))
+    return materialize(hits.where(f"_hits >= {HOT_SAMPLE_HITS}").orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS))
+
+
+def _join_hot(facts: DataFrame, dimension: DataFrame, hot: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Broadcast the hot keys' dimension rows if they are small, or else copy each one by how hot its key is."""
+    wanted = materialize(dimension.join(hot, on))
+    if stored_bytes(wanted) <= MAX_HOT_BYTES:
+        return facts.join(F.broadcast(wanted.drop("_hits")), on, how)
+    copies = f"_hits DIV {HOT_SAMPLE_HITS}"
+    task = "CAST(spark_partition_id() AS bigint)"
+    dealt = facts.join(hot, on, "left").selectExpr("*", f"coalesce({task} % ({copies}), {task}) AS _copy")
+    copied = wanted.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _copy")
+    return dealt.join(copied.hint("merge"), [*on, "_copy"], how).drop("_hits", "_copy")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join many facts to a dimension that has at most one row per key; ``how`` is inner, left or full.
 
     A dimension that fits is broadcast, and facts that would fit are too few to be skewed. Otherwise a sample of the
-    facts finds their hot keys, null included. Those facts stay where they are and meet a broadcast of at most
-    ``MAX_HOT_KEYS`` dimension rows, while the rest is shuffled. The sample only chooses a row's way; the result is
-    always that of the plain join. The facts may be read three times, so they should be cheap to compute.
+    facts finds their hot keys, null included. Those facts stay where they are and meet a broadcast of their dimension
+    rows, or beyond ``MAX_HOT_BYTES`` are spread over many tasks, while the rest is shuffled. The sample only chooses a
+    row's way; the result is always that of the plain join. The facts may be read three times, so they should be cheap
+    to compute.
     """
     on = [on] if isinstance(on, str) else on
     if how != "full" and fits_broadcast(dimension):
@@ -82,9 +95,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
         return facts.join(dimension, on, how)
     hot = F.broadcast(hot)
     shuffled = without_keys(facts, hot, on).join(dimension.join(hot, on, "left_anti"), on, how)
-    hot_dimension = F.broadcast(dimension.join(hot, on, "left_semi"))
-    in_place = with_keys(facts, hot, on).join(hot_dimension, on, "inner" if how == "inner" else "left")
-    return shuffled.unionByName(in_place)
+    hot_facts = _join_hot(with_keys(facts, hot, on), dimension, hot, on, "inner" if how == "inner" else "left")
+    return shuffled.unionByName(hot_facts)
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: list[str], left_id: str, right_id: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.operators.frames import summarize
 from grainbook.sources.schemas import FERTILIZER_STOCK
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 
-def reorder_alerts(spark: SparkSession, source: str) -> DataFrame:
+def reorder_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """List the lots at or below their reorder level, with the shortfall and its cost. No level means no alert."""
     return (
         read_table(spark, source, FERTILIZER_STOCK)
@@ -28,7 +28,7 @@ def reorder_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stock_expiry_value(
-    spark: SparkSession, source: str, *, day: date = date(2025, 1, 1), horizon_days: int = 90
+    spark: SparkSession, source: Source, *, day: date = date(2025, 1, 1), horizon_days: int = 90
 ) -> DataFrame:
     """Value the stock of each product and unit on a day, with the parts that have expired or soon will.
 

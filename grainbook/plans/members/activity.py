@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.operators.frames import summarize
 from grainbook.sources.schemas import FARM_FIELDS, HARVESTS
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def active_members_approx(spark: SparkSession, source: str) -> DataFrame:
+def active_members_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many different members delivered in each month, and in the twelve months up to it.
 
     Each month gets one HyperLogLog sketch. The twelve-month figures merge those sketches, not the harvests.

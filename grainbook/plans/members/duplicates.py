@@ -7,7 +7,7 @@ from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup, measured
 from grainbook.sources.schemas import MEMBER_ACCOUNTS
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 _CONTACT = ["kind", "contact"]
 
@@ -25,7 +25,7 @@ def contact_links(accounts: DataFrame) -> DataFrame:
     return shared.where("member_id != lowest_id").selectExpr("member_id AS a", "lowest_id AS b")
 
 
-def member_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+def member_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts that share an email or phone, directly or through others, for review before migration.
 
     Emails are compared without case and surrounding spaces, phones by their digits. A group is named after its

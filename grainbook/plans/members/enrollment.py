@@ -11,7 +11,7 @@ from grainbook.plans.migration.screening import declared_faults
 from grainbook.sources.schemas import ACCOUNT_COLUMNS, MEMBER_ACCOUNTS, MEMBER_UPDATES
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 _IS_ENROLLED = "outcome = 'enrolled'"
 
@@ -50,7 +50,7 @@ def _carry_out(store: Store, intake: int) -> None:
     )
 
 
-def enroll_new_members(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def enroll_new_members(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Add the extracts' applicants, who have no member id yet, to ``member_accounts``, and return every decision.
 
     They get consecutive ids, in the order of their updates, above every id in use. Applicants with missing or

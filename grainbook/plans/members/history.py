@@ -6,13 +6,13 @@ from grainbook.operators.latest import latest_per_key
 from grainbook.operators.ordering import Ordering
 from grainbook.sources.schemas import MEMBER_ACCOUNTS, MEMBER_UPDATES
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 _VALID_FROM = "coalesce(modified_date, TIMESTAMP_NTZ '1900-01-01 00:00:00') AS valid_from"
 _STATUS = f"lower(trim(coalesce(status, '{MEMBER_ACCOUNTS.defaults['status']}')))"
 
 
-def member_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def member_status_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build each member's status periods from their account and updates, and replace ``member_status_history``.
 
     Statuses are compared without case and surrounding spaces, and a delete is the status 'deleted'. Undated versions

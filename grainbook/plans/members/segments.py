@@ -12,7 +12,7 @@ from grainbook.operators.frames import run_together, summarize
 from grainbook.plans.production.productivity import per_acre
 from grainbook.sources.schemas import FARM_FIELDS, HARVESTS
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 _MEASURES = ["log_size", "log_yield", "crop_count"]
 # K-means can settle in a poor optimum, so the best of several starts is kept.
@@ -32,7 +32,7 @@ def farm_profiles(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def member_segments(spark: SparkSession, source: str, *, segments: int = 5) -> DataFrame:
+def member_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
     """Cluster the members by farm size, yield per acre and number of crops.
 
     Size and yield are taken as logarithms, so that a few huge farms don't get segments of their own, and all three
@@ -50,7 +50,9 @@ def member_segments(spark: SparkSession, source: str, *, segments: int = 5) -> D
         ]
     )
     points = scaling.fit(measures).transform(measures)
-    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(_STARTS)]
+    # With a step for each segment, the start finds even a kind of farm that has a single member.
+    k_means = partial(KMeans, k=segments, initSteps=segments, maxIter=50, tol=0.01, predictionCol="segment")
+    starts = [k_means(seed=seed) for seed in range(_STARTS)]
     models = run_together(spark, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "segment")

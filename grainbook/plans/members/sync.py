@@ -7,10 +7,10 @@ from grainbook.operators.latest import latest_per_key
 from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import MEMBER_ACCOUNTS, MEMBER_UPDATES
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 # In a struct, null sorts first: an undated version is the oldest, and on a tie the account row loses to any update.
-_RECENCY = "struct(modified_date, update_id)"
+RECENCY = "struct(modified_date, update_id)"
 
 
 def winning_updates(updates: DataFrame, accounts: DataFrame, applied: DataFrame | None) -> DataFrame:
@@ -19,21 +19,21 @@ def winning_updates(updates: DataFrame, accounts: DataFrame, applied: DataFrame
     It comes with the member's ``created_date`` and ``origin``. Passing them on from one applied update to the next
     keeps them across a delete.
     """
-    kept = ["member_id", f"{_RECENCY} AS standing", "created_date", "origin"]
+    kept = ["member_id", f"{RECENCY} AS standing", "created_date", "origin"]
     versions = accounts.selectExpr("*", "CAST(NULL AS bigint) AS update_id", "'updated' AS origin").selectExpr(*kept)
     if applied is not None:
         versions = versions.unionByName(applied.selectExpr(*kept))
     return (
-        latest_per_key(updates.where("member_id IS NOT NULL"), ["member_id"], _RECENCY)
+        latest_per_key(updates.where("member_id IS NOT NULL"), ["member_id"], RECENCY)
         .join(latest_per_key(narrowed(versions, updates, "member_id"), ["member_id"], "standing"), "member_id", "left")
-        .where(f"standing IS NULL OR {_RECENCY} > standing")
+        .where(f"standing IS NULL OR {RECENCY} > standing")
         .fillna({"origin": "inserted"})
         .drop("standing")
     )
 
 
 def sync_member_accounts(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Merge the extract files that no earlier run has read into ``member_accounts``, and return the accounts.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainbook.operators.frames import summarize
 from grainbook.operators.ordering import Ordering
 from grainbook.sources.schemas import COMMODITY_PRICES
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 
 def closing_quotes(prices: DataFrame, *also_by: str) -> DataFrame:
@@ -51,11 +51,11 @@ def monthly_medians(prices: DataFrame) -> DataFrame:
     return summarize(middle, group, "CAST(avg(price_per_bushel) AS double) AS monthly_price")
 
 
-def year_end_prices(spark: SparkSession, source: str) -> DataFrame:
+def year_end_prices(spark: SparkSession, source: Source) -> DataFrame:
     """List each crop's last price of each year, and whether it is of the year's last market day, as payments need."""
     return last_quotes_of_year(read_table(spark, source, COMMODITY_PRICES))
 
 
-def current_crop_prices(spark: SparkSession, source: str) -> DataFrame:
+def current_crop_prices(spark: SparkSession, source: Source) -> DataFrame:
     """List the price that crop planning uses for each crop, with its date, which shows the stale ones."""
     return best_latest_quotes(read_table(spark, source, COMMODITY_PRICES))

@@ -7,10 +7,10 @@ from grainbook.operators.joins import spread_join
 from grainbook.plans.prices.quotes import monthly_medians
 from grainbook.sources.schemas import COMMODITY_PRICES
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 
-def price_moving_average(spark: SparkSession, source: str, *, days: int = 30) -> DataFrame:
+def price_moving_average(spark: SparkSession, source: Source, *, days: int = 30) -> DataFrame:
     """Track each crop's mean daily price over all markets, and its moving average.
 
     Every calendar day from a crop's first quote to its last has a row; a day without quotes repeats the price
@@ -40,7 +40,7 @@ def price_moving_average(spark: SparkSession, source: str, *, days: int = 30) ->
     )
 
 
-def price_correlation(spark: SparkSession, source: str, *, min_months: int = 3) -> DataFrame:
+def price_correlation(spark: SparkSession, source: Source, *, min_months: int = 3) -> DataFrame:
     """Measure which crops' prices move together: the Pearson correlation of their monthly medians.
 
     It is null if either price is constant over the months that both have. Crops are paired only after the quotes

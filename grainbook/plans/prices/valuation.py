@@ -6,7 +6,7 @@ from grainbook.functions.units import bushels
 from grainbook.operators.joins import lookup, measured
 from grainbook.plans.prices.quotes import closing_quotes
 from grainbook.sources.schemas import COMMODITY_PRICES, HARVESTS
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 _CROP_DAY = ["crop_type_id", "harvest_date"]
 
@@ -21,7 +21,7 @@ def quotes_as_of(crop_days: DataFrame, prices: DataFrame) -> DataFrame:
     return timeline.where("entered IS NULL").drop("entered")
 
 
-def harvest_market_value(spark: SparkSession, source: str) -> DataFrame:
+def harvest_market_value(spark: SparkSession, source: Source) -> DataFrame:
     """Value every load at the last price known for its crop on its harvest day, however old.
 
     The search back in time runs once per crop and day. The loads then only look their day up.

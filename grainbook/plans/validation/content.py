@@ -21,13 +21,13 @@ from grainbook.sources.schemas import (
     TableSpec,
 )
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def validate_computed_yield(spark: SparkSession, source: str) -> DataFrame:
+def validate_computed_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Recompute the stored yield of every migrated harvest, and tell real errors from mere rounding.
 
     ``validation_status`` compares with the unrounded product, and so also fails correct rows whose product has more
@@ -41,7 +41,7 @@ def validate_computed_yield(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def validate_view_sample(spark: SparkSession, source: str, *, size: int = 10) -> DataFrame:
+def validate_view_sample(spark: SparkSession, source: Source, *, size: int = 10) -> DataFrame:
     """Show the first fields of the productivity view over the migrated harvests, for a check by eye.
 
     The fields are picked first, so only their harvests are summed.
@@ -54,7 +54,7 @@ def validate_view_sample(spark: SparkSession, source: str, *, size: int = 10) ->
     return with_productivity(shown, field_totals(their_loads))
 
 
-def validate_sampled_rows(spark: SparkSession, source: str, *, size: int = 100) -> DataFrame:
+def validate_sampled_rows(spark: SparkSession, source: Source, *, size: int = 100) -> DataFrame:
     """Draw evenly spaced harvests of each crop and year, and check each one against the migrated copy.
 
     The sample depends only on the order of the ids, so anyone can draw it again. A smaller stratum is taken whole.
@@ -92,6 +92,6 @@ def column_profiles(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return profiles.selectExpr(f"'{spec.name}' AS table_name", "inline(profiles)")
 
 
-def profile_columns_approx(spark: SparkSession, source: str) -> DataFrame:
+def profile_columns_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the source and the migrated harvests, as a cheap first look for damage."""
     return union_all(column_profiles(read_table(spark, source, spec), spec) for spec in (HARVESTS, MIGRATED_HARVESTS))

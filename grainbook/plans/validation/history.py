@@ -11,10 +11,10 @@ from grainbook.operators.joins import narrowed
 from grainbook.operators.latest import latest_per_key
 from grainbook.operators.ordering import Ordering
 from grainbook.sources.schemas import HARVEST_CHANGES, HARVESTS, LEGACY_AUDIT_LOG, VALUE_COLUMNS
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 
-def validate_audit_coverage(spark: SparkSession, source: str, *, log_start: date = date(2024, 1, 1)) -> DataFrame:
+def validate_audit_coverage(spark: SparkSession, source: Source, *, log_start: date = date(2024, 1, 1)) -> DataFrame:
     """Test the old audit trigger: list the harvests whose present state their last log entry doesn't explain.
 
     Harvests that were entered before ``log_start`` need no entry.
@@ -37,7 +37,7 @@ def validate_audit_coverage(spark: SparkSession, source: str, *, log_start: date
     )
 
 
-def validate_change_chain(spark: SparkSession, source: str) -> DataFrame:
+def validate_change_chain(spark: SparkSession, source: Source) -> DataFrame:
     """Detect lost changes: list those whose old image isn't the state that the harvest was last known in.
 
     That state is the new image of the change before, or for a first change the harvest's row in the snapshot.

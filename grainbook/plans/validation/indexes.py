@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.operators.frames import summarize, union_all
 from grainbook.sources.schemas import SOURCE_TABLES
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 
-def index_effectiveness(spark: SparkSession, source: str) -> DataFrame:
+def index_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     """Show how far each declared index narrows a search, to decide which ones are worth building in the target.
 
     ``rows_per_search`` is the mean number of rows found when searching for the key of a row picked at random. Unlike

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -12,7 +11,7 @@ from grainbook.sources.folders import as_pattern
 from grainbook.sources.schemas import TableSpec
 from grainbook.sources.scratch import temporary_results
 from grainbook.sources.stored import StoredTable
-from grainbook.sources.tables import conform, stored_schema
+from grainbook.sources.tables import Inputs, SchemaMismatch, Source, check_layouts, conform, table_layouts
 
 # State that grows with the data is kept on the executors' disks rather than their heaps, unless the session says
 # otherwise. Either way it is checkpointed to the target.
@@ -42,17 +41,19 @@ def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
 
 
-def stream_table(spark: SparkSession, source: str, spec: TableSpec, pace: Pace) -> DataFrame:
-    """A source table as a stream of its files, with its declared columns. Its folder may still be empty."""
-    try:
-        schema = stored_schema(spark, source, spec)
-    except AnalysisException as failure:
-        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        schema = spec.ddl
+def stream_table(spark: SparkSession, source: Source, spec: TableSpec, pace: Pace) -> DataFrame:
+    """A source table as a stream of its files, with its declared columns. Its folder may still be empty.
+
+    All files must have one schema. That is checked for those that are there when the stream starts.
+    """
+    inputs, layouts = Inputs.of(source), table_layouts(spark, source, spec)
+    check_layouts(layouts, spec)
+    if len({frozenset(column.simpleString() for column in schema) for schema, _ in layouts}) > 1:
+        raise SchemaMismatch(f"The files of the feed {spec.name} differ in the names or types of their columns")
+    schema = layouts[0].schema if layouts else spec.ddl
     # The file source takes a plain path for a folder. As a pattern, it may be a single file too.
-    pattern = f"{as_pattern(str(source))}/{{{spec.name}}}.parquet"
-    return conform(file_stream(spark, pace).schema(schema).parquet(pattern), spec)
+    pattern = f"{as_pattern(inputs.folder_of(spec))}/{{{spec.name}}}.parquet"
+    return inputs.with_units_matched(conform(file_stream(spark, pace).schema(schema).parquet(pattern), spec), spec)
 
 
 def _start(feed: DataFrame, writer: DataStreamWriter) -> StreamingQuery:

@@ -31,7 +31,15 @@ TABLES: dict[str, tuple[type[StoredTable], tuple[str, ...]]] = {
     "harvest_export_lines": (LogTable, ("line_id",)),
     "staged_harvests": (LogTable, ("line_id",)),
     "staged_harvests_quarantine": (LogTable, ("line_id",)),
+    "standardized_harvests": (StoredTable, ()),
+    "harvest_unit_review": (StoredTable, ()),
+    "cutover_first_refusals": (StoredTable, ()),
+    "cutover_member_updates": (StoredTable, ("member_id",)),
+    "cutover_harvest_changes": (StoredTable, ("harvest_id",)),
+    # Checks.
     "migration_report": (StoredTable, ()),
+    "database_report": (StoredTable, ()),
+    "database_findings": (StoredTable, ()),
     "harvest_differences": (StoredTable, ()),
     # Members.
     "applied_member_updates": (LogTable, ("update_id",)),
@@ -52,7 +60,7 @@ TABLES: dict[str, tuple[type[StoredTable], tuple[str, ...]]] = {
     "harvest_replica": (KeyedTable, ("harvest_id",)),
     "price_board": (KeyedTable, ("crop_type_id", "market_name")),
     "field_productivity": (KeyedTable, ("field_id",)),
-    "field_productivity_movements": (LogTable, ()),
+    "field_productivity_movements": (LogTable, ("field_id",)),
     "field_productivity_harvests": (KeyedTable, ("harvest_id",)),
     "change_activity": (KeyedTable, ("window_start",)),
     "change_activity_changes": (LogTable, ("change_id",)),
@@ -60,7 +68,8 @@ TABLES: dict[str, tuple[type[StoredTable], tuple[str, ...]]] = {
     "edit_sessions": (KeyedTable, ("changed_by", "session_start")),
     "edit_sessions_changes": (LogTable, ("change_id",)),
     "member_audit_log": (KeyedTable, ("update_id",)),
-    "member_audit_updates": (LogTable, ("update_id",)),
+    "member_audit_updates": (LogTable, ("member_id", "update_id")),
+    "member_audit_latest": (KeyedTable, ("member_id",)),
     "change_verdicts": (LogTable, ("change_id",)),
     "accepted_changes": (LogTable, ("change_id",)),
     "accepted_changes_quarantine": (LogTable, ("change_id",)),
@@ -86,10 +95,16 @@ _PARTITIONINGS = {
         "settlement_year",
         """member_id bigint, settlement_year int, total_yield decimal(22,2), average_grade decimal(5,2),
         quality_multiplier decimal(5,3), top_crop_id bigint, price_per_bushel decimal(19,4),
-        total_payment decimal(19,4)""",
+        total_payment decimal(19,4), harvest_count bigint, bad_grades bigint, outcome string""",
     ),
 }
 
+# Tables that are written in key order and searched for a few keys at a time. Small pages let Parquet skip the rest.
+_WRITE_OPTIONS = dict.fromkeys(
+    ("field_productivity_movements", "field_productivity_harvests", "member_audit_updates", "member_audit_latest"),
+    {"parquet.page.row.count.limit": "256"},
+)
+
 
 class Store:
     """The tables below one folder. Without a folder it takes a new one in scratch space, for a trial run."""
@@ -105,7 +120,7 @@ class Store:
             path += f"/load-{self[_BELONGS_TO[name]].load_number()}"
         if path not in self._opened:
             kind, key = TABLES[name]
-            self._opened[path] = kind(self.spark, path, key, _PARTITIONINGS.get(name))
+            self._opened[path] = kind(self.spark, path, key, _PARTITIONINGS.get(name), **_WRITE_OPTIONS.get(name, {}))
         return self._opened[path]
 
     def quarantine(self, name: str) -> StoredTable:

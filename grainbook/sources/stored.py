@@ -14,7 +14,7 @@ it, as a restarted job does, changes nothing. No folder is ever deleted, and a t
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -60,12 +60,18 @@ class StoredTable:
     """A table that is replaced as a whole."""
 
     def __init__(
-        self, spark: SparkSession, path: str, key: tuple[str, ...] = (), partitioning: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: tuple[str, ...] = (),
+        partitioning: Partitioning | None = None,
+        **write_options: str,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._partitioning = partitioning
+        self._write_options = write_options | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         self._schema = StructType.fromDDL(partitioning.schema) if partitioning else None
         self._known_parts: list[_Part] | None = None
         self._last_number: int | None = None
@@ -82,14 +88,15 @@ class StoredTable:
         loads = (part.number for part in self._parts() if part.is_full and not part.label.startswith(_COMPACTION))
         return max(loads, default=0)
 
-    def read(self) -> DataFrame:
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The rows whose key meets a condition."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._combine(*self._live_parts()).selectExpr(*self._schema.names)
+        return self._combine(*self._live_parts(), keys).selectExpr(*self._schema.names)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
+    def read_or_empty(self, like: DataFrame, keys: Column | str = "true") -> DataFrame:
         """The table, or before its first write no rows with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
+        return self.read(keys) if self.exists() else like.limit(0)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
@@ -137,8 +144,8 @@ class StoredTable:
         base = [part for part in parts if part.is_full][-1:]
         return base, [part for part in parts if not base or part.number > base[0].number]
 
-    def _combine(self, base: list[_Part], deltas: list[_Part]) -> DataFrame:
-        return self._scan(base + deltas)
+    def _combine(self, base: list[_Part], deltas: list[_Part], keys: Column | str) -> DataFrame:
+        return self._scan(base + deltas).where(keys)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         paths = [folders.as_pattern(part.path) for part in parts]
@@ -165,7 +172,7 @@ class StoredTable:
             self._schema = StructType([field for field in rows.schema if field.name != _DELETED])
             writer = rows.write
         path = f"{self.path}/part={self._next_number():08d}-{kind}" + (f"-{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer.options(**self._write_options).parquet(path)
         self._known_parts.append(_Part.at(path))
         return self._known_parts[-1]
 
@@ -220,13 +227,13 @@ class KeyedTable(StoredTable):
         gone = without_keys(old.select(*self.key), new, self.key).withColumn(_DELETED, F.lit(True))
         self._add_delta(new.withColumn(_DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True), label)
 
-    def _combine(self, base: list[_Part], deltas: list[_Part]) -> DataFrame:
+    def _combine(self, base: list[_Part], deltas: list[_Part], keys: Column | str) -> DataFrame:
         if not deltas:
-            return self._scan(base)
-        changes = self._scan(deltas)
+            return self._scan(base).where(keys)
+        changes = self._scan(deltas).where(keys)
         standing = latest_per_key(changes, self.key, "part") if len(deltas) > 1 else changes
         kept = standing.where(f"NOT {_DELETED}")
-        return self._untouched(self._scan(base), changes).unionByName(kept) if base else kept
+        return self._untouched(self._scan(base).where(keys), changes).unionByName(kept) if base else kept
 
     def _untouched(self, loaded: DataFrame, changes: DataFrame) -> DataFrame:
         return without_keys(loaded, changes, self.key)

@@ -1,26 +1,73 @@
 """Read source tables against their declared schemas.
 
-A source is a folder that holds each table as ``<name>.parquet``, either one file or a folder of files.
+A source is a folder that holds each table as ``<name>.parquet``, either one file or a folder of files. Every job also
+takes an ``Inputs`` in its place, for tables that lie elsewhere.
 """
 
-from functools import lru_cache
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from grainbook.functions.units import standard_unit
+from grainbook.operators.frames import union_all
 from grainbook.sources import folders
-from grainbook.sources.schemas import TableSpec
+from grainbook.sources.footers import Layout, layouts_of
+from grainbook.sources.schemas import (
+    COMMODITY_PRICES,
+    HARVEST_CHANGES,
+    HARVESTS,
+    MEMBER_UPDATES,
+    MIGRATED_HARVESTS,
+    SOURCE_TABLES,
+    TableSpec,
+)
+from grainbook.sources.store import Store
+from grainbook.sources.stored import StoredTable
 
 # Stored types that a declared type holds without loss. The old database has 32-bit ids.
 _NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
 
+# What merges add to the files of the target's harvests.
+_MERGE_COLUMNS = ("last_change_id", "_deleted")
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or stores it with another type."""
 
 
-def table_path(source: str, spec: TableSpec) -> str:
-    return f"{source}/{spec.name}.parquet"
+def _option(meaning: str, default: bool | None = None):
+    return field(default=default, kw_only=True, metadata={"help": meaning})
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A source folder, and what to read instead of some of its tables."""
+
+    folder: str
+    prices: str | None = _option("folder that holds commodity_prices")
+    feeds: str | None = _option("folder that holds harvest_changes and member_updates")
+    standardized: str | None = _option("target of standardize_harvest_units, whose table is taken as the harvests")
+    loose_units: bool = _option("match units whatever their case and trailing spaces, in the feed too", False)
+    migrated: str | None = _option(
+        "target of migrate_database to check instead of the trial load: its harvests are taken as migrated_harvests, "
+        "its other tables as the source's, and the harvests in its quarantine are not expected to be there"
+    )
+
+    @classmethod
+    def of(cls, source: "Source") -> "Inputs":
+        return source if isinstance(source, cls) else cls(str(source))
+
+    def folder_of(self, spec: TableSpec) -> str:
+        elsewhere = {COMMODITY_PRICES: self.prices, HARVEST_CHANGES: self.feeds, MEMBER_UPDATES: self.feeds}
+        return elsewhere.get(spec) or self.folder
+
+    def with_units_matched(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        units = {HARVESTS: ["unit_type"], HARVEST_CHANGES: ["old_unit_type", "new_unit_type"]}.get(spec)
+        return rows.withColumns({name: standard_unit(name) for name in units}) if units and self.loose_units else rows
+
+
+Source = str | Inputs
 
 
 def stored_names(stored: list[str], spec: TableSpec) -> dict[str, str]:
@@ -33,35 +80,89 @@ def stored_names(stored: list[str], spec: TableSpec) -> dict[str, str]:
     return found
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns in order, under their snake_case names. Stops on a missing or mistyped column."""
-    types = dict(rows.dtypes)
-    if list(types.items()) == [(column.name, column.type) for column in spec.columns]:
-        return rows
-    names = stored_names(rows.columns, spec)
+def _casts(stored: StructType, spec: TableSpec) -> list[str]:
+    """SQL for the declared columns. Stops on a missing or mistyped one."""
+    names = stored_names(stored.names, spec)
     for column in spec.columns:
-        stored_type = types[names[column.name]]
+        stored_type = stored[names[column.name]].dataType.simpleString()
         if stored_type not in (column.type, *_NARROWER_TYPES.get(column.type, ())):
             raise SchemaMismatch(f"{spec.name}.{column.name} is {stored_type}, but is declared {column.type}")
-    return rows.selectExpr(*(f"CAST(`{names[c.name]}` AS {c.type}) AS {c.name}" for c in spec.columns))
-
-
-@lru_cache(maxsize=256)
-def _schema_as_of(spark: SparkSession, path: str, modified_at: int) -> StructType:
-    """Reading a Parquet footer takes a Spark job, so it is done again only when the path has changed."""
-    return spark.read.parquet(folders.as_pattern(path)).schema
+    return [f"CAST(`{names[column.name]}` AS {column.type}) AS {column.name}" for column in spec.columns]
 
 
-def stored_schema(spark: SparkSession, source: str, spec: TableSpec) -> StructType:
-    """The schema that the table's files really have."""
-    path = table_path(source, spec)
-    return _schema_as_of(spark, path, folders.modified_at(spark, path))
+def _is_declared(stored: StructType, spec: TableSpec) -> bool:
+    return [(c.name, c.dataType.simpleString()) for c in stored] == [(c.name, c.type) for c in spec.columns]
 
 
-def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
-    reader = spark.read.schema(stored_schema(spark, source, spec))
-    return conform(reader.parquet(folders.as_pattern(table_path(source, spec))), spec)
-
-
-def read_tables(spark: SparkSession, source: str, *specs: TableSpec) -> list[DataFrame]:
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns in order, under their snake_case names. Stops on a missing or mistyped column."""
+    return rows if _is_declared(rows.schema, spec) else rows.selectExpr(*_casts(rows.schema, spec))
+
+
+def check_layouts(layouts: list[Layout], spec: TableSpec) -> None:
+    """Stop if any file lacks a declared column or has it with another type, and name that file."""
+    for schema, files in layouts:
+        try:
+            _casts(schema, spec)
+        except SchemaMismatch as mismatch:
+            raise SchemaMismatch(f"{mismatch} ({len(files)} of its files, first {files[0]})") from None
+
+
+def _table_path(inputs: Inputs, spec: TableSpec) -> str:
+    return f"{inputs.folder_of(spec)}/{spec.name}.parquet"
+
+
+def _as_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(path)
+    return spark.read.schema(spec.ddl).parquet(folders.as_pattern(path))
+
+
+def _read_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Files that spell, order or narrow the columns in ways of their own are each read in that way."""
+    declared = _as_declared(spark, path, spec)
+    layouts = layouts_of(spark, declared.inputFiles())
+    if all(_is_declared(schema, spec) for schema, _ in layouts):
+        return declared
+    # Below a base path, Spark also finds the columns that are in the names of folders.
+    base = {} if layouts[0].files[0].endswith(f"/{spec.name}.parquet") else {"basePath": path}
+    parts = [
+        spark.read.schema(schema).options(**base).parquet(*map(folders.as_pattern, files)) for schema, files in layouts
+    ]
+    check_layouts([Layout(part.schema, files) for part, (_, files) in zip(parts, layouts)], spec)
+    return union_all(conform(part, spec) for part in parts)
+
+
+def read_stored(table: StoredTable, spec: TableSpec) -> DataFrame:
+    """The declared columns of a table that a job has written, after a check of all its files."""
+    rows = table.read()
+    check_layouts(layouts_of(table.spark, rows.inputFiles()), spec)
+    return conform(rows, spec)
+
+
+def table_layouts(spark: SparkSession, source: Source, spec: TableSpec) -> list[Layout]:
+    """The schemas that the table's files really have."""
+    inputs = Inputs.of(source)
+    if spec == MIGRATED_HARVESTS and inputs.migrated:
+        layouts = layouts_of(spark, Store(spark, inputs.migrated)[HARVESTS.name].read().inputFiles())
+        return [Layout(StructType([c for c in own if c.name not in _MERGE_COLUMNS]), files) for own, files in layouts]
+    return layouts_of(spark, _as_declared(spark, _table_path(inputs, spec), spec).inputFiles())
+
+
+def read_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+    """A table with exactly its declared columns. Stops if any of its files lacks one, or has it with another type."""
+    inputs = Inputs.of(source)
+    target = Store(spark, inputs.migrated) if inputs.migrated else None
+    if target and spec != HARVESTS and spec in (*SOURCE_TABLES, MIGRATED_HARVESTS):
+        return read_stored(target[HARVESTS.name if spec == MIGRATED_HARVESTS else spec.name], spec)
+    if spec == HARVESTS and inputs.standardized:
+        rows = read_stored(Store(spark, inputs.standardized)["standardized_harvests"], spec)
+    else:
+        rows = inputs.with_units_matched(_read_files(spark, _table_path(inputs, spec), spec), spec)
+    if target and spec == HARVESTS:
+        rows = rows.join(target.quarantine(spec.name).read(), spec.key, "left_anti")
+    return rows
+
+
+def read_tables(spark: SparkSession, source: Source, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, source, spec) for spec in specs]

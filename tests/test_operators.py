@@ -2,16 +2,18 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainbook.operators import joins, pruning
 from grainbook.operators.components import connected_components
 from grainbook.operators.gaps import id_gaps
 from grainbook.operators.joins import lookup, narrowed, spread_join
 from grainbook.operators.ordering import Ordering
-from tests.support.compare import tuples
+from tests.support.compare import physical_plan, tuples
 
 
 @pytest.fixture
@@ -51,6 +53,29 @@ def test_lookup_with_a_known_unknown_or_null_hot_key(spark, shuffled, how, hot):
     assert largest_share(found) < 0.15
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_lookup_spreads_a_hot_key_whose_row_is_too_large_to_broadcast(spark, shuffled, monkeypatch, hot):
+    monkeypatch.setattr(joins, "MAX_HOT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_SAMPLE_SHARE", 0.01)
+    facts, dimension = skewed(spark, hot), spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS label")
+    found = lookup(facts, dimension, "key")
+    assert not re.search(r"BroadcastExchange\nInput .*label", physical_plan(found))
+    assert tuples(found) == tuples(facts.join(dimension, "key", "left"))
+    assert largest_share(found) < 0.15
+
+
+def test_key_ranges_leave_out_the_widest_gaps(spark, monkeypatch):
+    def passing(*keys: int | None) -> list[int]:
+        batch = spark.createDataFrame(list(zip(keys)), "id bigint")
+        table = spark.range(-50, 50).union(batch).distinct()
+        return [key for (key,) in tuples(table.where(pruning.near_keys(batch, "id")))]
+
+    assert passing() == passing(None) == []
+    assert passing(-(2**63), 7, 2**63 - 1) == [-(2**63), 7, 2**63 - 1]
+    monkeypatch.setattr(pruning, "MAX_RANGES", 3)
+    assert passing(-30, -28, 0, None, 10, 13, 13) == [-30, -29, -28, 0, 10, 11, 12, 13]
+
+
 def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     table, batch = spark.range(5_000_000).selectExpr("id", "-id AS label"), spark.range(4_999_998, 5_000_001)
     assert narrowed(table, batch, "id").count() == 2 and narrowed(table, table, "id") is table
