@@ -1,17 +1,18 @@
 """A regression for things measured on fields: shared effects, plus what sets each farm and each field apart.
 
 The shared effects are a linear model. What it leaves unexplained is averaged per member and then per field, and
-shrunk towards zero where there is little to go by. These offsets grow with the cooperative, so they are tables that
-are aggregated and joined, not coefficients.
+shrunk towards zero where there is little to go by. Members, fields and the values of traits, which may be free text,
+all grow with the cooperative. So their effects are tables that are aggregated and joined, not coefficients.
 """
 
 import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import product
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainbook.operators.frames import run_together, summarize
@@ -20,46 +21,64 @@ from grainbook.sources.folders import as_pattern
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
 
-# Traits may be free text. Their most widespread values get a coefficient, and the offsets take up the rest.
-_MAX_TRAIT_VALUES = 256
 # An offset is the mean of its residuals and of this many imagined ones that are zero.
 _SHRINKAGE = 2
+# Each of several traits is fitted this often to what the others leave unexplained.
+_SWEEPS = 3
+# Keeps the slopes finite where the numbers don't vary.
+_RIDGE = 0.001
+
+
+def _slopes(cells: DataFrame, trait: str, numbers: list[str]) -> dict[str, float]:
+    """Least squares on how the numbers and the label vary among examples with the same value of a trait."""
+    if not numbers:
+        return {}
+    pairs = list(product(numbers, [*numbers, "label"]))
+    moments = [
+        f"sum(weight * {a} * {b}) - sum(weight * {a}) * sum(weight * {b}) / sum(weight) AS {a}_{b}" for a, b in pairs
+    ]
+    totals = summarize(cells, [trait], *moments).selectExpr(*(f"coalesce(sum({a}_{b}), 0)" for a, b in pairs))
+    sums = np.reshape(totals.first(), (len(numbers), -1))
+    return dict(zip(numbers, np.linalg.lstsq(sums[:, :-1] + _RIDGE * np.eye(len(numbers)), sums[:, -1])[0].tolist()))
 
 
 @dataclass(frozen=True)
 class SharedEffects:
-    """A linear model, with an effect per value of each trait column and a slope per numeric column."""
+    """A linear model: a slope per numeric column, and per trait column a table of each ``value``'s ``effect``."""
 
     intercept: float
-    by_trait: dict[str, dict[str, float]]
     by_number: dict[str, float]
+    by_trait: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, examples: DataFrame, traits: list[str], numbers: list[str]) -> "SharedEffects":
-        """Least squares on the mean ``label`` of equal examples, weighted by their count, fits as on all of them."""
+        """Fit on the mean ``label`` of equal examples, weighted by their count, which is as good as on all of them.
+
+        The first trait is the main one: it is fitted together with the slopes, and its effects are not shrunk.
+        """
         cells = materialize(summarize(examples, [*traits, *numbers], "avg(label) AS label", "count(*) AS weight"))
-        if cells.isEmpty():
-            return cls(0.0, {}, {})
-        terms = ", ".join(f"'{name}=' || {name}" for name in traits)
-        described = cells.selectExpr("*", f"array_compact(array({terms})) AS terms")
-        flags = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=_MAX_TRAIT_VALUES).fit(described)
-        features = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-        regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
-        fitted = regression.fit(features.transform(flags.transform(described)))
-
-        coefficients, by_trait = fitted.coefficients.toArray().tolist(), {name: {} for name in traits}
-        for term, effect in zip(flags.vocabulary, coefficients[len(numbers) :]):
-            name, _, value = term.partition("=")
-            by_trait[name][value] = effect
-        return cls(fitted.intercept, by_trait, dict(zip(numbers, coefficients)))
-
-    def prediction(self) -> Column:
-        """The model as a plain expression, which is far cheaper per row than a feature vector."""
-        total = sum((F.col(name) * slope for name, slope in self.by_number.items()), F.lit(self.intercept))
+        unexplained = "sum(weight * (label - expected))"
+        model = cls(0.0, _slopes(cells, traits[0], numbers), {})
+        (intercept,) = model.apply(cells).selectExpr(f"coalesce({unexplained} / sum(weight), 0)").first()
+        model = replace(model, intercept=intercept)
+        for trait in traits * (_SWEEPS if len(traits) > 1 else 1):
+            others = {name: effects for name, effects in model.by_trait.items() if name != trait}
+            effects = summarize(
+                replace(model, by_trait=others).apply(cells),
+                [f"struct({trait}) AS value"],
+                f"{unexplained} / (sum(weight) + {0 if trait == traits[0] else _SHRINKAGE}) AS effect",
+            )
+            model = replace(model, by_trait=others | {trait: materialize(effects)})
+        return model
+
+    def apply(self, examples: DataFrame) -> DataFrame:
+        """Add the ``expected`` label. Null is a trait's value like any other, which is why values are structs."""
+        linear = sum((F.col(name) * slope for name, slope in self.by_number.items()), F.lit(self.intercept))
+        rows = examples.withColumn("expected", linear)
         for name, effects in self.by_trait.items():
-            by_value = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-            total += F.zeroifnull(F.try_element_at(by_value, F.col(name).cast("string")))
-        return total
+            found = lookup(rows.withColumn("value", F.struct(name)), effects, "value")
+            rows = found.selectExpr(*examples.columns, "expected + coalesce(effect, 0) AS expected")
+        return rows
 
 
 @dataclass(frozen=True)
@@ -75,7 +94,7 @@ class FieldModel:
         """Learn from the examples in two aggregating scans. Without any, the model predicts zero."""
         shared = SharedEffects.fit(examples, traits, numbers)
         by_field = summarize(
-            examples.withColumn("expected", shared.prediction()),
+            shared.apply(examples),
             ["field_id"],
             "avg(label - expected) AS residual",
             f"count(*) / (count(*) + {_SHRINKAGE}) AS trust",
@@ -98,21 +117,22 @@ class FieldModel:
             .join(self.field_offsets, "field_id", "full")
             .selectExpr("field_id", "coalesce(member_offset, 0) + coalesce(field_offset, 0) AS offset")
         )
-        prediction = self.shared.prediction() + F.zeroifnull("offset")
-        return lookup(examples, measured(offsets), "field_id").select(*examples.columns, prediction.alias("prediction"))
+        informed = lookup(self.shared.apply(examples), measured(offsets), "field_id")
+        return informed.selectExpr(*examples.columns, "expected + coalesce(offset, 0) AS prediction")
 
     def save(self, store: Store, name: str) -> None:
-        """Write the offsets to a new folder, and only then make this the current model of its name."""
-        folder = f"model_offsets/{name}-{uuid.uuid4().hex}"
-        run_together(
-            store.spark,
-            lambda: self.member_offsets.write.parquet(f"{store.root}/{folder}/members"),
-            lambda: self.field_offsets.write.parquet(f"{store.root}/{folder}/fields"),
-        )
+        """Write the tables to a new folder, and only then make this the current model of its name."""
+        folder = f"model_tables/{name}-{uuid.uuid4().hex}"
+        tables = {"members": self.member_offsets, "fields": self.field_offsets}
+        tables |= {f"traits/{trait}": effects for trait, effects in self.shared.by_trait.items()}
+        writes = (partial(rows.write.parquet, f"{store.root}/{folder}/{part}") for part, rows in tables.items())
+        run_together(store.spark, *writes)
         entry = store.spark.range(0, 1, numPartitions=1).select(
             F.lit(name).alias("name"),
-            F.lit(json.dumps(asdict(self.shared))).alias("shared_effects"),
-            F.lit(folder).alias("offsets_folder"),
+            F.lit(self.shared.intercept).alias("intercept"),
+            F.lit(json.dumps(self.shared.by_number)).alias("slopes"),
+            F.lit(list(self.shared.by_trait)).alias("traits"),
+            F.lit(folder).alias("tables_folder"),
             F.localtimestamp().alias("trained_at"),
         )
         store["models"].upsert(entry)
@@ -122,6 +142,10 @@ class FieldModel:
         entry = store["models"].read().where(F.col("name") == name).first()
         if entry is None:
             raise FileNotFoundError(f"No {name} model has been trained in {store.root}")
-        folder = as_pattern(f"{store.root}/{entry.offsets_folder}")
-        offsets = (store.spark.read.parquet(f"{folder}/{level}") for level in ("members", "fields"))
-        return cls(SharedEffects(**json.loads(entry.shared_effects)), *offsets)
+
+        def table(part: str) -> DataFrame:
+            return store.spark.read.parquet(as_pattern(f"{store.root}/{entry.tables_folder}/{part}"))
+
+        by_trait = {trait: table(f"traits/{trait}") for trait in entry.traits}
+        shared = SharedEffects(entry.intercept, json.loads(entry.slopes), by_trait)
+        return cls(shared, table("members"), table("fields"))

@@ -7,38 +7,44 @@ from grainbook.functions.grades import grade
 from grainbook.plans.forecasting.field_model import FieldModel
 from grainbook.sources.schemas import FARM_FIELDS, HARVESTS
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 # Damp grain grades lower, but not in proportion. The model may bend at each of these percentages of moisture.
 _MOISTURE_KNOTS = (8, 13, 16, 22)
-_HIGHEST_PLAUSIBLE_MOISTURE = 45
-_TRAITS = ["crop_type_id", "is_untested"]
-_NUMBERS = [f"moisture_above_{knot}" for knot in _MOISTURE_KNOTS]
+_TRAITS = ["crop_type_id"]
+_NUMBERS = [*(f"moisture_above_{knot}" for knot in _MOISTURE_KNOTS), "is_untested"]
 
 
-def _examples(harvests: DataFrame) -> DataFrame:
-    moisture = f"least(CAST(coalesce(moisture_content, 0) AS double), {_HIGHEST_PLAUSIBLE_MOISTURE})"
+def _examples(harvests: DataFrame, max_moisture: float) -> DataFrame:
+    moisture = f"least(CAST(coalesce(moisture_content, 0) AS double), double('{max_moisture}'))"
     return harvests.withColumn("actual_grade", grade()).selectExpr(
         "harvest_id",
         "field_id",
         "harvest_date",
         "actual_grade",
         "crop_type_id",
-        "moisture_content IS NULL AS is_untested",
+        "double(moisture_content IS NULL) AS is_untested",
         *(f"greatest({moisture} - {knot}, 0) AS {name}" for knot, name in zip(_MOISTURE_KNOTS, _NUMBERS)),
     )
 
 
 def grade_estimate(
-    spark: SparkSession, source: str, target: str | None = None, *, from_year: int = 2024, train: bool = True
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    from_year: int = 2024,
+    train: bool = True,
+    max_moisture: float = 45,
 ) -> DataFrame:
     """Estimate a grade from a load's moisture, crop, member and field, for every load without one.
 
     The model learns from the graded loads before ``from_year`` and is saved in the target; with ``train=False`` the
-    saved one is used. All later loads are estimated too, beside their actual grades, which shows how good it is.
+    saved one is used. All later loads are estimated too, beside their actual grades, which shows how good it is. A
+    moisture above ``max_moisture`` percent is a slip of the pen, and counts as that much.
     """
     harvests, fields = read_tables(spark, source, HARVESTS, FARM_FIELDS)
-    store, examples = Store(spark, target), _examples(harvests)
+    store, examples = Store(spark, target), _examples(harvests, max_moisture)
     is_known = F.expr(f"actual_grade IS NOT NULL AND harvest_date < DATE '{from_year:04d}-01-01'")
     if train:
         labelled = examples.where(is_known).selectExpr("*", "least(greatest(actual_grade, 0D), 100D) AS label")

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.plans.prices.quotes import monthly_medians
 from grainbook.sources.schemas import COMMODITY_PRICES
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
-# A month's median that jumps by more than this, on a logarithmic scale, rests on too few or wild quotes.
-_LARGEST_MOVE = 0.4
 # A seasonal move is the mean of those observed and of this many imagined ones that are zero.
 _SHRINKAGE = 2
 
 
-def price_forecast(spark: SparkSession, source: str, *, year: int = 2024, min_months: int = 12) -> DataFrame:
+def price_forecast(
+    spark: SparkSession, source: Source, *, year: int = 2024, min_months: int = 12, largest_move: float = 0.4
+) -> DataFrame:
     """Forecast every month of a year from the months before it, beside the median price that it then had.
 
-    The forecast is the crop's last price, moved as the crop has usually moved into this calendar month. Where the
-    last price is wild, the median of the last three stands in for it. A crop needs ``min_months`` earlier prices.
+    The forecast is the crop's last price, moved as the crop has usually moved into this calendar month. A price whose
+    logarithm jumps by more than ``largest_move`` rests on too few or wild quotes: nothing is learnt from that move, and
+    the median of the last three stands in for the price. A crop needs ``min_months`` earlier prices.
     """
+    limit = f"double('{largest_move}')"
     by_month = "OVER (PARTITION BY crop_type_id ORDER BY month_start {})"
     same_month_before = """OVER (PARTITION BY crop_type_id, month(month_start) ORDER BY month_start
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -29,9 +31,9 @@ def price_forecast(spark: SparkSession, source: str, *, year: int = 2024, min_mo
             f"lag(monthly_price) {by_month.format('')} AS latest",
             f"percentile(monthly_price, 0.5) {by_month.format('ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING')} AS recent",
         )
-        .selectExpr("*", f"if(abs(ln(try_divide(latest, recent))) <= {_LARGEST_MOVE}, latest, recent) AS level")
+        .selectExpr("*", f"if(abs(ln(try_divide(latest, recent))) <= {limit}, latest, recent) AS level")
         .selectExpr("*", "ln(try_divide(monthly_price, level)) AS jump")
-        .selectExpr("*", f"if(abs(jump) <= {_LARGEST_MOVE}, jump, NULL) AS move")
+        .selectExpr("*", f"if(abs(jump) <= {limit}, jump, NULL) AS move")
         .selectExpr("*", f"sum(move) {same_month_before} / (count(move) {same_month_before} + {_SHRINKAGE}) AS usual")
         .where(f"year(month_start) = {year:d} AND earlier_months >= {min_months:d}")
         .selectExpr(

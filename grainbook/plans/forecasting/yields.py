@@ -10,10 +10,8 @@ from grainbook.plans.production.yearly import main_crops
 from grainbook.sources.schemas import FARM_FIELDS, HARVESTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
-# A yield this many times above or below the crop's median comes from a wrong quantity, unit or acreage.
-_IMPLAUSIBLE_FACTOR = 3
 _TRAITS = ["crop_type_id", "soil", "irrigation"]
 
 
@@ -31,29 +29,38 @@ def _examples(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(history: DataFrame) -> DataFrame:
+def _labelled(history: DataFrame, implausible_factor: float) -> DataFrame:
     """The plausible years, labelled with the logarithm of their yield: soil, water and skill act as factors."""
     productive = history.where("actual_per_acre > 0")
     medians = summarize(productive, ["crop_type_id"], "approx_percentile(actual_per_acre, 0.5, 100) AS usual")
     return (
         lookup(productive, measured(medians), "crop_type_id")
-        .where(f"abs(ln(actual_per_acre / usual)) <= ln({_IMPLAUSIBLE_FACTOR})")
+        .where(f"abs(ln(actual_per_acre / usual)) <= ln(double('{implausible_factor}'))")
         .selectExpr("*", "ln(actual_per_acre) AS label")
     )
 
 
 def yield_forecast(
-    spark: SparkSession, source: str, target: str | None = None, *, year: int = 2024, train: bool = True
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    year: int = 2024,
+    train: bool = True,
+    implausible_factor: float = 3,
 ) -> DataFrame:
     """Forecast the yield per acre of each field's main crop in a year, beside what it really was.
 
     The model knows the crop, the soil, the irrigation and the past of the field and its member. It learns from the
-    years before and is saved in the target; with ``train=False`` the saved one is used.
+    years before and is saved in the target; with ``train=False`` the saved one is used. A yield that is more than
+    ``implausible_factor`` times above or below its crop's median comes from a wrong quantity, unit or acreage, and is
+    not learnt from.
     """
     harvests, fields = read_tables(spark, source, HARVESTS, FARM_FIELDS)
     store, examples = Store(spark, target), materialize(_examples(harvests, fields))
     if train:
-        model = FieldModel.fit(_labelled(examples.where(f"harvest_year < {year:d}")), _TRAITS, [], fields)
+        history = _labelled(examples.where(f"harvest_year < {year:d}"), implausible_factor)
+        model = FieldModel.fit(history, _TRAITS, [], fields)
         model.save(store, "yield")
     else:
         model = FieldModel.load(store, "yield")

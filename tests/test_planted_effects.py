@@ -1,6 +1,8 @@
 """The models find effects that were planted in a few built rows, among wild values and unknown keys."""
 
 import itertools
+import random
+from statistics import mean, median
 
 import pytest
 
@@ -8,7 +10,7 @@ from grainbook.plans.forecasting.grades import grade_estimate
 from grainbook.plans.forecasting.prices import price_forecast
 from grainbook.plans.forecasting.yields import yield_forecast
 from grainbook.plans.members.segments import member_segments
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.sources import field, harvest, quote
 
 
@@ -45,6 +47,32 @@ def test_yields_follow_crop_and_soil_despite_wrong_quantities(spark, source):
     assert len(forecasts) == 30
 
 
+def test_hundreds_of_soil_spellings_leave_every_crop_its_effect(spark, source, target):
+    draw, per_acre = random.Random(0), {1: 150, 2: 50, 3: 200, 4: 40}
+    spelt = [field(n, n, soil_type=f"soil {n // 2}", irrigation_type=str(n % 2)) for n in range(600)]
+    plain = [field(n, n, soil_type="loam") for n in range(600, 1600)]
+    loads = []
+    for field_id, year in itertools.product(range(1600), range(2021, 2025)):
+        crop_id = (1 if field_id < 600 else 3) + (field_id + year) % 2
+        quantity = round(10 * per_acre[crop_id] * (0.9, 1, 1.1)[field_id % 3] * draw.uniform(0.99, 1.01))
+        place = {"field_id": field_id, "crop_type_id": crop_id, "harvest_date": f"{year}-09-01"}
+        loads.append(harvest(len(loads), quantity=quantity, **place))
+    forecasts = tuples(yield_forecast(spark, source.add(farm_fields=spelt + plain, harvests=loads).path, target))
+    simple_error = median(abs(per_acre[crop_id] - actual) for _, crop_id, actual, _ in forecasts)
+    assert median(abs(predicted - actual) for *_, actual, predicted in forecasts) <= 0.5 * simple_error
+    assert_same_rows(yield_forecast(spark, source.path, target, train=False), forecasts)
+
+
+def test_each_of_hundreds_of_crops_has_a_grade_of_its_own(spark, source):
+    def graded(harvest_id: int, crop_id: int, year: int) -> dict:
+        grade = str(50 + crop_id % 41)
+        return harvest(harvest_id, crop_type_id=crop_id, harvest_date=f"{year}-09-01", grade_code=grade)
+
+    loads = [graded(n, *load) for n, load in enumerate(itertools.product(range(600), range(2021, 2025)))]
+    estimates = grade_estimate(spark, source.add(farm_fields=[field(1)], harvests=loads).path)
+    assert mean(error for (error,) in tuples(estimates, "abs(estimated_grade - actual_grade)")) < 0.01
+
+
 def test_a_yearly_dip_in_prices_is_foreseen(spark, source):
     months = enumerate(itertools.product(range(2015, 2025), range(1, 13)))
     usual = [quote(n, 1, f"{year}-{month:02d}-10", 8 if month == 9 else 10) for n, (year, month) in months]
@@ -65,3 +93,11 @@ def test_five_kinds_of_farm_become_five_segments(spark, source):
     segmented = member_segments(spark, source.add(farm_fields=fields, harvests=loads).path)
     found = tuples(segmented, "member_id % 5", "segment")
     assert len(found) == 40 and sorted(segment for _, segment in set(found)) == [0, 1, 2, 3, 4]
+
+
+def test_fewer_than_five_kinds_of_farm_get_a_segment_each(spark, source):
+    acres = [10] * 150 + [1000] * 150 + [11, 1001]
+    fields = [field(n, n, acreage=size) for n, size in enumerate(acres)]
+    source.add(farm_fields=fields, harvests=[harvest(n, field_id=n) for n in range(len(acres))])
+    kinds = set(tuples(member_segments(spark, source.path), "total_acreage", "segment"))
+    assert len(kinds) == len({segment for _, segment in kinds}) == 4
