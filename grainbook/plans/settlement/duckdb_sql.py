@@ -41,7 +41,8 @@ WITH counts AS (
     GROUP BY member_id)
 SELECT member_id, 2024 AS settlement_year, harvest_count, bad_grades, total_yield,
     CASE WHEN harvest_count = 0 THEN 'no_harvests' WHEN abs(total_yield) >= 10000000000 THEN 'overflow'
-        WHEN bad_grades > 0 THEN 'bad_grade' WHEN price_per_bushel IS NULL THEN 'no_price' ELSE 'paid' END AS outcome,
+        WHEN bad_grades > 0 THEN 'bad_grade' WHEN price_per_bushel IS NULL THEN 'no_price'
+        WHEN total_payment IS NULL THEN 'payment_overflow' ELSE 'paid' END AS outcome,
     CASE WHEN outcome = 'paid' THEN total_payment END AS total_payment
 FROM counts LEFT JOIN (SELECT * FROM ({MEMBER_SETTLEMENT_SQL}) WHERE settlement_year = 2024) USING (member_id)"""
 

@@ -1,14 +1,15 @@
 """Compute the members' payments and keep the settlement table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainbook.functions.checks import first_that_applies
-from grainbook.operators.frames import run_together, summarize
+from grainbook.operators.frames import run_together
 from grainbook.operators.joins import measured, narrowed
 from grainbook.plans.migration.catch_up import deciding_changes, with_changes_applied
+from grainbook.plans.settlement.books import EXCEPTION_COLUMNS, Books, closed, provisional
 from grainbook.plans.settlement.rules import (
     MEMBER_YEAR,
     SETTLEMENT_COLUMNS,
@@ -20,25 +21,23 @@ from grainbook.plans.settlement.rules import (
 from grainbook.sources.schemas import COMMODITY_PRICES, FARM_FIELDS, HARVEST_CHANGES, HARVESTS, MEMBER_ACCOUNTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.stored import KeyedTable, LogTable
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
-_CLOSE_COLUMNS = [*MEMBER_YEAR, "harvest_count", "bad_grades", "total_yield", "outcome", "total_payment"]
 
+def member_settlement(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Compute every member's payment for every year with harvests, and write them to the ``settlements`` table.
 
-def member_settlement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Compute every member's payment for every year with harvests, and replace the ``settlements`` table.
-
-    Grade codes that are no number are passed over here; closing a year is stricter.
+    Years that were closed or adjusted for a member stay there as they are. Grade codes that are no number are passed
+    over here; closing a year is stricter.
     """
     harvests, fields, prices = read_tables(spark, source, HARVESTS, FARM_FIELDS, COMMODITY_PRICES)
-    settlements = settle(field_deliveries(harvests, fields), settlement_prices(prices)).select(*SETTLEMENT_COLUMNS)
-    return Store(spark, target)["settlements"].replace(settlements)
+    settlements = provisional(settle(field_deliveries(harvests, fields), settlement_prices(prices)))
+    return Books(Store(spark, target)).replace_provisional(settlements).select(*SETTLEMENT_COLUMNS)
 
 
 def settlement_year_close(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     *,
     year: int = 2024,
@@ -46,9 +45,10 @@ def settlement_year_close(
 ) -> DataFrame:
     """Close one year for all accounts, or for some, and say why a member gets no payment.
 
-    Bad input stops a member's payment, and nobody else's: a yield beyond decimal(12,2), or any grade code that is
-    no grade. The closed accounts' rows of that year are replaced in ``settlements``, and those of the unpaid ones in
-    ``settlement_exceptions``. Other years and accounts stay as they are.
+    Bad input stops a member's payment, and nobody else's: a yield or a payment beyond its column, or any grade code
+    that is no grade. The closed accounts' rows of that year are replaced in ``settlements``, and those of the unpaid
+    ones in ``settlement_exceptions``. Other years and accounts stay as they are. Where this changes a payment that was
+    closed or adjusted before, the difference is booked in ``settlement_ledger``.
     """
     members, fields, harvests, prices = read_tables(
         spark, source, MEMBER_ACCOUNTS, FARM_FIELDS, HARVESTS, COMMODITY_PRICES
@@ -58,67 +58,18 @@ def settlement_year_close(
     if member_ids is not None:
         fields = measured(fields.where(is_chosen).select("field_id", "member_id"))
         harvests = narrowed(harvests, fields, "field_id")
-    settlements = settle(field_deliveries(harvests, fields), settlement_prices(prices))
-    obstacles = {
-        "no_harvests": "harvest_count = 0",
-        "overflow": "TRY_CAST(total_yield AS decimal(12,2)) IS NULL",
-        "bad_grade": "bad_grades > 0",
-        "no_price": "price_per_bushel IS NULL",
-    }
-    closed = materialize(
-        members.where(is_chosen)
-        .select("member_id")
-        .join(settlements.where(in_scope), "member_id", "left")
-        .fillna({"settlement_year": year, "harvest_count": 0, "bad_grades": 0})
-        .withColumn("outcome", first_that_applies(obstacles, "paid"))
-        .withColumn("total_payment", F.expr("if(outcome = 'paid', total_payment, NULL)"))
-    )
-
-    def replace_scope(table: KeyedTable, rows: DataFrame) -> None:
-        table.exchange(table.read_or_empty(rows).where(in_scope), rows)
-
-    store = Store(spark, target)
-    unpaid = closed.where("outcome != 'paid'").select(*_CLOSE_COLUMNS).drop("total_payment")
-    run_together(
-        spark,
-        lambda: replace_scope(store["settlements"], closed.select(*SETTLEMENT_COLUMNS)),
-        lambda: replace_scope(store["settlement_exceptions"], unpaid),
-    )
-    return closed.select(*_CLOSE_COLUMNS)
-
+    settlements = settle(field_deliveries(harvests, fields), settlement_prices(prices)).where(in_scope)
+    due = materialize(closed(members.where(is_chosen).withColumn("settlement_year", F.lit(year)), settlements))
+    Books(Store(spark, target)).close(due, in_scope)
+    return due.select(*EXCEPTION_COLUMNS, "total_payment")
 
-def _book(ledger: LogTable, restated: DataFrame) -> None:
-    """Book the step from each payment as the ledger last left it, or else as first settled, to the restated one.
 
-    The ledger itself tells what is still open, so no stop or rerun can book an amount twice.
-    """
-    payments = restated.selectExpr(
-        *MEMBER_YEAR, "0 AS revision", "old.total_payment AS old_payment", "new.total_payment AS new_payment"
-    )
-    booked = summarize(
-        ledger.read_or_empty(payments),
-        MEMBER_YEAR,
-        "max(revision) AS last_revision",
-        "max_by(new_payment, revision) AS last_payment",
-    )
-    entries = payments.join(booked, MEMBER_YEAR, "full").selectExpr(
-        *MEMBER_YEAR,
-        "coalesce(last_revision, 0) + 1 AS revision",
-        "if(last_revision IS NULL, old_payment, last_payment) AS old_payment",
-        "new_payment",
-    )
-    ledger.append(
-        entries.where("old_payment IS DISTINCT FROM new_payment").selectExpr(
-            "*", "coalesce(new_payment, 0) - coalesce(old_payment, 0) AS adjustment", "localtimestamp() AS booked_at"
-        )
-    )
-
-
-def settlement_adjustments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def settlement_adjustments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Restate the settlements after the change feed's late loads and corrections, and list what that changes.
 
-    A change may move a member's top crop, and so the payments of years that it didn't touch. ``settlements`` is
-    replaced by the restated ones, and what is not booked yet is appended to ``settlement_ledger``.
+    A change may move a member's top crop, and so the payments of years that it didn't touch. What changed is merged
+    into ``settlements``, and each change of a payment is booked in ``settlement_ledger``. In a closed year, a payment
+    is withheld for as long as the close would withhold it, so the ledger may owe less than this list shows.
     """
     harvests, changes, fields, prices = read_tables(
         spark, source, HARVESTS, HARVEST_CHANGES, FARM_FIELDS, COMMODITY_PRICES
@@ -128,14 +79,11 @@ def settlement_adjustments(spark: SparkSession, source: str, target: str | None
     payable = corrected.dropna(subset=["crop_type_id", "harvest_date", "quantity"])
 
     def settled(loads: DataFrame) -> DataFrame:
-        return settle(field_deliveries(loads, fields), year_end).select(*SETTLEMENT_COLUMNS)
+        return materialize(provisional(settle(field_deliveries(loads, fields), year_end)))
 
-    store = Store(spark, target)
-    before, after = run_together(
-        spark, lambda: materialize(settled(harvests)), lambda: store["settlements"].replace(settled(payable))
-    )
+    before, after = run_together(spark, partial(settled, harvests), partial(settled, payable))
+    Books(Store(spark, target)).adjust(before, after)
     restated = side_by_side(before, after)
-    _book(store["settlement_ledger"], restated)
     return restated.where("old.total_payment IS DISTINCT FROM new.total_payment").selectExpr(
         *MEMBER_YEAR,
         "old.top_crop_id AS old_top_crop_id",

@@ -76,15 +76,15 @@ def settle(deliveries: DataFrame, year_end: DataFrame) -> DataFrame:
 
     Beside the ``SETTLEMENT_COLUMNS`` it has ``harvest_count``, and ``bad_grades`` for the codes that are no grade.
     """
+    top_crop = "first(crop_type_id) OVER (PARTITION BY member_id ORDER BY lifetime_yield DESC, crop_type_id)"
     by_crop = (
         crop_deliveries(deliveries)
-        # One shuffle serves both windows and the aggregate between them.
+        # One shuffle serves both windows and the aggregate after them.
         .repartition("member_id")
         .selectExpr("*", "sum(total_yield) OVER (PARTITION BY member_id, crop_type_id) AS lifetime_yield")
+        .selectExpr("*", f"{top_crop} AS top_crop_id")
     )
-    by_year = summarize(
-        by_crop, MEMBER_YEAR, *_ROLLED_UP, "min(struct(-lifetime_yield, crop_type_id)) AS leader"
-    ).selectExpr("*", "(min(leader) OVER (PARTITION BY member_id)).crop_type_id AS top_crop_id")
+    by_year = summarize(by_crop, [*MEMBER_YEAR, "top_crop_id"], *_ROLLED_UP)
     return (
         with_quality(lookup(by_year, year_end, ["settlement_year", "top_crop_id"]))
         .withColumn("total_payment", payment("total_yield", "price_per_bushel", "quality_multiplier"))

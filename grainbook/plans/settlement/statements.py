@@ -18,10 +18,10 @@ from grainbook.plans.settlement.rules import (
 )
 from grainbook.sources.schemas import COMMODITY_PRICES, FARM_FIELDS, HARVESTS
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 
-def settlement_by_crop(spark: SparkSession, source: str) -> DataFrame:
+def settlement_by_crop(spark: SparkSession, source: Source) -> DataFrame:
     """Pay each crop of a member's year at its own average grade and its own last price of that year."""
     harvests, fields, prices = read_tables(spark, source, HARVESTS, FARM_FIELDS, COMMODITY_PRICES)
     delivered = with_quality(crop_deliveries(field_deliveries(harvests, fields)))
@@ -38,7 +38,7 @@ def settlement_by_crop(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def settlement_pro_rata(spark: SparkSession, source: str) -> DataFrame:
+def settlement_pro_rata(spark: SparkSession, source: Source) -> DataFrame:
     """Share each member's yearly payment among their fields by yield, so that the shares add up exactly.
 
     What gets rounded is the running amount over the fields in id order, not the single share. A share is the step
@@ -66,7 +66,7 @@ def settlement_pro_rata(spark: SparkSession, source: str) -> DataFrame:
     return weighted.select("field_id", "settlement_year", "member_id", "field_yield", field_payment)
 
 
-def member_top_crop(spark: SparkSession, source: str) -> DataFrame:
+def member_top_crop(spark: SparkSession, source: Source) -> DataFrame:
     """Name the crop whose price pays all of a member's bushels, and the share of them that it really has.
 
     The lower the share, the further the member's settlement can be from their statement by crop.

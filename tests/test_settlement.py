@@ -80,6 +80,46 @@ def test_a_booked_year_that_vanishes_altogether_is_paid_back(spark, farms, targe
     assert tuples(Store(spark, target)["settlement_ledger"].read(), "revision", "adjustment") == [(1, 500), (2, -500)]
 
 
+def books(spark, target: str) -> tuple[list, list, list]:
+    store = Store(spark, target)
+    ledger = tuples(store["settlement_ledger"].read(), "member_id", "revision", "adjustment", "reason")
+    return payments(spark, target), tuples(store["settlement_exceptions"].read(), "member_id", "outcome"), ledger
+
+
+def test_a_withheld_payment_stays_withheld_until_its_cause_is_corrected(spark, farms, target):
+    settlement_year_close(spark, farms.path, target)
+    stored, at_close = tuples(Store(spark, target)["settlements"].read()), books(spark, target)
+    assert at_close == ([(1, 2024, 575), (2, 2024, None), (3, 2024, None)], [(2, "bad_grade"), (3, "no_harvests")], [])
+    settlement_adjustments(spark, farms.path, target)
+    assert books(spark, target) == at_close and tuples(Store(spark, target)["settlements"].read()) == stored
+
+    settlement_adjustments(spark, farms.add(harvest_changes=[change(1, 9, new=load(field_id=2))]).path, target)
+    assert books(spark, target) == at_close
+
+    farms.add(harvest_changes=[change(2, 3, new=load(field_id=2)), change(3, 2, new=load(grade_code="A"))])
+    despite_stops(lambda: settlement_adjustments(spark, farms.path, target))
+    assert books(spark, target) == (
+        [(1, 2024, None), (2, 2024, 1000), (3, 2024, None)],
+        [(1, "bad_grade"), (3, "no_harvests")],
+        [(1, 1, -575, "adjustment"), (2, 1, 1000, "adjustment")],
+    )
+
+
+def test_only_another_close_changes_a_closed_year_and_books_the_difference(spark, farms, target):
+    settlement_year_close(spark, farms.path, target)
+    computed = member_settlement(spark, farms.add(harvests=[harvest(4)]).path, target)
+    assert tuples(computed, "member_id", "total_payment") == [(1, None), (1, 1150), (2, 500)]
+    assert payments(spark, target) == [(1, 2023, None), (1, 2024, 575), (2, 2024, None), (3, 2024, None)]
+    settlement_year_close(spark, farms.path, target)
+    assert books(spark, target)[2] == [(1, 1, 575, "year_close")]
+
+
+def test_a_payment_beyond_its_column_is_withheld_with_that_reason(spark, farms):
+    farms.add(commodity_prices=[quote(10, 1, "2024-12-31", 10**14)])
+    closed = settlement_year_close(spark, farms.path, member_ids=[1])
+    assert tuples(closed, "outcome", "total_payment") == [("payment_overflow", None)]
+
+
 def test_field_shares_add_up_to_the_payment(spark, source):
     source.add(
         farm_fields=[field(field_id) for field_id in (1, 2, 3)],
