@@ -1,4 +1,7 @@
-"""Decide exactly whether two outlines in the plane cross, touch or contain one another."""
+"""Decide exactly whether outlines in the plane cross, touch or contain one another, a whole Arrow batch at a time.
+
+An outline is a closed ring of little-endian longitudes and latitudes.
+"""
 
 import sys
 from fractions import Fraction
@@ -12,60 +15,125 @@ from pyspark.sql import functions as F
 # Executors get these functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EDGE_PAIRS_AT_ONCE = 20_000
+# A chain of edges consists of 2 ** _CHAIN_BITS shorter ones.
+_CHAIN_BITS = 3
+_CHAIN_PAIRS_AT_ONCE = 50_000
 # Bound on the relative error of the turn test in doubles (Shewchuk, "Adaptive Precision Floating-Point Arithmetic
 # and Fast Robust Geometric Predicates", 1997).
 _TURN_ERROR = 3.4e-16
-
-
-def _sides(edges: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """1 where a point is left of its edge, -1 where it is right of it, 0 where it is in line with it."""
-    along, towards = edges[:, 1] - edges[:, 0], points - edges[:, 0]
-    left, right = along[:, 0] * towards[:, 1], along[:, 1] * towards[:, 0]
-    sides = np.sign(left - right)
-    for index in np.flatnonzero(np.abs(left - right) <= _TURN_ERROR * (np.abs(left) + np.abs(right))):
-        ax, ay, bx, by, x, y = map(Fraction, (*edges[index].ravel(), *points[index]))
-        turn = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-        sides[index] = (turn > 0) - (turn < 0)
-    return sides
-
-
-def _near(edges: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The edges that reach into the bounding box of the others."""
-    low, high = others.min(axis=(0, 1), initial=np.inf), others.max(axis=(0, 1), initial=-np.inf)
-    return edges[((edges.min(axis=1) <= high) & (edges.max(axis=1) >= low)).all(axis=1)]
-
-
-def _edges_meet(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether any edge of ``a`` shares a point with any of ``b``. Long chains are halved, and far parts left out."""
-    if len(a) * len(b) > _EDGE_PAIRS_AT_ONCE:
-        shorter, longer = sorted((a, b), key=len)
-        return any(_edges_meet(half, _near(shorter, half)) for half in np.array_split(longer, 2))
-    boxes_meet = (a.min(axis=1)[:, None] <= b.max(axis=1)) & (b.min(axis=1) <= a.max(axis=1)[:, None])
-    in_a, in_b = np.nonzero(boxes_meet.all(axis=2))
-    a, b = a[in_a], b[in_b]
-    b_straddles_a = _sides(a, b[:, 0]) * _sides(a, b[:, 1]) <= 0
-    a_straddles_b = _sides(b, a[:, 0]) * _sides(b, a[:, 1]) <= 0
-    return bool((b_straddles_a & a_straddles_b).any())
-
-
-def _encloses(edges: np.ndarray, point: np.ndarray) -> bool:
-    """The even-odd rule, for a point that lies on no edge."""
-    level = edges[(edges[:, 0, 1] > point[1]) != (edges[:, 1, 1] > point[1])]
-    upwards = np.sign(level[:, 1, 1] - level[:, 0, 1])
-    return bool(np.count_nonzero(_sides(level, np.broadcast_to(point, (len(level), 2))) == upwards) % 2)
-
-
-def meet(outline_a: bytes, outline_b: bytes) -> bool:
-    """Whether two closed outlines, given as little-endian coordinates, have any ground in common."""
-    points = (np.frombuffer(outline, "<f8").reshape(-1, 2) for outline in (outline_a, outline_b))
-    a, b = (np.stack([ring[:-1], ring[1:]], axis=1) for ring in points)
-    return _edges_meet(a, b) or _encloses(a, b[0, 0]) or _encloses(b, a[0, 0])
-
-
-def _meet_batch(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(map(meet, a, b), dtype=bool)
+# In degrees. Rounding moves a cover by far less than this.
+_COVER_MARGIN = 1e-10
+
+_COVER = "x double, y double, cos double, sin double, along double, across double"
+
+
+class _Outlines:
+    """The edges of many outlines, end to end. Outline i has those from ``first[i]`` to ``last[i]``."""
+
+    def __init__(self, outlines: pd.Series):
+        sizes = np.fromiter(map(len, outlines), np.int64, len(outlines)) // 16
+        points, ends = np.frombuffer(b"".join(outlines), "<f8").reshape(-1, 2), np.cumsum(sizes)
+        self.starts, self.stops = np.delete(points, ends - 1, axis=0), np.delete(points, ends - sizes, axis=0)
+        self.last = np.cumsum(sizes - 1) - 1
+        self.first = self.last - (sizes - 2)
+        self.owners = np.repeat(np.arange(len(sizes)), sizes - 1)
+
+    def chain_boxes(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The low and high corners of the edges, and then of ever longer chains of them, up to a single one."""
+        levels = [(np.minimum(self.starts, self.stops), np.maximum(self.starts, self.stops))]
+        while len(levels[-1][0]) > 1:
+            low, high = levels[-1]
+            chains = np.arange(0, len(low), 1 << _CHAIN_BITS)
+            levels.append((np.minimum.reduceat(low, chains), np.maximum.reduceat(high, chains)))
+        return levels
+
+    def sides(self, edges: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """1 where a point is left of its edge, -1 where it is right of it, 0 where it is in line with it."""
+        starts, stops = self.starts[edges], self.stops[edges]
+        along, towards = stops - starts, (points - starts)[:, ::-1]
+        left, right = (along * towards).T
+        sides = np.sign(left - right)
+        is_close = np.abs(left - right) <= _TURN_ERROR * (np.abs(left) + np.abs(right)) + sys.float_info.min
+        # Neighbouring fields share corners and edges along the axes, which need no fractions.
+        is_in_line = ((along == 0) | (towards == 0)).all(axis=1) | (points == stops).all(axis=1)
+        for index in np.flatnonzero(is_close & ~is_in_line):
+            ax, ay, bx, by, x, y = map(Fraction, (*starts[index], *stops[index], *points[index]))
+            turn = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+            sides[index] = (turn > 0) - (turn < 0)
+        return sides
+
+    def straddled_by(self, edges: np.ndarray, others: "_Outlines", their_edges: np.ndarray) -> np.ndarray:
+        return self.sides(edges, others.starts[their_edges]) * self.sides(edges, others.stops[their_edges]) <= 0
+
+    def enclose(self, points: np.ndarray) -> np.ndarray:
+        """The even-odd rule, for one point per outline. It holds for those that lie on no edge."""
+        heights = points[self.owners, 1]
+        level = np.flatnonzero((self.starts[:, 1] > heights) != (self.stops[:, 1] > heights))
+        owners, upwards = self.owners[level], np.sign(self.stops[level, 1] - self.starts[level, 1])
+        return np.bincount(owners[self.sides(level, points[owners]) == upwards], minlength=len(points)) % 2 == 1
+
+
+def _edges_meet(a: _Outlines, b: _Outlines) -> np.ndarray:
+    """Whether each pair's edges share a point. Chains whose boxes overlap are split until they are single edges."""
+    boxes, met = {side: side.chain_boxes() for side in (a, b)}, np.zeros(len(a.first), bool)
+    whole = np.zeros(len(met), np.int64)
+    work = [(np.arange(len(met)), (a, len(boxes[a]) - 1, whole), (b, len(boxes[b]) - 1, whole))]
+    while work:
+        pairs, *sides = work.pop()
+        (other, other_level, other_chains), (own, level, chains) = sorted(sides, key=lambda side: side[1])
+        (low, high), (other_low, other_high) = boxes[own][level], boxes[other][other_level]
+        overlap = (low[chains] <= other_high[other_chains]) & (other_low[other_chains] <= high[chains])
+        near = np.flatnonzero(overlap.all(axis=1) & ~met[pairs])
+        pairs, chains, other_chains = pairs[near], chains[near], other_chains[near]
+        if level == 0:
+            cross = own.straddled_by(chains, other, other_chains) & other.straddled_by(other_chains, own, chains)
+            met[pairs[cross]] = True
+            continue
+        parts, shift = chains[:, None] << _CHAIN_BITS | np.arange(1 << _CHAIN_BITS), _CHAIN_BITS * (level - 1)
+        is_own = (parts >= own.first[pairs, None] >> shift) & (parts <= own.last[pairs, None] >> shift)
+        parents, parts = np.nonzero(is_own)[0], parts[is_own]
+        for start in range(0, len(parts), _CHAIN_PAIRS_AT_ONCE):
+            some = slice(start, start + _CHAIN_PAIRS_AT_ONCE)
+            unsplit = (other, other_level, other_chains[parents[some]])
+            work.append((pairs[parents[some]], (own, level - 1, parts[some]), unsplit))
+    return met
+
+
+def meet(outlines_a: pd.Series, outlines_b: pd.Series) -> pd.Series:
+    """For each pair of outlines, whether they have any ground in common."""
+    a, b = _Outlines(outlines_a), _Outlines(outlines_b)
+    return pd.Series(_edges_meet(a, b) | a.enclose(b.starts[b.first]) | b.enclose(a.starts[a.first]))
+
+
+def _covers(outlines: pd.Series) -> pd.DataFrame:
+    rings = _Outlines(outlines)
+    means = np.add.reduceat(rings.starts, rings.first) / (rings.last - rings.first + 1)[:, None]
+    # As complex numbers, the points' squares add up to twice the direction in which they spread the most.
+    points = (rings.starts - means[rings.owners]) @ [1, 1j]
+    axes = np.exp(0.5j * np.angle(np.add.reduceat(points**2, rings.first)))
+    turned = (points / axes[rings.owners]).view(float).reshape(-1, 2)
+    low, high = np.minimum.reduceat(turned, rings.first), np.maximum.reduceat(turned, rings.first)
+    centres, (along, across) = means @ [1, 1j] + (low + high) @ [0.5, 0.5j] * axes, (high - low).T / 2
+    return pd.DataFrame(
+        {"x": centres.real, "y": centres.imag, "cos": axes.real, "sin": axes.imag, "along": along, "across": across}
+    )
+
+
+def cover(outline: str) -> Column:
+    """A rectangle around the outline that is turned along it: its centre, direction, and half its length and width."""
+    return F.pandas_udf(_covers, _COVER)(outline)
+
+
+def covers_are_apart(a: str, b: str) -> Column:
+    """Whether a line along either of two covers passes between them, so that their outlines can't meet."""
+    sine, cosine = f"abs({a}.cos * {b}.sin - {a}.sin * {b}.cos)", f"abs({a}.cos * {b}.cos + {a}.sin * {b}.sin)"
+    gaps = (
+        f"""abs(({q}.y - {p}.y) * {p}.cos - ({q}.x - {p}.x) * {p}.sin)
+            - {p}.across - {q}.along * {sine} - {q}.across * {cosine}"""
+        for p, q in ((a, b), (b, a))
+    )
+    return F.expr(" OR ".join(f"{gap} > {_COVER_MARGIN}" for gap in gaps))
 
 
 def outlines_meet(outline_a: str, outline_b: str) -> Column:
-    return F.pandas_udf(_meet_batch, "boolean")(outline_a, outline_b)
+    return F.pandas_udf(meet, "boolean")(outline_a, outline_b)

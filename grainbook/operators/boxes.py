@@ -29,7 +29,7 @@ def _in_cells(boxes: DataFrame, columns: list[str], side: str) -> DataFrame:
 
 
 def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
-    """Every pair of boxes that overlap or touch, once, as the structs ``a`` and ``b`` with the lower key in ``a``.
+    """Every pair of boxes that overlap or touch, once, as the structs ``a`` and ``b``.
 
     ``boxes`` is a stored table with a unique ``key``, the finite bounds ``west``, ``south``, ``east`` and ``north``
     in degrees, and any other small columns.
@@ -40,15 +40,13 @@ def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
     grids = F.explode(F.lit(levels).cast("array<int>"))
     residents = _in_cells(levelled.selectExpr("*", "level AS grid"), boxes.columns, "resident")
     visitors = _in_cells(levelled.withColumn("grid", grids).where("grid >= level"), boxes.columns, "visitor")
-
-    in_order = f"visitor.{key} < resident.{key}"
     return (
         spread_join(visitors, residents, _CELL, f"visitor.{key}", f"resident.{key}")
-        .where(f"visitor.level < resident.level OR {in_order}")
+        .where(f"visitor.level < resident.level OR visitor.{key} < resident.{key}")
         .where("visitor.west <= resident.east AND resident.west <= visitor.east")
         .where("visitor.south <= resident.north AND resident.south <= visitor.north")
         # Two boxes may share several cells. The one with the south-west corner of their overlap reports them.
         .where(f"cell_x = {_cell_of('greatest(visitor.west, resident.west)')}")
         .where(f"cell_y = {_cell_of('greatest(visitor.south, resident.south)')}")
-        .selectExpr(f"if({in_order}, visitor, resident) AS a", f"if({in_order}, resident, visitor) AS b")
+        .selectExpr("visitor AS a", "resident AS b")
     )

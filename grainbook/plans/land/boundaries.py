@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.functions.checks import pass_or_fail
-from grainbook.functions.outlines import outlines_meet
+from grainbook.functions.outlines import cover, covers_are_apart, outlines_meet
 from grainbook.functions.polygons import outline, polygon
 from grainbook.operators.boxes import overlapping_boxes
 from grainbook.operators.frames import summarize, with_column_once
 from grainbook.operators.joins import lookup, spread_join
 from grainbook.sources.schemas import FARM_FIELDS
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 _BOUNDS = ["west", "south", "east", "north"]
 
@@ -21,7 +21,7 @@ def mapped_fields(fields: DataFrame) -> DataFrame:
     return decoded.where("polygon.point_count IS NOT NULL")
 
 
-def field_boundary_acreage(spark: SparkSession, source: str) -> DataFrame:
+def field_boundary_acreage(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each sound boundary, and pass the field if that is within a tenth of its declared acreage."""
     return (
         mapped_fields(read_table(spark, source, FARM_FIELDS))
@@ -36,16 +36,22 @@ def field_boundary_acreage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _meeting_shapes(shapes: DataFrame) -> DataFrame:
-    """The pairs of different shapes that meet. Only those whose bounding boxes overlap fetch their outlines."""
-    boxes = shapes.select("shape_id", *_BOUNDS)
-    pairs = materialize(overlapping_boxes(boxes, "shape_id").selectExpr("a.shape_id AS id_a", "b.shape_id AS id_b"))
+    """The pairs of different shapes that meet.
+
+    Only those fetch their outlines whose bounding boxes overlap, and whose covers do too, which are far tighter for
+    strips that run at an angle. They are dealt out by their number, since a pair of ids is small beside its test.
+    """
+    boxes = shapes.select("shape_id", "cover", *_BOUNDS)
+    close = overlapping_boxes(boxes, "shape_id").where(~covers_are_apart("a.cover", "b.cover"))
+    pairs = materialize(close.selectExpr("a.shape_id AS id_a", "b.shape_id AS id_b"))
+    pairs = pairs.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id_a", "id_b")
     for side in ("a", "b"):
         outlines = shapes.selectExpr(f"shape_id AS id_{side}", f"shape AS shape_{side}", f"outline AS outline_{side}")
         pairs = lookup(pairs, outlines, f"id_{side}", "inner")
     return pairs.where(outlines_meet("outline_a", "outline_b")).select("shape_a", "shape_b")
 
 
-def field_overlaps(spark: SparkSession, source: str) -> DataFrame:
+def field_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the pairs of fields whose outlines cross, touch or contain one another, since land may be counted twice.
 
     Holes are ignored. Fields with the same outline are one shape while the geometry is worked out, and become
@@ -56,9 +62,8 @@ def field_overlaps(spark: SparkSession, source: str) -> DataFrame:
         .select("field_id", "member_id", "polygon.*", outline("polygon").alias("outline"))
         .selectExpr("field_id", "member_id", "unhex(sha2(outline, 256)) AS shape", "outline", *_BOUNDS)
     )
-    shapes = materialize(
-        summarize(mapped, ["shape", "outline", *_BOUNDS], "min(field_id) AS shape_id", "count(*) AS fields")
-    )
+    distinct = summarize(mapped, ["shape", "outline", *_BOUNDS], "min(field_id) AS shape_id", "count(*) AS fields")
+    shapes = materialize(distinct.withColumn("cover", cover("outline")))
     shared = shapes.where("fields > 1").selectExpr("shape AS shape_a", "shape AS shape_b")
     pairs = materialize(_meeting_shapes(shapes).unionByName(shared))
     for side, pair_id in (("a", "shape_b"), ("b", "field_a")):

@@ -1,6 +1,7 @@
 """Decoding boundaries and comparing outlines, against exact versions that take one point at a time."""
 
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -9,9 +10,10 @@ from hypothesis import strategies as st
 
 from grainbook.functions.outlines import meet
 from grainbook.functions.polygons import decode_batch
+from grainbook.plans.land import boundaries as land
 from grainbook.plans.land.boundaries import field_overlaps
 from tests.support import brute_force
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.sources import box, field, wkb
 
 thoroughly = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -31,8 +33,8 @@ def boundaries(draw) -> bytes | None:
     return draw(st.sampled_from([blob, blob, blob, changed, blob[:place], blob + b"\0", None]))
 
 
-def outline(ring: list) -> bytes:
-    return wkb(ring)[13:]
+def all_meet(*pairs: tuple[list, list]) -> list[bool]:
+    return meet(*(pd.Series([wkb(ring)[13:] for ring in side]) for side in zip(*pairs))).tolist()
 
 
 def circle(x: float, radius: float, points: int) -> list:
@@ -55,14 +57,14 @@ def test_a_batch_decodes_as_its_boundaries_do_one_by_one(blobs):
 @given(st.data(), st.sampled_from([1.0, 0.1]))
 def test_outlines_meet_exactly(data, step):
     rings = closed_rings(st.integers(0, 5).map(lambda steps: steps * step))
-    first, shift = data.draw(rings), data.draw(st.integers(0, 3)) * step
-    second = [(x + shift, y) for x, y in data.draw(rings)]
-    assert meet(outline(first), outline(second)) == brute_force.rings_meet(first, second)
+    drawn = data.draw(st.lists(st.tuples(rings, rings, st.integers(0, 3)), min_size=1, max_size=5))
+    pairs = [(first, [(x + shift * step, y) for x, y in second]) for first, second, shift in drawn]
+    assert all_meet(*pairs) == [brute_force.rings_meet(*pair) for pair in pairs]
 
 
 @pytest.mark.parametrize(("x", "radius", "expected"), [(2.0001, 1, False), (1.9999, 1, True), (0, 0.9999, True)])
 def test_outlines_of_very_many_points(x, radius, expected):
-    assert meet(outline(circle(0, 1, 30_000)), outline(circle(x, radius, 30_000))) == expected
+    assert all_meet((circle(0, 1, 30_000), circle(x, radius, 30_000))) == [expected]
 
 
 def test_fields_meet_across_every_size_but_not_by_their_boxes_alone(spark, source):
@@ -75,3 +77,26 @@ def test_fields_meet_across_every_size_but_not_by_their_boxes_alone(spark, sourc
     }
     source.add(farm_fields=[field(field_id, gps_boundary=wkb(ring)) for field_id, ring in shapes.items()])
     assert tuples(field_overlaps(spark, source.path), "field_a", "field_b") == [(1, 2), (3, 4), (3, 5)]
+
+
+def test_slanted_strips_that_do_not_touch_never_fetch_their_outlines(spark, source, monkeypatch):
+    def strip(west: float, east: float) -> bytes:
+        return wkb([(west, 0), (east, 0), (east + 1, 1), (west + 1, 1), (west, 0)])
+
+    fetching, lookup = [], land.lookup
+    monkeypatch.setattr(land, "lookup", lambda pairs, *rest: fetching.append(pairs) or lookup(pairs, *rest))
+    fields = [field(n, gps_boundary=strip(n / 4096, (n + 0.5) / 4096)) for n in range(2000)]
+    source.add(farm_fields=[*fields, field(-1, gps_boundary=strip(7.5 / 4096, 8 / 4096))])
+    assert tuples(field_overlaps(spark, source.path), "field_a", "field_b") == [(-1, 7), (-1, 8)]
+    assert fetching[0].count() == 2 and fetching[0].rdd.getNumPartitions() == 4
+
+
+def test_thin_shapes_at_every_angle(spark, source):
+    draw = random.Random(0)
+
+    def sliver() -> list:
+        x, y, east, north = (draw.randrange(-12, 13) / 10 for _ in range(4))
+        return [(x, y), (x + east, y + north), (x + east + draw.choice([0, 0.1]), y + north), (x, y)]
+
+    source.add(farm_fields=[field(n, gps_boundary=wkb(sliver())) for n in range(120)])
+    assert_same_rows(field_overlaps(spark, source.path), brute_force.overlaps(source.path))
