@@ -5,6 +5,7 @@ arrival and the old images don't.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grainbook.functions.units import stored_yield
 from grainbook.operators.joins import measured, narrowed
@@ -12,8 +13,7 @@ from grainbook.operators.latest import latest_per_key
 from grainbook.sources.schemas import HARVEST_CHANGES, HARVESTS, TARGET_HARVESTS, VALUE_COLUMNS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.stored import KeyedTable
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -31,33 +31,37 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest.select("harvest_id", "last_change_id", "is_deleted", *TARGET_HARVESTS.names[1:])
 
 
-def with_changes_applied(harvests: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The harvests after the ``deciding_changes``."""
+def with_changes_applied(rows: DataFrame, deciding: DataFrame) -> DataFrame:
+    """A table, whose first column is its key, after some final states such as the ``deciding_changes``."""
     deciding = measured(deciding)
-    untouched = harvests.join(deciding, "harvest_id", "left_anti")
-    return untouched.unionByName(deciding.where("NOT is_deleted").select(*harvests.columns))
+    untouched = rows.join(deciding, rows.columns[0], "left_anti")
+    return untouched.unionByName(deciding.where("NOT is_deleted").select(*rows.columns))
 
 
-def newer_than(states: DataFrame, known: KeyedTable) -> DataFrame:
+def newer_than(states: DataFrame, known: DataFrame) -> DataFrame:
     """The harvests' states that stem from a later change than their ``known`` row, with that row as ``before``."""
-    before = narrowed(known.read_or_empty(states), states, "harvest_id").selectExpr("harvest_id", "struct(*) AS before")
-    return states.join(before, "harvest_id", "left").where("before IS NULL OR before.last_change_id < last_change_id")
+    before = narrowed(known, states, "harvest_id").selectExpr("harvest_id", "struct(*) AS before")
+    return states.join(before, "harvest_id", "left").where("(before.last_change_id >= last_change_id) IS NOT TRUE")
 
 
-def apply_harvest_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def apply_harvest_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Catch the target's ``harvests`` up with the change feed, and return them with the change that each stems from.
 
-    A target without harvests starts from the source's snapshot. Only changed harvests are written. The applied
-    changes are recorded afterwards, deletes included: so a stopped run is simply repeated, and a change that turns
-    up late can neither overwrite a newer row nor revive a deleted one.
+    A target without harvests starts from the source's snapshot. The job leaves the table in one piece, so that reading
+    it is a plain scan. The applied changes are recorded afterwards, deletes included: so a stopped run is simply
+    repeated, and a change that turns up late can neither overwrite a newer row nor revive a deleted one.
     """
     snapshot, changes = read_tables(spark, source, HARVESTS, HARVEST_CHANGES)
     store = Store(spark, target)
-    harvests = store["harvests"]
-    harvests.start_from(snapshot.withColumn("yield_bushels", stored_yield()))
-
-    applied = store["applied_harvest_changes"]
-    due = materialize(newer_than(deciding_changes(changes), applied).drop("before"))
-    harvests.upsert(due, delete_if="is_deleted")
-    applied.upsert(due.select("harvest_id", "last_change_id"))
+    harvests, due = store["harvests"], deciding_changes(changes)
+    if harvests.exists():
+        due = materialize(newer_than(due, store["applied_harvest_changes"].read_or_empty(due)).drop("before"))
+        if not due.isEmpty():
+            harvests.upsert(due, delete_if="is_deleted")
+        harvests.compact()
+    else:
+        due = materialize(due)
+        loaded = snapshot.withColumns({"yield_bushels": stored_yield(), "last_change_id": F.lit(None).cast("bigint")})
+        harvests.replace(with_changes_applied(loaded.select(*TARGET_HARVESTS.names, "last_change_id"), due))
+    store["applied_harvest_changes"].upsert(due.select("harvest_id", "last_change_id"))
     return harvests.read().select(*TARGET_HARVESTS.names, "last_change_id")

@@ -9,6 +9,7 @@ from grainbook.operators.frames import run_together, summarize
 from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import HARVEST_CHANGES
 from grainbook.sources.store import Store
+from grainbook.sources.tables import Source
 
 _IS_LATE = "lag_ms > 3600000"
 _COUNTS = {
@@ -31,7 +32,7 @@ def _observed(changes: DataFrame) -> DataFrame:
 
 
 def change_activity_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``change_activity``: per hour of change, the volume by kind, and how long the feed took to publish it.
 

@@ -6,10 +6,13 @@ from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup, measured
 from grainbook.operators.latest import latest_per_key
 from grainbook.operators.ordering import Ordering
+from grainbook.operators.pruning import near_keys
 from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import ACCOUNT_COLUMNS, MEMBER_UPDATES
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
+from grainbook.sources.stored import KeyedTable, LogTable
+from grainbook.sources.tables import Source
 
 _ENTRY = ["update_id", "member_id", "change_type", "previous_update_id", "old_status", "new_status", "changed_columns"]
 
@@ -35,6 +38,18 @@ def with_audit_entries(updates: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_updates(updates: DataFrame, latest: KeyedTable, seen: LogTable) -> DataFrame:
+    """The last known update of the batch's members, and all the others of those whose updates are late or repeated.
+
+    Both tables are written in the order of the members, so only the pages around these are read.
+    """
+    members = measured(summarize(updates, ["member_id"], "min(update_id) AS earliest_id"))
+    last = materialize(latest.read_or_empty(updates, near_keys(updates, "member_id")).join(members, "member_id"))
+    late = last.where("update_id >= earliest_id").select("member_id")
+    histories = lookup(seen.read_or_empty(updates, near_keys(late, "member_id")), late, "member_id", "inner")
+    return materialize(histories.unionByName(last.where("update_id < earliest_id").drop("earliest_id")))
+
+
 def _affected_updates(seen: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each member's updates from their ``earliest_new_id`` on, and the one before, with which that is compared."""
     members = measured(summarize(fresh, ["member_id"], "min(update_id) AS earliest_new_id"))
@@ -44,7 +59,7 @@ def _affected_updates(seen: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def member_audit_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``member_audit_log``: each update as an insert, update or delete, with the columns that it changed.
 
@@ -52,13 +67,19 @@ def member_audit_stream(
     with, so the job remembers the updates, and rewrites a member's entries from their earliest new update on.
     """
     store = Store(spark, target)
-    log, seen = store["member_audit_log"], store["member_audit_updates"]
+    log, seen, latest = store["member_audit_log"], store["member_audit_updates"], store["member_audit_latest"]
 
     def audit(batch: DataFrame, label: str) -> None:
         updates = batch.where("member_id IS NOT NULL").select("update_id", "member_id", "is_deleted", *ACCOUNT_COLUMNS)
-        fresh = seen.append(seen.first_deliveries(updates), label)
-        entries = with_audit_entries(_affected_updates(seen.read(), fresh)).where("update_id >= earliest_new_id")
+        updates = materialize(updates.dropDuplicates(["update_id"]))
+        earlier = _earlier_updates(updates, latest, seen)
+        fresh = seen.append(updates.join(earlier, "update_id", "left_anti").orderBy(*seen.key), label)
+        # After a stop, the fresh updates are among the earlier ones too.
+        affected = _affected_updates(earlier.join(fresh, "update_id", "left_anti").unionByName(fresh), fresh)
+        entries = with_audit_entries(affected).where("update_id >= earliest_new_id")
         log.upsert(entries.selectExpr(*_ENTRY, "change_type IS NULL AS is_void"), delete_if="is_void", label=label)
+        last = latest_per_key(affected.select(*updates.columns), latest.key, "update_id")
+        latest.upsert(last.orderBy(*latest.key), label=label)
 
     follow(stream_table(spark, source, MEMBER_UPDATES, pace), log, audit, pace)
     return log.read()

@@ -8,6 +8,7 @@ from grainbook.plans.prices.quotes import closing_quotes
 from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import COMMODITY_PRICES
 from grainbook.sources.store import Store
+from grainbook.sources.tables import Source
 
 _LISTING = ["crop_type_id", "market_name"]
 _QUOTE = ["market_date", "price_id", "price_per_bushel"]
@@ -29,7 +30,7 @@ def board_rows(quotes: DataFrame) -> DataFrame:
 
 
 def latest_prices_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``price_board``: each crop's latest price per market, with its change since the quoted day before.
 

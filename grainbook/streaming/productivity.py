@@ -2,23 +2,26 @@
 
 A field's figures are sums over a log of movements per field and day. A change takes the harvest's last known state
 out and puts its new state in. Keeping the days apart lets the last harvest date move back after a delete, without
-a second look at the field's other harvests.
+a second look at the field's other harvests. States and movements are written in key order, so a batch reads only the
+pages around its own harvests and fields.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.functions.units import bushels
-from grainbook.operators.frames import summarize, union_all
-from grainbook.operators.joins import lookup, measured
+from grainbook.operators.frames import run_together, summarize, union_all
+from grainbook.operators.joins import lookup
+from grainbook.operators.pruning import near_keys
 from grainbook.plans.migration.catch_up import deciding_changes, newer_than
 from grainbook.plans.production.productivity import owned_fields, with_productivity
 from grainbook.sources.feeds import Pace, follow, stream_table
 from grainbook.sources.schemas import FARM_FIELDS, HARVEST_CHANGES, HARVESTS, MEMBER_ACCOUNTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 _LOAD = "struct(field_id, harvest_date, quantity, unit_type)"
+_FIELD = ("field_id", "member_id", "acreage")
 
 
 def _movements(added: DataFrame, *removed: DataFrame) -> DataFrame:
@@ -45,31 +48,41 @@ def _totals(movements: DataFrame) -> DataFrame:
 
 
 def field_productivity_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Start ``field_productivity`` from the snapshot of the harvests, and rewrite the fields that changes touch.
 
     The feed's old images aren't trusted, since changes get lost. What a change replaces is taken from the job's own
-    record of changed harvests, or for a first change from the snapshot.
+    record of the harvests, which starts as a copy of the snapshot.
     """
     harvests, fields, members = read_tables(spark, source, HARVESTS, FARM_FIELDS, MEMBER_ACCOUNTS)
-    snapshot = harvests.selectExpr("harvest_id", f"{_LOAD} AS load")
-    owned = materialize(owned_fields(fields, members).select("field_id", "acreage"))
     store = Store(spark, target)
     productivity, movements = store["field_productivity"], store["field_productivity_movements"]
-    changed = store["field_productivity_harvests"]
-    movements.start_from(_movements(snapshot))
-    productivity.start_from(with_productivity(owned, _totals(movements.read())).drop("acreage"))
+    known = store["field_productivity_harvests"]
+
+    def figures(some_fields: DataFrame, their_members: DataFrame, their_movements: DataFrame) -> DataFrame:
+        owned = owned_fields(some_fields, their_members).select("field_id", "acreage")
+        return with_productivity(owned, _totals(their_movements)).drop("acreage")
+
+    if not productivity.exists():
+        snapshot = harvests.selectExpr("harvest_id", "CAST(NULL AS bigint) AS last_change_id", f"{_LOAD} AS load")
+        run_together(
+            spark,
+            lambda: known.start_from(snapshot.orderBy("harvest_id")),
+            lambda: movements.start_from(_movements(snapshot).orderBy("field_id")),
+        )
+        productivity.start_from(figures(fields, members, movements.read()))
 
     def apply(batch: DataFrame, label: str) -> None:
-        states = deciding_changes(batch).selectExpr("harvest_id", "last_change_id", f"{_LOAD} AS load")
-        newer = materialize(newer_than(states, changed))
-        originals = snapshot.join(newer.where("before IS NULL"), "harvest_id", "left_semi")
-        moved = movements.append(_movements(newer, newer.select("before.load"), originals), label)
-        touched = measured(moved.select("field_id").distinct())
-        totals = _totals(lookup(movements.read(), touched, "field_id", "inner"))
-        productivity.upsert(with_productivity(owned.join(touched, "field_id"), totals).drop("acreage"), label=label)
-        changed.upsert(newer.drop("before"), label=label)
+        states = materialize(deciding_changes(batch).selectExpr("harvest_id", "last_change_id", f"{_LOAD} AS load"))
+        newer = materialize(newer_than(states, known.read(near_keys(states, "harvest_id"))))
+        moved = movements.append(_movements(newer, newer.select("before.load")).orderBy("field_id"), label)
+        nearby = near_keys(moved, "field_id")
+        touched = materialize(fields.where(nearby).join(moved, "field_id", "left_semi").select(*_FIELD))
+        their_movements = lookup(movements.read(nearby), touched.select("field_id"), "field_id", "inner")
+        their_members = members.where(near_keys(touched, "member_id"))
+        productivity.upsert(figures(touched, their_members, their_movements), label=label)
+        known.upsert(newer.drop("before").orderBy("harvest_id"), label=label)
 
     follow(stream_table(spark, source, HARVEST_CHANGES, pace), productivity, apply, pace)
     return productivity.read()

@@ -16,6 +16,7 @@ from grainbook.sources.schemas import HARVEST_CHANGES
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
 from grainbook.sources.stored import KeyedTable
+from grainbook.sources.tables import Source
 
 LONGEST_PAUSE_MINUTES = 30
 
@@ -49,7 +50,7 @@ def _touched_slots(fresh: DataFrame, sessions: KeyedTable) -> DataFrame:
 
 
 def edit_sessions_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``edit_sessions``: each login's runs of changes without a pause of more than 30 minutes.
 

@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
 from grainbook.plans.audit.legacy import audit_column_changes
 from grainbook.plans.land.boundaries import field_boundary_acreage
+from grainbook.plans.migration.catch_up import apply_harvest_changes
 from grainbook.plans.migration.screening import screen
 from grainbook.plans.migration.tables import migrate_harvests
 from grainbook.plans.prices.valuation import harvest_market_value
@@ -59,3 +62,12 @@ def test_a_year_of_the_migrated_harvests_is_read_by_itself(spark, sample, target
     migrate_harvests(spark, sample, target)
     plan = physical_plan(Store(spark, target)["harvests"].read().where("harvest_year = 2020"))
     assert re.search(r"PartitionFilters: .*harvest_year#\d+ = 2020", plan)
+
+
+@pytest.mark.parametrize("is_migrated", [False, True])
+def test_merged_harvests_are_read_by_a_plain_scan(spark, sample, target, at_scale, is_migrated):
+    if is_migrated:
+        migrate_harvests(spark, sample, target)
+    apply_harvest_changes(spark, sample, target)
+    plan = physical_plan(Store(spark, target)["harvests"].read())
+    assert "Exchange" not in plan and count(plan, "Scan") == 1

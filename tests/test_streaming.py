@@ -20,6 +20,7 @@ from grainbook.streaming.productivity import field_productivity_stream
 from grainbook.streaming.sessions import edit_sessions_stream
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, tuples
+from tests.support.meters import rows_read
 from tests.support.sources import account, change, crop, field, harvest, load, quote, update
 from tests.support.statements import STATEMENTS
 from tests.support.stops import despite_stops
@@ -53,6 +54,32 @@ def test_batches_out_of_order_with_stops_give_the_final_table(spark, source, tar
     assert_matches_sql(result, source.path, once_each)
 
 
+def test_one_change_reads_a_small_share_of_the_stored_harvests(spark, source, target):
+    def scattered(number: int) -> dict:
+        return load(field_id=number % 1000, harvest_date=date.fromordinal(738_000 + number // 1000))
+
+    source.add(
+        member_accounts=[account(1)],
+        farm_fields=[field(field_id) for field_id in range(1000)],
+        harvests=[harvest(number * 7919 % 100_000, **scattered(number)) for number in range(100_000)],
+        harvest_changes=[change(number, number, new=scattered(number)) for number in range(0, 100_000, 10)],
+    )
+    field_productivity_stream(spark, source.path, target)
+    source.add(harvest_changes=[change(200_000, 54_321, new=load(field_id=7))])
+    assert 0 < rows_read(spark, lambda: field_productivity_stream(spark, source.path, target)) < 5000
+    productivity = Store(spark, target)["field_productivity"].read()
+    assert_matches_sql(productivity, source.path, STATEMENTS["field_productivity_stream"])
+
+
+@pytest.mark.parametrize("update_id", [200_000, 50_001])
+def test_one_new_or_late_update_reads_a_small_share_of_the_earlier_ones(spark, source, target, update_id):
+    source.add(member_updates=[update(2 * number, 1 + number % 5000) for number in range(50_000)])
+    member_audit_stream(spark, source.path, target)
+    source.add(member_updates=[update(update_id, 77, status="Retired")])
+    assert 0 < rows_read(spark, lambda: member_audit_stream(spark, source.path, target)) < 1000
+    assert_matches_sql(Store(spark, target)["member_audit_log"].read(), source.path, STATEMENTS["member_audit_stream"])
+
+
 def test_a_late_change_joins_two_sessions(spark, source, target):
     def edit(change_id: int, clock: str) -> dict:
         return change(change_id, 7, new=load(), changed_at=f"2025-01-05 {clock}")
