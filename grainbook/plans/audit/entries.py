@@ -10,7 +10,7 @@ from grainbook.operators.joins import lookup
 from grainbook.plans.reconciliation.pairing import paired_rows
 from grainbook.sources.schemas import HARVEST_CHANGES, HARVESTS, MIGRATED_HARVESTS
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 
 def _logged_image(side: str) -> Column:
@@ -42,20 +42,21 @@ def with_trigger_fired(changes: DataFrame) -> DataFrame:
     return writes.unionByName(deletes.fillna({"trigger_fired": False}))
 
 
-def harvest_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Log the feed's changes as the audit trigger does, and return ``harvest_audit_log``.
+def harvest_audit(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Log the feed's changes as the audit trigger does, and return their entries in ``harvest_audit_log``.
 
     Like the trigger, it logs updates that change nothing, and misses statements that only delete; the continuous job
     logs those too. Entries that are in the log already are left alone.
     """
-    changes = with_trigger_fired(read_table(spark, source, HARVEST_CHANGES))
+    fired = with_trigger_fired(read_table(spark, source, HARVEST_CHANGES)).where("trigger_fired")
     log = Store(spark, target)["harvest_audit_log"]
-    log.append(audit_entries(log.first_deliveries(changes.where("trigger_fired"))))
-    return log.read()
+    has_earlier_entries = log.exists()
+    written = log.append(audit_entries(log.first_deliveries(fired)))
+    return log.read().join(fired, "change_id", "left_semi") if has_earlier_entries else written
 
 
 def harvest_snapshot_audit(
-    spark: SparkSession, source: str, target: str | None = None, *, run_id: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
     """Derive audit entries where there is no feed, from the source harvests as before and the migrated as after.
 

@@ -11,7 +11,7 @@ from grainbook.operators.frames import summarize
 from grainbook.operators.joins import measured
 from grainbook.sources.schemas import HARVEST_VALUES, LEGACY_AUDIT_LOG, TIME, VALUE_COLUMNS, ColumnSpec
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 SIDES = ("old", "new")
 _IS_BROKEN = "(old_state = 'broken' OR new_state = 'broken')"
@@ -25,7 +25,7 @@ def parsed_entries(log: DataFrame) -> DataFrame:
     return log
 
 
-def migrate_audit_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_audit_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Turn the old log's JSON images into typed columns, and replace ``audit_history`` with them.
 
     A broken image leaves its columns null, even if its beginning could be read. Entries with such an image also go
@@ -51,7 +51,7 @@ def _as_text(side: str, column: ColumnSpec) -> Column:
     return (time_text(value) if column.type == TIME else F.expr(f"CAST({value} AS string)")).alias(f"{side}_text")
 
 
-def audit_column_changes(spark: SparkSession, source: str) -> DataFrame:
+def audit_column_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Break the logged updates down into the single values that changed, with who changed them and when.
 
     Values are compared in their types, so 12.5 equals 12.50. Entries without two readable images are left out.
@@ -74,7 +74,7 @@ def audit_column_changes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def audit_compliance_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def audit_compliance_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Summarise the old log by month and login for the regulator, and replace ``audit_compliance_report``.
 
     ``net_bushels`` is what the entries added to the reported harvest. Entries with a broken image are counted as

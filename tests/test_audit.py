@@ -20,6 +20,7 @@ def test_a_delete_is_logged_once_its_statement_turns_out_to_write_too(spark, sou
 
     continued = tuples(harvest_audit_stream(spark, source.path, target))
     assert continued[:3] == second and len(continued) == 4
+    assert tuples(harvest_audit(spark, source.path, target)) == second
 
 
 def test_snapshot_entries_carry_the_runs_user_and_time(spark, source, target):
