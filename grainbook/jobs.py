@@ -14,6 +14,7 @@ from grainbook.plans.members.history import member_status_history
 from grainbook.plans.members.segments import member_segments
 from grainbook.plans.members.sync import sync_member_accounts
 from grainbook.plans.migration.catch_up import apply_harvest_changes
+from grainbook.plans.migration.cutover import cutover_database
 from grainbook.plans.migration.database import identity_reseed, migrate_database
 from grainbook.plans.migration.depot_files import load_harvest_export, load_harvest_files
 from grainbook.plans.migration.recovery import repair_migrated_harvests, rollback_harvests
@@ -33,14 +34,16 @@ from grainbook.plans.production.grading import grade_percentiles_approx
 from grainbook.plans.production.plausibility import duplicate_harvests, planting_season_check, yield_outliers
 from grainbook.plans.production.productivity import field_productivity
 from grainbook.plans.production.reports import field_crop_history, production_rollup, top_fields_by_crop
+from grainbook.plans.production.unit_names import standardize_harvest_units
 from grainbook.plans.reconciliation.data import reconcile_checksums, reconcile_columns, reconcile_rows, reconcile_totals
+from grainbook.plans.reconciliation.database import reconcile_database
 from grainbook.plans.reconciliation.logic import (
     reconcile_audit,
     reconcile_productivity,
     reconcile_rotation,
     reconcile_settlement,
 )
-from grainbook.plans.rotation.advice import rotation_by_soil_rules, rotation_recommendation
+from grainbook.plans.rotation.advice import rotation_by_crop_history, rotation_by_soil_rules, rotation_recommendation
 from grainbook.plans.rotation.planning import rotation_multi_season_plan
 from grainbook.plans.settlement.payments import member_settlement, settlement_adjustments, settlement_year_close
 from grainbook.plans.settlement.statements import member_top_crop, settlement_by_crop, settlement_pro_rata
@@ -73,6 +76,7 @@ JOBS = {
         convert_yield_units,
         yield_by_crop_factor,
         collation_impact,
+        standardize_harvest_units,
         grade_percentiles_approx,
         duplicate_harvests,
         yield_outliers,
@@ -88,6 +92,7 @@ JOBS = {
         member_top_crop,
         rotation_recommendation,
         rotation_by_soil_rules,
+        rotation_by_crop_history,
         rotation_multi_season_plan,
         year_end_prices,
         current_crop_prices,
@@ -111,6 +116,7 @@ JOBS = {
         audit_compliance_report,
         apply_harvest_changes,
         migrate_database,
+        cutover_database,
         identity_reseed,
         load_harvest_export,
         load_harvest_files,
@@ -142,6 +148,7 @@ JOBS = {
         reconcile_settlement,
         reconcile_rotation,
         reconcile_audit,
+        reconcile_database,
         grade_estimate,
         price_forecast,
         yield_forecast,

@@ -11,7 +11,7 @@ from grainbook.sources.feeds import Pace, follow
 from grainbook.sources.schemas import HARVEST_EXPORT_LINES, HARVESTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 from grainbook.sources.text_files import numbered_lines, stream_lines
 
 _ORIGIN = ["line_id", "file_name", "line_no"]
@@ -58,7 +58,7 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
     return loaded.unionByName(quarantine.read().select("line_id", "file_name", "outcome"), allowMissingColumns=True)
 
 
-def load_harvest_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_harvest_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the source's table of depot file lines into ``staged_harvests``, and quarantine the faulty lines.
 
     A line is refused as 'malformed', 'missing', 'bad_value', 'too_long' or 'duplicate'. Nothing is trimmed or

@@ -14,7 +14,7 @@ from grainbook.plans.validation.acceptance import MigrationRejected
 from grainbook.sources.schemas import HARVESTS, LEGACY_AUDIT_LOG, MIGRATED_HARVESTS
 from grainbook.sources.scratch import materialize
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 
 def repair_actions(harvests: DataFrame, migrated: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def repair_actions(harvests: DataFrame, migrated: DataFrame) -> DataFrame:
     )
 
 
-def repair_migrated_harvests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def repair_migrated_harvests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Bring the target's copy of ``migrated_harvests`` in line with the source, and return the actions taken.
 
     Only wrong ids are written, all in one merge, so a stop leaves the copy either as it was or repaired. The job
@@ -52,7 +52,7 @@ def repair_migrated_harvests(spark: SparkSession, source: str, target: str | Non
 
 
 def rollback_harvests(
-    spark: SparkSession, source: str, target: str | None = None, *, to: datetime = datetime(2024, 10, 1)
+    spark: SparkSession, source: Source, target: str | None = None, *, to: datetime = datetime(2024, 10, 1)
 ) -> DataFrame:
     """Restore the harvests to their state at an earlier time, as the new table ``rolled_back_harvests``.
 

@@ -18,10 +18,10 @@ from grainbook.sources.schemas import (
     TableSpec,
 )
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 
-def migrate_table(spark: SparkSession, source: str, target: str | None, spec: TableSpec) -> DataFrame:
+def migrate_table(spark: SparkSession, source: Source, target: str | None, spec: TableSpec) -> DataFrame:
     """Replace one target table and its quarantine, checking foreign keys against the source's parent tables."""
     parent_specs = [other for other in SOURCE_TABLES if other.name in spec.parents.values()]
     parents = {parent.name: read_table(spark, source, parent) for parent in parent_specs}
@@ -30,17 +30,17 @@ def migrate_table(spark: SparkSession, source: str, target: str | None, spec: Ta
     return screened_rows(store, spec.name)
 
 
-def migrate_crop_types(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_crop_types(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Migrate the crop catalogue, and quarantine crops with overlong text."""
     return migrate_table(spark, source, target, CROP_TYPES)
 
 
-def migrate_fertilizer_stock(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_fertilizer_stock(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Migrate the fertilizer lots, and quarantine those with overlong text."""
     return migrate_table(spark, source, target, FERTILIZER_STOCK)
 
 
-def migrate_member_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_member_accounts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Migrate the accounts, and quarantine those with overlong text or a member number that a lower id holds.
 
     A missing status becomes 'Active'; nothing else is changed. ``failed_column`` names what to correct.
@@ -49,7 +49,7 @@ def migrate_member_accounts(spark: SparkSession, source: str, target: str | None
     return migrate_table(spark, source, target, MEMBER_ACCOUNTS).withColumn("failed_column", failed_column)
 
 
-def migrate_fields(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_fields(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Migrate the fields, with their boundaries as little-endian WKB polygons and an SRID.
 
     Fields with overlong text, a boundary that is no sound polygon, or an unknown member or crop are quarantined.
@@ -71,7 +71,7 @@ def migrate_fields(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
-def migrate_harvests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_harvests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Migrate the harvests, with their yield in bushels stored, into a table that is partitioned by harvest year.
 
     Harvests with overlong text, a yield beyond its column, or an unknown field or crop are quarantined. Afterwards
@@ -81,11 +81,12 @@ def migrate_harvests(spark: SparkSession, source: str, target: str | None = None
     return migrate_table(spark, source, target, HARVESTS)
 
 
-def migrate_commodity_prices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def migrate_commodity_prices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Copy the quotes that were entered since the last run, and quarantine overlong markets and unknown crops.
 
     Progress is the highest copied ``price_id``, not a market date, so a quote entered late for an old day isn't
-    missed. It is recorded last; a restart leaves out what the stopped run had already copied.
+    missed. It is recorded last; a restart leaves out what the stopped run had already copied. Quotes that
+    ``migrate_database`` has put into quarantine stay there; its 'orphan' is reported as this job's 'no_crop'.
     """
     quotes, crops = read_tables(spark, source, COMMODITY_PRICES, CROP_TYPES)
     store, name = Store(spark, target), COMMODITY_PRICES.name
@@ -98,4 +99,4 @@ def migrate_commodity_prices(spark: SparkSession, source: str, target: str | Non
     run_together(spark, lambda: table.append(accepted(screened, name)), lambda: quarantine.append(refused(screened)))
     reached = quotes.selectExpr("max(price_id) AS price_id", "count(*) AS quotes", "localtimestamp() AS copied_at")
     progress.append(reached)
-    return screened_rows(store, name)
+    return screened_rows(store, name).replace("orphan", "no_crop", "outcome")

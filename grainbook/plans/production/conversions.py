@@ -17,10 +17,10 @@ from grainbook.functions.units import (
 from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup
 from grainbook.sources.schemas import CROP_TYPES, HARVESTS
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 
-def convert_yield_units(spark: SparkSession, source: str) -> DataFrame:
+def convert_yield_units(spark: SparkSession, source: Source) -> DataFrame:
     """Express every harvest in bushels, and those bushels in tonnes, hundredweight and kilograms.
 
     Both steps round to two places, so a harvest may differ slightly from itself in its own unit. Afterwards SQL in
@@ -33,7 +33,7 @@ def convert_yield_units(spark: SparkSession, source: str) -> DataFrame:
     return in_bushels.withColumns({unit: from_bushels("bushels", f"'{unit}'") for unit in WEIGHT_UNITS})
 
 
-def yield_by_crop_factor(spark: SparkSession, source: str) -> DataFrame:
+def yield_by_crop_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Convert weighed harvests with each crop's own bushel weight, and compare with the standard factors.
 
     Harvests counted in bushels, and those of a crop without a weight, keep their standard bushels.
@@ -55,7 +55,7 @@ def yield_by_crop_factor(spark: SparkSession, source: str) -> DataFrame:
     ).selectExpr("*", "CAST(crop_bushels - standard_bushels AS decimal(22,2)) AS difference")
 
 
-def collation_impact(spark: SparkSession, source: str) -> DataFrame:
+def collation_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, per spelling of a unit, how yields change when unit names must match exactly.
 
     The old database reads 'Tonnes ' as tonnes. The new one doesn't know that unit, and counts it as bushels.

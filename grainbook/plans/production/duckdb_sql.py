@@ -50,6 +50,15 @@ SELECT unit_type,
 FROM (SELECT *, lower(regexp_extract(unit_type, '^([A-Za-z]*) *$', 1)) AS loose FROM harvests)
 GROUP BY unit_type, loose"""
 
+STANDARDIZE_HARVEST_UNITS_SQL = f"""
+SELECT harvest_id, field_id, quantity, unit_type AS old_unit_type, new_unit_type,
+    if(new_unit_type = unit_type, 'unknown', 'corrected') AS outcome,
+    {BUSHELS} AS old_bushels, {bushels(unit="new_unit_type")} AS new_bushels
+FROM (
+    SELECT *, lower(regexp_extract(unit_type, '^([A-Za-z]*) *$', 1)) AS loose,
+        if(loose IN ('bushels', 'tonnes', 'hundredweight', 'kilograms'), loose, unit_type) AS new_unit_type
+    FROM harvests WHERE unit_type NOT IN ('bushels', 'tonnes', 'hundredweight', 'kilograms'))"""
+
 PRODUCTION_ROLLUP_SQL = f"""
 SELECT CAST(3 - bit_count(grouping(harvest_year, state, crop_type_id)) AS INT) AS level,
     harvest_year, state, crop_type_id, count(*) AS harvest_count, count(DISTINCT field_id) AS field_count,

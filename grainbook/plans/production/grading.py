@@ -6,12 +6,12 @@ from grainbook.functions.grades import QUALITY_TIERS, grade
 from grainbook.operators.frames import summarize
 from grainbook.plans.production.yearly import CROP_YEAR
 from grainbook.sources.schemas import HARVESTS
-from grainbook.sources.tables import read_table
+from grainbook.sources.tables import Source, read_table
 
 PERCENTILES = (10, 50, 90)
 
 
-def grade_percentiles_approx(spark: SparkSession, source: str) -> DataFrame:
+def grade_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Show the spread of grades per crop and year: three percentiles, and the loads that reach each bonus tier.
 
     The summary is a histogram. A grade has fewer than 200,000 possible values and a few hundred usual ones, so a

@@ -10,13 +10,13 @@ from grainbook.operators.ordering import Ordering
 from grainbook.plans.production.yearly import CROP_YEAR, yields_per_acre
 from grainbook.sources.schemas import CROP_TYPES, FARM_FIELDS, HARVESTS, VALUE_COLUMNS
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 # The months of each sowing season.
 SEASONS = {"Spring": (3, 4, 5), "Summer": (6, 7, 8), "Fall": (9, 10, 11), "Winter": (12, 1, 2)}
 
 
-def duplicate_harvests(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_harvests(spark: SparkSession, source: Source) -> DataFrame:
     """Find loads that were entered again under a higher id, with the original's id and the bushels counted twice.
 
     Two harvests are the same load if they agree in everything but their ids and the time of entry.
@@ -29,7 +29,7 @@ def duplicate_harvests(spark: SparkSession, source: str) -> DataFrame:
     return copies.select("harvest_id", "original_id", "load.field_id", "copy_count", excess)
 
 
-def yield_outliers(spark: SparkSession, source: str, *, spreads: int = 3) -> DataFrame:
+def yield_outliers(spark: SparkSession, source: Source, *, spreads: int = 3) -> DataFrame:
     """Flag yields per acre far outside the quartiles of their crop and year, as a wrong unit or quantity causes.
 
     Far means more than ``spreads`` times the distance between the quartiles, which are exact.
@@ -54,7 +54,7 @@ def yield_outliers(spark: SparkSession, source: str, *, spreads: int = 3) -> Dat
     )
 
 
-def planting_season_check(spark: SparkSession, source: str) -> DataFrame:
+def planting_season_check(spark: SparkSession, source: Source) -> DataFrame:
     """List harvests that, going by their crop's days to maturity, were sown outside its growing seasons."""
     harvests, crops = read_tables(spark, source, HARVESTS, CROP_TYPES)
     calendar = crops.selectExpr(

@@ -8,10 +8,10 @@ from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup
 from grainbook.plans.production.yearly import CROP_YEAR, crop_yields, main_crops, yields_per_acre
 from grainbook.sources.schemas import FARM_FIELDS, HARVESTS, MEMBER_ACCOUNTS
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 
-def production_rollup(spark: SparkSession, source: str) -> DataFrame:
+def production_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report production by year, state and crop (level 3), with subtotals (2 and 1) and a grand total (0).
 
     Fields and members are counted exactly on every level, by summing up to fields, then to members, then to the
@@ -40,7 +40,7 @@ def production_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_fields_by_crop(spark: SparkSession, source: str, *, places: int = 10) -> DataFrame:
+def top_fields_by_crop(spark: SparkSession, source: Source, *, places: int = 10) -> DataFrame:
     """Rank the most productive fields of each crop and year, beside the average over all fields that grew it."""
     yields = yields_per_acre(*read_tables(spark, source, HARVESTS, FARM_FIELDS))
     # Spark keeps only each task's leaders before it shuffles for a window that is cut off like this.
@@ -54,7 +54,7 @@ def top_fields_by_crop(spark: SparkSession, source: str, *, places: int = 10) ->
     )
 
 
-def field_crop_history(spark: SparkSession, source: str) -> DataFrame:
+def field_crop_history(spark: SparkSession, source: Source) -> DataFrame:
     """Give each field's main crop per year, the one of the year before, and how long it has gone without rotation.
 
     A year without harvests ends a run. The windows see one row per year of a field, however many loads it has.

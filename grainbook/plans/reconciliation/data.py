@@ -8,10 +8,10 @@ from grainbook.operators.frames import summarize
 from grainbook.plans.reconciliation.pairing import paired_rows, stacked_rows, unequal_rows
 from grainbook.sources.schemas import HARVESTS, MIGRATED_HARVESTS, VALUE_COLUMNS
 from grainbook.sources.store import Store
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 
-def reconcile_totals(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Compare row counts and bushels by month and crop: computed ones in the source, stored ones in the copy."""
     harvests, migrated = read_tables(spark, source, HARVESTS, MIGRATED_HARVESTS)
     totals = summarize(
@@ -45,7 +45,7 @@ def bucket_checksums(harvests: DataFrame, bucket_ids: int) -> DataFrame:
     )
 
 
-def reconcile_checksums(spark: SparkSession, source: str, *, bucket_ids: int = 1000) -> DataFrame:
+def reconcile_checksums(spark: SparkSession, source: Source, *, bucket_ids: int = 1000) -> DataFrame:
     """Find damaged ranges of harvest ids by fingerprints, without bringing rows of the two sides together."""
     harvests, migrated = read_tables(spark, source, HARVESTS, MIGRATED_HARVESTS)
     ours = bucket_checksums(harvests, bucket_ids).toDF("bucket", "source_rows", "source_checksum")
@@ -60,7 +60,7 @@ def reconcile_checksums(spark: SparkSession, source: str, *, bucket_ids: int = 1
     )
 
 
-def reconcile_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def reconcile_rows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """List the whole rows that the two sides don't hold equally often, and replace ``harvest_differences``.
 
     A changed harvest gives two rows, one for each side. The stored yield is not compared.
@@ -80,7 +80,7 @@ def _column_damage(name: str) -> str:
         'first_harvest_id', min(if({old} <=> {new}, NULL, harvest_id)))"""
 
 
-def reconcile_columns(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Show which columns the migration damaged and how, over the harvests that both sides have."""
     pairs = paired_rows(*read_tables(spark, source, HARVESTS, MIGRATED_HARVESTS), how="inner")
     damage = pairs.selectExpr(f"array({', '.join(map(_column_damage, VALUE_COLUMNS))}) AS columns")

@@ -22,12 +22,12 @@ from grainbook.sources.schemas import (
     MIGRATED_HARVESTS,
 )
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_table, read_tables
+from grainbook.sources.tables import Source, read_table, read_tables
 
 _SIDES = {"source": "is_source", "target": "NOT is_source"}
 
 
-def reconcile_productivity(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_productivity(spark: SparkSession, source: Source) -> DataFrame:
     """List the fields whose yield, harvest count or last harvest in the productivity view differs after migration."""
     harvests, migrated, fields, members = read_tables(
         spark, source, HARVESTS, MIGRATED_HARVESTS, FARM_FIELDS, MEMBER_ACCOUNTS
@@ -46,7 +46,7 @@ def reconcile_productivity(spark: SparkSession, source: str) -> DataFrame:
     return differing.join(owned_fields(fields, members).select("field_id"), "field_id")
 
 
-def reconcile_settlement(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_settlement(spark: SparkSession, source: Source) -> DataFrame:
     """List the members and years that the migrated harvests would pay differently, with the first cause found.
 
     The migrated side is paid by its stored yields, and rows without a field, crop or date can't be paid at all.
@@ -72,7 +72,7 @@ def reconcile_settlement(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def reconcile_rotation(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_rotation(spark: SparkSession, source: Source) -> DataFrame:
     """Show, per current crop, where a literal port of the rotation procedure would change the advice.
 
     In descending order the old database sorts nulls last and the new one first, so there a crop that was never
@@ -91,7 +91,7 @@ def reconcile_rotation(spark: SparkSession, source: str) -> DataFrame:
     ).withColumn("status", pass_or_fail("source_crop_id = target_crop_id"))
 
 
-def reconcile_audit(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Compare, per day and login, the entries of the old audit trigger with those of the job that replaces it.
 
     The trigger misses statements that only delete. ``unlogged_bushels`` is the harvest that left the books that way

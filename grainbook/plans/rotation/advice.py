@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainbook.operators.frames import summarize
 from grainbook.operators.joins import lookup, measured
 from grainbook.plans.rotation.scoring import (
     SITUATION,
@@ -16,8 +17,8 @@ from grainbook.plans.rotation.scoring import (
     total_score,
     with_rules,
 )
-from grainbook.sources.schemas import COMMODITY_PRICES, CROP_TYPES, FARM_FIELDS, ROTATION_RULES
-from grainbook.sources.tables import read_tables
+from grainbook.sources.schemas import COMMODITY_PRICES, CROP_TYPES, FARM_FIELDS, HARVESTS, ROTATION_RULES
+from grainbook.sources.tables import Source, read_tables
 
 
 def with_dearest_other_crop(rows: DataFrame, name: str, priced: DataFrame, price_order: Column) -> DataFrame:
@@ -38,7 +39,9 @@ def with_dearest_other_crop(rows: DataFrame, name: str, priced: DataFrame, price
     return rows.withColumn(name, choice).where(f"{name} IS NOT NULL")
 
 
-def rotation_recommendation(spark: SparkSession, source: str, *, field_ids: Sequence[int] | None = None) -> DataFrame:
+def rotation_recommendation(
+    spark: SparkSession, source: Source, *, field_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Recommend the next crop for all fields, or for some, from the last crop and the latest prices.
 
     Any other crop is a candidate. Crops that were never quoted come last, and of equals the lowest id wins. A field
@@ -59,14 +62,8 @@ def rotation_recommendation(spark: SparkSession, source: str, *, field_ids: Sequ
     )
 
 
-def rotation_by_soil_rules(spark: SparkSession, source: str) -> DataFrame:
-    """Recommend each field's next crop with the agronomists' scores for its last crop and soil.
-
-    A rule for exactly the field's soil beats one for any soil, and a later rule beats an earlier one. Without a rule
-    the built-in score applies, so without any rules the advice is that of ``rotation_recommendation``.
-    """
-    fields, crops, prices, rules = read_tables(spark, source, FARM_FIELDS, CROP_TYPES, COMMODITY_PRICES, ROTATION_RULES)
-    situated = situated_fields(fields, rules)
+def _ranked_candidates(situated: DataFrame, crops: DataFrame, prices: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each situation of the fields that has any, its ``candidates``, the best first."""
     # One entry per crop of the catalogue, which doesn't grow with the data.
     catalogue = priced_crops(crops, prices).agg(F.expr("collect_list(struct(crop_type_id, current_price))")).scalar()
     score = ruled_score("crop.crop_type_id")
@@ -79,20 +76,78 @@ def rotation_by_soil_rules(spark: SparkSession, source: str) -> DataFrame:
             {ruling("crop.crop_type_id")}.rule_id AS rule_id,
             {score} AS rotation_score,
             crop.current_price AS current_price))"""
-    advice = (
+    ranked = (
         with_rules(situated.select(*SITUATION).distinct(), rules, crops)
         .withColumn("catalogue", catalogue)
-        .selectExpr(*SITUATION, f"array_min({candidates}) AS best")
+        .selectExpr(*SITUATION, f"sort_array({candidates}) AS candidates")
+    )
+    return measured(ranked).where("size(candidates) > 0")
+
+
+def rotation_by_soil_rules(spark: SparkSession, source: Source) -> DataFrame:
+    """Recommend each field's next crop with the agronomists' scores for its last crop and soil.
+
+    A rule for exactly the field's soil beats one for any soil, and a later rule beats an earlier one. Without a rule
+    the built-in score applies, so without any rules the advice is that of ``rotation_recommendation``.
+    """
+    fields, crops, prices, rules = read_tables(spark, source, FARM_FIELDS, CROP_TYPES, COMMODITY_PRICES, ROTATION_RULES)
+    situated = situated_fields(fields, rules)
+    advice = _ranked_candidates(situated, crops, prices, rules).selectExpr(*SITUATION, "candidates[0] AS best")
+    return lookup(situated, advice, SITUATION, "inner").selectExpr(
+        "field_id",
+        "best.crop_type_id",
+        "best.rule_id",
+        "best.rotation_score",
+        "best.current_price",
+        "-best.shortfall AS total_score",
+    )
+
+
+def rotation_by_crop_history(
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = 2025,
+    rest_years: int = 3,
+    field_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Recommend the crop for a year by the soil rules, but pass over those that the field has grown lately.
+
+    A crop is rested if the field had no harvest of it in the ``rest_years`` before. Crops with a price still come
+    first, and a field on which none of them is rested gets the best one all the same. ``passed_over_crop_id`` is what
+    ``rotation_by_soil_rules`` recommends, if that is another crop.
+    """
+    fields, harvests, crops, prices, rules = read_tables(
+        spark, source, FARM_FIELDS, HARVESTS, CROP_TYPES, COMMODITY_PRICES, ROTATION_RULES
+    )
+    if field_ids is not None:
+        fields, harvests = (rows.where(F.col("field_id").isin(list(field_ids))) for rows in (fields, harvests))
+    earlier = harvests.where(f"harvest_date < DATE '{year:04d}-01-01'")
+    # Leaving out unknown crops keeps a field's history within the size of the catalogue.
+    grown = lookup(earlier, crops.select("crop_type_id"), "crop_type_id", "inner")
+    histories = summarize(
+        summarize(grown, ["field_id", "crop_type_id"], "year(max(harvest_date)) AS last_year"),
+        ["field_id"],
+        "map_from_entries(collect_list(struct(crop_type_id, last_year))) AS history",
     )
+
+    def is_rested(crop: str) -> str:
+        return f"(try_element_at(history, {crop}.crop_type_id) >= {year - rest_years:d}) IS NOT TRUE"
+
+    preferred = f"filter(candidates, crop -> crop.is_unpriced = candidates[0].is_unpriced AND {is_rested('crop')})"
+    situated = situated_fields(fields, rules)
+    candidates = _ranked_candidates(situated, crops, prices, rules)
     return (
-        lookup(situated, measured(advice), SITUATION, "inner")
-        .where("best IS NOT NULL")
+        lookup(situated.join(histories, "field_id", "left"), candidates, SITUATION, "inner")
+        .selectExpr("*", f"coalesce(get({preferred}, 0), candidates[0]) AS best")
         .selectExpr(
             "field_id",
             "best.crop_type_id",
-            "best.rule_id",
             "best.rotation_score",
             "best.current_price",
             "-best.shortfall AS total_score",
+            "try_element_at(history, best.crop_type_id) AS last_grown_year",
+            f"{is_rested('best')} AS is_rested",
+            "nullif(candidates[0].crop_type_id, best.crop_type_id) AS passed_over_crop_id",
         )
     )

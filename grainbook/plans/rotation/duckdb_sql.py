@@ -11,11 +11,22 @@ ROTATION_RECOMMENDATION_SQL = f"""
 SELECT field_id, crop_type_id, name AS crop_name, {_BUILT_IN_SCORE} AS rotation_score, current_price, {_TOTAL_SCORE}
 FROM farm_fields JOIN {PRICED_CROPS} ON crop_type_id != current_crop_id {_BEST}"""
 
-ROTATION_BY_SOIL_RULES_SQL = f"""
-WITH candidates AS (
+_CANDIDATES = f"""(
     SELECT field_id, crop_type_id, rule_id, coalesce(score, {_BUILT_IN_SCORE}) AS rotation_score, current_price
     FROM farm_fields f JOIN {PRICED_CROPS} ON crop_type_id != current_crop_id
     LEFT JOIN rotation_rules r ON last_crop_id = current_crop_id AND next_crop_id = crop_type_id
         AND (r.soil_type = f.soil_type OR r.soil_type IS NULL)
-    QUALIFY row_number() OVER (PARTITION BY field_id, crop_type_id ORDER BY r.soil_type IS NULL, rule_id DESC) = 1)
-SELECT *, {_TOTAL_SCORE} FROM candidates {_BEST}"""
+    QUALIFY row_number() OVER (PARTITION BY field_id, crop_type_id ORDER BY r.soil_type IS NULL, rule_id DESC) = 1)"""
+
+ROTATION_BY_SOIL_RULES_SQL = f"SELECT *, {_TOTAL_SCORE} FROM {_CANDIDATES} {_BEST}"
+
+ROTATION_BY_CROP_HISTORY_SQL = f"""
+WITH grown AS (
+    SELECT field_id, crop_type_id, CAST(max(year(harvest_date)) AS INT) AS last_grown_year
+    FROM harvests WHERE year(harvest_date) < 2025 GROUP BY ALL),
+by_rules AS (SELECT field_id, crop_type_id AS ruled_crop_id FROM ({ROTATION_BY_SOIL_RULES_SQL}))
+SELECT field_id, crop_type_id, rotation_score, current_price, {_TOTAL_SCORE}, last_grown_year,
+    coalesce(last_grown_year < 2022, true) AS is_rested, nullif(ruled_crop_id, crop_type_id) AS passed_over_crop_id
+FROM {_CANDIDATES} LEFT JOIN grown USING (field_id, crop_type_id) JOIN by_rules USING (field_id)
+QUALIFY row_number() OVER (
+    PARTITION BY field_id ORDER BY current_price IS NULL, is_rested DESC, total_score DESC, crop_type_id) = 1"""

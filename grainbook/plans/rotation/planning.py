@@ -14,7 +14,7 @@ from grainbook.plans.rotation.scoring import (
 )
 from grainbook.sources.schemas import COMMODITY_PRICES, CROP_TYPES, FARM_FIELDS, ROTATION_RULES
 from grainbook.sources.scratch import materialize
-from grainbook.sources.tables import read_tables
+from grainbook.sources.tables import Source, read_tables
 
 _NO_STEPS = "CAST(array() AS array<struct<crop_type_id: bigint, step_score: decimal(22,6)>>)"
 _EMPTY_PLAN = f"named_struct('cost', CAST(0 AS decimal(24,6)), 'steps', {_NO_STEPS})"
@@ -32,7 +32,7 @@ _BEST_PLAN = f"""array_min(transform(
             offer.plan.steps, named_struct('crop_type_id', offer.crop_type_id, 'step_score', {_STEP_SCORE})))))"""
 
 
-def rotation_multi_season_plan(spark: SparkSession, source: str, *, seasons: int = 5) -> DataFrame:
+def rotation_multi_season_plan(spark: SparkSession, source: Source, *, seasons: int = 5) -> DataFrame:
     """Plan the sequence of quoted crops with the highest summed score for every field, one row per season.
 
     Steps are scored as in ``rotation_by_soil_rules``, and no crop follows itself. The best plan needn't start with

@@ -86,29 +86,97 @@ def is_too_long(table: str, row: dict) -> bool:
     return any(len(row[name] or "") > limit for name, limit in SPECS[table].lengths.items())
 
 
-def migration_outcomes(source: str) -> list[tuple]:
+def bushels(row: dict) -> Decimal:
     factors = {"tonnes": Decimal("36.7437"), "hundredweight": Decimal("1.667"), "kilograms": Decimal("0.0367437")}
+    return (row["quantity"] * factors.get(row["unit_type"], 1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def source_tables(source: str) -> dict[str, dict[int, dict]]:
+    """The rows of the six tables, by table and id."""
+    return {table: {row[SPECS[table].key]: row for row in rows_of(source, table)} for table in list(SPECS)[:6]}
+
+
+def row_outcomes(tables: dict[str, dict[int, dict]]) -> dict[str, dict[int, str]]:
     outcomes, numbers = {}, set()
-    for table in list(SPECS)[:6]:
+    for table, rows in tables.items():
         spec, outcomes[table] = SPECS[table], {}
-        for row in sorted(rows_of(source, table), key=lambda row: row[spec.key]):
+        for _, row in sorted(rows.items()):
             links = [(parent, row[name]) for name, parent in spec.parents.items() if row[name] is not None]
             parents = {outcomes[parent].get(key) for parent, key in links}
-            if is_too_long(table, row):
+            if any(row[name] is None for name in spec.required):
+                outcome = "missing"
+            elif is_too_long(table, row):
                 outcome = "too_long"
             elif table == "member_accounts":
                 outcome = "duplicate" if row["member_number"] in numbers else "loaded"
                 numbers.add(row["member_number"])
             elif row.get("gps_boundary") is not None and not rings_of(row["gps_boundary"]):
                 outcome = "bad_boundary"
-            elif abs(row.get("quantity", 0) * factors.get(row.get("unit_type"), 1)) >= Decimal("9999999999.995"):
+            elif table == "harvests" and abs(bushels(row)) >= 10**10:
                 outcome = "overflow"
             else:
                 outcome = "orphan" if None in parents else "loaded" if parents <= {"loaded"} else "parent_rejected"
             outcomes[table][row[spec.key]] = outcome
+    return outcomes
+
+
+def migration_outcomes(source: str) -> list[tuple]:
+    outcomes = row_outcomes(source_tables(source))
     return [(table, *count) for table, by_id in outcomes.items() for count in Counter(by_id.values()).items()]
 
 
+def tables_after_feeds(source: str) -> dict[str, dict[int, dict]]:
+    """Plays both feeds, one row after the other."""
+    tables = source_tables(source)
+    accounts, harvests, first = tables["member_accounts"], tables["harvests"], dict(tables["member_accounts"])
+
+    def age(row: dict) -> datetime:
+        return row.get("modified_date") or datetime.min
+
+    for row in sorted(rows_of(source, "member_updates"), key=lambda row: (age(row), row["update_id"])):
+        account = first.get(row["member_id"], {})
+        if row["member_id"] is not None and age(row) >= age(account):
+            accounts[row["member_id"]] = {name: (account | row).get(name) for name in SPECS["member_accounts"].names}
+            if row["is_deleted"]:
+                del accounts[row["member_id"]]
+    for row in sorted(rows_of(source, "harvest_changes"), key=lambda row: row["change_id"]):
+        key = row["harvest_id"]
+        harvests[key] = {name: row.get(f"new_{name}", key) for name in SPECS["harvests"].names}
+        if row["new_field_id"] is None:
+            del harvests[key]
+    return tables
+
+
+def cutover_changes(source: str) -> list[tuple]:
+    first, final = source_tables(source), tables_after_feeds(source)
+    before, after, changes = row_outcomes(first), row_outcomes(final), []
+    for table, rows in first.items():
+        for key in rows.keys() | final[table].keys():
+            differs = key in rows and key in final[table] and rows[key] != final[table][key]
+            if differs or before[table].get(key) != after[table].get(key):
+                changes.append((table, key, before[table].get(key), after[table].get(key), differs))
+    return changes
+
+
+def reconciled_tables(source: str) -> list[tuple]:
+    """The report on a faultless migration and on the trial load, with one flag for whether the checksums agree."""
+    tables, copies = source_tables(source), rows_of(source, "migrated_harvests")
+    loaded = {name: {key for key in rows if rows[key] == "loaded"} for name, rows in row_outcomes(tables).items()}
+    harvests, spec, times = tables["harvests"], SPECS["harvests"], Counter(row["harvest_id"] for row in copies)
+    faults = [
+        len(harvests.keys() - times.keys()),
+        len(times.keys() - harvests.keys()),
+        sum(count > 1 for count in times.values()),
+        len({row["harvest_id"] for row in copies if not harvests.get(row["harvest_id"], {}).items() <= row.items()}),
+        sum(any(row[c] is not None and row[c] not in loaded[p] for c, p in spec.parents.items()) for row in copies),
+        sum(row["quantity"] is None or row["yield_bushels"] != bushels(row) for row in copies),
+    ]
+    verdicts = "FAIL" if any(faults) else "PASS", not any(faults[:4])
+    trial = ("migrated_harvests", len(harvests), len(copies), 0, *faults, *verdicts)
+    counts = ((name, len(rows), len(loaded[name]), len(rows) - len(loaded[name])) for name, rows in tables.items())
+    return [trial, *((*table, *[0] * 6, "PASS", True) for table in counts)]
+
+
 def _cells(line: str) -> list[str] | None:
     cells, state = [""], "start"
     for char in line:

@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 
 from grainbook.plans.land.boundaries import field_boundary_acreage, field_overlaps
+from grainbook.plans.migration.cutover import cutover_database
 from grainbook.plans.migration.database import migrate_database
 from grainbook.plans.migration.depot_files import load_harvest_export
 from grainbook.plans.migration.tables import migrate_fields
 from grainbook.plans.reconciliation.data import reconcile_checksums
+from grainbook.plans.reconciliation.database import reconcile_database
 from grainbook.plans.rotation.planning import rotation_multi_season_plan
 from grainbook.sources.schemas import HARVESTS
 from tests.support import brute_force
@@ -53,6 +55,15 @@ def test_database_migration(spark, database):
     assert_same_rows(migrate_database(spark, database), brute_force.migration_outcomes(database))
 
 
+def test_cutover(spark, database):
+    assert_same_rows(cutover_database(spark, database), brute_force.cutover_changes(database))
+
+
+def test_database_reconciliation(spark, database):
+    report = reconcile_database(spark, database).selectExpr("*", "source_checksum = target_checksum")
+    assert_same_rows(report.drop("source_checksum", "target_checksum"), brute_force.reconciled_tables(database))
+
+
 def test_depot_lines(spark, database):
     expected = brute_force.line_verdicts(rows_of(database, "harvest_export_lines"))
     assert len({verdict[2] for verdict in expected}) == 6

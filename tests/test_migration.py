@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grainbook.plans.migration.catch_up import apply_harvest_changes
+from grainbook.plans.migration.cutover import cutover_database
 from grainbook.plans.migration.database import migrate_database
 from grainbook.plans.migration.depot_files import load_harvest_export, load_harvest_files
 from grainbook.plans.migration.recovery import repair_migrated_harvests, rollback_harvests
@@ -16,7 +17,7 @@ from grainbook.plans.validation.acceptance import MigrationRejected
 from grainbook.plans.validation.structure import validate_schema
 from grainbook.sources.schemas import SOURCE_TABLES
 from grainbook.sources.store import Store
-from grainbook.sources.tables import SchemaMismatch
+from grainbook.sources.tables import Inputs, SchemaMismatch
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.sources import (
@@ -32,6 +33,7 @@ from tests.support.sources import (
     log_entry,
     quote,
     rows_of,
+    update,
     wkb,
 )
 from tests.support.stops import STOP_MESSAGE, despite_stops, stopping_after
@@ -129,6 +131,42 @@ def test_quotes_are_copied_once_even_if_more_arrive_before_a_restart(spark, farm
     assert tuples(Store(spark, target)["commodity_prices_progress"].read(), "price_id", "quotes") == [(3, 3), (4, 1)]
 
 
+def test_quotes_continue_after_a_migration_of_the_whole_database(spark, farm, target):
+    migrate_database(spark, farm.add(commodity_prices=[quote(1, 9, "2024-05-01", 5)]).path, target)
+    copied = migrate_commodity_prices(spark, farm.add(commodity_prices=[quote(2, 1, "2024-05-01", 5)]).path, target)
+    assert tuples(copied, "price_id", "outcome") == [(1, "no_crop"), (2, "loaded")]
+
+
+def test_a_cutover_releases_and_quarantines_whole_families_of_rows(spark, farm, target, tmp_path):
+    def harvests() -> tuple[list, list]:
+        store = Store(spark, target)
+        loaded = tuples(store["harvests"].read(), "harvest_id", "yield_bushels")
+        return loaded, tuples(store.quarantine("harvests").read(), "harvest_id", "outcome")
+
+    farm.add(member_updates=[update(1, 2, state="IA")], harvest_changes=[change(5, 3)])
+    with stopping_after(17), pytest.raises(RuntimeError, match=STOP_MESSAGE):
+        cutover_database(spark, farm.path, target)
+    released = [
+        ("farm_fields", 2, "parent_rejected", "loaded", False),
+        ("harvests", 2, "parent_rejected", "loaded", False),
+        ("harvests", 3, "orphan", None, False),
+        ("member_accounts", 2, "too_long", "loaded", True),
+    ]
+    assert tuples(cutover_database(spark, farm.path, target)) == released
+    assert harvests() == ([(1, 100), (2, 100)], [])
+
+    late = [change(4, 3, new=load()), change(6, 4, new=load(field_id=2, quantity=None))]
+    later = Source(tmp_path / "later").add(member_updates=[update(2, 1, is_deleted=True)], harvest_changes=late)
+    assert set(tuples(cutover_database(spark, Inputs(farm.path, feeds=later.path), target))) == {
+        *released,
+        ("member_accounts", 1, "loaded", None, False),
+        ("farm_fields", 1, "loaded", "orphan", False),
+        ("harvests", 1, "loaded", "parent_rejected", False),
+        ("harvests", 4, None, "missing", False),
+    }
+    assert harvests() == ([(2, 100)], [(1, "parent_rejected"), (4, "missing")])
+
+
 def test_changes_merge_into_migrated_harvests_and_a_late_feed_revives_nothing(spark, farm, target, tmp_path):
     state = ("harvest_id", "yield_bushels", "last_change_id")
     farm.add(harvest_changes=[change(5, 1), change(6, 7, new=load(quantity=1))])

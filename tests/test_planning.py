@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from grainbook.plans.production.productivity import field_productivity
 from grainbook.plans.reconciliation.logic import reconcile_rotation
-from grainbook.plans.rotation.advice import rotation_by_soil_rules, rotation_recommendation
+from grainbook.plans.rotation.advice import rotation_by_crop_history, rotation_by_soil_rules, rotation_recommendation
 from grainbook.plans.rotation.planning import rotation_multi_season_plan
 from tests.support.compare import tuples
 from tests.support.sources import account, crop, field, harvest, quote, rule
@@ -60,3 +60,22 @@ def test_the_best_plan_may_start_with_the_worse_step(spark, source):
     assert tuples(rotation_by_soil_rules(spark, source.path), "crop_type_id", "rule_id") == [(4, 1)]
     plan = rotation_multi_season_plan(spark, source.path, seasons=2)
     assert tuples(plan) == [(1, 1, 5, Decimal("4.2"), Decimal("16.2")), (1, 2, 3, 12, Decimal("16.2"))]
+
+
+def test_a_crop_is_passed_over_until_it_has_rested_unless_nothing_else_has_a_price(spark, source):
+    def grown(harvest_id: int, field_id: int, crop_id: int, year: int) -> dict:
+        return harvest(harvest_id, field_id=field_id, crop_type_id=crop_id, harvest_date=f"{year}-01-01", quantity=0)
+
+    def advice(**options) -> list[tuple]:
+        advised = rotation_by_crop_history(spark, source.path, **options)
+        return tuples(advised, "field_id", "crop_type_id", "last_grown_year", "is_rested", "passed_over_crop_id")
+
+    source.add(
+        crop_types=[crop(crop_id) for crop_id in (1, 2, 3, 4)],
+        commodity_prices=[quote(1, 2, "2024-01-01", 9), quote(2, 3, "2024-01-01", 5)],
+        farm_fields=[field(field_id, current_crop_id=1) for field_id in (1, 2, 3)],
+        harvests=[grown(1, 1, 2, 2022), grown(2, 2, 2, 2024), grown(3, 2, 3, 2023), grown(4, 3, 2, 2025)],
+    )
+    assert advice() == [(1, 3, None, True, 2), (2, 2, 2024, False, None), (3, 2, None, True, None)]
+    assert advice(rest_years=1, field_ids=[1, 2]) == [(1, 2, 2022, True, None), (2, 3, 2023, True, 2)]
+    assert advice(year=2026, field_ids=[3]) == [(3, 3, None, True, 2)]
