@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         # Tiny tables spend their time on large memory pages and checksum files otherwise.
         "spark.buffer.pageSize": "1m",
@@ -31,6 +32,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder of the sample databases, one subfolder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import tomllib
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from tests.support.sources import SPECS
 
+RESULTS = tomllib.loads(Path(__file__).with_name("results.toml").read_text())
+
 
 def query(source: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over a source's tables."""
@@ -56,6 +59,14 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def assert_declared_result(result: DataFrame, job: str) -> None:
+    """The job's result has its columns with their types, and no key twice."""
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(RESULTS[job]["columns"].split())
+    if "key" in RESULTS[job]:
+        keys = tuples(result, *RESULTS[job]["key"])
+        assert len(set(keys)) == len(keys)
+
+
 def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     answer = query(source, sql)
     assert result.columns == [column[0] for column in answer.description]

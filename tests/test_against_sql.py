@@ -1,21 +1,30 @@
-"""Every job that SQL can state returns what its DuckDB statement does."""
+"""Every job that SQL can state returns what its DuckDB statement does, and every job its declared columns."""
 
 import pytest
 
 from grainbook.jobs import JOBS
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import RESULTS, assert_declared_result, assert_matches_sql, query
 from tests.support.statements import STATEMENTS
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(spark, database, name):
     assert_matches_sql(JOBS[name](spark, database), database, STATEMENTS[name])
+    if key := ", ".join(RESULTS[name].get("key", [])):
+        assert not query(database, f"SELECT 1 FROM ({STATEMENTS[name]}) GROUP BY {key} HAVING count(*) > 1").fetchall()
+
+
+@pytest.mark.parametrize("name", [name for name in RESULTS if name not in STATEMENTS])
+def test_job_without_a_statement_has_its_columns_and_key(spark, awkward, name):
+    assert_declared_result(JOBS[name](spark, awkward), name)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "load_harvest_files"])
 def test_job_copes_with_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)
+    assert_declared_result(result, name)
     if name in STATEMENTS:
         assert_matches_sql(result, empty, STATEMENTS[name])
     else:
-        assert result.count() == {"profile_columns_approx": 19, "validate_schema": 10}.get(name, 0)
+        reports = {"profile_columns_approx": 19, "validate_schema": 10, "reconcile_database": 7}
+        assert result.count() == reports.get(name, 0)
