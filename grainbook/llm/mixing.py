@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from grainbook.llm import corpus
 from grainbook.operators.frames import union_all
 from grainbook.operators.joins import lookup
-from grainbook.operators.ordering import Ordering
 
 # A node of the tree has up to 2 ** NODE_BITS children, and a leaf up to about as many documents.
 NODE_BITS = 7
+# No task numbers more than 2 ** LANE_BITS repeats of one row.
+LANE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,16 @@ def _rounded_up(fractions: DataFrame, largest_source: int) -> DataFrame:
     return union_all([*winners, last.where(corpus.uniform("draw") * F.col("size") < F.col("mass")).select("unit")])
 
 
+def _with_draws(units: DataFrame) -> DataFrame:
+    """Give each unit a hash of its own, by numbering repeated rows. No draw depends on how the table is split."""
+    lane = ["identity", "lane"]
+    laned = units.withColumn("lane", F.shiftright("unit", LANE_BITS))
+    so_far = F.sum("count").over(Window.partitionBy("identity").orderBy("lane"))
+    ends = laned.groupBy(lane).count().select(*lane, so_far.alias("end"))
+    repeat = F.col("end") - F.row_number().over(Window.partitionBy(lane).orderBy("unit"))
+    return laned.join(ends, lane).select("source", "unit", "size", F.xxhash64("identity", repeat).alias("draw"))
+
+
 def _with_copies(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
     units = corpus.stored(
         corpus.spread(docs).select(
@@ -115,10 +126,7 @@ def _with_copies(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
     )
     targets = _targets(units, recipe)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-
-    # Repeated rows are numbered, so that each has a draw of its own. No draw depends on how the table is split.
-    numbered = Ordering.of(units, "unit").with_running_total(units.drop("row"), ["identity"], "1", "repeat")
-    drawn = corpus.stored(numbered.select("source", "unit", "size", F.xxhash64("identity", "repeat").alias("draw")))
+    drawn = corpus.stored(_with_draws(units))
     fractions = lookup(drawn, targets, "source").withColumn("mass", rate % 1 * F.col("size")).where("mass > 0")
     extra = _rounded_up(fractions, targets.agg(F.max("documents")).first()[0] or 0).withColumn("extra", F.lit(1))
     planned = lookup(units, targets, "source").join(extra, "unit", "left")

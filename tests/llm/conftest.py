@@ -42,7 +42,7 @@ def in_small_parts(at_scale, monkeypatch) -> None:
         repeated_spans: {"COMMON_LOAD": 3, "HOT_LOAD": 20, "BUCKET_BYTES": 4000, "SHARD_BYTES": 500},
         trigram_model: {"BUSY_PAIR": 2, "WAVES": 3},
         kneser_ney: {"MAX_SLOTS": 1 << 10},
-        mixing: {"NODE_BITS": 2},
+        mixing: {"NODE_BITS": 2, "LANE_BITS": 3},
         tokens: {"TOKENIZE_BYTES": 20_000},
     }
     for module, values in limits.items():
