@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainbook.llm.boilerplate import without_boilerplate
-from grainbook.llm.corpus import read_documents, read_labels, short_lived_shuffles
+from grainbook.llm.corpus import read_documents, read_labels, stored_outcome
 from grainbook.llm.jaccard_join import drop_near_duplicates
 from grainbook.llm.mixing import mix
 from grainbook.llm.packing import pack_sequences
 from grainbook.llm.perplexity_filter import drop_by_perplexity, train_on_trusted
 from grainbook.session import build_session
-from grainbook.sources.scratch import materialize_outcome, temporary_results
+from grainbook.sources.scratch import temporary_results
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +60,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each one's result is written as Parquet to the shared checkpoint folder."""
     docs = read_documents(spark, sf_dir)
-    with short_lived_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
+    for _, stage in STAGES:
+        docs = stored_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

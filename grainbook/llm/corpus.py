@@ -1,6 +1,6 @@
 """Read a corpus, and the column expressions and steps that all operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grainbook.operators.joins import stored_bytes
 from grainbook.sources.folders import as_pattern
-from grainbook.sources.scratch import materialize
+from grainbook.sources.scratch import materialize, materialize_outcome
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,8 +80,8 @@ def spread(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each action in the block free the disk of its shuffles when it ends, not at some later garbage collection."""
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files when it ends, not at some later garbage collection."""
     before = spark.conf.get(_REMOVE_SHUFFLE_FILES)
     spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
     try:
@@ -92,10 +92,18 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """The rows as a table in the shared checkpoint folder, with no shuffle files left behind."""
-    with short_lived_shuffles(rows.sparkSession):
+    with _short_lived_shuffles(rows.sparkSession):
         return materialize(rows, options)
 
 
+def stored_outcome(
+    spark: SparkSession, steps: Callable[[], DataFrame], options: dict[str, str] | None = None
+) -> DataFrame:
+    """What ``steps`` returns as such a table, with none of the tables and shuffle files that led to it."""
+    with _short_lived_shuffles(spark):
+        return materialize_outcome(spark, steps, options)
+
+
 def trusted_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The documents of at most ``limit`` ids whose labels all say ``quality`` 1. The same labels give the same ids."""
     verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))

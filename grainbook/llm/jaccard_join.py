@@ -150,10 +150,10 @@ def suffix_overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.diff(bounds).min(axis=0).sum())
 
 
-def _is_link(a: np.ndarray, b: np.ndarray, a_rest: int, b_rest: int, needed: int) -> bool:
-    """Apply the suffix filter from the token that the sets were joined on, and count their overlap if they pass."""
+def _overlap(a: np.ndarray, b: np.ndarray, a_rest: int, b_rest: int, needed: int) -> int:
+    """Count what two sets share, or give 0 if their suffixes from the token that joined them rule out a link."""
     at_most = min(len(a) - a_rest, len(b) - b_rest) + suffix_overlap_bound(a[-a_rest:], b[-b_rest:])
-    return at_most >= needed and np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a) >= needed
+    return np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a) if at_most >= needed else 0
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,11 +161,12 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             tokens = [(row.values.to_numpy() for row in batch[name]) for name in ("a_tokens", "b_tokens")]
             figures = [batch[name].to_pylist() for name in ("a_rest", "b_rest", "needed")]
-            yield batch.select(["a", "b"]).filter(np.fromiter(map(_is_link, *tokens, *figures), bool, len(batch)))
+            overlaps = np.fromiter(map(_overlap, *tokens, *figures), np.int64, len(batch))
+            yield batch.select(["a", "b"]).append_column("overlap", pa.array(overlaps)).filter(overlaps >= figures[-1])
 
     for own, other in (("b", "a"), ("a", "b")):
         pairs = spread_join(pairs, sets.selectExpr(f"id AS {own}", f"tokens AS {own}_tokens"), [own], other, own)
-    return map_batches(pairs, verify, "a long, b long")
+    return map_batches(pairs, verify, "a long, b long, overlap long")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -193,37 +194,66 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         postings, lanes = _labelled(apart, components).select(postings.columns), lanes * PIVOT_GROWTH
 
 
+def _key(content: Column) -> Column:
+    """Tells a document from all but its repeated rows, and sorts by id with nulls last."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), corpus.doc_id(), content.alias("content")).alias("key")
+
+
+def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key``, ``size`` and ``digest``; and for each digest an ``id``, the tokens and the lowest key."""
+
+    def ranked() -> DataFrame:
+        blocks = Blocks.of(docs.select(corpus.doc_id(), corpus.content(), corpus.text()))
+        totals = blocks.combine_tallies(partial(_tally, similarity.words), {"count": np.add}, _BYTES_PER_WORD)
+        schema = "doc_id long, content long, size long, digest binary, novelty long, tokens array<long>"
+        described = blocks.receive(totals, partial(_ranked_sets, similarity), schema)
+        return described.select(_key(F.col("content")), "size", "digest", "novelty", "tokens")
+
+    members = materialize_outcome(docs.sparkSession, ranked, corpus.LARGE_ROWS)
+    figures = [f"first({name}) AS {name}" for name in ("size", "novelty", "tokens")]
+    sets = summarize(members.where("digest IS NOT NULL"), ["digest"], "min(key) AS key", *figures)
+    set_id = F.shiftleft("novelty", _LOW_BITS) + F.monotonically_increasing_id()
+    return members.select("key", "size", "digest"), materialize(sets.withColumn("id", set_id), corpus.LARGE_ROWS)
+
+
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: its ``key``, its set's ``size``, and the ``first`` key of its group unless it surely has none."""
 
     def steps() -> DataFrame:
-        members = materialize_outcome(spark, ranked_sets, corpus.LARGE_ROWS)
-        linkable = members.where("digest IS NOT NULL").withColumn("key", _key(F.col("content")))
-        figures = [f"first({name}) AS {name}" for name in ("size", "novelty", "tokens")]
-        sets = summarize(linkable, ["digest"], "min(key) AS key", *figures)
-        set_id = F.shiftleft("novelty", _LOW_BITS) + F.monotonically_increasing_id()
-        sets = materialize(sets.withColumn("id", set_id), corpus.LARGE_ROWS)
-
+        members, sets = _members_and_sets(docs, similarity)
         labelled = materialize(_labelled(sets.select("id", "digest", "key"), _components(sets, similarity)))
         firsts = materialize(summarize(labelled, ["component"], "min(key) AS first"))
         by_digest = materialize(lookup(labelled, firsts, "component").select("digest", "first"))
-        linked = lookup(linkable.select("key", "size", "digest"), by_digest, "digest").drop("digest")
-        alone = members.where("digest IS NULL").select(_key(F.col("content")), "size")
-        return linked.unionByName(alone, allowMissingColumns=True)
+        linkable = lookup(members.where("digest IS NOT NULL"), by_digest, "digest")
+        return linkable.unionByName(members.where("digest IS NULL"), allowMissingColumns=True).drop("digest")
 
-    def ranked_sets() -> DataFrame:
-        blocks = Blocks.of(docs.select(corpus.doc_id(), corpus.content(), corpus.text()))
-        totals = blocks.combine_tallies(partial(_tally, similarity.words), {"count": np.add}, _BYTES_PER_WORD)
-        schema = "doc_id long, content long, size long, digest binary, novelty long, tokens array<long>"
-        return blocks.receive(totals, partial(_ranked_sets, similarity), schema)
+    return corpus.stored_outcome(docs.sparkSession, steps)
 
-    with corpus.short_lived_shuffles(spark := docs.sparkSession):
-        return materialize_outcome(spark, steps)
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, as ``doc_id``, a later ``other_id``, and their ``jaccard`` similarity.
 
-def _key(content: Column) -> Column:
-    """Tells a document from all but its repeated rows, and sorts by id with nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), corpus.doc_id(), content.alias("content")).alias("key")
+    Of the documents with one set, the first stands for all: it has a row with similarity 1 for each of the others, and
+    one row for each link with another set. Where many different texts are alike, that is far more work than
+    ``near_duplicate_groups``, which also says how odd rows are treated.
+    """
+
+    def steps() -> DataFrame:
+        members, sets = _members_and_sets(docs, similarity)
+        postings = _still_apart(_prefixes(sets, similarity), similarity)
+        links = materialize(_verified(materialize(_candidates(postings, postings, similarity)), sets))
+        for side in ("a", "b"):
+            described = sets.selectExpr(f"id AS {side}", f"key AS {side}_key", f"size AS {side}_size")
+            links = materialize(lookup(links, described, side))
+        firsts = sets.selectExpr("digest", "key AS first")
+        copies = lookup(members.where("digest IS NOT NULL"), firsts, "digest").where("key != first")
+        return links.selectExpr(
+            "least(a_key, b_key).doc_id AS doc_id",
+            "greatest(a_key, b_key).doc_id AS other_id",
+            "overlap / (a_size + b_size - overlap) AS jaccard",
+        ).union(copies.selectExpr("first.doc_id", "key.doc_id", "1D"))
+
+    return corpus.stored_outcome(docs.sparkSession, steps)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -26,7 +26,6 @@ from grainbook.llm.blocks import Blocks, parcel_schema, parcels, received, repli
 from grainbook.llm.trie import FIGURES, PROBABILITIES, WORD_BITS, WORD_MASK, Trie
 from grainbook.operators.frames import union_all
 from grainbook.operators.joins import lookup
-from grainbook.sources.scratch import materialize_outcome
 
 # A pair of words is busy in a block if more different words than this follow it there.
 BUSY_PAIR = 64
@@ -166,10 +165,9 @@ def train_trigram_model(docs: DataFrame, *, lexicon_size: int = 1 << 20, discoun
     lexicon = spark.sparkContext.broadcast(entries := _lexicon(words, lexicon_size, n_documents))
     n_tokens = int(entries[2].sum())
     shards = shard_count(spark, n_tokens)
-    with corpus.short_lived_shuffles(spark):
-        tries = materialize_outcome(
-            spark, lambda: _build_tries(_encoded(docs, lexicon), shards, lexicon, discount), corpus.LARGE_ROWS
-        )
+    tries = corpus.stored_outcome(
+        spark, lambda: _build_tries(_encoded(docs, lexicon), shards, lexicon, discount), corpus.LARGE_ROWS
+    )
     return TrigramModel(words, tries, shards, lexicon, n_tokens, words.count() + (n_documents > 0), discount)
 
 
@@ -293,5 +291,4 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     ``base_score`` takes each token by itself, and ``score`` after its predecessors. A null or empty text is one end,
     repeated rows get equal results, and other columns are ignored.
     """
-    with corpus.short_lived_shuffles(docs.sparkSession):
-        return materialize_outcome(docs.sparkSession, lambda: _scores(docs, model))
+    return corpus.stored_outcome(docs.sparkSession, lambda: _scores(docs, model))

@@ -8,7 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from grainbook.llm import jaccard_join
-from grainbook.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, suffix_overlap_bound
+from grainbook.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+    suffix_overlap_bound,
+)
 from grainbook.llm.queries import near_duplicate_components
 from tests.llm.corpora import Doc, bag, edited, prose, sample_docs, words
 
@@ -77,6 +83,17 @@ def test_a_large_group_costs_few_verifications_and_none_twice(table, monkeypatch
     assert len(verified) == verified.total() < 3 * len(docs)
 
 
+def test_the_pairs_are_all_links_between_different_sets_and_one_to_each_copy(table, docs):
+    docs, firsts, expected = [doc._replace(doc_id=number) for number, doc in enumerate(docs)], {}, Counter()
+    for doc in docs:
+        own = frozenset(shingles(doc, 5))
+        if own and firsts.setdefault(own, doc.doc_id) != doc.doc_id:
+            expected[firsts[own], doc.doc_id, 1.0] += 1
+    pairs = ((firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2))
+    expected.update(pair for pair in pairs if pair[2] >= 0.75)
+    assert bag(similar_pairs(table(docs)), "*") == expected
+
+
 def test_one_row_of_each_group_stays(table, docs):
     rows, groups = table(docs), plain_groups(docs, Similarity())
     kept = drop_near_duplicates(rows)
