@@ -31,6 +31,7 @@ PROBABILITIES = np.append(10.0 ** (-LOG_STEP * np.arange(_ZERO)), 0.0)
 FIGURES = {"bigram": (1, _ZERO), "weight": (1, _ONE), "trigram": (2, _ZERO)}
 
 _SECTIONS = 2 * len(_SHIFTS) + len(FIGURES)
+_TRIGRAMS_AT_ONCE = 1 << 16
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
@@ -99,14 +100,19 @@ class Trie:
         return top.words[bounds[1:]] - 1, np.diff(below.pointers[bounds])
 
     def look_up(self, trigrams: np.ndarray) -> dict[str, np.ndarray]:
-        """The codes of all ``FIGURES`` for each trigram. Each distinct prefix is searched once."""
-        order = np.argsort(trigrams)
-        trigrams, paths = trigrams[order], [np.zeros(len(order), np.int64)]
+        """The codes of all ``FIGURES`` for each trigram."""
+        found = {name: np.empty(len(trigrams), np.uint8) for name in FIGURES}
+        for some in np.array_split(np.argsort(trigrams), len(trigrams) // _TRIGRAMS_AT_ONCE + 1):
+            paths = self._paths(trigrams[some])
+            for name, (level, _) in FIGURES.items():
+                found[name][some] = self._codes[name][paths[level]]
+        return found
+
+    def _paths(self, trigrams: np.ndarray) -> list[np.ndarray]:
+        """The nodes of sorted trigrams on each level. Each distinct prefix is searched once."""
+        paths = [np.zeros(len(trigrams), np.int64)]
         for level, shift in zip(self._levels, _SHIFTS):
             firsts = np.flatnonzero(run_starts(trigrams >> shift))
             nodes = level.children(paths[-1][firsts], trigrams[firsts] >> shift & WORD_MASK)
-            paths.append(np.repeat(nodes, np.diff(firsts, append=len(order))))
-        found = {name: np.empty(len(order), np.uint8) for name in FIGURES}
-        for name, (level, _) in FIGURES.items():
-            found[name][order] = self._codes[name][paths[level + 1]]
-        return found
+            paths.append(np.repeat(nodes, np.diff(firsts, append=len(trigrams))))
+        return paths[1:]

@@ -9,9 +9,10 @@ An n-gram belongs to the shard of its first two words. A shard can thus work out
 request per token tells a block of documents all that it needs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ BUSY_PAIR = 64
 WAVES = 2
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
-_MERGE_RECORDS = 2_000_000
+_MERGE_CHUNKS = 8
+_MERGE_RECORDS = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -52,16 +54,18 @@ class TrigramModel:
     discount: float
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(parts: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge pairs of keys and their counts into one, sorted by key."""
+    keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _word_counts(batches: Batches) -> Batches:
-    for rows in chunks(batches, 16 << 20):
-        words = split_words(rows["text"])
-        yield pa.record_batch({"word": words.hashes.view(np.int64), "count": np.bincount(words.sequence)})
+    split = (split_words(rows["text"]) for rows in chunks(batches))
+    for parts in batched(((words.hashes.view(np.int64), np.bincount(words.sequence)) for words in split), _MERGE_CHUNKS):
+        yield pa.record_batch(list(_summed(parts)), ["word", "count"])
 
 
 def _lexicon(words: DataFrame, size: int, n_documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,8 +148,8 @@ def _build_tries(blocks: Blocks, shards: int, lexicon: Broadcast, discount: floa
             parts.append([joined(batch[name], np.int64)[0] for name in ("trigrams", "counts")])
             unmerged += len(parts[-1][0])
             if unmerged > _MERGE_RECORDS:
-                parts, unmerged = [_summed(*map(np.concatenate, zip(*parts)))], 0
-        trigrams, counts = _summed(*map(np.concatenate, zip(*parts)))
+                parts, unmerged = [_summed(parts)], 0
+        trigrams, counts = _summed(parts)
         payload = trie.build(trigrams, counts, lexicon.value[2], discount)
         yield pa.record_batch({"receiver": [key[0].as_py()], "tokens": [counts.sum()], "trie": [payload]})
 
