@@ -21,8 +21,6 @@ _CHAIN_PAIRS_AT_ONCE = 50_000
 # Bound on the relative error of the turn test in doubles (Shewchuk, "Adaptive Precision Floating-Point Arithmetic
 # and Fast Robust Geometric Predicates", 1997).
 _TURN_ERROR = 3.4e-16
-# In degrees. Rounding moves a cover by far less than this.
-_COVER_MARGIN = 1e-10
 
 _COVER = "x double, y double, cos double, sin double, along double, across double"
 
@@ -124,16 +122,5 @@ def cover(outline: str) -> Column:
     return F.pandas_udf(_covers, _COVER)(outline)
 
 
-def covers_are_apart(a: str, b: str) -> Column:
-    """Whether a line along either of two covers passes between them, so that their outlines can't meet."""
-    sine, cosine = f"abs({a}.cos * {b}.sin - {a}.sin * {b}.cos)", f"abs({a}.cos * {b}.cos + {a}.sin * {b}.sin)"
-    gaps = (
-        f"""abs(({q}.y - {p}.y) * {p}.cos - ({q}.x - {p}.x) * {p}.sin)
-            - {p}.across - {q}.along * {sine} - {q}.across * {cosine}"""
-        for p, q in ((a, b), (b, a))
-    )
-    return F.expr(" OR ".join(f"{gap} > {_COVER_MARGIN}" for gap in gaps))
-
-
 def outlines_meet(outline_a: str, outline_b: str) -> Column:
     return F.pandas_udf(meet, "boolean")(outline_a, outline_b)

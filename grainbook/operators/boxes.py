@@ -3,50 +3,96 @@
 Each box lives in the finest of a series of grids whose cells are no smaller than the box, so it covers at most four
 cells there. It visits the cells that it covers in its own grid and in every coarser one that is in use. A huge box
 is thus never copied into many cells, and a dense cluster of small ones never shares a large cell.
+
+Long, thin shapes can still crowd a cell without touching. So each also has a *cover*, a rectangle that is turned along
+it. A crowded cell is cut into bands that run the way its covers do, and shapes meet only within a band.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainbook.operators.joins import spread_join
+from grainbook.operators.frames import summarize
+from grainbook.operators.joins import lookup, spread_join
+from grainbook.sources.scratch import materialize
+
+CROWDED_CELL = 100
 
 # Cells of level n are 4 ** n wide. Dividing by a power of two is exact, so no coordinate lands in a wrong cell.
 _FINEST_LEVEL = -20
 _LEVEL = f"CAST(ceil(log(4, greatest(east - west, north - south, pow(4, {_FINEST_LEVEL})))) AS int)"
 _CELL = ["grid", "cell_x", "cell_y"]
+# In degrees. Rounding moves a cover by far less than this.
+_MARGIN = 1e-10
 
 
 def _cell_of(coordinate: str) -> str:
     return f"floor({coordinate} / pow(4, grid))"
 
 
-def _in_cells(boxes: DataFrame, columns: list[str], side: str) -> DataFrame:
+def _in_cells(boxes: DataFrame, columns: list[str]) -> DataFrame:
     return (
         boxes.selectExpr("*", f"explode(sequence({_cell_of('west')}, {_cell_of('east')})) AS cell_x")
         .selectExpr("*", f"explode(sequence({_cell_of('south')}, {_cell_of('north')})) AS cell_y")
-        .selectExpr(*_CELL, f"struct(level, {', '.join(columns)}) AS {side}")
+        .select(*_CELL, "level", *columns)
+    )
+
+
+def _extent(cover: str, direction: str) -> tuple[str, str]:
+    """SQL for where a cover begins and ends, measured at right angles to a struct's ``cos`` and ``sin``."""
+    middle = f"{cover}.y * {direction}.cos - {cover}.x * {direction}.sin"
+    reach = f"""({cover}.along * abs({cover}.sin * {direction}.cos - {cover}.cos * {direction}.sin)
+        + {cover}.across * abs({cover}.cos * {direction}.cos + {cover}.sin * {direction}.sin) + {_MARGIN})"""
+    return f"({middle} - {reach})", f"({middle} + {reach})"
+
+
+def _bands(at_home: DataFrame) -> DataFrame:
+    """For each crowded cell: the direction across which its covers are narrowest, and their usual width there."""
+    moments = summarize(
+        _in_cells(at_home.select("*", "cover.*"), ["along", "across", "cos", "sin"]),
+        _CELL,
+        "count(*) AS crowd",
+        "avg(along * along + across * across) AS spread",
+        "avg((along * along - across * across) * (cos * cos - sin * sin)) AS straight",
+        "avg((along * along - across * across) * 2 * cos * sin) AS slanted",
+    )
+    angle = "atan2(slanted, straight) / 2"
+    width = "greatest(sqrt(2 * abs(spread - hypot(straight, slanted))), pow(4, grid) / crowd)"
+    bands = f"struct(cos({angle}) AS cos, sin({angle}) AS sin, {width} + {_MARGIN} AS width) AS bands"
+    return materialize(moments.where(f"crowd > {CROWDED_CELL}").selectExpr(*_CELL, bands))
+
+
+def _in_bands(entries: DataFrame, bands: DataFrame, side: str) -> DataFrame:
+    first, last = (f"coalesce(floor({bound} / bands.width), 0)" for bound in _extent("cover", "bands"))
+    own = ", ".join(name for name in entries.columns if name not in _CELL)
+    return lookup(entries, bands, _CELL).selectExpr(
+        *_CELL, f"explode(sequence({first}, {last})) AS band", f"struct({own}, {first} AS first_band) AS {side}"
     )
 
 
 def overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
-    """Every pair of boxes that overlap or touch, once, as the structs ``a`` and ``b``.
+    """Every pair whose boxes overlap or touch and whose covers don't lie apart, once, as the structs ``a`` and ``b``.
 
     ``boxes`` is a stored table with a unique ``key``, the finite bounds ``west``, ``south``, ``east`` and ``north``
-    in degrees, and any other small columns.
+    in degrees, and a ``cover``: its centre ``x`` and ``y``, the ``cos`` and ``sin`` of its direction, and how far it
+    reaches ``along`` and ``across`` that.
     """
     levelled = boxes.selectExpr("*", f"{_LEVEL} AS level")
     # Coordinates in degrees allow for 26 levels at most.
     (levels,) = levelled.agg(F.collect_set("level")).first()
     grids = F.explode(F.lit(levels).cast("array<int>"))
-    residents = _in_cells(levelled.selectExpr("*", "level AS grid"), boxes.columns, "resident")
-    visitors = _in_cells(levelled.withColumn("grid", grids).where("grid >= level"), boxes.columns, "visitor")
-    return (
-        spread_join(visitors, residents, _CELL, f"visitor.{key}", f"resident.{key}")
-        .where(f"visitor.level < resident.level OR visitor.{key} < resident.{key}")
-        .where("visitor.west <= resident.east AND resident.west <= visitor.east")
-        .where("visitor.south <= resident.north AND resident.south <= visitor.north")
-        # Two boxes may share several cells. The one with the south-west corner of their overlap reports them.
-        .where(f"cell_x = {_cell_of('greatest(visitor.west, resident.west)')}")
-        .where(f"cell_y = {_cell_of('greatest(visitor.south, resident.south)')}")
-        .selectExpr("visitor AS a", "resident AS b")
+    at_home = levelled.selectExpr("*", "level AS grid")
+    residents, bands = _in_cells(at_home, boxes.columns), _bands(at_home)
+    visitors = _in_cells(levelled.withColumn("grid", grids).where("grid >= level"), boxes.columns)
+    sides = _in_bands(visitors, bands, "a"), _in_bands(residents, bands, "b")
+    pairs = (
+        spread_join(*sides, [*_CELL, "band"], f"a.{key}", f"b.{key}")
+        .where(f"a.level < b.level OR a.{key} < b.{key}")
+        .where("a.west <= b.east AND b.west <= a.east AND a.south <= b.north AND b.south <= a.north")
+        # Two boxes may share several cells and bands. The first that they share reports them.
+        .where(f"cell_x = {_cell_of('greatest(a.west, b.west)')} AND cell_y = {_cell_of('greatest(a.south, b.south)')}")
+        .where("band = greatest(a.first_band, b.first_band)")
     )
+    for direction in ("a.cover", "b.cover"):
+        (a_begins, a_ends), (b_begins, b_ends) = _extent("a.cover", direction), _extent("b.cover", direction)
+        pairs = pairs.where(f"{a_begins} <= {b_ends} AND {b_begins} <= {a_ends}")
+    return pairs.select("a", "b")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grainbook.functions.checks import pass_or_fail
-from grainbook.functions.outlines import cover, covers_are_apart, outlines_meet
+from grainbook.functions.outlines import cover, outlines_meet
 from grainbook.functions.polygons import outline, polygon
 from grainbook.operators.boxes import overlapping_boxes
 from grainbook.operators.frames import summarize, with_column_once
@@ -38,11 +38,10 @@ def field_boundary_acreage(spark: SparkSession, source: Source) -> DataFrame:
 def _meeting_shapes(shapes: DataFrame) -> DataFrame:
     """The pairs of different shapes that meet.
 
-    Only those fetch their outlines whose bounding boxes overlap, and whose covers do too, which are far tighter for
-    strips that run at an angle. They are dealt out by their number, since a pair of ids is small beside its test.
+    Only those whose boxes and covers overlap fetch their outlines. They are dealt out by their number, since Spark
+    would size the tasks by the bytes of their ids.
     """
-    boxes = shapes.select("shape_id", "cover", *_BOUNDS)
-    close = overlapping_boxes(boxes, "shape_id").where(~covers_are_apart("a.cover", "b.cover"))
+    close = overlapping_boxes(shapes.select("shape_id", "cover", *_BOUNDS), "shape_id")
     pairs = materialize(close.selectExpr("a.shape_id AS id_a", "b.shape_id AS id_b"))
     pairs = pairs.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id_a", "id_b")
     for side in ("a", "b"):

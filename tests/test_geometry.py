@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from grainbook.functions.outlines import meet
 from grainbook.functions.polygons import decode_batch
+from grainbook.operators import boxes
 from grainbook.plans.land import boundaries as land
 from grainbook.plans.land.boundaries import field_overlaps
 from tests.support import brute_force
@@ -91,11 +92,14 @@ def test_slanted_strips_that_do_not_touch_never_fetch_their_outlines(spark, sour
     assert fetching[0].count() == 2 and fetching[0].rdd.getNumPartitions() == 4
 
 
-def test_thin_shapes_at_every_angle(spark, source):
+@pytest.mark.parametrize("is_parallel", [False, True])
+def test_thin_shapes_in_crowded_cells(spark, source, monkeypatch, is_parallel):
+    monkeypatch.setattr(boxes, "CROWDED_CELL", 2)
     draw = random.Random(0)
 
     def sliver() -> list:
         x, y, east, north = (draw.randrange(-12, 13) / 10 for _ in range(4))
+        north = -east if is_parallel else north
         return [(x, y), (x + east, y + north), (x + east + draw.choice([0, 0.1]), y + north), (x, y)]
 
     source.add(farm_fields=[field(n, gps_boundary=wkb(sliver())) for n in range(120)])
