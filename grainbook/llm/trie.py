@@ -21,10 +21,10 @@ WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
 _SHIFTS = (2 * WORD_BITS, WORD_BITS, 0)
 
-# A code stands for 10 ** (-code * LOG_STEP), and the last one for 0.
-LOG_STEP = 0.05
+# A code stands for 10 ** (-LOG_STEP * code ** 2), so that the steps are finest near 1. The last one stands for 0.
+LOG_STEP = 0.0002
 _ONE, _ZERO = 0, 255
-PROBABILITIES = np.append(10.0 ** (-LOG_STEP * np.arange(_ZERO)), 0.0)
+PROBABILITIES = np.append(10.0 ** (-LOG_STEP * np.arange(_ZERO) ** 2), 0.0)
 
 # What a trie knows of (u, v, w), with its level and the code for an unseen one: the discounted probability of v after
 # u, the weight that the context (u, v) leaves to the bigram model, and the discounted probability of w after it.
@@ -35,7 +35,7 @@ _TRIGRAMS_AT_ONCE = 1 << 16
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(np.log10(probabilities) / -LOG_STEP), _ONE, _ZERO - 1).astype(np.uint8)
+    return np.minimum(np.rint(np.sqrt(np.log10(probabilities) / -LOG_STEP)), _ZERO - 1).astype(np.uint8)
 
 
 def build(trigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, discount: float) -> bytes:

@@ -64,7 +64,8 @@ def _summed(parts: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarr
 
 def _word_counts(batches: Batches) -> Batches:
     split = (split_words(rows["text"]) for rows in chunks(batches))
-    for parts in batched(((words.hashes.view(np.int64), np.bincount(words.sequence)) for words in split), _MERGE_CHUNKS):
+    counted = ((words.hashes.view(np.int64), np.bincount(words.sequence)) for words in split)
+    for parts in batched(counted, _MERGE_CHUNKS):
         yield pa.record_batch(list(_summed(parts)), ["word", "count"])
 
 
@@ -137,8 +138,9 @@ def _count_parcels(blocks: Blocks, shards: int) -> DataFrame:
         return parcels(0, receivers, trigrams=trigrams[order], counts=counts[order])
 
     quiet = blocks.map(lambda _, rows: addressed(counted(rows, busy=False)), schema)
-    busy = blocks.map(lambda _, rows: counted(rows, busy=True), "trigram long, count long").groupBy("trigram").sum("count")
-    return quiet.unionByName(map_batches(busy, lambda batches: map(addressed, batches), schema))
+    busy = blocks.map(lambda _, rows: counted(rows, busy=True), "trigram long, count long")
+    summed = busy.groupBy("trigram").sum("count")
+    return quiet.unionByName(map_batches(summed, lambda batches: map(addressed, batches), schema))
 
 
 def _build_tries(blocks: Blocks, shards: int, lexicon: Broadcast, discount: float) -> DataFrame:
@@ -239,10 +241,10 @@ def _ask_tries(blocks: Blocks, model: TrigramModel) -> DataFrame:
 
 
 def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    blocks, unigram_level = _encoded(docs, model.lexicon), docs.sparkSession.sparkContext.broadcast(_unigram_level(model))
-    knows_end = model.n_tokens > 0
+    blocks, shards, knows_end = _encoded(docs, model.lexicon), model.shards, model.n_tokens > 0
+    unigram_level = docs.sparkSession.sparkContext.broadcast(_unigram_level(model))
 
-    def score(block: int, rows: pa.RecordBatch, mail: pa.Table, shards: int = model.shards) -> pa.Table:
+    def score(block: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
         probabilities, logs, weights = unigram_level.value
         trigrams, own = np.unique(_trigrams(rows), return_inverse=True)
         in_replies = np.empty(len(trigrams), np.int64)
@@ -253,6 +255,8 @@ def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
         before, alone, starts = np.roll(tokens, 1), probabilities[tokens], offsets_of(sizes)[:-1]
         after_one = bigram + weights[before] * alone
         after_two = np.where(before == _END, after_one, np.roll(trigram, 1) + np.roll(weight, 1) * after_one)
+        # Rounding to codes can lift a near certainty above 1.
+        gains = np.log10(np.minimum(after_two, 1) / alone)
         return pa.table(
             {
                 "block": np.full(len(rows), block),
@@ -261,7 +265,7 @@ def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
                 "n_tokens": sizes,
                 "n_common": (sizes - rows["rare"].value_lengths().to_numpy()) * knows_end,
                 "common_score": np.add.reduceat(logs[tokens], starts),
-                "context_gain": np.add.reduceat(np.log10(after_two / alone), starts),
+                "context_gain": np.add.reduceat(gains, starts),
             }
         )
 
@@ -290,7 +294,7 @@ def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens``, the ``n_known`` ones that the model has seen, and two log10 probabilities.
+    """For each row: ``doc_id``, ``n_tokens``, the ``n_known`` that the model has seen, and two log10 probabilities.
 
     ``base_score`` takes each token by itself, and ``score`` after its predecessors. A null or empty text is one end,
     repeated rows get equal results, and other columns are ignored.

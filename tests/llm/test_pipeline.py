@@ -21,7 +21,7 @@ def labelled(tmp_path) -> str:
 def test_each_stage_takes_effect_on_planted_cases(spark, labelled):
     rng = random.Random(9)
     clean = [Doc(n, f"Sign in\n{prose(rng, 200)}", source="ab"[n % 2]) for n in range(300)]
-    copies = [doc._replace(doc_id=doc.doc_id + 1000, text=edited(rng, doc.text, doc.doc_id % 2)) for doc in clean[90:110]]
+    copies = [clean[n]._replace(doc_id=n + 1000, text=edited(rng, clean[n].text, n % 2)) for n in range(90, 110)]
     # Made-up junk: words that the trusted documents never use.
     junk = [Doc(n, prose(rng, 200, stem="$$"), source="a") for n in range(2000, 2020)]
     rows = pa.Table.from_pylist([doc._asdict() | {"n_chars": len(doc.text)} for doc in clean + copies + junk])

@@ -34,8 +34,9 @@ def plain_removal(docs: list[Doc], length: int) -> list[tuple]:
 
 
 def assert_removal(rows, docs: list[Doc], length: int) -> None:
-    found = remove_repeated_spans(rows, length=length).collect()
-    assert Counter((*row[:3], tuple(map(tuple, row.spans)), row.kept) for row in found) == Counter(plain_removal(docs, length))
+    cleaned = remove_repeated_spans(rows, length=length).collect()
+    found = Counter((*row[:3], tuple(map(tuple, row.spans)), row.kept) for row in cleaned)
+    assert found == Counter(plain_removal(docs, length))
 
 
 @given(st.lists(st.text("ab", min_size=1, max_size=40), min_size=1, max_size=5), st.integers(1, 20))

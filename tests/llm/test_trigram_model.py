@@ -22,7 +22,7 @@ END, RARE, DISCOUNT = " end", " rare", 0.85
 
 
 def quantised(probability: float) -> float:
-    return 10 ** (round(math.log10(probability) / trie.LOG_STEP) * trie.LOG_STEP) if probability > 0 else 0
+    return trie.PROBABILITIES[round(math.sqrt(-math.log10(probability) / trie.LOG_STEP))] if probability > 0 else 0
 
 
 def plain_scores(training: list[Doc], docs: list[Doc], lexicon_size: int) -> list[tuple]:
@@ -56,7 +56,7 @@ def plain_scores(training: list[Doc], docs: list[Doc], lexicon_size: int) -> lis
     for doc in docs:
         tokens, own = [*words(doc.text, lower=True), END], symbols(doc)
         base = sum(math.log10((counts[token] + 0.5) / total) for token in tokens)
-        gains = (probability(tuple(own[max(n - 2, 0) : n + 1])) / alone[own[n]] for n in range(1, len(own)))
+        gains = (min(probability(tuple(own[max(n - 2, 0) : n + 1])), 1) / alone[own[n]] for n in range(1, len(own)))
         known = sum(counts[token] > 0 for token in tokens)
         results.append((doc.doc_id, len(tokens), known, base, base + sum(map(math.log10, gains))))
     return results
