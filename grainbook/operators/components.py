@@ -9,7 +9,7 @@ Only the first pass goes by the vertices' own order, so that stars around their
 from pyspark.sql import DataFrame
 
 from grainbook.operators.frames import summarize
-from grainbook.operators.joins import fits_broadcast, lookup
+from grainbook.operators.joins import fits_broadcast, lookup, materialize_compactly
 from grainbook.sources.scratch import materialize
 
 
@@ -23,8 +23,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     return summarize(reach, ["vertex"], f"min_by(lowest, {rank('lowest')}) AS merged")
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """The rows, with each vertex in ``column`` replaced by the one that it merged into."""
+def contracted(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """The rows, with each vertex in ``column`` replaced by the one that it has ``merged`` into, if any."""
     found = lookup(rows, merges.withColumnRenamed("vertex", column), column)
     renamed = found.selectExpr(*(f"coalesce(merged, {c}) AS {c}" if c == column else c for c in rows.columns))
     return renamed if fits_broadcast(merges) else materialize(renamed)
@@ -32,14 +32,15 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``vertex`` of the edges ``(a, b)``, a ``component``: one of the vertices that it is connected with."""
-    edges = materialize(edges.select("a", "b"))
+    edges = materialize_compactly(edges.select("a", "b"))
     merges = materialize(_merges(edges, seed=0))
     components = merges.withColumnRenamed("merged", "component")
     passes = 1
     while True:
-        edges = materialize(_renamed(_renamed(edges, "a", merges), "b", merges).where("a != b").distinct())
+        edges = contracted(contracted(edges, "a", merges), "b", merges)
+        edges = materialize_compactly(edges.where("a != b").distinct())
         if edges.isEmpty():
             return components
         merges = materialize(_merges(edges, seed=passes))
-        components = _renamed(components, "component", merges)
+        components = contracted(components, "component", merges)
         passes += 1

@@ -32,6 +32,12 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Materialize the rows. If they turn out to fit a broadcast, they are read as one partition and need no shuffle."""
+    written = materialize(rows)
+    return written.coalesce(1) if fits_broadcast(written) else written
+
+
 def narrowed(table: DataFrame, batch: DataFrame, *on: str) -> DataFrame:
     """A table that is about to be searched for a batch's keys, without the other keys if that saves its shuffle.
 
