@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def _passages(length: int, limits: tuple[int, int], block: int, rows: pa.RecordB
     groups = np.where(is_common, runs.anchors.view(np.int64), stretch)[mild]
     starts, stops = runs.starts[mild], runs.starts[mild] + runs.sizes[mild]
     begins = run_starts(groups) | (starts != np.roll(stops, 1))
-    for group, start, stop in zip(groups[begins].tolist(), starts[begins].tolist(), stops[np.roll(begins, -1)].tolist()):
+    for group, start, stop in np.column_stack((groups[begins], starts[begins], stops[np.roll(begins, -1)])).tolist():
         offsets[group, raw[start : stop + length - 1]].append(start)
     hot = (documents > 1) & is_hot
     for start in ranges(runs.starts[hot], runs.sizes[hot]).tolist():
@@ -141,7 +142,9 @@ def _span_bounds(spans: pa.ListArray, origins: np.ndarray) -> list[np.ndarray]:
 
 def _repeats_in_bucket(length: int, shard_bytes: int, passages: pa.Table) -> pa.Table:
     """Add to each passage the spans of its windows that a passage of a smaller ``first_doc`` has too."""
-    data, sizes = joined(passages["passage"], np.uint8)
+    _, group, group_sizes = np.unique(passages["group"].to_numpy(), return_inverse=True, return_counts=True)
+    # Equal windows are in one group, so a passage that is alone in its group shares none.
+    data, sizes = joined(pc.if_else(group_sizes[group] > 1, passages["passage"], b""), np.uint8)
     text, origins = np.insert(data, np.cumsum(sizes), _SEPARATOR), offsets_of(sizes + 1)
     shard_starts = origins[:-1][run_starts(origins[:-1] // shard_bytes)]
     transforms, orders = zip(*(bwt.transform(shard, length) for shard in np.split(text, shard_starts[1:])))
