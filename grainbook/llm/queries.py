@@ -64,8 +64,8 @@ def boilerplate_removal(spark: SparkSession, source: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each document's perplexity and verdict, under a model of documents that are labelled as good."""
-    docs = read_documents(spark, source).select("doc_id", "lang", "text")
-    return judge_by_perplexity(docs, train_on_trusted(docs, read_labels(spark, source))).drop("text")
+    docs = read_documents(spark, source)
+    return judge_by_perplexity(docs, train_on_trusted(docs, read_labels(spark, source)))
 
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
