@@ -6,8 +6,8 @@ row in logarithmic time. Each task packs its own documents, some thousands at a
 """
 
 import io
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from grainbook.llm.tokens import PIECE_SCHEMA, Piece, Vocabulary, map_tokens, pi
 from grainbook.sources.folders import as_pattern
 
 MATRIX_TOKENS = 1 << 19
+GROUPS_AT_ONCE = 4
 
 MATRIX_SCHEMA = (
     "first_sequence_id long, input_ids binary, position_ids binary, cu_seqlens array<array<int>>, "
@@ -61,7 +62,7 @@ class CapacityTree:
             self._largest[node] = self._largest[2 * node + 1] or self._largest[2 * node]
 
 
-def best_fit_decreasing(documents: list[Piece], length: int) -> list[list[Piece]]:
+def best_fit_decreasing(documents: Iterable[Piece], length: int) -> list[list[Piece]]:
     """Rows of at most ``length`` ids. Pieces of equal size are placed in the order in which they come."""
     pieces = []
     for rest in documents:
@@ -123,7 +124,7 @@ def write_token_matrices(
 
     def pack(groups: Iterator[list[Piece]]) -> Batches:
         sequence_id = TaskContext.get().partitionId() << 32
-        for documents in groups:
+        for documents in map(chain.from_iterable, batched(groups, GROUPS_AT_ONCE)):
             for rows in batched(best_fit_decreasing(documents, length), rows_per_matrix):
                 yield _matrix(sequence_id, rows, length, padding)
                 sequence_id += len(rows)

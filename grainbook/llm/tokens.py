@@ -1,6 +1,7 @@
 """Turn documents into token ids, and the row format in which the packers hand out pieces of them."""
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,13 +17,22 @@ from grainbook.llm import corpus
 from grainbook.llm.arrays import offsets_of
 from grainbook.llm.batches import Batches, as_binary, chunks, joined, map_batches
 
-TOKENIZE_BYTES = 6 << 20
+TOKENIZE_BYTES = 3 << 20
 REMEMBERED_BYTES = 32 << 20
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 _WORDS_PER_CALL = 256
-_SPACE, _DELETE = 0x20, 0x7F
+
+# The kind of each byte, with the visible ones last. Beyond ASCII, a byte alone doesn't tell.
+_UNKNOWN, _BLANK, _OTHER, _LETTER, _STOP = range(5)
+_KINDS = np.full(256, _UNKNOWN, np.uint8)
+_KINDS[list(b" \t\r\n")] = _BLANK
+_KINDS[list((string.digits + string.punctuation).encode())] = _OTHER
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(b".,;:!?")] = _STOP
+# No two-byte character of UTF-8 that starts with a byte from this range is white space.
+_FIRST_VISIBLE_LEAD, _LAST_VISIBLE_LEAD = 0xC3, 0xDF
 
 
 @dataclass(frozen=True)
@@ -57,15 +67,31 @@ def piece_rows(placed: list[tuple[Piece, int, int]]) -> pa.RecordBatch:
     doc_ids, starts, doc_tokens, ids = zip(*pieces)
     lengths = np.array([len(part) for part in ids])
     numbers = (doc_ids, starts, lengths, doc_tokens, sequences, offsets)
-    columns = [*(pa.array(column, pa.int64()) for column in numbers), as_binary(np.concatenate(ids, dtype="<u4"), lengths)]
+    token_ids = as_binary(np.concatenate(ids, dtype="<u4"), lengths)
+    columns = [*(pa.array(column, pa.int64()) for column in numbers), token_ids]
     return pa.record_batch(columns, [column.split()[0] for column in PIECE_SCHEMA.split(", ")])
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Some of the places at which byte-level BPE always starts a new token, whatever comes before and after.
+
+    They are before white space that follows a visible character, before a stop that follows a letter, and after a line
+    feed between two visible characters.
+    """
+    kinds = _KINDS.take(data)
+    is_visible = kinds >= _OTHER
+    is_visible[1:] |= (data[:-1] >= _FIRST_VISIBLE_LEAD) & (data[:-1] <= _LAST_VISIBLE_LEAD)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = is_visible[:-1] & (kinds[1:] == _BLANK) | (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    starts[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
+    return starts
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
-    A byte-level BPE tokenizer never joins a space to a visible character before it. Texts can be cut there, and
-    the ids of the words remembered, which is several times faster. Other tokenizers see the whole texts.
+    For a byte-level BPE tokenizer, texts are cut into words whose ids are remembered, which is several times faster.
+    Other tokenizers see the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -74,26 +100,26 @@ class Encoder:
         tokenizer.no_padding()
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
         vocabulary = tokenizer.get_vocab()
-        self._cuts_at_spaces = (
+        added_bytes = [np.frombuffer(token.content.encode(), np.uint8) for token in added.values()]
+        self._goes_by_words = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(letter in vocabulary for letter in splitter.alphabet())
-            and not any(" " in token.content or token.rstrip for token in added.values())
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+            and all(np.isin(_KINDS[token], (_OTHER, _LETTER)).all() for token in added_bytes)
         )
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._token_bytes[list(added)] = [len(token) for token in added_bytes]
         self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if not self._cuts_at_spaces:
+        if not self._goes_by_words:
             return self._one_by_one(texts)
         data, sizes = joined(texts, np.uint8)
-        text_starts = offsets_of(sizes)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == _SPACE) & (data[:-1] > _SPACE) & (data[:-1] < _DELETE)
+        is_cut, text_starts = _word_starts(data), offsets_of(sizes)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, np.diff(cuts)).dictionary_encode()
@@ -102,7 +128,8 @@ class Encoder:
 
     def _recalled(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. New ones are remembered while there is room, so the common ones soon are."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        found, places = pc.index_in(self._known_words, words), np.full(len(words), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
         is_new = places < 0
         new_words = words.filter(is_new)
         places[is_new] = len(self._known_words) + np.arange(len(new_words))
@@ -119,11 +146,9 @@ class Encoder:
         """Each word's ids as bytes. Neighbours that could be cut apart again share a call to the tokenizer."""
         data, sizes = joined(words, np.uint8)
         starts = offsets_of(sizes)
-        before, after = data[starts[1:-1] - 1], data[starts[1:-1]]
-        is_call = np.ones(len(starts), bool)
-        is_call[1:-1] = (after != _SPACE) | (before <= _SPACE) | (before >= _DELETE)
+        is_call = ~_word_starts(data)[starts]
         is_call[::_WORDS_PER_CALL] = True
-        calls = pc.cast(as_binary(data, np.diff(starts[is_call])), pa.string())
+        calls = as_binary(data, np.diff(starts[is_call])).cast(pa.string())
         ids = np.concatenate([np.empty(0, np.uint32), *self._one_by_one(calls)])
         return as_binary(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), starts)))
 

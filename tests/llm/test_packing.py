@@ -21,6 +21,7 @@ from grainbook.llm.tokens import Encoder, Piece, Vocabulary
 from tests.llm.corpora import Doc, sample_docs
 
 _FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "the", "é", "🌾", "7", "'", "'s", "!", "<|endoftext|>"]
+_FRAGMENTS += ["\r", ".", "×", "Ж", "\u0301", "\x1c"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,7 @@ def assert_round_trip(pieces: list, docs: list[Doc], tokenizer: Tokenizer) -> No
     assert found == Counter((doc_id, len(ids), *entry) for doc_id, ids in encoded for entry in enumerate(ids))
 
 
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, max_examples=1500)
 @given(st.lists(st.lists(st.sampled_from(_FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     assert [[*ids, 1] for ids in encoder.encode(pa.array(texts))] == [ids_of(tokenizer, text) for text in texts]
