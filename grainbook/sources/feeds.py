@@ -46,7 +46,8 @@ def stream_table(spark: SparkSession, source: Source, spec: TableSpec, pace: Pac
 
     All files must have one schema. That is checked for those that are there when the stream starts.
     """
-    inputs, layouts = Inputs.of(source), table_layouts(spark, source, spec)
+    # A file that an earlier run has read may be damaged by now. A new one that is will stop the stream itself.
+    inputs, layouts = Inputs.of(source), table_layouts(spark, source, spec, skip_unreadable=True)
     check_layouts(layouts, spec)
     if len({frozenset(column.simpleString() for column in schema) for schema, _ in layouts}) > 1:
         raise SchemaMismatch(f"The files of the feed {spec.name} differ in the names or types of their columns")

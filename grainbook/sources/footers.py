@@ -12,6 +12,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,15 +52,20 @@ def _signatures_by_tasks(spark: SparkSession, uris: list[str]) -> dict[str, str]
     return {uri: digest for uri, digest in zip(*found.to_pydict().values()) if digest}
 
 
-def _signatures_by_session(spark: SparkSession, uris: list[str]) -> dict[str, str]:
+def _signatures_by_session(spark: SparkSession, uris: list[str], skip_unreadable: bool) -> dict[str, str | None]:
     """Each file's schema as text. The session's JVM reaches every file system that Spark does."""
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     path, reader = (
         getattr(spark._jvm, f"org.apache.{name}") for name in ("hadoop.fs.Path", "parquet.hadoop.ParquetFileReader")
     )
 
-    def signature(uri: str) -> str:
-        return reader.readFooter(settings, path(unquote(uri))).getFileMetaData().getSchema().toString()
+    def signature(uri: str) -> str | None:
+        try:
+            return reader.readFooter(settings, path(unquote(uri))).getFileMetaData().getSchema().toString()
+        except Py4JJavaError:
+            if skip_unreadable:
+                return None
+            raise
 
     if len(uris) <= FEW_FILES:
         return {uri: signature(uri) for uri in uris}
@@ -67,12 +73,12 @@ def _signatures_by_session(spark: SparkSession, uris: list[str]) -> dict[str, st
         return dict(zip(uris, pool.map(signature, uris)))
 
 
-def layouts_of(spark: SparkSession, uris: list[str]) -> list[Layout]:
+def layouts_of(spark: SparkSession, uris: list[str], skip_unreadable: bool = False) -> list[Layout]:
     """Group the ``inputFiles`` of a DataFrame by their schemas, in the order of their paths."""
     signatures = _signatures_by_tasks(spark, uris) if len(uris) > FEW_FILES else {}
-    signatures |= _signatures_by_session(spark, [uri for uri in uris if uri not in signatures])
+    signatures |= _signatures_by_session(spark, [uri for uri in uris if uri not in signatures], skip_unreadable)
     files = defaultdict(list)
-    for uri in sorted(uris):
+    for uri in sorted(filter(signatures.get, uris)):
         files[signatures[uri]].append(unquote(uri))
     for signature in files.keys() - _schemas_by_signature.keys():
         _schemas_by_signature[signature] = spark.read.parquet(as_pattern(files[signature][0])).schema

@@ -140,13 +140,13 @@ def read_stored(table: StoredTable, spec: TableSpec) -> DataFrame:
     return conform(rows, spec)
 
 
-def table_layouts(spark: SparkSession, source: Source, spec: TableSpec) -> list[Layout]:
+def table_layouts(spark: SparkSession, source: Source, spec: TableSpec, skip_unreadable: bool = False) -> list[Layout]:
     """The schemas that the table's files really have."""
     inputs = Inputs.of(source)
     if spec == MIGRATED_HARVESTS and inputs.migrated:
         layouts = layouts_of(spark, Store(spark, inputs.migrated)[HARVESTS.name].read().inputFiles())
         return [Layout(StructType([c for c in own if c.name not in _MERGE_COLUMNS]), files) for own, files in layouts]
-    return layouts_of(spark, _as_declared(spark, _table_path(inputs, spec), spec).inputFiles())
+    return layouts_of(spark, _as_declared(spark, _table_path(inputs, spec), spec).inputFiles(), skip_unreadable)
 
 
 def read_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
