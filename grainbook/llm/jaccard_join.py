@@ -10,6 +10,7 @@ already connected are never paired. While many pairs are left, each shingle's se
 each pass. The last pass takes every pair that is still apart, which makes the groups those of all links.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,9 +24,9 @@ from grainbook.llm import corpus
 from grainbook.llm.arrays import gram_hashes, offsets_of, ranges, run_starts
 from grainbook.llm.batches import Batches, map_batches, split_words
 from grainbook.llm.blocks import Blocks, Tally, received
-from grainbook.operators.components import connected_components
+from grainbook.operators.components import connected_components, contracted
 from grainbook.operators.frames import summarize, union_all
-from grainbook.operators.joins import lookup, spread_join
+from grainbook.operators.joins import fits_broadcast, lookup, materialize_compactly, spread_join
 from grainbook.sources.scratch import materialize, materialize_outcome
 
 # Each pass has this many times the pivots of the one before.
@@ -38,6 +39,9 @@ _TOP_RANK = 63
 _SUFFIX_PROBES = 16
 _BYTES_PER_WORD = 6
 
+# Similar sets compress so well that their files' size would say little about that of a broadcast.
+_TRUE_SIZE = corpus.LARGE_ROWS | {"compression": "none"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -117,7 +121,7 @@ def _still_apart(postings: DataFrame, similarity: Similarity) -> DataFrame:
     )
     contested = lookup(postings, materialize(tokens.where("components > 1")), "token", "inner")
     possible = contested.where(F.col("rest") >= similarity.needed_overlap("size", "smallest"))
-    return materialize(possible.selectExpr(*postings.columns, "crowd", "component != largest AS outside"))
+    return materialize_compactly(possible.selectExpr(*postings.columns, "crowd", "component != largest AS outside"))
 
 
 def _pivots(postings: DataFrame, lanes: int) -> DataFrame:
@@ -140,7 +144,8 @@ def _candidates(probes: DataFrame, postings: DataFrame, similarity: Similarity)
         .where("least(x.rest, y.rest) >= needed")
         .selectExpr("least(x, y) AS x", "greatest(x, y) AS y", "needed")
     )
-    return summarize(meetings, ["x.id AS a", "y.id AS b", "needed"], "max(x.rest) AS a_rest", "max(y.rest) AS b_rest")
+    pair = ["x.id AS a", "y.id AS b", "x.component AS a_component", "y.component AS b_component", "needed"]
+    return summarize(meetings, pair, "max(x.rest) AS a_rest", "max(y.rest) AS b_rest")
 
 
 def suffix_overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
@@ -157,41 +162,45 @@ def _overlap(a: np.ndarray, b: np.ndarray, a_rest: int, b_rest: int, needed: int
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the stored candidates that are links, with their ``overlap``."""
+    passed_on = ["a", "b", "a_component", "b_component"]
+
     def verify(batches: Batches) -> Batches:
         for batch in batches:
             tokens = [(row.values.to_numpy() for row in batch[name]) for name in ("a_tokens", "b_tokens")]
             figures = [batch[name].to_pylist() for name in ("a_rest", "b_rest", "needed")]
             overlaps = np.fromiter(map(_overlap, *tokens, *figures), np.int64, len(batch))
-            yield batch.select(["a", "b"]).append_column("overlap", pa.array(overlaps)).filter(overlaps >= figures[-1])
-
-    for own, other in (("b", "a"), ("a", "b")):
-        pairs = spread_join(pairs, sets.selectExpr(f"id AS {own}", f"tokens AS {own}_tokens"), [own], other, own)
-    return map_batches(pairs, verify, "a long, b long, overlap long")
+            yield batch.select(passed_on).append_column("overlap", pa.array(overlaps)).filter(overlaps >= figures[-1])
 
+    def with_tokens(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tokens = sets.selectExpr(f"id AS {own}", f"tokens AS {own}_tokens")
+        if fits_broadcast(rows):
+            return tokens.join(F.broadcast(rows), own)
+        return spread_join(rows, tokens, [own], other, own)
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows.drop("component"), components.withColumnRenamed("vertex", "id"), "id")
-    return found.withColumn("component", F.coalesce("component", "id"))
+    both = with_tokens(materialize(with_tokens(pairs, "b", "a"), _TRUE_SIZE), "a", "b")
+    return materialize(map_batches(both, verify, ", ".join(f"{name} long" for name in [*passed_on, "overlap"])))
 
 
-def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``component`` for each ``vertex``, the id of a set that has links."""
-    components = sets.selectExpr("id AS vertex", "id AS component").limit(0)
-    postings, tried, links, lanes = _prefixes(sets, similarity), [], [], 1
+def _merges(sets: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """For each pass that finds links: what each ``vertex``, a component until then, has ``merged`` into."""
+    apart, tried, lanes, is_stuck = _still_apart(_prefixes(sets, similarity), similarity), [], 1, False
     while True:
-        apart = _still_apart(postings, similarity)
         count, pairs_left = apart.selectExpr("count(*)", "sum(crowd) FILTER (WHERE outside)").first()
         if not pairs_left:
-            return components
-        is_last = pairs_left <= PIVOT_GROWTH * lanes * count or bool(links) and links[-1].isEmpty()
+            return
+        is_last = is_stuck or pairs_left <= PIVOT_GROWTH * lanes * count
         candidates = _candidates(apart.where("outside") if is_last else _pivots(apart, lanes), apart, similarity)
         tried.append(materialize(candidates.join(union_all(tried), ["a", "b"], "left_anti") if tried else candidates))
-        links.append(materialize(_verified(tried[-1], sets)))
-        if not links[-1].isEmpty():
-            components = materialize(connected_components(union_all(links)))
+        links = _verified(tried[-1], sets).selectExpr("a_component AS a", "b_component AS b")
+        is_stuck, lanes = links.isEmpty(), lanes * PIVOT_GROWTH
+        if not is_stuck:
+            merges = materialize(connected_components(links).withColumnRenamed("component", "merged"))
+            yield merges
         if is_last:
-            return components
-        postings, lanes = _labelled(apart, components).select(postings.columns), lanes * PIVOT_GROWTH
+            return
+        if not is_stuck:
+            apart = _still_apart(contracted(apart.drop("crowd", "outside"), "component", merges), similarity)
 
 
 def _key(content: Column) -> Column:
@@ -221,7 +230,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def steps() -> DataFrame:
         members, sets = _members_and_sets(docs, similarity)
-        labelled = materialize(_labelled(sets.select("id", "digest", "key"), _components(sets, similarity)))
+        labelled = sets.selectExpr("id AS component", "digest", "key")
+        for merges in _merges(sets, similarity):
+            labelled = materialize_compactly(contracted(labelled, "component", merges))
         firsts = materialize(summarize(labelled, ["component"], "min(key) AS first"))
         by_digest = materialize(lookup(labelled, firsts, "component").select("digest", "first"))
         linkable = lookup(members.where("digest IS NOT NULL"), by_digest, "digest")
@@ -241,7 +252,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     def steps() -> DataFrame:
         members, sets = _members_and_sets(docs, similarity)
         postings = _still_apart(_prefixes(sets, similarity), similarity)
-        links = materialize(_verified(materialize(_candidates(postings, postings, similarity)), sets))
+        links = _verified(materialize(_candidates(postings, postings, similarity)), sets)
         for side in ("a", "b"):
             described = sets.selectExpr(f"id AS {side}", f"key AS {side}_key", f"size AS {side}_size")
             links = materialize(lookup(links, described, side))
