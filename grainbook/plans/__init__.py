@@ -1,6 +1,6 @@
 """The batch jobs, one package per line of business.
 
-A job is a function of ``(spark, source)``, where ``source`` is the folder of the source tables. A job that writes
-also takes ``target``, the folder of its stored tables; without one it writes to a new scratch folder, as a trial
-run. Beside the jobs stand the DataFrame functions that they are made of.
+A job is a function of ``(spark, source)``, where ``source`` is the folder of the source tables or an ``Inputs``. A job
+that writes also takes ``target``, the folder of its stored tables; without one it writes to a new scratch folder, as a
+trial run. Beside the jobs stand the DataFrame functions that they are made of.
 """
