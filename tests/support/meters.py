@@ -1,7 +1,9 @@
 """Measure what a job costs, by the session's own record of its stages."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,5 +14,9 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     job()
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    rows = 0
+    for stage in {stage for info in jobs for stage in info.stageIds}:
+        # A long session soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return rows
