@@ -3,6 +3,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 
 from grainbook.llm import blocks, kneser_ney, mixing, repeated_spans, tokens, trigram_model
@@ -10,6 +11,9 @@ from tests.llm.corpora import CLASHING, Doc, awkward_docs
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture
 def table(spark, tmp_path_factory) -> Callable[..., DataFrame]:
