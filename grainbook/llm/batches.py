@@ -26,8 +26,15 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, in a worker that first hands back the memory which its earlier tasks have freed."""
+
+    def lean_work(batches: Batches) -> Iterable[pa.RecordBatch]:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return work(batches)
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lean_work, schema)
 
 
 def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:

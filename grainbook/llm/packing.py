@@ -19,7 +19,7 @@ from grainbook.llm.tokens import PIECE_SCHEMA, Piece, Vocabulary, map_tokens, pi
 
 LOOKAHEAD_TOKENS = 2_000_000
 
-_PIECES_PER_BATCH = 1000
+_PIECES_PER_BATCH = 500
 
 
 class OpenWindows:
