@@ -4,7 +4,11 @@ A source that is to grow by a factor of 1.3 gives each document one copy, and an
 draws would miss the target by chance, so the fractions are rounded together, by the pivotal method of Deville and
 Tillé (Biometrika, 1998) with words as the mass: two documents duel, and mass moves from one to the other until one of
 them is decided. The other one goes on to the next duel. Each document keeps its probability, and no mass is lost, so
-a source ends within one document of its target. The duels form a tree whose nodes are small groups.
+a source ends within one document of its target: the last one left. The duels form a tree whose nodes are small groups.
+
+So that the last one is short, the long documents duel first. The one left of them meets the short ones pooled as a
+single entrant, and these then duel for what the pool holds. If it is longer than the whole pool, it meets them one by
+one instead, or it would decide them all alike.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainbook.llm import corpus
-from grainbook.operators.frames import union_all
+from grainbook.operators.frames import summarize, union_all
 from grainbook.operators.joins import lookup
 
 # A node of the tree has up to 2 ** NODE_BITS children, and a leaf up to about as many documents.
@@ -22,6 +26,9 @@ NODE_BITS = 7
 # No task numbers more than 2 ** LANE_BITS repeats of one row.
 LANE_BITS = 20
 
+# The unit of a pool. Those of documents are never negative.
+_POOL = -1
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -68,7 +75,7 @@ def _targets(units: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _duels(entrants: Column, depth: int) -> Column:
+def _duels(entrants: Column, salt: str) -> Column:
     """Let sorted structs (draw, unit, size, mass) duel in turn. Gives the units that won a copy, and the one left."""
 
     def duel(state: Column, challenger: Column) -> Column:
@@ -84,23 +91,49 @@ def _duels(entrants: Column, depth: int) -> Column:
         # The odds are the reverse of the stakes, so that neither side gains on average.
         gain = F.least(holder["size"] - holder["mass"], challenger["mass"])
         loss = F.least(holder["mass"], challenger["size"] - challenger["mass"])
-        holder_wins = corpus.uniform(challenger["draw"], F.lit(depth)) * (gain + loss) < loss
+        holder_wins = corpus.uniform(challenger["draw"], F.lit(salt)) * (gain + loss) < loss
         return F.when(holder_wins, won_by(holder, challenger)).otherwise(won_by(challenger, holder))
 
     start = F.struct(entrants[0].alias("left"), F.array().cast("array<long>").alias("won"))
     return F.aggregate(F.slice(entrants, 2, F.size(entrants)), start, duel)
 
 
-def _rounded_up(fractions: DataFrame, largest_source: int) -> DataFrame:
-    """The units that get another copy, of those with a ``source``, ``draw``, ``size`` and ``mass``."""
-    undecided, winners = fractions.select("source", F.struct("draw", "unit", "size", "mass").alias("left")), []
-    for depth in reversed(range(max(largest_source - 1, 1).bit_length() // NODE_BITS + 1)):
-        node = F.pmod("left.draw", F.lit(1 << (NODE_BITS * depth)))
+def _tree(entrants: DataFrame, height: int, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Let each source's entrants duel down to one. Gives the units that won a copy, and the entrants left."""
+    undecided, winners = entrants.select("source", F.struct("draw", "unit", "size", "mass").alias("left")), []
+    for depth in reversed(range(height)):
+        node, outcome = F.pmod("left.draw", 1 << (NODE_BITS * depth)), _duels(F.col("entrants"), f"{salt} {depth}")
         nodes = undecided.groupBy("source", node).agg(F.sort_array(F.collect_list("left")).alias("entrants"))
-        undecided = corpus.stored(nodes.select("source", F.inline(F.array(_duels(F.col("entrants"), depth)))))
-        winners.append(undecided.select(F.explode("won").alias("unit")))
-    last = undecided.select("left.*")
-    return union_all([*winners, last.where(corpus.uniform("draw") * F.col("size") < F.col("mass")).select("unit")])
+        undecided = corpus.stored(nodes.select("source", F.inline(F.array(outcome))))
+        winners.append(undecided.select("source", F.explode("won").alias("unit")))
+    return union_all(winners), undecided.select("source", "left.*")
+
+
+def _entrants(fractions: DataFrame) -> DataFrame:
+    return fractions.selectExpr("source", "draw", "unit", "size", "fraction * size AS mass").where("mass > 0")
+
+
+def _rounded_up(fractions: DataFrame, largest_source: int) -> DataFrame:
+    """The units that get another copy, each with its ``fraction`` as the probability."""
+    height = max(largest_source - 1, 1).bit_length() // NODE_BITS + 1
+    is_short, is_pool = F.expr("size <= source_size / documents"), F.col("unit") == _POOL
+    long_won, long_left = _tree(_entrants(fractions.where(~is_short)), height, "long")
+
+    short = fractions.where(is_short)
+    pooled = ("bit_xor(draw) AS draw", f"{_POOL}L AS unit", "sum(size) AS size")
+    pools = corpus.stored(summarize(short, ["source", "fraction"], *pooled))
+    compared = long_left.join(pools.selectExpr("source", "size AS pool_size"), "source", "left").fillna(0, "pool_size")
+    fits = F.col("size") <= F.col("pool_size")
+    fitting, oversized = (compared.where(condition).drop("pool_size") for condition in (fits, ~fits))
+    pool_won, pool_left = _tree(fitting.unionByName(_entrants(pools)), 1, "pool")
+
+    full_pools = pool_won.where(is_pool).selectExpr("source", "1D AS fraction")
+    shares = pool_left.where(is_pool).selectExpr("source", "mass / size AS fraction").unionByName(full_pools)
+    shared_out = _entrants(lookup(short.drop("fraction"), shares, "source", "inner"))
+    short_won, last = _tree(union_all([shared_out, pool_left.where(~is_pool), oversized]), height, "short")
+
+    last_won = last.where(corpus.uniform("draw") * F.col("size") < F.col("mass"))
+    return union_all(won.select("unit") for won in (long_won, pool_won.where(~is_pool), short_won, last_won))
 
 
 def _with_draws(units: DataFrame) -> DataFrame:
@@ -127,7 +160,7 @@ def _with_copies(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
     targets = _targets(units, recipe)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     drawn = corpus.stored(_with_draws(units))
-    fractions = lookup(drawn, targets, "source").withColumn("mass", rate % 1 * F.col("size")).where("mass > 0")
+    fractions = lookup(drawn, targets, "source").withColumn("fraction", rate % 1).where("fraction > 0")
     extra = _rounded_up(fractions, targets.agg(F.max("documents")).first()[0] or 0).withColumn("extra", F.lit(1))
     planned = lookup(units, targets, "source").join(extra, "unit", "left")
     return planned.withColumn("copies", F.floor(rate) + F.coalesce("extra", F.lit(0)))
