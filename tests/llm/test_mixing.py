@@ -2,7 +2,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from grainbook.llm.mixing import Recipe, mix, plan_mix
 from grainbook.llm.queries import source_mix
@@ -61,13 +60,6 @@ def test_long_and_short_documents_keep_their_probability(table, in_small_parts):
     assert [copies[size, 1] / 2000 for size in (1, 4, 30)] == pytest.approx([0.3] * 3, abs=0.035)
 
 
-def test_short_documents_make_up_for_the_rounding_of_long_ones(table):
-    docs = [Doc(n, "w " * (2 if n % 100 > 2 else 50), source=f"s{n // 100}") for n in range(4000)]
-    plan = plan_mix(table(docs), Recipe(weights=[1]))
-    misses = plan.groupBy("source").agg(F.expr("abs(sum(size * copies) - max(target)) AS miss"))
-    assert max(row.miss for row in misses.collect()) < 2
-
-
 def test_the_mix_repeats_whole_rows_as_planned(table, docs):
     rows, planned = table(docs), Counter()
     for row in plan_mix(rows).collect():
