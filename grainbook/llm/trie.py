@@ -5,10 +5,13 @@ of pointers to each parent's children, and one of the children's words. To make
 stored on top of the last value of the parent before. A child is found by a successor search for that sum.
 
 Probabilities are smoothed by interpolated absolute discounting, and take one byte each on a logarithmic scale.
+
+Words without a short id are numbered within the trie, by their places in its sorted list of their hashes.
 """
 
 import mmap
 from collections.abc import Buffer
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,10 +19,11 @@ from grainbook.llm import elias_fano
 from grainbook.llm.arrays import offsets_of, run_starts
 from grainbook.llm.elias_fano import EliasFano
 
-# A trigram is one integer, with its first word in the highest bits.
+# A packed trigram is one integer, with its first word in the highest bits. A word without a short id stands there as
+# RARE, and its 64-bit hash goes along in a second array.
 WORD_BITS = 21
-WORD_MASK = (1 << WORD_BITS) - 1
-_SHIFTS = (2 * WORD_BITS, WORD_BITS, 0)
+RARE = WORD_MASK = (1 << WORD_BITS) - 1
+SHIFTS = (2 * WORD_BITS, WORD_BITS, 0)
 
 # A code stands for 10 ** (-LOG_STEP * code ** 2), so that the steps are finest near 1. The last one stands for 0.
 LOG_STEP = 0.0002
@@ -30,29 +34,98 @@ PROBABILITIES = np.append(10.0 ** (-LOG_STEP * np.arange(_ZERO) ** 2), 0.0)
 # u, the weight that the context (u, v) leaves to the bigram model, and the discounted probability of w after it.
 FIGURES = {"bigram": (1, _ZERO), "weight": (1, _ONE), "trigram": (2, _ZERO)}
 
-_SECTIONS = 2 * len(_SHIFTS) + len(FIGURES)
+_SECTIONS = 2 * len(SHIFTS) + 2 + len(FIGURES)
+_NO_HASHES = np.empty(0, np.int64)
 _TRIGRAMS_AT_ONCE = 1 << 16
 
 
+def unpack(packed: np.ndarray, rare_ids: np.ndarray | int) -> np.ndarray:
+    """A row of three ids for each trigram, with ``rare_ids`` in the places of ``RARE``."""
+    ids = np.empty((len(packed), len(SHIFTS)), np.int32)
+    for column, shift in zip(ids.T, SHIFTS):
+        column[:] = packed >> shift & WORD_MASK
+    ids[ids == RARE] = rare_ids
+    return ids
+
+
+def sort_keys(ids: np.ndarray) -> np.ndarray:
+    """Integers that compare as the rows do. If three ids don't fit into one, the rank of the first two stands in."""
+    size = int(ids.max(initial=0)) + 1
+    pairs = ids[:, 0].astype(np.int64) * size + ids[:, 1]
+    if size > 1 << WORD_BITS:
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    return pairs * size + ids[:, 2]
+
+
+@dataclass(frozen=True)
+class Trigrams:
+    """Rows of three ``ids``. Those from ``n_common`` on stand for the words whose sorted hashes are ``rare``."""
+
+    ids: np.ndarray
+    n_common: int
+    rare: np.ndarray
+
+    @classmethod
+    def unpacked(cls, packed: np.ndarray, hashes: np.ndarray, n_common: int) -> "Trigrams":
+        rare, ranks = np.unique(hashes, return_inverse=True)
+        return cls(unpack(packed, n_common + ranks), n_common, rare)
+
+    def packed(self) -> tuple[np.ndarray, np.ndarray]:
+        """An integer for each trigram, and a hash for each ``RARE`` in them."""
+        is_rare = self.ids >= self.n_common
+        first, second, third = np.where(is_rare, RARE, self.ids).T
+        packed = (first.astype(np.int64) << WORD_BITS | second) << WORD_BITS | third
+        return packed, self.rare[self.ids[is_rare] - self.n_common]
+
+    def take(self, rows: np.ndarray) -> "Trigrams":
+        return replace(self, ids=self.ids.take(rows, axis=0))
+
+    def names(self, place: int) -> np.ndarray:
+        """What all tasks call the words in this place: the short id, or else the hash."""
+        names = self.ids[:, place].astype(np.int64)
+        rare = np.flatnonzero(names >= self.n_common)
+        names[rare] = self.rare[names[rare] - self.n_common]
+        return names
+
+    def distinct(self) -> tuple["Trigrams", np.ndarray, np.ndarray]:
+        """The distinct trigrams, sorted; the order that sorts all of them; and where in it each distinct one starts."""
+        keys = sort_keys(self.ids)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        return self.take(order[starts]), order, starts
+
+
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(np.sqrt(np.log10(probabilities) / -LOG_STEP)), _ZERO - 1).astype(np.uint8)
 
 
-def build(trigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, discount: float) -> bytes:
-    """The trie of sorted, distinct trigrams. With each one, they must include all that start with its two words."""
-    sections, parents, levels = [], np.zeros(1, np.int64), []
-    for shift in _SHIFTS:
-        nodes = np.flatnonzero(run_starts(trigrams >> shift))
+def build(
+    trigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, discount: float, hashes: np.ndarray = _NO_HASHES
+) -> bytes:
+    """The trie of sorted, distinct, packed trigrams. ``word_counts`` has the count of each short id.
+
+    With each trigram, they must include all that start with its two words, or with its first word if that is rare.
+    """
+    own = Trigrams.unpacked(trigrams, hashes, len(word_counts))
+    sections, parents, levels, is_node = [], np.zeros(1, np.int64), [], np.zeros(len(trigrams), bool)
+    for column in own.ids.T:
+        is_node |= run_starts(column)
+        nodes = np.flatnonzero(is_node)
         pointers = np.append(np.searchsorted(nodes, parents), len(nodes))
-        words, fanouts = (trigrams[nodes] >> shift & WORD_MASK) + 1, np.diff(pointers)
+        words, fanouts = column[nodes] + 1, np.diff(pointers)
         bases = offsets_of(words[pointers[1:-1] - 1])[: len(parents)]
         sections += [elias_fano.encode(pointers), elias_fano.encode(np.append(0, words + np.repeat(bases, fanouts)))]
         levels.append(parents := nodes)
 
-    pairs = levels[1]
+    tops, pairs = levels[:2]
+    first_words, first_counts = own.ids[tops, 0], np.add.reduceat(counts, tops)
+    is_rare = first_words >= own.n_common
+    first_counts[~is_rare] = word_counts[first_words[~is_rare]]
+    sections += [np.append(own.n_common, own.rare).astype("<i8"), elias_fano.encode(offsets_of(first_counts * is_rare))]
+
     pair_counts = np.add.reduceat(counts, pairs)
     figures = {
-        "bigram": (pair_counts - discount) / word_counts[trigrams[pairs] >> _SHIFTS[0]],
+        "bigram": (pair_counts - discount) / first_counts[tops.searchsorted(pairs, "right") - 1],
         "weight": discount * fanouts / pair_counts,
         "trigram": (counts - discount) / np.repeat(pair_counts, fanouts),
     }
@@ -83,7 +156,10 @@ class Trie:
     def __init__(self, buffer: Buffer):
         bounds = np.frombuffer(buffer, "<i8", _SECTIONS + 1)
         sections = iter(np.split(np.frombuffer(buffer, np.uint8, offset=bounds.nbytes), bounds[1:-1]))
-        self._levels = [_Level(next(sections), next(sections)) for _ in _SHIFTS]
+        self._levels = [_Level(next(sections), next(sections)) for _ in SHIFTS]
+        vocabulary = next(sections).view("<i8")
+        self._n_common, self._rare = int(vocabulary[0]), vocabulary[1:]
+        self._rare_counts = EliasFano(next(sections).view("<u8"))
         self._codes = dict(zip(FIGURES, sections))
 
     @classmethod
@@ -94,25 +170,46 @@ class Trie:
         return cls(mapping)
 
     def first_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words of the top level, and how many different words follow each."""
+        """The short ids of the top level, and how many different words follow each."""
         top, below = self._levels[:2]
         bounds = np.arange(len(top.words))
-        return top.words[bounds[1:]] - 1, np.diff(below.pointers[bounds])
-
-    def look_up(self, trigrams: np.ndarray) -> dict[str, np.ndarray]:
-        """The codes of all ``FIGURES`` for each trigram."""
-        found = {name: np.empty(len(trigrams), np.uint8) for name in FIGURES}
-        for some in np.array_split(np.argsort(trigrams), len(trigrams) // _TRIGRAMS_AT_ONCE + 1):
-            paths = self._paths(trigrams[some])
+        words, fanouts = top.words[bounds[1:]] - 1, np.diff(below.pointers[bounds])
+        return words[words < self._n_common], fanouts[words < self._n_common]
+
+    def look_up(self, trigrams: np.ndarray, hashes: np.ndarray = _NO_HASHES) -> dict[str, np.ndarray]:
+        """The codes of all ``FIGURES`` for each packed trigram.
+
+        ``rare`` has a row for each one that starts with a rare word: its count, and how many different words follow it.
+        """
+        ids = unpack(trigrams, self._rare_ids(hashes))
+        found = {name: np.empty(len(ids), np.uint8) for name in FIGURES}
+        tops = np.empty(len(ids), np.int64)
+        for some in np.array_split(np.argsort(sort_keys(ids)), len(ids) // _TRIGRAMS_AT_ONCE + 1):
+            paths = self._paths(ids.take(some, axis=0))
+            tops[some] = paths[0]
             for name, (level, _) in FIGURES.items():
                 found[name][some] = self._codes[name][paths[level]]
-        return found
-
-    def _paths(self, trigrams: np.ndarray) -> list[np.ndarray]:
+        return found | {"rare": self._rare_figures(tops[ids[:, 0] >= self._n_common])}
+
+    def _rare_ids(self, hashes: np.ndarray) -> np.ndarray:
+        """This trie's id for each hash, or one that it doesn't use."""
+        places = self._rare.searchsorted(hashes)
+        within = np.flatnonzero(places < len(self._rare))
+        places[within[self._rare[places[within]] != hashes[within]]] = len(self._rare)
+        return self._n_common + places
+
+    def _rare_figures(self, tops: np.ndarray) -> np.ndarray:
+        figures, seen = np.zeros((len(tops), 2), np.int64), np.flatnonzero(tops >= 0)
+        for column, sums in zip(figures.T, (self._rare_counts, self._levels[1].pointers)):
+            column[seen] = sums[tops[seen] + 1] - sums[tops[seen]]
+        return figures
+
+    def _paths(self, ids: np.ndarray) -> list[np.ndarray]:
         """The nodes of sorted trigrams on each level. Each distinct prefix is searched once."""
-        paths = [np.zeros(len(trigrams), np.int64)]
-        for level, shift in zip(self._levels, _SHIFTS):
-            firsts = np.flatnonzero(run_starts(trigrams >> shift))
-            nodes = level.children(paths[-1][firsts], trigrams[firsts] >> shift & WORD_MASK)
-            paths.append(np.repeat(nodes, np.diff(firsts, append=len(trigrams))))
+        paths, is_first = [np.zeros(len(ids), np.int64)], np.zeros(len(ids), bool)
+        for level, column in zip(self._levels, ids.T):
+            is_first |= run_starts(column)
+            firsts = np.flatnonzero(is_first)
+            nodes = level.children(paths[-1][firsts], column[firsts])
+            paths.append(np.repeat(nodes, np.diff(firsts, append=len(ids))))
         return paths[1:]

@@ -2,11 +2,11 @@
 
 Tokens are the words, with A to Z in lower case, and one end per document. Each token has its own probability,
 (count + 0.5) / (all tokens + 0.5 * (distinct tokens + 1)), which its two predecessors then raise or lower. No n-gram is
-pruned. The commonest words have short ids in a lexicon of bounded size, which is broadcast. The others share one id
-inside n-grams, and get their own counts from a join.
+pruned, and every word is itself in all of them. The commonest words have short ids in a lexicon of bounded size, which
+is broadcast. The others travel as their 64-bit hashes, so the lexicon saves bytes but has no effect on a score.
 
-An n-gram belongs to the shard of its first two words. A shard can thus work out its probabilities by itself, and one
-request per token tells a block of documents all that it needs.
+An n-gram belongs to the shard of its first two words, or of its first word alone if that is not in the lexicon. A shard
+can thus work out its probabilities by itself, and one request per token tells a block of documents all that it needs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainbook.llm import corpus, trie
-from grainbook.llm.arrays import mixed, offsets_of, owners_of, run_starts
-from grainbook.llm.batches import Batches, as_lists, chunks, joined, map_batches, split_words
+from grainbook.llm.arrays import mixed, offsets_of, run_starts
+from grainbook.llm.batches import Batches, as_binary, as_lists, chunks, joined, map_batches, split_words
 from grainbook.llm.blocks import Blocks, parcel_schema, parcels, received, replies, shard_count, shard_of
-from grainbook.llm.trie import FIGURES, PROBABILITIES, WORD_BITS, WORD_MASK, Trie
+from grainbook.llm.trie import FIGURES, PROBABILITIES, RARE, SHIFTS, WORD_MASK, Trie, Trigrams
 from grainbook.operators.frames import union_all
 from grainbook.operators.joins import lookup
 
@@ -33,7 +33,8 @@ BUSY_PAIR = 64
 # The shards are asked in this many waves, so that only one wave's shuffle files take up disk at a time.
 WAVES = 2
 
-_END, _RARE, _FIRST_WORD = 0, 1, 2
+_END, _FIRST_WORD = 0, 1
+_COUNT_FIELDS = ("trigrams", "hashes", "counts")
 _MERGE_CHUNKS = 8
 _MERGE_RECORDS = 1_500_000
 
@@ -70,7 +71,7 @@ def _word_counts(batches: Batches) -> Batches:
 
 
 def _lexicon(words: DataFrame, size: int, n_documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give ids to at most ``size`` words: all those that are above some count."""
+    """Give short ids to at most ``size`` words: all those that are above some count."""
     # A corpus of n words has fewer than sqrt(2n) different counts.
     spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
     counts, n_words = spectrum["count"].to_numpy(), spectrum["words"].to_numpy()
@@ -79,22 +80,22 @@ def _lexicon(words: DataFrame, size: int, n_documents: int) -> tuple[np.ndarray,
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     hashes = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    id_counts = np.concatenate(([n_documents, counts[too_rare] @ n_words[too_rare]], common["count"].to_numpy()))
+    id_counts = np.concatenate(([n_documents], common["count"].to_numpy()))
     return hashes[order], (order + _FIRST_WORD).astype(np.int32), id_counts
 
 
 def _encoded(docs: DataFrame, lexicon: Broadcast) -> Blocks:
-    """Blocks with each document's ids, the end included, and the hashes of its words that have no id of their own."""
+    """Blocks with each document's ids, the end included, and the hashes of its words that have no short id."""
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
         (hashes, known_ids, _), words = lexicon.value, split_words(rows["text"])
         places = np.searchsorted(hashes, words.hashes)
         known = np.flatnonzero(places < len(hashes))
         known = known[hashes[places[known]] == words.hashes[known]]
-        word_ids = np.full(len(places), _RARE, np.int32)
+        word_ids = np.full(len(places), RARE, np.int32)
         word_ids[known] = known_ids[places[known]]
         ids, bounds = word_ids[words.sequence], offsets_of(words.counts)
-        rare = np.flatnonzero(ids == _RARE)
+        rare = np.flatnonzero(ids == RARE)
         return pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -106,58 +107,87 @@ def _encoded(docs: DataFrame, lexicon: Broadcast) -> Blocks:
     return Blocks.of(docs.select(corpus.doc_id(), corpus.text()), encode)
 
 
-def _trigrams(rows: pa.RecordBatch) -> np.ndarray:
+def _trigrams(rows: pa.RecordBatch, n_common: int) -> Trigrams:
     """Each token of a block between its neighbours. An end stands before the first word, and also after an end."""
-    tokens = rows["ids"].flatten().to_numpy().astype(np.int64)
-    return (np.roll(tokens, 1) << WORD_BITS | tokens) << WORD_BITS | np.where(tokens == _END, _END, np.roll(tokens, -1))
+    tokens = rows["ids"].flatten().to_numpy().copy()
+    rare, ranks = np.unique(rows["rare"].flatten().to_numpy(), return_inverse=True)
+    tokens[tokens == RARE] = n_common + ranks
+    columns = np.roll(tokens, 1), tokens, np.where(tokens == _END, _END, np.roll(tokens, -1))
+    return Trigrams(np.column_stack(columns), n_common, rare)
 
 
-def _by_shard(trigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _by_shard(trigrams: Trigrams, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The trigrams' shards in ascending order, and the order of the trigrams that goes with it."""
-    receivers = shard_of(mixed((trigrams >> WORD_BITS).view(np.uint64)), shards)
+    keys = trigrams.names(0) * WORD_MASK + trigrams.names(1) * (trigrams.ids[:, 0] < trigrams.n_common)
+    receivers = shard_of(mixed(keys.view(np.uint64)), shards)
     order = np.argsort(receivers.astype(np.min_scalar_type(shards)), kind="stable")
     return receivers[order], order
 
 
-def _count_parcels(blocks: Blocks, shards: int) -> DataFrame:
+def _addressed(sender: int, receivers: np.ndarray, trigrams: Trigrams, **fields: np.ndarray) -> pa.RecordBatch:
+    """Parcels of packed ``trigrams``, the ``hashes`` of their rare words, and further fields."""
+    packed, hashes = trigrams.packed()
+    bounds = np.append(np.flatnonzero(run_starts(receivers)), len(receivers))
+    sizes = np.diff(np.flatnonzero(trigrams.ids >= trigrams.n_common).searchsorted(bounds * len(SHIFTS)))
+    mail = parcels(sender, receivers, trigrams=packed, **fields)
+    return mail.add_column(mail.schema.get_field_index("trigrams") + 1, "hashes", as_binary(hashes, sizes))
+
+
+def _count_parcels(blocks: Blocks, shards: int, n_common: int) -> DataFrame:
     """Parcels of trigrams with counts. Those of busy pairs are first summed over all blocks, by whole trigram.
 
-    However common a pair is, its shard thus gets a few records per block and at most one more per id.
+    However common a pair is, its shard thus gets a few records per block and at most one more per word that follows it.
     """
-    busy_pair, schema = BUSY_PAIR, parcel_schema("trigrams", "counts")
+    busy_pair, schema = BUSY_PAIR, parcel_schema(*_COUNT_FIELDS)
 
-    def counted(rows: pa.RecordBatch, busy: bool) -> pa.RecordBatch:
-        trigrams, counts = np.unique(_trigrams(rows), return_counts=True)
-        fanouts = np.diff(np.flatnonzero(run_starts(trigrams >> WORD_BITS)), append=len(trigrams))
-        wanted = np.repeat((fanouts > busy_pair) == busy, fanouts)
-        return pa.record_batch({"trigram": trigrams[wanted], "count": counts[wanted]})
+    def counted(rows: pa.RecordBatch, busy: bool) -> tuple[Trigrams, np.ndarray]:
+        trigrams, order, starts = _trigrams(rows, n_common).distinct()
+        pairs = np.flatnonzero(run_starts(trigrams.ids[:, 0]) | run_starts(trigrams.ids[:, 1]))
+        fanouts = np.diff(pairs, append=len(starts))
+        wanted = np.flatnonzero(np.repeat((fanouts > busy_pair) == busy, fanouts))
+        return trigrams.take(wanted), np.diff(starts, append=len(order))[wanted]
 
-    def addressed(records: pa.RecordBatch) -> pa.RecordBatch:
-        trigrams, counts = (column.to_numpy() for column in records.columns)
+    def addressed(trigrams: Trigrams, counts: np.ndarray) -> pa.RecordBatch:
         receivers, order = _by_shard(trigrams, shards)
-        return parcels(0, receivers, trigrams=trigrams[order], counts=counts[order])
+        return _addressed(0, receivers, trigrams.take(order), counts=counts[order])
+
+    def as_records(trigrams: Trigrams, counts: np.ndarray) -> pa.RecordBatch:
+        (packed, hashes), n_rare = trigrams.packed(), (trigrams.ids >= n_common).sum(axis=1)
+        return pa.record_batch({"trigram": packed, "hashes": as_binary(hashes, n_rare), "count": counts})
+
+    def from_records(records: pa.RecordBatch) -> pa.RecordBatch:
+        packed, hashes, counts = records.columns
+        return addressed(Trigrams.unpacked(packed.to_numpy(), joined(hashes, np.int64)[0], n_common), counts.to_numpy())
 
-    quiet = blocks.map(lambda _, rows: addressed(counted(rows, busy=False)), schema)
-    busy = blocks.map(lambda _, rows: counted(rows, busy=True), "trigram long, count long")
-    summed = busy.groupBy("trigram").sum("count")
-    return quiet.unionByName(map_batches(summed, lambda batches: map(addressed, batches), schema))
+    quiet = blocks.map(lambda _, rows: addressed(*counted(rows, busy=False)), schema)
+    busy = blocks.map(lambda _, rows: as_records(*counted(rows, busy=True)), "trigram long, hashes binary, count long")
+    summed = busy.groupBy("trigram", "hashes").sum("count")
+    return quiet.unionByName(map_batches(summed, lambda batches: map(from_records, batches), schema))
 
 
 def _build_tries(blocks: Blocks, shards: int, lexicon: Broadcast, discount: float) -> DataFrame:
+    n_common = len(lexicon.value[2])
+
+    def merged(parts: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        packed, hashes, counts = zip(*parts)
+        trigrams, order, starts = Trigrams.unpacked(np.concatenate(packed), np.concatenate(hashes), n_common).distinct()
+        return *trigrams.packed(), np.add.reduceat(np.concatenate(counts)[order], starts)
+
     def build(key: tuple[pa.Scalar, ...], mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, unmerged = [], 0
         for batch in mail:
-            parts.append([joined(batch[name], np.int64)[0] for name in ("trigrams", "counts")])
+            parts.append([joined(batch[name], np.int64)[0] for name in _COUNT_FIELDS])
             unmerged += len(parts[-1][0])
             if unmerged > _MERGE_RECORDS:
-                parts, unmerged = [_summed(parts)], 0
-        trigrams, counts = _summed(parts)
-        payload = trie.build(trigrams, counts, lexicon.value[2], discount)
+                parts, unmerged = [merged(parts)], 0
+        trigrams, hashes, counts = merged(parts)
+        payload = trie.build(trigrams, counts, lexicon.value[2], discount, hashes)
         yield pa.record_batch({"receiver": [key[0].as_py()], "tokens": [counts.sum()], "trie": [payload]})
 
     # An empty parcel to each shard makes sure that all have a trie.
-    nothing = blocks.table.sparkSession.range(shards).selectExpr("id AS receiver", "X'' AS trigrams", "X'' AS counts")
-    mail = _count_parcels(blocks, shards).drop("sender").unionByName(nothing)
+    empty_fields = (f"X'' AS {name}" for name in _COUNT_FIELDS)
+    nothing = blocks.table.sparkSession.range(shards).selectExpr("id AS receiver", *empty_fields)
+    mail = _count_parcels(blocks, shards, n_common).drop("sender").unionByName(nothing)
     return mail.groupBy("receiver").applyInArrow(build, "receiver long, tokens long, trie binary")
 
 
@@ -169,19 +199,17 @@ def train_trigram_model(docs: DataFrame, *, lexicon_size: int = 1 << 20, discoun
     counted = map_batches(corpus.spread(docs).select(corpus.text()), _word_counts, "word long, count long")
     words = corpus.stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
     lexicon = spark.sparkContext.broadcast(entries := _lexicon(words, lexicon_size, n_documents))
-    n_tokens = int(entries[2].sum())
+    n_distinct, n_words = words.agg(F.count("*"), F.sum("count")).first()
+    n_tokens = n_documents + (n_words or 0)
     shards = shard_count(spark, n_tokens)
     tries = corpus.stored_outcome(
         spark, lambda: _build_tries(_encoded(docs, lexicon), shards, lexicon, discount), corpus.LARGE_ROWS
     )
-    return TrigramModel(words, tries, shards, lexicon, n_tokens, words.count() + (n_documents > 0), discount)
+    return TrigramModel(words, tries, shards, lexicon, n_tokens, n_distinct + (n_documents > 0), discount)
 
 
-def _unigram_level(model: TrigramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By id: its probability, log10 of that of one word with it, and the weight that it leaves to these as a context.
-
-    A rare word gets the probability of an unseen one here, which the join with its count makes up for.
-    """
+def _unigram_level(model: TrigramModel) -> np.ndarray:
+    """A row for each short id: its count, and how many different words follow it."""
 
     def fanouts(batches: Batches) -> Batches:
         for payload in (payload for batch in batches for payload in batch["trie"]):
@@ -189,13 +217,10 @@ def _unigram_level(model: TrigramModel) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     by_id = map_batches(model.tries.select("trie"), fanouts, "id long, fanout long").groupBy("id").sum("fanout")
     ids, successors = (column.to_numpy() for column in by_id.toArrow().columns)
-    counts, total = model.lexicon.value[2], model.n_tokens + 0.5 * (model.n_distinct + 1)
-    weights, mass = np.ones(len(counts)), counts + 0.5
-    weights[ids] = model.discount * successors / counts[ids]
-    mass[_RARE] = 0.5
-    logs = np.log10(mass / total)
-    mass[_RARE] += max(total - mass.sum(), 0)
-    return mass / total, logs, weights
+    counts = model.lexicon.value[2]
+    level = np.column_stack((counts, np.zeros_like(counts)))
+    level[ids, 1] = successors
+    return level
 
 
 def _answers(batches: Batches) -> Batches:
@@ -206,91 +231,81 @@ def _answers(batches: Batches) -> Batches:
         starts = np.flatnonzero(run_starts(is_trie))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             if is_trie[start]:
-                shard = Trie.mapped(batch["payload"][stop - 1].as_buffer())
+                shard = Trie.mapped(batch["trie"][stop - 1].as_buffer())
             else:
-                trigrams, sizes = joined(batch["payload"][start:stop], np.int64)
-                yield from replies(batch[start:stop], sizes, **shard.look_up(trigrams)).to_batches()
+                requests = batch[start:stop]
+                trigrams, sizes = joined(requests["trigrams"], np.int64)
+                found = shard.look_up(trigrams, joined(requests["hashes"], np.int64)[0])
+                n_rare = np.diff(np.flatnonzero(trigrams >> SHIFTS[0] == RARE).searchsorted(offsets_of(sizes)))
+                rare = as_binary(found.pop("rare").ravel(), 2 * n_rare)
+                yield from replies(requests, sizes, **found).append_column("rare", rare).to_batches()
 
 
 def _ask_tries(blocks: Blocks, model: TrigramModel) -> DataFrame:
     """The replies to every block's distinct trigrams. A trie that had many tokens to learn from answers in copies."""
-    shards, waves = model.shards, WAVES
+    shards, waves, n_common = model.shards, WAVES, len(model.lexicon.value[2])
     copies = F.ceil(F.col("tokens") * shards / (2 * model.n_tokens + 1)).alias("copies")
     busy = corpus.stored(model.tries.select("receiver", copies).where("copies > 1"))
     tries = model.tries.select(
         "receiver",
-        F.col("trie").alias("payload"),
+        "trie",
         F.explode(F.sequence(F.lit(0), F.greatest(copies - 1, F.lit(0)))).alias("copy"),
     )
 
     def requests(wave: int, block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-        trigrams = np.sort(_trigrams(rows))
-        trigrams = trigrams[run_starts(trigrams)]
+        trigrams = _trigrams(rows, n_common).distinct()[0]
         receivers, order = _by_shard(trigrams, shards)
         is_due = receivers % waves == wave
-        return parcels(block, receivers[is_due], payload=trigrams[order[is_due]])
+        return _addressed(block, receivers[is_due], trigrams.take(order[is_due]))
 
     def answered(wave: int) -> DataFrame:
-        asked = lookup(blocks.map(partial(requests, wave), parcel_schema("payload")), busy, "receiver")
+        asked = lookup(blocks.map(partial(requests, wave), parcel_schema("trigrams", "hashes")), busy, "receiver")
         asked = asked.withColumn("copy", F.pmod(F.xxhash64("sender"), F.coalesce("copies", F.lit(1)))).drop("copies")
         both = asked.unionByName(tries.where(F.col("receiver") % waves == wave), allowMissingColumns=True)
         ordered = both.repartition("receiver", "copy").sortWithinPartitions("receiver", "sender")
-        return corpus.stored(map_batches(ordered, _answers, parcel_schema(*FIGURES)), corpus.LARGE_ROWS)
+        return corpus.stored(map_batches(ordered, _answers, parcel_schema(*FIGURES, "rare")), corpus.LARGE_ROWS)
 
     return union_all(map(answered, range(waves)))
 
 
 def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    blocks, shards, knows_end = _encoded(docs, model.lexicon), model.shards, model.n_tokens > 0
+    blocks, shards, discount = _encoded(docs, model.lexicon), model.shards, model.discount
+    total = model.n_tokens + 0.5 * (model.n_distinct + 1)
     unigram_level = docs.sparkSession.sparkContext.broadcast(_unigram_level(model))
 
-    def score(block: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
-        probabilities, logs, weights = unigram_level.value
-        trigrams, own = np.unique(_trigrams(rows), return_inverse=True)
-        in_replies = np.empty(len(trigrams), np.int64)
-        in_replies[_by_shard(trigrams, shards)[1]] = np.arange(len(trigrams))
-        bigram, weight, trigram = (PROBABILITIES[received(mail, name, np.uint8)[in_replies][own]] for name in FIGURES)
-
-        tokens, sizes = rows["ids"].flatten().to_numpy(), rows["ids"].value_lengths().to_numpy().astype(np.int64)
-        before, alone, starts = np.roll(tokens, 1), probabilities[tokens], offsets_of(sizes)[:-1]
-        after_one = bigram + weights[before] * alone
+    def score(_: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
+        in_text = _trigrams(rows, len(unigram_level.value))
+        trigrams, order, firsts = in_text.distinct()
+        asked = _by_shard(trigrams, shards)[1]
+        in_replies, own = np.empty_like(asked), np.empty_like(order)
+        in_replies[asked] = np.arange(len(asked))
+        own[order] = np.repeat(in_replies, np.diff(firsts, append=len(order)))
+        bigram, weight, trigram = (PROBABILITIES[received(mail, name, np.uint8)[own]] for name in FIGURES)
+
+        # Every word starts a trigram, so the replies cover all rare words of the block.
+        level, first_words = np.pad(unigram_level.value, ((0, len(trigrams.rare)), (0, 0))), trigrams.ids[asked, 0]
+        level[first_words[first_words >= trigrams.n_common]] = received(mail, "rare").reshape(-1, 2)
+
+        (before, tokens, _), sizes = in_text.ids.T, rows["ids"].value_lengths().to_numpy().astype(np.int64)
+        counts, successors = level.take(tokens, axis=0).T
+        alone, starts = (counts + 0.5) / total, offsets_of(sizes)[:-1]
+        weights = np.where(counts > 0, discount * successors / np.maximum(counts, 1), 1)
+        after_one = bigram + np.roll(weights, 1) * alone
         after_two = np.where(before == _END, after_one, np.roll(trigram, 1) + np.roll(weight, 1) * after_one)
         # Rounding to codes can lift a near certainty above 1.
-        gains = np.log10(np.minimum(after_two, 1) / alone)
+        in_context = np.minimum(after_two, 1)
         return pa.table(
             {
-                "block": np.full(len(rows), block),
-                "row": np.arange(len(rows)),
                 "doc_id": rows["doc_id"],
                 "n_tokens": sizes,
-                "n_common": (sizes - rows["rare"].value_lengths().to_numpy()) * knows_end,
-                "common_score": np.add.reduceat(logs[tokens], starts),
-                "context_gain": np.add.reduceat(gains, starts),
+                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10(alone), starts),
+                "score": np.add.reduceat(np.log10(in_context), starts),
             }
         )
 
-    def rare_words(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-        owners = owners_of(rows["rare"].value_lengths().to_numpy())
-        return pa.record_batch({"block": np.full(len(owners), block), "row": owners, "word": rows["rare"].flatten()})
-
-    rare = corpus.stored(
-        lookup(blocks.map(rare_words, "block long, row long, word long"), model.words, "word", "inner")
-        .groupBy("block", "row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"))
-    )
-    schema = "block long, row long, doc_id long, n_tokens long, n_common long, common_score double, context_gain double"
-    return (
-        blocks.receive(_ask_tries(blocks, model), score, schema)
-        .join(rare, ["block", "row"], "left")
-        .fillna(0, ["n_rare", "rare_gain"])
-        .selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_common + n_rare AS n_known",
-            "common_score + rare_gain AS base_score",
-            "common_score + rare_gain + context_gain AS score",
-        )
-    )
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return blocks.receive(_ask_tries(blocks, model), score, schema)
 
 
 def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:

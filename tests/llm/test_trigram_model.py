@@ -92,7 +92,28 @@ def test_a_small_lexicon_and_a_pair_that_fills_a_third_of_the_text(table, docs,
     docs = [*docs, *(Doc(1000 + n, " ".join(f"of the w{n * step}" for step in range(200))) for n in range(70))]
     model = train_trigram_model(table(docs[10:]), lexicon_size=300)
     assert model.tries.where(f"tokens > {2 * model.n_tokens / model.shards}").count() > 0
-    assert_same_rows(score_documents(table(docs), model), plain_scores(docs[10:], docs, 300))
+    assert_same_rows(score_documents(table(docs), model), plain_scores(docs[10:], docs, 1 << 20))
+
+
+@pytest.mark.parametrize("lexicon_size", [0, 2, 1 << 20])
+def test_the_size_of_the_lexicon_changes_no_score(table, lexicon_size):
+    training = [Doc(1, "the red barn of the farm"), Doc(2, "the old mill of the town"), Doc(3, "of the red hen")]
+    docs = [*training, Doc(4, "the red mill of the town"), Doc(5, "the new barn of old")]
+    scores = score_documents(table(docs), train_trigram_model(table(training), lexicon_size=lexicon_size))
+    assert_same_rows(scores, plain_scores(training, docs, 1 << 20))
+
+
+def test_a_trie_tells_apart_more_words_than_there_are_short_ids():
+    rng, n_common = np.random.default_rng(1), trie.RARE
+    ids = n_common + rng.integers(-10, 30, (6000, 3), dtype=np.int32)
+    asked = trie.Trigrams(ids, n_common, np.sort(rng.integers(-(2**63), 2**63, 30)))
+    learnt, order, starts = asked.take(np.arange(3000)).distinct()
+    assert learnt.ids.tolist() == np.unique(ids[:3000], axis=0).tolist()
+    (packed, hashes), counts = learnt.packed(), np.diff(starts, append=len(order))
+    found = trie.Trie(trie.build(packed, counts, np.full(n_common, 3000), DISCOUNT, hashes)).look_up(*asked.packed())
+    seen, first_words = set(map(tuple, ids[:3000])), Counter(ids[:3000, 0])
+    assert (trie.PROBABILITIES[found["trigram"]] > 0).tolist() == [tuple(row) in seen for row in ids]
+    assert found["rare"][:, 0].tolist() == [first_words[word] for word in ids[:, 0] if word >= n_common]
 
 
 def test_context_helps_on_held_out_text(table):
