@@ -83,3 +83,16 @@ def test_accuracy_on_labels_that_were_mostly_not_learnt_from(spark, data_dir):
     verdicts = bag(judged.join(read_labels(spark, source), "doc_id"), "quality", "kept")
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]
+
+
+def test_bad_text_goes_from_a_small_corpus(spark, data_dir):
+    source = str(data_dir / "sf0.001")
+    judged = likelihood_ratio_quality(spark, source).where("NOT base_failed")
+    assert set(bag(judged.join(read_labels(spark, source), "doc_id"), "quality", "kept")) == {(1, True), (0, False)}
+
+
+@pytest.mark.parametrize("max_trusted", [3, 20])
+def test_good_text_stays_when_little_is_trusted(spark, sample, max_trusted):
+    judged = likelihood_ratio_quality(spark, sample, max_trusted=max_trusted).where("NOT base_failed")
+    verdicts = bag(judged.join(read_labels(spark, sample), "doc_id"), "quality", "kept")
+    assert verdicts[1, False] <= 0.05 * verdicts[1, True]
