@@ -10,19 +10,25 @@ from grainbook.plans.production.yearly import CROP_YEAR, crop_yields, main_crops
 from grainbook.sources.schemas import FARM_FIELDS, HARVESTS, MEMBER_ACCOUNTS
 from grainbook.sources.tables import Source, read_table, read_tables
 
+# A task of the roll-up holds up to four groups per harvest in memory, so it gets the fields of about this many.
+HARVESTS_PER_TASK = 200_000
+
 
 def production_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report production by year, state and crop (level 3), with subtotals (2 and 1) and a grand total (0).
 
     Fields and members are counted exactly on every level, by summing up to fields, then to members, then to the
     level's group. Each step counts the rows of the one before, so no group's distinct values are ever gathered.
+    The fields are dealt to tasks by the number of harvests: Spark would go by their bytes, before they are multiplied.
     """
     harvests, fields, members = read_tables(spark, source, HARVESTS, FARM_FIELDS, MEMBER_ACCOUNTS)
     owners = lookup(fields.select("field_id", "member_id"), members.select("member_id", "state"), "member_id", "inner")
     yields = crop_yields(
         harvests, "count(*) AS loads", "sum(moisture_content) AS moisture", "count(moisture_content) AS readings"
     )
-    on_every_level = yields.join(owners, "field_id").selectExpr("*", "explode(array(0, 1, 2, 3)) AS level")
+    tasks = max(harvests.count() // HARVESTS_PER_TASK + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    owned = yields.repartition(tasks, "field_id").join(owners, "field_id")
+    on_every_level = owned.selectExpr("*", "explode(array(0, 1, 2, 3)) AS level")
 
     group = ["level", "harvest_year", "state", "crop_type_id"]
     within_level = [f"if(level >= {depth}, {name}, NULL) AS {name}" for depth, name in enumerate(group)]

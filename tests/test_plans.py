@@ -10,13 +10,14 @@ from grainbook.plans.migration.catch_up import apply_harvest_changes
 from grainbook.plans.migration.screening import screen
 from grainbook.plans.migration.tables import migrate_harvests
 from grainbook.plans.prices.valuation import harvest_market_value
+from grainbook.plans.production import reports
 from grainbook.plans.production.productivity import field_productivity
-from grainbook.plans.production.reports import top_fields_by_crop
+from grainbook.plans.production.reports import production_rollup, top_fields_by_crop
 from grainbook.plans.rotation.advice import rotation_recommendation
 from grainbook.sources.schemas import CROP_TYPES, HARVESTS
 from grainbook.sources.store import Store
 from grainbook.sources.tables import read_tables
-from tests.support.compare import physical_plan
+from tests.support.compare import physical_plan, tuples
 
 
 def count(plan: str, operator: str) -> int:
@@ -53,6 +54,14 @@ def test_a_ranking_is_cut_off_before_its_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in physical_plan(top_fields_by_crop(spark, sample))
 
 
+def test_the_rollup_takes_more_tasks_for_more_harvests(spark, database, monkeypatch):
+    expected, (harvests,) = tuples(production_rollup(spark, database)), read_tables(spark, database, HARVESTS)
+    monkeypatch.setattr(reports, "HARVESTS_PER_TASK", harvests.count() // 10 + 1)
+    rollup = production_rollup(spark, database)
+    assert re.search(r"hashpartitioning\(field_id#\d+L, 10\), REPARTITION_BY_NUM", physical_plan(rollup))
+    assert tuples(rollup) == expected
+
+
 def test_each_image_and_boundary_is_decoded_once(spark, sample):
     assert physical_plan(audit_column_changes(spark, sample)).count("from_json(") == 2
     assert count(physical_plan(field_boundary_acreage(spark, sample)), "ArrowEvalPython") == 1
