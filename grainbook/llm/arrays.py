@@ -41,6 +41,15 @@ def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.arange(window - 1, window - 1 + len(best)) - from_the_right
 
 
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting the high bits with the positions below them is faster, and leaves little to do."""
+    bits = len(hashes).bit_length()
+    numbered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    numbered.sort()
+    order = (numbered & ((1 << bits) - 1)).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first, or differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -5,33 +5,47 @@ token's probability after a context is ``own + backoff * shorter``, where ``shor
 logarithm is thus log(shorter) + log(backoff) + log(1 + own / (backoff * shorter)). The second term belongs to the
 context and the third to the n-gram, and each is 0 if that was never seen. So the model comes down to one weight per
 n-gram, and a text's log probability to a join with these weights and a sum.
+
+There are more n-grams than words of training text, so they are counted and joined in parcels (see ``blocks``). The
+text is also smaller than their keys, so the model keeps each weight at one place where the text has its n-gram.
 """
 
-import math
+from collections.abc import Iterator
 from contextlib import ExitStack
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainbook.llm import corpus
-from grainbook.llm.arrays import mixed, offsets_of, owners_of, ranges
-from grainbook.llm.batches import Batches, chunks, map_batches, split_words
+from grainbook.llm.arrays import mixed, offsets_of, owners_of, ranges, run_starts, sort_order
+from grainbook.llm.batches import Batches, as_lists, chunks, hash_words, map_batches, split_words
+from grainbook.llm.blocks import Blocks, shard_count, shard_of
+from grainbook.llm.records import PARCEL, compressed, expanded, opened, to_senders, to_shards
 from grainbook.operators.frames import summarize, union_all
-from grainbook.sources.scratch import materialize
+from grainbook.sources.scratch import temporary_results
 
 # Weights are whole millionths of a log10, so their sums don't depend on the order of adding.
 WEIGHT_UNIT = 1e-6
 
-# The weights fall into at most this many slots by their key. Of each slot, the commonest n-gram and a 64-bit Bloom
-# filter of all are broadcast: 20 bytes. That keeps hot n-grams, and most unseen ones, out of the join.
+# The weights fall into at most this many slots by their key. Of each slot, the commonest n-gram that was seen twice is
+# broadcast: 12 bytes. That keeps hot n-grams out of the join.
 MAX_SLOTS = 1 << 21
 
+# The largest shuffles run in waves, and only one wave's files are on disk at a time. Each wave of the join reads all
+# texts again. There is one for this much text, up to a maximum; the results don't depend on their number.
+WAVE_BYTES = 16 << 20
+MAX_WAVES = 8
+
 # For counts of 1, 2 and more, where there is too little text to estimate the discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -44,127 +58,284 @@ _START, _END = (xxhash.xxh3_64_intdigest(name) for name in (b" start", b" end"))
 # An n-gram's key is the XOR of its words' hashes, each rotated by this many bits more than the word after it.
 _ROTATION = 7
 _MAX_ORDER = 64 // _ROTATION
-_EMPTY_KEY = 0
-_FILTER_SHIFTS = (40, 46, 52, 58)
-_CHUNK_BYTES = 1 << 20
-_TERM_COLUMNS = ("doc_id", "content", "gram", "known", "n_tokens", "n_looped", "family")
-_CONTEXT_SUMS = ("sum(count) AS total", "sum(discount) AS spare")
+
+# Passes over every byte or token take this much text at a time, so that their arrays stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
+
+# A shard gets the n-grams of this many bytes of text for each of its ``SHARD_KEYS``.
+_COUNTED_BYTES, _JOINED_BYTES = 5, 12
+
+# As a context, an n-gram has the ``total`` count of those that continue it, and their number by count: 1, 2 and more.
+# Of the blocks that have an n-gram, one ``owns`` it.
+_FIGURES = [("count", np.int64), ("total", np.int64), ("followers", np.int64, 3)]
+_KEY, _OWNS = ("key", np.uint64), ("owns", np.bool_)
+_WEIGHT = np.dtype([_KEY, ("weight", np.int32)])
+_OCCURRENCE = np.dtype([("row", np.int32), ("is_new_key", np.bool_)])
+_SUMS = ("known", "n_tokens", "n_looped", "family")
+_DOCUMENT = ", ".join(f"{name} long" for name in ("doc_id", "content", *_SUMS))
+
+# The sender of the model's weights, and of a block's note to itself.
+_NOBODY = -1
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` has a ``weight`` and a ``count`` per ``gram``; ``texts`` has the hashes of the training texts."""
+    """Every token has the ``token_weight``; ``texts`` has the hashes of the training texts.
+
+    A row of ``weights`` has some training ``texts``, the ``weights`` of the n-grams that it owns, and ``ranks``. These
+    hold, by length and place in the texts, 0 or else 1 + the bit length of the count of the n-gram that is owned there.
+    """
 
     order: int
     weights: DataFrame
     texts: DataFrame
+    token_weight: int
+    text_bytes: int
 
 
-def _padded(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts, each with ``order - 1`` starts before and one end behind, and the texts' sizes."""
-    words = split_words(texts)
-    sizes = words.counts + order
+class _Grams(NamedTuple):
+    """A block's distinct n-grams of one length: their sorted keys, a place where each ends, and which ends where."""
+
+    keys: np.ndarray
+    ends: np.ndarray
+    numbers: np.ndarray
+
+
+class _Level(NamedTuple):
+    """Of all n-grams of one length: their discounts, their number, and the sums of their counts and discounts."""
+
+    discounts: np.ndarray
+    size: int
+    total: int
+    spare: float
+
+
+class _Wave(NamedTuple):
+    """The part of the join that the shards from ``first`` to before ``stop`` do, of ``shards`` in all."""
+
+    first: int
+    stop: int
+    shards: int
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        low, high = (-(-(shard << 32) // self.shards) << 32 for shard in (self.first, self.stop))
+        return (keys >= low) & (keys <= high - 1)
+
+
+def _framed(hashes: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes = counts + order
     bounds, symbols = offsets_of(sizes), np.full(sizes.sum(), _START, np.uint64)
-    symbols[ranges(bounds[:-1] + order - 1, words.counts)] = words.hashes[words.sequence]
+    symbols[ranges(bounds[:-1] + order - 1, counts)] = hashes
     symbols[bounds[1:] - 1] = _END
     return symbols, sizes
 
 
-def _key(words: list[str]) -> Column:
-    """The key of the n-gram whose words these columns hold, last word first."""
-    turns = ((word, _ROTATION * place) for place, word in enumerate(words))
-    rotated = (F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits)) for word, bits in turns)
-    return reduce(lambda key, part: key.bitwiseXOR(part), rotated, F.lit(_EMPTY_KEY).cast("long"))
+def _padded(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts, each with ``order - 1`` starts before and one end behind, and the texts' sizes."""
+    parts = (hash_words(rows["text"]) for rows in chunks([pa.record_batch({"text": texts})], _CACHED_BYTES))
+    return _framed(*map(np.concatenate, zip(*parts)), order)
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    n1, n2, n3, n4 = counts.select(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).first()
-    if min(n1, n2, n3) > 0:
-        ratio = n1 / (n1 + 2 * n2)
-        estimates = [1 - 2 * ratio * n2 / n1, 2 - 3 * ratio * n3 / n2, 3 - 4 * ratio * n4 / n3]
-        if min(estimates) > 0:
-            return estimates
-    return list(FALLBACK_DISCOUNTS)
+def _keys(symbols: np.ndarray, places: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1: the key of the n-gram that ends at each symbol, and whether the model uses it."""
+    keys = symbols
+    for back in range(order):
+        if back:
+            keys = symbols ^ np.roll(keys << _ROTATION | keys >> (64 - _ROTATION), 1)
+        # The n-grams that end at the last start are the contexts of the first token.
+        yield keys, places >= max(order - 2, back)
 
 
-def _interpolated(grams: DataFrame) -> DataFrame:
-    return materialize(
-        grams.selectExpr(
-            "gram",
-            "count",
-            "(count - discount + spare * shorter) / total AS probability",
-            "log10(1 + (count - discount) / (spare * shorter)) AS weight",
-        )
-    )
+def _grams(texts: pa.Array, order: int, shortest: int = 1) -> Iterator[_Grams]:
+    symbols, sizes = _padded(texts, order)
+    for keys, is_used in islice(_keys(symbols, ranges(0, sizes), order), shortest - 1, None):
+        ends = np.flatnonzero(is_used)[sort_order(keys[is_used])]
+        is_first, numbers = run_starts(keys[ends]), np.full(len(keys), -1, np.int32)
+        numbers[ends] = np.cumsum(is_first) - 1
+        ends = ends[is_first]
+        yield _Grams(keys[ends], ends, numbers)
+
+
+def _waves(text_bytes: int) -> int:
+    return min(text_bytes // WAVE_BYTES + 1, MAX_WAVES)
 
 
-def _weights(texts: DataFrame, order: int) -> DataFrame:
-    words = [f"word{back}" for back in range(order)]
+def _figures(first: tuple, is_context: bool) -> np.dtype:
+    return np.dtype([first, *(_FIGURES if is_context else _FIGURES[:1])])
 
-    def windows(batches: Batches) -> Batches:
-        for rows in chunks(batches):
-            symbols, sizes = _padded(rows["text"], order)
-            tokens = np.flatnonzero(ranges(0, sizes) >= order - 1)
-            yield pa.record_batch([symbols[tokens - back].view(np.int64) for back in range(order)], words)
 
+def _tally(
+    order: int, length: int, shards: int, block: int, rows: pa.RecordBatch, mail: pa.Table | None = None
+) -> pa.RecordBatch:
+    """A block's part of the figures of one length. ``mail`` has the sums for one word more."""
+    levels = _grams(rows["text"], order, length)
+    grams = next(levels)
+    tally = np.zeros(len(grams.keys), _figures(_KEY, length < order))
+    tally["key"] = grams.keys
     # The longest n-grams count their occurrences, and the others the different words that come before them.
-    counts = {order + 1: map_batches(texts, windows, ", ".join(f"{word} long" for word in words))}
-    for length in range(order, 0, -1):
-        counts[length] = materialize(counts[length + 1].groupBy(words[:length]).count())
-
-    def discounted(length: int) -> DataFrame:
-        return counts[length].select(
-            _key(words[:length]).alias("gram"),
-            _key(words[1:length]).alias("context"),
-            _key(words[: length - 1]).alias("suffix"),
-            "count",
-            F.lit(_discounts(counts[length]))[F.least("count", F.lit(3)).cast("int") - 1].alias("discount"),
-        )
+    if length == order:
+        tally["count"] = np.bincount(grams.numbers + 1, minlength=len(tally) + 1)[1:]
+    else:
+        longer = opened(mail, _figures(_OWNS, length + 1 < order))
+        is_own = longer["owns"] & (longer["count"] > 0)
+        ends, counts = next(levels).ends[is_own], longer["count"][is_own]
+        contexts = grams.numbers[ends - 1]
+        tally["count"] = np.bincount(grams.numbers[ends], minlength=len(tally))
+        tally["total"] = np.bincount(contexts, counts, len(tally))
+        classes = 3 * contexts + np.minimum(counts, 3) - 1
+        tally["followers"] = np.bincount(classes, minlength=3 * len(tally)).reshape(-1, 3)
+    return to_shards(block, tally, shards)
+
+
+def _summed(is_context: bool, requests: pa.Table) -> pa.Table:
+    """Tell each block the sums of its n-grams' figures, and which of them it owns.
+
+    One reply has a ``census`` of the shard: the sum of its counts, and how many are 1, 2, 3, 4 and more.
+    """
+    requests, dtype = requests.sort_by("sender"), _figures(_KEY, is_context)
+    keys = [tally["key"].copy() for tally in expanded(requests["records"], dtype)]
+    bounds, keys = offsets_of(list(map(len, keys)))[1:-1], np.concatenate(keys)
+    by_key = sort_order(keys)
+    is_first, numbers, owns = run_starts(keys[by_key]), np.empty(len(keys), np.int32), np.zeros(len(keys), bool)
+    numbers[by_key] = np.cumsum(is_first) - 1
+    owns[by_key[is_first]] = True
+    sums = {name: np.zeros(is_first.sum(), dtype[name]) for name in dtype.names[1:]}
+    for tally, own_numbers in zip(expanded(requests["records"], dtype), np.split(numbers, bounds)):
+        for name, values in sums.items():
+            values[own_numbers] += tally[name]
+
+    def answer(own_numbers: np.ndarray, is_own: np.ndarray) -> np.ndarray:
+        figures = np.empty(len(is_own), _figures(_OWNS, is_context))
+        figures["owns"] = is_own
+        for name, values in sums.items():
+            figures[name] = values[own_numbers]
+        return figures
+
+    census = [sums["count"].sum(), *np.bincount(np.minimum(sums["count"], 5), minlength=6)[1:]]
+    replies = to_senders(requests, map(answer, np.split(numbers, bounds), np.split(owns, bounds)))
+    return replies.append_column("census", pa.array([census] + [None] * (len(replies) - 1), pa.list_(pa.int64())))
+
+
+def _level(replies: DataFrame) -> _Level:
+    total, n1, n2, n3, n4, more = replies.select(*(F.sum(F.col("census")[at]) for at in range(6))).first()
+    if not total:
+        return _Level(np.array(FALLBACK_DISCOUNTS), 0, 1, 1.0)
+    discounts = np.array(FALLBACK_DISCOUNTS)
+    if min(n1, n2, n3) > 0:
+        ratio = n1 / (n1 + 2 * n2)
+        estimates = [1 - 2 * ratio * n2 / n1, 2 - 3 * ratio * n3 / n2, 3 - 4 * ratio * n4 / n3]
+        if min(estimates) > 0:
+            discounts = np.array(estimates)
+    classes = [n1, n2, n3 + n4 + more]
+    return _Level(discounts, sum(classes), total, discounts @ classes)
 
+
+def _weighed(levels: list[_Level], block: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
+    """The model's row for a block, from the sums for all lengths."""
     # Single words have one context. Below them, all words and the unknown one are equally likely.
-    grams = discounted(1)
-    total, spare, vocabulary = grams.selectExpr(*_CONTEXT_SUMS, "count(*)").fillna(1).first()
-    uniform = 1 / (vocabulary + 1)
-    level = _interpolated(grams.withColumns({"total": F.lit(total), "spare": F.lit(spare), "shorter": F.lit(uniform)}))
-    every_token = {"gram": _key([]), "count": F.lit(total), "weight": F.lit(math.log10(uniform * spare / total))}
-    terms = [texts.sparkSession.range(1).withColumns(every_token).drop("id"), level.drop("probability")]
-    for grams in map(discounted, range(2, order + 1)):
-        contexts = materialize(summarize(grams, ["context"], *_CONTEXT_SUMS))
-        shorter = level.selectExpr("gram AS suffix", "probability AS shorter")
-        level = _interpolated(grams.join(contexts, "context").join(shorter, "suffix"))
-        terms.append(level.drop("probability"))
-        terms.append(contexts.selectExpr("context AS gram", "total AS count", "log10(spare / total) AS weight"))
-    weight = f"CAST(round(sum(weight) / {WEIGHT_UNIT}) AS int) AS weight"
-    return summarize(union_all(terms), ["gram"], weight, "max(count) AS count")
+    probability, totals, spares = np.array([[1 / (levels[0].size + 1)], [levels[0].total], [levels[0].spare]])
+    shorter, all_ranks, all_weights = None, [], []
+    for length, (level, grams) in enumerate(zip(levels, _grams(rows["text"], len(levels))), 1):
+        sums = opened(mail.filter(pc.equal(mail["length"], length)), _figures(_OWNS, length < len(levels)))
+        seen = np.flatnonzero(sums["count"])
+        counts, ends = sums["count"][seen], grams.ends[seen]
+        suffixes, contexts = (0, 0) if shorter is None else (shorter[ends], shorter[ends - 1])
+        own, lent = counts - level.discounts[np.minimum(counts, 3) - 1], spares[contexts] * probability[suffixes]
+        probability, weights = np.zeros((2, len(sums)))
+        probability[seen], weights[seen] = (own + lent) / totals[contexts], np.log10(1 + own / lent)
+        if length < len(levels):
+            shorter, totals = grams.numbers, sums["total"].copy()
+            spares = (sums["followers"] * levels[length].discounts).sum(axis=1)
+            followed = np.flatnonzero(totals)
+            weights[followed] += np.log10(spares[followed] / totals[followed])
+        ranks, by_place = np.zeros(len(grams.numbers), np.uint8), np.zeros(len(grams.numbers), np.int32)
+        ranks[grams.ends] = sums["owns"] * (1 + np.frexp(sums["count"])[1])
+        by_place[grams.ends] = np.rint(weights / WEIGHT_UNIT)
+        all_ranks.append(ranks)
+        all_weights.append(by_place[ranks > 0])
+    arrays = (compressed([np.concatenate(parts)]) for parts in (all_ranks, all_weights))
+    return pa.table([as_lists(rows["text"], [len(rows)]), *arrays], ["texts", "ranks", "weights"])
+
+
+def _counted(blocks: Blocks, order: int, length: int, shards: int, longer: DataFrame | None) -> DataFrame:
+    """The replies that tell each block the figures of its n-grams of one length in all the training text."""
+    tally = partial(_tally, order, length, shards)
+    if longer is None:
+        asked = blocks.map(tally, PARCEL)
+    else:
+        asked = blocks.receive(longer, lambda *block: pa.Table.from_batches([tally(*block)]), PARCEL)
+    by_shard = asked.groupBy("receiver")
+    replies = by_shard.applyInArrow(lambda mail: _summed(length < order, mail), f"{PARCEL}, census array<long>")
+    return corpus.stored(replies, corpus.LARGE_ROWS).withColumn("length", F.lit(length))
 
 
 def train_kneser_ney(docs: DataFrame, *, order: int = 3) -> KneserNey:
     """Learn from the words of every row, with A to Z in lower case, and from one end per row."""
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 1 and {_MAX_ORDER}")
-    texts = corpus.stored(docs.select(corpus.text()))
-    weights = corpus.stored_outcome(docs.sparkSession, lambda: _weights(corpus.spread(texts), order))
-    return KneserNey(order, weights, texts.select(corpus.content()))
-
+    # The blocks and their figures are removed at the end, but the model is written outside of their scope.
+    lasting = copy_context()
+    with temporary_results(docs.sparkSession):
+        blocks, counted = Blocks.of(docs.select(corpus.text())), {}
+        text_bytes = blocks.text_bytes()
+        shards, waves = shard_count(docs.sparkSession, text_bytes // _COUNTED_BYTES), _waves(text_bytes)
+        for length in range(order, 0, -1):
+            counted[length] = _counted(blocks, order, length, shards, counted.get(length + 1))
+        levels = [_level(replies) for replies in reversed(counted.values())]
+
+        def weighed(wave: int) -> DataFrame:
+            some = Blocks(blocks.table.where(F.pmod(F.xxhash64("block"), waves) == wave))
+            mail = union_all(counted.values()).where(F.pmod(F.xxhash64("receiver"), waves) == wave)
+            rows = some.receive(mail, partial(_weighed, levels), "texts array<string>, ranks binary, weights binary")
+            return lasting.run(corpus.stored, rows, corpus.LARGE_ROWS)
+
+        weights = union_all(map(weighed, range(waves)))
+    texts = corpus.stored(weights.select(F.explode("texts").alias("text")).select(corpus.content()))
+    token_weight = np.log10(levels[0].spare / levels[0].total / (levels[0].size + 1))
+    return KneserNey(order, weights, texts, round(token_weight / WEIGHT_UNIT), text_bytes)
+
+
+def _entries(order: int, wave: _Wave, batches: Batches) -> Iterator[Iterator[np.ndarray]]:
+    """For each row of a model: the keys, weights and ranks of the wave's n-grams."""
+
+    def parts(texts: pa.Array, weights: np.ndarray, all_ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        place, done = 0, offsets_of(list(map(np.count_nonzero, all_ranks)))
+        for rows in chunks([pa.record_batch({"text": texts})], _CACHED_BYTES):
+            symbols, sizes = _framed(*hash_words(rows["text"]), order)
+            for back, (keys, _) in enumerate(_keys(symbols, ranges(0, sizes), order)):
+                ranks = all_ranks[back, place : place + len(symbols)]
+                owned = np.flatnonzero(ranks > 0)
+                chosen = np.flatnonzero(wave.has(keys[owned]))
+                yield keys[owned[chosen]], weights[done[back] + chosen], ranks[owned[chosen]]
+                done[back] += len(owned)
+            place += len(symbols)
+
+    for batch in batches:
+        arrays = expanded(batch["weights"], np.int32), expanded(batch["ranks"], np.uint8)
+        for texts, weights, ranks in zip(batch["texts"], *arrays):
+            yield map(np.concatenate, zip(*parts(texts.values, weights, ranks.reshape(order, -1))))
+
+
+def _slots(model: KneserNey) -> tuple[np.ndarray, np.ndarray]:
+    """By slot: the key and the weight of its commonest n-gram, or zeros if none of them was counted twice."""
+    order, size = model.order, min(1 << model.text_bytes.bit_length(), MAX_SLOTS)
+
+    def repeated(batches: Batches) -> Batches:
+        for keys, weights, ranks in _entries(order, _Wave(0, 1, 1), batches):
+            columns = {"gram": keys.view(np.int64), "weight": weights, "rank": ranks.view(np.int8)}
+            yield pa.record_batch(columns).filter(ranks > 2)
 
-def _slots(weights: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By slot: the key and the weight of its commonest n-gram, and the filter of all its keys."""
-    size = min(1 << weights.count().bit_length(), MAX_SLOTS)
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(gram, {shift}) & 63 AS int))" for shift in _FILTER_SHIFTS)
     # The key's own bits break ties, so that key and weight are taken from the same row.
-    rank = f"shiftleft(least(count, {(1 << 20) - 1}), 43) | shiftrightunsigned(gram, 21)"
-    filled = summarize(
-        weights, [f"gram & {size - 1}"], f"max_by(gram, {rank})", f"max_by(weight, {rank})", f"bit_or({bits})"
-    )
-    keys, slot_weights, filters = (np.zeros(size, dtype) for dtype in (np.int64, np.int32, np.int64))
-    for batch in filled.toArrow().to_batches():
-        slots, *columns = (column.to_numpy() for column in batch.columns)
-        keys[slots], slot_weights[slots], filters[slots] = columns
-    return keys.view(np.uint64), slot_weights, filters.view(np.uint64)
-
-
-def _term_rows(documents: pa.RecordBatch, *figures: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([*documents.columns, *figures], _TERM_COLUMNS)
+    rank = "shiftleft(CAST(rank AS long), 56) | shiftrightunsigned(gram, 8)"
+    grams = map_batches(model.weights, repeated, "gram long, weight int, rank byte")
+    commonest = (f"max_by({name}, {rank}) AS {name}" for name in ("gram", "weight"))
+    filled = summarize(grams, [f"gram & {size - 1} AS slot"], *commonest)
+    keys, weights = np.zeros(size, np.int64), np.zeros(size, np.int32)
+    with temporary_results(grams.sparkSession):
+        for batch in corpus.stored(filled).toArrow().to_batches():
+            slots, *columns = (column.to_numpy() for column in batch.columns)
+            keys[slots], weights[slots] = columns
+    return keys.view(np.uint64), weights
 
 
 def _in_loop(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -175,31 +346,95 @@ def _in_loop(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     return found
 
 
-def _terms(order: int, token_weight: int, slots: Broadcast, batches: Batches) -> Batches:
-    """A row per document with the sum that the slots gave, and a row per n-gram that they can't answer for."""
-    slot_keys, slot_weights, filters = slots.value
-    for rows in chunks(batches, _CHUNK_BYTES):
-        symbols, sizes = _padded(rows["text"], order)
-        places, all_owners, all_keys = ranges(0, sizes), owners_of(sizes), np.zeros_like(symbols)
-        n_tokens, documents = sizes - order + 1, rows.select(["doc_id", "content"])
-        sums = n_tokens * token_weight
-        for back in range(order):
-            all_keys ^= symbols
-            symbols = np.roll(symbols << _ROTATION | symbols >> (64 - _ROTATION), 1)
-            # The n-grams that end at the last start are the contexts of the first token.
-            counted = places >= max(order - 2, back)
-            keys, owners = all_keys[counted], all_owners[counted]
-            slot = (keys & (len(slot_keys) - 1)).view(np.int64)
-            is_commonest = slot_keys[slot] == keys
-            sums += np.bincount(owners, slot_weights[slot] * is_commonest, len(rows)).astype(np.int64)
-            bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
-            asked = np.flatnonzero((filters[slot] & bits == bits) & ~is_commonest)
-            nothing = np.zeros(len(asked), np.int64)
-            yield _term_rows(documents.take(owners[asked]), keys[asked].view(np.int64), *[nothing] * 4)
-        stretches = (all_keys ^ mixed(np.roll(all_keys, order))) * (places >= 2 * order - 1)
-        families = np.maximum.reduceat(stretches >> 1, offsets_of(sizes)[:-1]).view(np.int64)
-        n_looped = np.bincount(all_owners[_in_loop(all_keys, places - order + 1)], minlength=len(rows))
-        yield _term_rows(documents, rows["unused_key"], sums, n_tokens, n_looped, families)
+def _offers(order: int, wave: _Wave, batches: Batches) -> Batches:
+    for keys, weights, _ in _entries(order, wave, batches):
+        by_key, offered = sort_order(keys), np.empty(len(keys), _WEIGHT)
+        offered["key"], offered["weight"] = keys[by_key], weights[by_key]
+        yield to_shards(_NOBODY, offered, wave.shards)
+
+
+def _families(texts: pa.Array, order: int) -> np.ndarray:
+    """Each text's highest hash of two adjoining n-grams. It doesn't depend on how the model keys them."""
+    words = split_words(texts)
+    symbols, sizes = _framed(words.hashes[words.sequence], words.counts, order)
+    places = ranges(0, sizes)
+    *_, (keys, _) = _keys(symbols, places, order)
+    stretches = (keys ^ mixed(np.roll(keys, order))) * (places >= 2 * order - 1)
+    return np.maximum.reduceat(stretches >> 1, offsets_of(sizes)[:-1]).view(np.int64)
+
+
+def _scanned(block: pa.RecordBatch, order: int, wave: _Wave) -> Iterator[tuple[np.ndarray, ...]]:
+    """Part by part: the keys of the wave's n-grams and their rows, then each row's tokens, looped ones and family.
+
+    Only the first wave looks for loops and families.
+    """
+    first_row = 0
+    for rows in chunks([block], _CACHED_BYTES):
+        symbols, sizes = _framed(*hash_words(rows["text"]), order)
+        places, owners, found = ranges(0, sizes), owners_of(sizes), []
+        for keys, is_used in _keys(symbols, places, order):
+            ends = np.flatnonzero(is_used & wave.has(keys))
+            found.append((keys[ends], first_row + owners[ends]))
+        n_looped = families = np.zeros(len(rows), np.int64)
+        if wave.first == 0:
+            families = _families(rows["text"], order)
+            n_looped = np.bincount(owners[_in_loop(keys, places - order + 1)], minlength=len(rows))
+        yield *map(np.concatenate, zip(*found)), sizes - order + 1, n_looped, families
+        first_row += len(rows)
+
+
+def _requests(order: int, wave: _Wave, slots: Broadcast, batches: Batches) -> Batches:
+    """Each block asks once for every n-gram of the wave that the slots can't answer for.
+
+    It also sends itself a note, by way of some shard: its ``documents`` with their sums so far, and where those n-grams
+    occur.
+    """
+    slot_keys, slot_weights = slots.value
+    for block, rows in enumerate(chunks(batches), TaskContext.get().partitionId() << 20):
+        keys, owners, *others = map(np.concatenate, zip(*_scanned(rows, order, wave)))
+        slot = (keys & (len(slot_keys) - 1)).view(np.int64)
+        is_commonest = slot_keys[slot] == keys
+        known = np.bincount(owners, slot_weights[slot] * is_commonest, len(rows)).astype(np.int64)
+        asked = np.flatnonzero(~is_commonest)
+        asked = asked[sort_order(keys[asked])]
+        occurrences = np.empty(len(asked), _OCCURRENCE)
+        occurrences["row"], occurrences["is_new_key"] = owners[asked], run_starts(keys[asked])
+        sums = map(pa.array, (known, *others))
+        figures = pa.StructArray.from_arrays([rows["doc_id"], rows["content"], *sums], ["doc_id", "content", *_SUMS])
+        documents = as_lists(figures, [len(rows)])
+        mail = to_shards(block, keys[asked[occurrences["is_new_key"]]].view([_KEY]), wave.shards)
+        mail = mail.append_column("documents", pa.nulls(len(mail), documents.type))
+        yield mail
+        by_way_of = wave.first + shard_of(mixed(np.uint64([block])), wave.stop - wave.first)
+        yield pa.record_batch([[block], by_way_of, compressed([occurrences]), documents], mail.schema)
+
+
+def _looked_up(mail: pa.Table) -> pa.Table:
+    """Answer a shard's requests with the weights, 0 for unseen n-grams, and pass on the notes."""
+    is_offer, is_note = pc.equal(mail["sender"], _NOBODY), pc.is_valid(mail["documents"])
+    offered = opened(mail.filter(is_offer), _WEIGHT)
+    by_key = sort_order(offered["key"])
+    # A last entry without weight ends every search.
+    keys, weights = np.append(offered["key"][by_key], ~np.uint64(0)), np.append(offered["weight"][by_key], np.int32(0))
+
+    def answer(asked: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(keys, asked)
+        return weights[places] * (keys[places] == asked)
+
+    requests, notes = mail.filter(pc.invert(pc.or_(is_offer, is_note))), mail.filter(is_note)
+    replies = to_senders(requests, map(answer, expanded(requests["records"], np.uint64)))
+    passed_on = [np.full(len(notes), _NOBODY), notes["sender"], notes["records"], notes["documents"]]
+    return pa.concat_tables([pa.table(passed_on, mail.column_names), replies], promote_options="default")
+
+
+def _added_up(mail: pa.Table) -> pa.Table:
+    """A block's documents, with the weights that it asked for added to what was ``known``."""
+    is_note = pc.is_valid(mail["documents"])
+    note, weights = mail.filter(is_note), opened(mail.filter(pc.invert(is_note)), np.int32)
+    documents, occurrences = pa.Table.from_struct_array(note["documents"][0].values), opened(note, _OCCURRENCE)
+    added = np.bincount(occurrences["row"], weights[np.cumsum(occurrences["is_new_key"]) - 1], len(documents))
+    known = pc.add(documents["known"], added.astype(np.int64))
+    return documents.set_column(documents.column_names.index("known"), "known", known)
 
 
 def log_perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
@@ -208,23 +443,34 @@ def log_perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     ``n_looped`` of the tokens say again what was just said. ``family`` is the highest hash of any two adjoining
     n-grams, which near copies of a text mostly share.
     """
+    spark, texts = docs.sparkSession, corpus.spread(docs).select(corpus.doc_id(), corpus.content(), corpus.text())
+    text_bytes = model.text_bytes + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    waves = _waves(text_bytes)
+    width = -(-shard_count(spark, text_bytes // _JOINED_BYTES) // waves)
+
+    def joined(number: int, slots: Broadcast) -> DataFrame:
+        wave = _Wave(number * width, (number + 1) * width, waves * width)
+        schema = f"{PARCEL}, documents array<struct<{_DOCUMENT}>>"
+        # Sorted, so that a task that is run again cuts the same blocks.
+        in_order = texts.sortWithinPartitions("doc_id", "content")
+        asked = map_batches(in_order, partial(_requests, model.order, wave, slots), schema)
+        offered = map_batches(model.weights, partial(_offers, model.order, wave), PARCEL)
+        mail = asked.unionByName(offered, allowMissingColumns=True)
+        replies = mail.groupBy("receiver").applyInArrow(_looked_up, schema)
+        return corpus.stored(replies.groupBy("receiver").applyInArrow(_added_up, _DOCUMENT))
 
     def steps() -> DataFrame:
-        slots = docs.sparkSession.sparkContext.broadcast(_slots(model.weights))
+        slots = spark.sparkContext.broadcast(_slots(model))
         afterwards.callback(slots.destroy)
-        terms = partial(_terms, model.order, model.weights.where(F.col("gram") == _EMPTY_KEY).first()["weight"], slots)
-        # The rows with sums pass through the join under keys of their own, which spreads them evenly.
-        unused_key = F.xxhash64("doc_id", "content").alias("unused_key")
-        texts = corpus.spread(docs).select(corpus.doc_id(), corpus.content(), corpus.text()).select("*", unused_key)
-        asked = map_batches(texts, terms, ", ".join(f"{name} long" for name in _TERM_COLUMNS))
+        all_tokens = f"(sum(n_tokens) DIV {waves})"
         return summarize(
-            asked.join(model.weights.drop("count"), "gram", "left"),
+            union_all(joined(number, slots) for number in range(waves)),
             ["doc_id", "content"],
             "max(n_tokens) AS n_tokens",
             "max(n_looped) AS n_looped",
             "max(family) AS family",
-            f"-sum(if(n_tokens > 0, known, coalesce(weight, 0))) / sum(n_tokens) * {WEIGHT_UNIT} AS log_perplexity",
+            f"-(sum(known) + {all_tokens} * {model.token_weight}) / {all_tokens} * {WEIGHT_UNIT} AS log_perplexity",
         )
 
     with ExitStack() as afterwards:
-        return corpus.stored_outcome(docs.sparkSession, steps)
+        return corpus.stored_outcome(spark, steps)

@@ -19,9 +19,12 @@ BINS_PER_DECADE = 1000
 BENEFIT_OF_THE_DOUBT = 10
 
 
-def train_on_trusted(docs: DataFrame, labels: DataFrame, *, max_documents: int = 3000, order: int = 3) -> KneserNey:
-    """A model of a sample of at most ``max_documents`` ids that are labelled as good."""
-    return train_kneser_ney(corpus.trusted_sample(docs, labels, max_documents), order=order)
+def train_on_trusted(
+    docs: DataFrame, labels: DataFrame, *, max_documents: int | None = None, order: int = 3
+) -> KneserNey:
+    """A model of all documents that are labelled as good. To hold some out for a trial, give ``max_documents`` ids."""
+    good = corpus.trusted(docs, labels) if max_documents is None else corpus.trusted_sample(docs, labels, max_documents)
+    return train_kneser_ney(good, order=order)
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:

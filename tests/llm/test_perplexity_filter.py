@@ -2,8 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
+from grainbook.llm import kneser_ney
+from grainbook.llm.batches import hash_words
 from grainbook.llm.corpus import content, read_documents, read_labels
 from grainbook.llm.kneser_ney import FALLBACK_DISCOUNTS, LONGEST_LOOP, train_kneser_ney
 from grainbook.llm.perplexity_filter import drop_by_perplexity, judge_by_perplexity, train_on_trusted
@@ -72,6 +75,32 @@ def test_other_orders_and_too_little_text_for_discounts(table, order):
     assert_plain_perplexities(table, docs[:2], docs, order)
 
 
+def test_only_equal_words_have_equal_hashes(docs):
+    # Made-up words that differ only in their length, in one byte, or in the order of their pieces.
+    similar = [" ".join("a" * n + end for n in range(26) for end in ("", "\0", "Z", "z", "[", "{", "@", "`"))]
+    texts = [doc.text or "" for doc in docs] + similar + ["aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa", ""]
+    hashes, counts = hash_words(pa.array(texts))
+    spellings = [word for text in texts for word in words(text, lower=True)]
+    assert list(counts) == [len(words(text)) for text in texts]
+    assert len(set(zip(spellings, hashes, strict=True))) == len(set(spellings)) == len(set(hashes))
+
+
+def test_the_number_of_waves_changes_nothing(table, docs, in_small_parts, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "WAVE_BYTES", 1000)
+    monkeypatch.setattr(kneser_ney, "MAX_WAVES", 3)
+    assert_plain_perplexities(table, docs[::2], docs, 3)
+
+
+def test_every_trusted_document_is_learnt_from(spark, table):
+    rng = random.Random(2)
+    docs = [Doc(number, f"own{number} {prose(rng, 5)}") for number in range(3600)]
+    labels = spark.range(3550).selectExpr("id AS doc_id", "CAST(id < 3500 AS int) AS quality")
+    model, plain = train_on_trusted(table(docs), labels), PlainKneserNey(docs[:3500], 3)
+    assert model.texts.count() == 3500
+    found = dict(list(bag(judge_by_perplexity(table(docs), model), "doc_id", "perplexity")))
+    assert found == pytest.approx({doc.doc_id: plain.perplexity(doc) for doc in docs}, rel=1e-5)
+
+
 def test_each_language_is_held_to_its_own_quantile(table):
     rng = random.Random(4)
     known = [Doc(number, prose(rng, 200)) for number in range(400)]
