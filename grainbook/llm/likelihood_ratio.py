@@ -2,7 +2,7 @@
 
 After Xie et al., "Data Selection for Language Models via Importance Resampling" (NeurIPS 2023). Words and word pairs
 are hashed into a fixed number of buckets, and each corpus is a multinomial over the buckets. Everything runs in the
-JVM: fitting shuffles one count per bucket and task, and scoring shuffles nothing.
+JVM: fitting shuffles the trusted texts and one count per bucket and task, and scoring shuffles nothing.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,6 @@ _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 5
 _MIN_WORDS = 10
 _MIN_LOG_RATIO = -0.3
-# A limit that is fitted to fewer trusted texts may be expected to reject more than one good text in twenty.
-_MIN_TEXTS_TO_FIT = 19
 _FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -35,29 +33,37 @@ def _with_grams(docs: DataFrame, *carried: Column) -> DataFrame:
 
 
 def _fitted_limit(trusted: DataFrame, shares: DataFrame, buckets: int) -> DataFrame:
-    """One value: a log ratio just below the lowest that a trusted text gets if it and its copies are not learnt from.
+    """One value: -0.3, raised towards the lowest ratio that a trusted text gets if it and its copies aren't learnt.
 
-    A new text of the same kind as n trusted ones has at most about one chance in n + 1 to fall below it. The fewer they
-    are, the nearer it lies to the floor, the ratio of a gram that none of them has. It is null if it is that floor, or
-    if they are too few to tell.
+    A new text of the same kind as n trusted ones has at most about one chance in n + 1 to fall below that lowest. So
+    the limit goes (n - 1) / (n + 1) of the way: not at all for one text or none. It also leaves a margin: a part of
+    the lowest text's gain over the floor, the ratio of a gram that no trusted text has. That part is the square of the
+    trusted counts' share in the model, since good and bad texts lie the further apart the more those counts weigh.
     """
-    texts = _with_grams(trusted, corpus.content()).where(F.size("words") >= _MIN_WORDS)
-    grams = texts.select("content", F.explode(F.concat("unigrams", "bigrams")).alias("gram"))
-    own = grams.groupBy("content", F.pmod("gram", buckets).alias("bucket")).agg(F.count("*").alias("own"))
+    # Copies meet in one task, so the grams need no shuffle.
+    texts = trusted.select(corpus.content(), corpus.text()).groupBy("content", "text").agg(F.count("*").alias("copies"))
+    texts = texts.repartition(corpus.shuffle_partitions(trusted.sparkSession), "content")
+    grams = _with_grams(texts, F.col("content"), F.col("copies")).select(
+        "content", "copies", F.explode(F.concat("unigrams", "bigrams")).alias("gram")
+    )
+    own = grams.groupBy("content", F.pmod("gram", buckets).alias("bucket")).agg(
+        F.sum("copies").alias("own"), F.count("*").alias("grams")
+    )
     above_floor = F.log1p((F.col("trusted") - F.col("own")) / (buckets * F.col("raw_share")))
     mean_gain = F.sum(F.col("own") * above_floor) / F.sum("own")
-    gains = own.join(shares, "bucket").groupBy("content", "n_trusted").agg(mean_gain.alias("gain"))
-    gain = F.min("gain") * (F.count("*") - 1) / (F.count("*") + 1)
-    is_sound = (F.count("*") >= _MIN_TEXTS_TO_FIT) & (gain > 0)
-    return gains.agg(F.when(is_sound, gain - F.log1p(F.max("n_trusted") / buckets)))
+    by_text = own.join(F.broadcast(shares), "bucket").groupBy("content", "n_trusted")
+    gains = by_text.agg(F.when(F.sum("grams") >= 2 * _MIN_WORDS - 1, mean_gain).alias("gain"))
+    n_texts, n_grams = F.count("gain"), F.max("n_trusted")
+    lowest = F.min("gain") * (1 - F.pow(n_grams / (n_grams + buckets), 2)) - F.log1p(n_grams / buckets)
+    return gains.agg(_MIN_LOG_RATIO + F.greatest(lowest - _MIN_LOG_RATIO, F.lit(0.0)) * (n_texts - 1) / (n_texts + 1))
 
 
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 18) -> DataFrame:
     """One row: ``log_ratios``, with ln(trusted probability / raw probability) for each bucket, and ``min_log_ratio``.
 
     The raw counts get one more per bucket. The trusted counts get as many more in all, shared out like the raw ones,
-    so little trusted text gives weak ratios, and none gives zeros. The limit ``min_log_ratio`` is -0.3. While the added
-    counts outweigh the trusted ones, hardly a text can be that low, so it rises as far as the trusted texts allow.
+    so little trusted text gives weak ratios, and none gives zeros. Weak ratios hardly reach -0.3, so the limit
+    ``min_log_ratio`` rises from there as far as the trusted texts allow, by one formula for any amount of them.
     """
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
@@ -73,10 +79,8 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 18
     trusted_share = (F.col("trusted") + buckets * F.col("raw_share")) / (F.col("n_trusted") + buckets)
     entry = F.struct("bucket", F.ln(trusted_share / F.col("raw_share")).alias("ratio"))
     ratios = shares.agg(F.sort_array(F.collect_list(entry))["ratio"].alias("log_ratios"))
-    limit = F.lit(_MIN_LOG_RATIO)
-    if shares.first()["n_trusted"] < buckets:
-        limit = F.greatest(limit, _fitted_limit(trusted, shares, buckets).scalar())
-    return corpus.stored(ratios.withColumn("min_log_ratio", limit))
+    limit = corpus.stored(_fitted_limit(trusted, shares, buckets).toDF("limit"))
+    return corpus.stored(ratios.withColumn("min_log_ratio", limit.scalar()))
 
 
 def _repeated_words(windows: Column) -> Column:

@@ -55,6 +55,31 @@ def test_text_unlike_the_trusted_goes_and_the_rest_stays(table):
     assert bag(judged, F.col("doc_id") < 900, "kept") == {(True, True): 900, (False, False): 100}
 
 
+def fitted_limits(table, length: int, amounts: tuple[int, int], buckets: int) -> list[float]:
+    rng = random.Random(3)
+    clean = [Doc(number, " ".join(rng.choices("abcd", k=length))) for number in range(max(amounts))]
+    raw = table(clean + [Doc(number, prose(rng, length)) for number in range(100, 120)])
+    return [fit_log_ratios(raw, table(clean[:amount]), buckets=buckets).first().min_log_ratio for amount in amounts]
+
+
+def test_the_limit_does_not_jump_where_the_trusted_grams_outnumber_the_buckets(table):
+    below, above = fitted_limits(table, 50, (41, 42), buckets=4096)
+    assert below > -0.2 and above == pytest.approx(below, abs=0.02)
+
+
+def test_the_limit_does_not_jump_at_some_number_of_trusted_texts(table):
+    below, above = fitted_limits(table, 50, (18, 19), buckets=4096)
+    assert above > -0.2 and below == pytest.approx(above, abs=0.02)
+
+
+def test_every_trusted_document_is_learnt_from(spark, tmp_path):
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "if(doc_id < 55000, 'a', 'b') AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "CAST(doc_id < 55000 AS int) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    buckets, found = 1 << 18, likelihood_ratio_quality(spark, str(tmp_path)).where("doc_id = 59999").first()
+    assert found.log_ratio == pytest.approx(math.log(buckets / (buckets + 55_000)))
+
+
 def test_without_trusted_text_only_the_base_rules_apply(table, docs):
     judged = judge_by_likelihood_ratio(table(docs), fit_log_ratios(table(docs), table([])))
     assert set(bag(judged, "base_failed", "kept")) == {(True, False), (False, True)}
