@@ -6,11 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from grainbook.llm.corpus import read_labels, trusted_sample
+from grainbook.llm import corpus
+from grainbook.llm.corpus import read_labels, trusted, trusted_sample
 from grainbook.llm.likelihood_ratio import fit_log_ratios, judge_by_likelihood_ratio
 from grainbook.llm.queries import likelihood_ratio_quality
 from tests.llm.corpora import Doc, bag, prose, sample_docs, words
 from tests.support.compare import physical_plan
+from tests.support.meters import bytes_shuffled
 
 FIGURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -96,6 +98,26 @@ def test_the_trusted_sample_is_bounded_and_leaves_out_doubtful_labels(spark, tab
     assert trusted_sample(rows, labels, 7).count() == 7
 
 
+def test_untrusted_texts_are_not_shuffled_to_meet_the_labels(spark, table, at_scale):
+    rng = random.Random(5)
+    # Made-up texts of random digits, which a shuffle can't compress.
+    rows, found = table([Doc(number, rng.randbytes(1000).hex()) for number in range(1000)]), []
+    labels = spark.range(1000).selectExpr("id AS doc_id", "CAST(id % 10 = 0 AS int) AS quality")
+    shuffled = bytes_shuffled(spark, lambda: found.extend(trusted(rows, labels).collect()))
+    assert sorted(row.doc_id for row in found) == list(range(0, 1000, 10))
+    assert shuffled < 2 * sum(len(row.text) for row in found)
+
+
+@pytest.mark.parametrize("kind", ["int", "double"])
+def test_a_full_sieve_still_gives_just_the_trusted_documents(spark, table, at_scale, monkeypatch, kind):
+    monkeypatch.setattr(corpus, "MAX_SIEVE_CELLS", 1)
+    marks = [*((number, 1) for number in range(-50, 50)), (0, 0), (1, 1), (50, None), (51, 0), (None, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int").withColumn("doc_id", F.col("doc_id").cast(kind))
+    rows = table([Doc(number, "a") for number in (*range(-99, 99), 7, None)])
+    assert bag(trusted(rows, labels), "doc_id") == Counter(zip((*range(-50, 0), *range(1, 50), 7)))
+    assert trusted(rows, labels.where("quality = 0")).isEmpty()
+
+
 def test_the_sample_corpus(spark, sample):
     judged = likelihood_ratio_quality(spark, sample)
     assert not re.search("Python|Pandas|Arrow", physical_plan(judged))

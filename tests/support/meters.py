@@ -1,22 +1,30 @@
 """Measure what a job costs, by the session's own record of its stages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The rows that the job's tasks read from files."""
+def _stages(spark: SparkSession, job: Callable[[], object]) -> Iterator[JavaObject]:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     job()
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    rows = 0
     for stage in {stage for info in jobs for stage in info.stageIds}:
         # A long session soon forgets the stages that it skipped.
         with suppress(Py4JJavaError):
-            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
-    return rows
+            yield context.statusStore().lastStageAttempt(stage)
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that the job's tasks read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job))
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes that the job's tasks write to shuffle files."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, job))
