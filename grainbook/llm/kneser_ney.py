@@ -8,6 +8,7 @@ n-gram, and a text's log probability to a join with these weights and a sum.
 
 There are more n-grams than words of training text, so they are counted and joined in parcels (see ``blocks``). The
 text is also smaller than their keys, so the model keeps each weight at one place where the text has its n-gram.
+Training finds the weights of all of a text's n-grams, so it also adds them up, and those texts need no join.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from grainbook.llm.batches import Batches, as_lists, chunks, hash_words, map_bat
 from grainbook.llm.blocks import Blocks, shard_count, shard_of
 from grainbook.llm.records import PARCEL, compressed, expanded, opened, to_senders, to_shards
 from grainbook.operators.frames import summarize, union_all
+from grainbook.operators.joins import lookup
 from grainbook.sources.scratch import temporary_results
 
 # Weights are whole millionths of a log10, so their sums don't depend on the order of adding.
@@ -71,8 +73,8 @@ _FIGURES = [("count", np.int64), ("total", np.int64), ("followers", np.int64, 3)
 _KEY, _OWNS = ("key", np.uint64), ("owns", np.bool_)
 _WEIGHT = np.dtype([_KEY, ("weight", np.int32)])
 _OCCURRENCE = np.dtype([("row", np.int32), ("is_new_key", np.bool_)])
-_SUMS = ("known", "n_tokens", "n_looped", "family")
-_DOCUMENT = ", ".join(f"{name} long" for name in ("doc_id", "content", *_SUMS))
+_DOCUMENT = "doc_id long, content long, known long"
+_DESCRIPTION = "doc_id long, content long, n_bytes long, n_tokens long, n_looped long, family long"
 
 # The sender of the model's weights, and of a block's note to itself.
 _NOBODY = -1
@@ -80,7 +82,7 @@ _NOBODY = -1
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Every token has the ``token_weight``; ``texts`` has the hashes of the training texts.
+    """Every token has the ``token_weight``; ``texts`` has each training text's hash and ``learnt`` sum of weights.
 
     A row of ``weights`` has some training ``texts``, the ``weights`` of the n-grams that it owns, and ``ranks``. These
     hold, by length and place in the texts, 0 or else 1 + the bit length of the count of the n-gram that is owned there.
@@ -99,6 +101,7 @@ class _Grams(NamedTuple):
     keys: np.ndarray
     ends: np.ndarray
     numbers: np.ndarray
+    text_starts: np.ndarray
 
 
 class _Level(NamedTuple):
@@ -153,7 +156,7 @@ def _grams(texts: pa.Array, order: int, shortest: int = 1) -> Iterator[_Grams]:
         is_first, numbers = run_starts(keys[ends]), np.full(len(keys), -1, np.int32)
         numbers[ends] = np.cumsum(is_first) - 1
         ends = ends[is_first]
-        yield _Grams(keys[ends], ends, numbers)
+        yield _Grams(keys[ends], ends, numbers, offsets_of(sizes)[:-1])
 
 
 def _waves(text_bytes: int) -> int:
@@ -234,7 +237,7 @@ def _weighed(levels: list[_Level], block: int, rows: pa.RecordBatch, mail: pa.Ta
     """The model's row for a block, from the sums for all lengths."""
     # Single words have one context. Below them, all words and the unknown one are equally likely.
     probability, totals, spares = np.array([[1 / (levels[0].size + 1)], [levels[0].total], [levels[0].spare]])
-    shorter, all_ranks, all_weights = None, [], []
+    shorter, all_ranks, all_weights, learnt = None, [], [], np.zeros(len(rows), np.int64)
     for length, (level, grams) in enumerate(zip(levels, _grams(rows["text"], len(levels))), 1):
         sums = opened(mail.filter(pc.equal(mail["length"], length)), _figures(_OWNS, length < len(levels)))
         seen = np.flatnonzero(sums["count"])
@@ -248,13 +251,16 @@ def _weighed(levels: list[_Level], block: int, rows: pa.RecordBatch, mail: pa.Ta
             spares = (sums["followers"] * levels[length].discounts).sum(axis=1)
             followed = np.flatnonzero(totals)
             weights[followed] += np.log10(spares[followed] / totals[followed])
-        ranks, by_place = np.zeros(len(grams.numbers), np.uint8), np.zeros(len(grams.numbers), np.int32)
+        ranks = np.zeros(len(grams.numbers), np.uint8)
         ranks[grams.ends] = sums["owns"] * (1 + np.frexp(sums["count"])[1])
-        by_place[grams.ends] = np.rint(weights / WEIGHT_UNIT)
+        # Places where no n-gram ends have the number -1, and so get the last weight.
+        by_place = np.append(np.rint(weights / WEIGHT_UNIT), 0).astype(np.int32)[grams.numbers]
+        learnt += np.add.reduceat(by_place, grams.text_starts, dtype=np.int64)
         all_ranks.append(ranks)
         all_weights.append(by_place[ranks > 0])
     arrays = (compressed([np.concatenate(parts)]) for parts in (all_ranks, all_weights))
-    return pa.table([as_lists(rows["text"], [len(rows)]), *arrays], ["texts", "ranks", "weights"])
+    lists = (as_lists(values, [len(rows)]) for values in (rows["text"], learnt))
+    return pa.table([*lists, *arrays], ["texts", "learnt", "ranks", "weights"])
 
 
 def _counted(blocks: Blocks, order: int, length: int, shards: int, longer: DataFrame | None) -> DataFrame:
@@ -286,11 +292,13 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 3) -> KneserNey:
         def weighed(wave: int) -> DataFrame:
             some = Blocks(blocks.table.where(F.pmod(F.xxhash64("block"), waves) == wave))
             mail = union_all(counted.values()).where(F.pmod(F.xxhash64("receiver"), waves) == wave)
-            rows = some.receive(mail, partial(_weighed, levels), "texts array<string>, ranks binary, weights binary")
+            schema = "texts array<string>, learnt array<long>, ranks binary, weights binary"
+            rows = some.receive(mail, partial(_weighed, levels), schema)
             return lasting.run(corpus.stored, rows, corpus.LARGE_ROWS)
 
         weights = union_all(map(weighed, range(waves)))
-    texts = corpus.stored(weights.select(F.explode("texts").alias("text")).select(corpus.content()))
+    texts = weights.select(F.inline(F.arrays_zip("texts", "learnt"))).toDF("text", "learnt")
+    texts = corpus.stored(texts.select(corpus.content(), "learnt"))
     token_weight = np.log10(levels[0].spare / levels[0].total / (levels[0].size + 1))
     return KneserNey(order, weights, texts, round(token_weight / WEIGHT_UNIT), text_bytes)
 
@@ -353,33 +361,32 @@ def _offers(order: int, wave: _Wave, batches: Batches) -> Batches:
         yield to_shards(_NOBODY, offered, wave.shards)
 
 
-def _families(texts: pa.Array, order: int) -> np.ndarray:
-    """Each text's highest hash of two adjoining n-grams. It doesn't depend on how the model keys them."""
-    words = split_words(texts)
-    symbols, sizes = _framed(words.hashes[words.sequence], words.counts, order)
-    places = ranges(0, sizes)
-    *_, (keys, _) = _keys(symbols, places, order)
-    stretches = (keys ^ mixed(np.roll(keys, order))) * (places >= 2 * order - 1)
-    return np.maximum.reduceat(stretches >> 1, offsets_of(sizes)[:-1]).view(np.int64)
-
-
-def _scanned(block: pa.RecordBatch, order: int, wave: _Wave) -> Iterator[tuple[np.ndarray, ...]]:
-    """Part by part: the keys of the wave's n-grams and their rows, then each row's tokens, looped ones and family.
-
-    Only the first wave looks for loops and families.
-    """
+def _described(order: int, batches: Batches) -> Batches:
+    """What needs no model: each row's size, its tokens in loops, and its highest hash of two adjoining n-grams."""
+    for rows in chunks(batches, 4 * _CACHED_BYTES):
+        words = split_words(rows["text"])
+        symbols, sizes = _framed(words.hashes[words.sequence], words.counts, order)
+        places, starts = ranges(0, sizes), offsets_of(sizes)[:-1]
+        *_, (keys, _) = _keys(symbols, places, order)
+        stretches = (keys ^ mixed(np.roll(keys, order))) * (places >= 2 * order - 1)
+        figures = {
+            "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
+            "n_tokens": sizes - order + 1,
+            "n_looped": np.add.reduceat(_in_loop(keys, places - order + 1), starts, dtype=np.int64),
+            "family": np.maximum.reduceat(stretches >> 1, starts).view(np.int64),
+        }
+        yield pa.record_batch({"doc_id": rows["doc_id"], "content": rows["content"]} | figures)
+
+
+def _scanned(block: pa.RecordBatch, order: int, wave: _Wave) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Part by part: the keys of the wave's n-grams, and their rows."""
     first_row = 0
     for rows in chunks([block], _CACHED_BYTES):
         symbols, sizes = _framed(*hash_words(rows["text"]), order)
-        places, owners, found = ranges(0, sizes), owners_of(sizes), []
-        for keys, is_used in _keys(symbols, places, order):
+        owners = owners_of(sizes)
+        for keys, is_used in _keys(symbols, ranges(0, sizes), order):
             ends = np.flatnonzero(is_used & wave.has(keys))
-            found.append((keys[ends], first_row + owners[ends]))
-        n_looped = families = np.zeros(len(rows), np.int64)
-        if wave.first == 0:
-            families = _families(rows["text"], order)
-            n_looped = np.bincount(owners[_in_loop(keys, places - order + 1)], minlength=len(rows))
-        yield *map(np.concatenate, zip(*found)), sizes - order + 1, n_looped, families
+            yield keys[ends], first_row + owners[ends]
         first_row += len(rows)
 
 
@@ -391,7 +398,7 @@ def _requests(order: int, wave: _Wave, slots: Broadcast, batches: Batches) -> Ba
     """
     slot_keys, slot_weights = slots.value
     for block, rows in enumerate(chunks(batches), TaskContext.get().partitionId() << 20):
-        keys, owners, *others = map(np.concatenate, zip(*_scanned(rows, order, wave)))
+        keys, owners = map(np.concatenate, zip(*_scanned(rows, order, wave)))
         slot = (keys & (len(slot_keys) - 1)).view(np.int64)
         is_commonest = slot_keys[slot] == keys
         known = np.bincount(owners, slot_weights[slot] * is_commonest, len(rows)).astype(np.int64)
@@ -399,9 +406,8 @@ def _requests(order: int, wave: _Wave, slots: Broadcast, batches: Batches) -> Ba
         asked = asked[sort_order(keys[asked])]
         occurrences = np.empty(len(asked), _OCCURRENCE)
         occurrences["row"], occurrences["is_new_key"] = owners[asked], run_starts(keys[asked])
-        sums = map(pa.array, (known, *others))
-        figures = pa.StructArray.from_arrays([rows["doc_id"], rows["content"], *sums], ["doc_id", "content", *_SUMS])
-        documents = as_lists(figures, [len(rows)])
+        figures = rows.select(["doc_id", "content"]).append_column("known", pa.array(known))
+        documents = as_lists(figures.to_struct_array(), [len(rows)])
         mail = to_shards(block, keys[asked[occurrences["is_new_key"]]].view([_KEY]), wave.shards)
         mail = mail.append_column("documents", pa.nulls(len(mail), documents.type))
         yield mail
@@ -437,6 +443,18 @@ def _added_up(mail: pa.Table) -> pa.Table:
     return documents.set_column(documents.column_names.index("known"), "known", known)
 
 
+def _joined(texts: DataFrame, model: KneserNey, wave: _Wave, slots: Broadcast) -> DataFrame:
+    """For each row, the sum of the weights of its n-grams in one wave."""
+    schema = f"{PARCEL}, documents array<struct<{_DOCUMENT}>>"
+    # Sorted, so that a task that is run again cuts the same blocks.
+    in_order = texts.sortWithinPartitions("doc_id", "content")
+    asked = map_batches(in_order, partial(_requests, model.order, wave, slots), schema)
+    offered = map_batches(model.weights, partial(_offers, model.order, wave), PARCEL)
+    mail = asked.unionByName(offered, allowMissingColumns=True)
+    replies = mail.groupBy("receiver").applyInArrow(_looked_up, schema)
+    return corpus.stored(replies.groupBy("receiver").applyInArrow(_added_up, _DOCUMENT))
+
+
 def log_perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     """For each distinct ``doc_id`` and ``content``: its ``n_tokens``, and ``log_perplexity`` to the base 10.
 
@@ -444,32 +462,28 @@ def log_perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     n-grams, which near copies of a text mostly share.
     """
     spark, texts = docs.sparkSession, corpus.spread(docs).select(corpus.doc_id(), corpus.content(), corpus.text())
-    text_bytes = model.text_bytes + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    waves = _waves(text_bytes)
-    width = -(-shard_count(spark, text_bytes // _JOINED_BYTES) // waves)
-
-    def joined(number: int, slots: Broadcast) -> DataFrame:
-        wave = _Wave(number * width, (number + 1) * width, waves * width)
-        schema = f"{PARCEL}, documents array<struct<{_DOCUMENT}>>"
-        # Sorted, so that a task that is run again cuts the same blocks.
-        in_order = texts.sortWithinPartitions("doc_id", "content")
-        asked = map_batches(in_order, partial(_requests, model.order, wave, slots), schema)
-        offered = map_batches(model.weights, partial(_offers, model.order, wave), PARCEL)
-        mail = asked.unionByName(offered, allowMissingColumns=True)
-        replies = mail.groupBy("receiver").applyInArrow(_looked_up, schema)
-        return corpus.stored(replies.groupBy("receiver").applyInArrow(_added_up, _DOCUMENT))
 
     def steps() -> DataFrame:
+        described = corpus.stored(map_batches(texts, partial(_described, model.order), _DESCRIPTION))
+        text_bytes = model.text_bytes + (described.agg(F.sum("n_bytes")).first()[0] or 0)
+        count = _waves(text_bytes)
+        width = -(-shard_count(spark, text_bytes // _JOINED_BYTES) // count)
+        waves = (_Wave(number * width, (number + 1) * width, count * width) for number in range(count))
+
+        figures = corpus.stored(lookup(described, model.texts.dropDuplicates(["content"]), "content"))
+        # A few training texts pass the sieve too, and get the same sum both ways.
+        new_texts = texts.where(corpus.sieve(figures.where("learnt IS NULL").select("content"), F.col("content")))
         slots = spark.sparkContext.broadcast(_slots(model))
         afterwards.callback(slots.destroy)
-        all_tokens = f"(sum(n_tokens) DIV {waves})"
+        sums = union_all(_joined(new_texts, model, wave, slots) for wave in waves)
+        total = f"coalesce(sum(learnt), sum(known)) + sum(n_tokens) * {model.token_weight}"
         return summarize(
-            union_all(joined(number, slots) for number in range(waves)),
+            figures.unionByName(sums, allowMissingColumns=True),
             ["doc_id", "content"],
             "max(n_tokens) AS n_tokens",
             "max(n_looped) AS n_looped",
             "max(family) AS family",
-            f"-(sum(known) + {all_tokens} * {model.token_weight}) / {all_tokens} * {WEIGHT_UNIT} AS log_perplexity",
+            f"-({total}) / sum(n_tokens) * {WEIGHT_UNIT} AS log_perplexity",
         )
 
     with ExitStack() as afterwards:

@@ -8,9 +8,10 @@ import pytest
 from grainbook.llm import kneser_ney
 from grainbook.llm.batches import hash_words
 from grainbook.llm.corpus import content, read_documents, read_labels
-from grainbook.llm.kneser_ney import FALLBACK_DISCOUNTS, LONGEST_LOOP, train_kneser_ney
+from grainbook.llm.kneser_ney import FALLBACK_DISCOUNTS, LONGEST_LOOP, log_perplexities, train_kneser_ney
 from grainbook.llm.perplexity_filter import drop_by_perplexity, judge_by_perplexity, train_on_trusted
 from tests.llm.corpora import Doc, bag, edited, prose, words
+from tests.support.meters import bytes_shuffled
 
 
 class PlainKneserNey:
@@ -101,6 +102,19 @@ def test_every_trusted_document_is_learnt_from(spark, table):
     assert found == pytest.approx({doc.doc_id: plain.perplexity(doc) for doc in docs}, rel=1e-5)
 
 
+def test_the_n_grams_of_training_texts_are_not_shuffled_again_to_score_them(spark, table):
+    rng = random.Random(9)
+    # Made-up words, so that hardly any n-gram repeats.
+    docs = [Doc(number, rng.randbytes(6000).hex(" ", 3)) for number in range(30)]
+    rows, found = table(docs), []
+    model, plain = train_kneser_ney(rows), PlainKneserNey(docs, 3)
+    for_one = bytes_shuffled(spark, lambda: log_perplexities(table(docs[:1]), model))
+    for_all = bytes_shuffled(spark, lambda: found.extend(log_perplexities(rows, model).collect()))
+    expected = {doc.doc_id: plain.perplexity(doc) for doc in docs}
+    assert {row.doc_id: 10**row.log_perplexity for row in found} == pytest.approx(expected, rel=1e-5)
+    assert for_all < 1.1 * for_one
+
+
 def test_each_language_is_held_to_its_own_quantile(table):
     rng = random.Random(4)
     known = [Doc(number, prose(rng, 200)) for number in range(400)]
