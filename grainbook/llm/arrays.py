@@ -41,13 +41,22 @@ def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.arange(window - 1, window - 1 + len(best)) - from_the_right
 
 
-def sort_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``. Sorting the high bits with the positions below them is faster, and leaves little to do."""
-    bits = len(hashes).bit_length()
-    numbered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+def sorted_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and their stable ``argsort``.
+
+    Sorting the high bits with the positions below them is faster, and seldom leaves anything to do.
+    """
+    positions = np.uint64((1 << len(hashes).bit_length()) - 1)
+    numbered = hashes & ~positions
+    numbered |= np.arange(len(hashes), dtype=np.uint64)
     numbered.sort()
-    order = (numbered & ((1 << bits) - 1)).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    numbered &= positions
+    order = numbered.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, order
+    rest = np.argsort(hashes, kind="stable")
+    return hashes[rest], order[rest]
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

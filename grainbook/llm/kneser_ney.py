@@ -9,6 +9,7 @@ n-gram, and a text's log probability to a join with these weights and a sum.
 There are more n-grams than words of training text, so they are counted and joined in parcels (see ``blocks``). The
 text is also smaller than their keys, so the model keeps each weight at one place where the text has its n-gram.
 Training finds the weights of all of a text's n-grams, so it also adds them up, and those texts need no join.
+They are split into words once, and from then on kept as numbers in a vocabulary of their block.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainbook.llm import corpus
-from grainbook.llm.arrays import mixed, offsets_of, owners_of, ranges, run_starts, sort_order
+from grainbook.llm.arrays import mixed, offsets_of, owners_of, ranges, run_starts, sorted_with_order
 from grainbook.llm.batches import Batches, as_lists, chunks, hash_words, map_batches, split_words
 from grainbook.llm.blocks import Blocks, shard_count, shard_of
 from grainbook.llm.records import PARCEL, compressed, expanded, opened, to_senders, to_shards
@@ -64,6 +65,9 @@ _MAX_ORDER = 64 // _ROTATION
 # Passes over every byte or token take this much text at a time, so that their arrays stay in the processor's cache.
 _CACHED_BYTES = 1 << 18
 
+# A task reads the weights of about this much training text.
+_TASK_BYTES = 24 << 20
+
 # A shard gets the n-grams of this many bytes of text for each of its ``SHARD_KEYS``.
 _COUNTED_BYTES, _JOINED_BYTES = 5, 12
 
@@ -73,8 +77,9 @@ _FIGURES = [("count", np.int64), ("total", np.int64), ("followers", np.int64, 3)
 _KEY, _OWNS = ("key", np.uint64), ("owns", np.bool_)
 _WEIGHT = np.dtype([_KEY, ("weight", np.int32)])
 _OCCURRENCE = np.dtype([("row", np.int32), ("is_new_key", np.bool_)])
+_WORDS = {"vocabulary": np.uint64, "sequence": np.int32, "sizes": np.int64}
 _DOCUMENT = "doc_id long, content long, known long"
-_DESCRIPTION = "doc_id long, content long, n_bytes long, n_tokens long, n_looped long, family long"
+_DESCRIPTION = "doc_id long, content long, is_valid boolean, n_bytes long, n_tokens long, n_looped long, family long"
 
 # The sender of the model's weights, and of a block's note to itself.
 _NOBODY = -1
@@ -84,8 +89,9 @@ _NOBODY = -1
 class KneserNey:
     """Every token has the ``token_weight``; ``texts`` has each training text's hash and ``learnt`` sum of weights.
 
-    A row of ``weights`` has some training ``texts``, the ``weights`` of the n-grams that it owns, and ``ranks``. These
-    hold, by length and place in the texts, 0 or else 1 + the bit length of the count of the n-gram that is owned there.
+    A row of ``weights`` has some training texts, as their ``sizes`` and a ``sequence`` of places in a ``vocabulary`` of
+    hashes. It also has the ``weights`` of the n-grams that it owns, and ``ranks``. These hold, by length and place in
+    the texts, 0 or else 1 + the bit length of the count of the n-gram that is owned there.
     """
 
     order: int
@@ -133,30 +139,60 @@ def _framed(hashes: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndar
     return symbols, sizes
 
 
-def _padded(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts, each with ``order - 1`` starts before and one end behind, and the texts' sizes."""
-    parts = (hash_words(rows["text"]) for rows in chunks([pa.record_batch({"text": texts})], _CACHED_BYTES))
-    return _framed(*map(np.concatenate, zip(*parts)), order)
+def _encoded(order: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Training texts as one row of hashes, each text with ``order - 1`` starts before and one end behind."""
+    parts = (hash_words(part["text"]) for part in chunks([rows], _CACHED_BYTES))
+    symbols, sizes = _framed(*map(np.concatenate, zip(*parts)), order)
+    words = pa.array(symbols).dictionary_encode()
+    vocabulary, sequence = words.dictionary.to_numpy(), words.indices.to_numpy()
+    # Low numbers compress best, so the commonest words get them. All words that occur once share the number 0.
+    counts, numbers = np.bincount(sequence), np.empty(len(vocabulary), np.int32)
+    by_count = np.lexsort((vocabulary * (counts > 1), -counts))
+    numbers[by_count] = np.arange(1, len(vocabulary) + 1)
+    numbers[counts == 1] = 0
+    columns = (compressed([values]) for values in (vocabulary[by_count], numbers.take(sequence), sizes))
+    return pa.record_batch([as_lists(rows["content"], [len(rows)]), *columns], ["content", *_WORDS])
+
+
+def _decoded(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each row that ``_encoded`` made: the hashes of all its symbols, and each text's number of them."""
+    for vocabulary, sequence, sizes in zip(*(expanded(rows[name], dtype) for name, dtype in _WORDS.items())):
+        # The words that occur once end the vocabulary, in the order of the texts.
+        symbols, singles = vocabulary.take(sequence - 1), np.flatnonzero(sequence == 0)
+        symbols[singles] = vocabulary[len(vocabulary) - len(singles) :]
+        yield symbols, sizes
+
+
+def _keys(symbols: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 1, the key of the n-gram that ends at each symbol."""
+    keys = symbols
+    yield keys
+    for _ in range(1, order):
+        before, keys = keys[:-1], symbols.copy()
+        keys[1:] ^= before << _ROTATION
+        keys[1:] ^= before >> (64 - _ROTATION)
+        yield keys
 
 
-def _keys(symbols: np.ndarray, places: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1: the key of the n-gram that ends at each symbol, and whether the model uses it."""
-    keys = symbols
+def _used(sizes: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 1, whether the model uses the n-gram that ends at each symbol."""
+    bounds = offsets_of(sizes)
     for back in range(order):
-        if back:
-            keys = symbols ^ np.roll(keys << _ROTATION | keys >> (64 - _ROTATION), 1)
+        is_used = np.ones(bounds[-1], bool)
         # The n-grams that end at the last start are the contexts of the first token.
-        yield keys, places >= max(order - 2, back)
+        for place in range(max(order - 2, back)):
+            is_used[bounds[:-1] + place] = False
+        yield is_used
 
 
-def _grams(texts: pa.Array, order: int, shortest: int = 1) -> Iterator[_Grams]:
-    symbols, sizes = _padded(texts, order)
-    for keys, is_used in islice(_keys(symbols, ranges(0, sizes), order), shortest - 1, None):
-        ends = np.flatnonzero(is_used)[sort_order(keys[is_used])]
-        is_first, numbers = run_starts(keys[ends]), np.full(len(keys), -1, np.int32)
-        numbers[ends] = np.cumsum(is_first) - 1
-        ends = ends[is_first]
-        yield _Grams(keys[ends], ends, numbers, offsets_of(sizes)[:-1])
+def _grams(block: pa.RecordBatch, order: int, shortest: int = 1) -> Iterator[_Grams]:
+    symbols, sizes = next(_decoded(block))
+    for keys, is_used in islice(zip(_keys(symbols, order), _used(sizes, order)), shortest - 1, None):
+        keys, by_key = sorted_with_order(keys[is_used])
+        ends, firsts = np.flatnonzero(is_used).take(by_key), np.flatnonzero(is_first := run_starts(keys))
+        numbers = np.full(len(symbols), -1, np.int32)
+        numbers[ends] = np.cumsum(is_first, dtype=np.int32) - 1
+        yield _Grams(keys.take(firsts), ends.take(firsts), numbers, offsets_of(sizes)[:-1])
 
 
 def _waves(text_bytes: int) -> int:
@@ -171,7 +207,7 @@ def _tally(
     order: int, length: int, shards: int, block: int, rows: pa.RecordBatch, mail: pa.Table | None = None
 ) -> pa.RecordBatch:
     """A block's part of the figures of one length. ``mail`` has the sums for one word more."""
-    levels = _grams(rows["text"], order, length)
+    levels = _grams(rows, order, length)
     grams = next(levels)
     tally = np.zeros(len(grams.keys), _figures(_KEY, length < order))
     tally["key"] = grams.keys
@@ -198,20 +234,20 @@ def _summed(is_context: bool, requests: pa.Table) -> pa.Table:
     requests, dtype = requests.sort_by("sender"), _figures(_KEY, is_context)
     keys = [tally["key"].copy() for tally in expanded(requests["records"], dtype)]
     bounds, keys = offsets_of(list(map(len, keys)))[1:-1], np.concatenate(keys)
-    by_key = sort_order(keys)
-    is_first, numbers, owns = run_starts(keys[by_key]), np.empty(len(keys), np.int32), np.zeros(len(keys), bool)
-    numbers[by_key] = np.cumsum(is_first) - 1
+    keys, by_key = sorted_with_order(keys)
+    is_first, numbers, owns = run_starts(keys), np.empty(len(keys), np.int32), np.zeros(len(keys), bool)
+    numbers[by_key] = np.cumsum(is_first, dtype=np.int32) - 1
     owns[by_key[is_first]] = True
     sums = {name: np.zeros(is_first.sum(), dtype[name]) for name in dtype.names[1:]}
     for tally, own_numbers in zip(expanded(requests["records"], dtype), np.split(numbers, bounds)):
         for name, values in sums.items():
-            values[own_numbers] += tally[name]
+            values[own_numbers] = values.take(own_numbers, axis=0) + tally[name]
 
     def answer(own_numbers: np.ndarray, is_own: np.ndarray) -> np.ndarray:
         figures = np.empty(len(is_own), _figures(_OWNS, is_context))
         figures["owns"] = is_own
         for name, values in sums.items():
-            figures[name] = values[own_numbers]
+            figures[name] = values.take(own_numbers, axis=0)
         return figures
 
     census = [sums["count"].sum(), *np.bincount(np.minimum(sums["count"], 5), minlength=6)[1:]]
@@ -237,8 +273,8 @@ def _weighed(levels: list[_Level], block: int, rows: pa.RecordBatch, mail: pa.Ta
     """The model's row for a block, from the sums for all lengths."""
     # Single words have one context. Below them, all words and the unknown one are equally likely.
     probability, totals, spares = np.array([[1 / (levels[0].size + 1)], [levels[0].total], [levels[0].spare]])
-    shorter, all_ranks, all_weights, learnt = None, [], [], np.zeros(len(rows), np.int64)
-    for length, (level, grams) in enumerate(zip(levels, _grams(rows["text"], len(levels))), 1):
+    shorter, all_ranks, all_weights, learnt = None, [], [], np.zeros(len(rows["content"][0]), np.int64)
+    for length, (level, grams) in enumerate(zip(levels, _grams(rows, len(levels))), 1):
         sums = opened(mail.filter(pc.equal(mail["length"], length)), _figures(_OWNS, length < len(levels)))
         seen = np.flatnonzero(sums["count"])
         counts, ends = sums["count"][seen], grams.ends[seen]
@@ -259,8 +295,8 @@ def _weighed(levels: list[_Level], block: int, rows: pa.RecordBatch, mail: pa.Ta
         all_ranks.append(ranks)
         all_weights.append(by_place[ranks > 0])
     arrays = (compressed([np.concatenate(parts)]) for parts in (all_ranks, all_weights))
-    lists = (as_lists(values, [len(rows)]) for values in (rows["text"], learnt))
-    return pa.table([*lists, *arrays], ["texts", "learnt", "ranks", "weights"])
+    columns = [*rows.columns, as_lists(learnt, [len(learnt)]), *arrays]
+    return pa.table(columns, [*rows.column_names, "learnt", "ranks", "weights"])
 
 
 def _counted(blocks: Blocks, order: int, length: int, shards: int, longer: DataFrame | None) -> DataFrame:
@@ -282,7 +318,7 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 3) -> KneserNey:
     # The blocks and their figures are removed at the end, but the model is written outside of their scope.
     lasting = copy_context()
     with temporary_results(docs.sparkSession):
-        blocks, counted = Blocks.of(docs.select(corpus.text())), {}
+        blocks, counted = Blocks.of(docs.select(corpus.content(), corpus.text()), partial(_encoded, order)), {}
         text_bytes = blocks.text_bytes()
         shards, waves = shard_count(docs.sparkSession, text_bytes // _COUNTED_BYTES), _waves(text_bytes)
         for length in range(order, 0, -1):
@@ -292,40 +328,41 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 3) -> KneserNey:
         def weighed(wave: int) -> DataFrame:
             some = Blocks(blocks.table.where(F.pmod(F.xxhash64("block"), waves) == wave))
             mail = union_all(counted.values()).where(F.pmod(F.xxhash64("receiver"), waves) == wave)
-            schema = "texts array<string>, learnt array<long>, ranks binary, weights binary"
+            words = ", ".join(f"{name} binary" for name in _WORDS)
+            schema = f"content array<long>, {words}, learnt array<long>, ranks binary, weights binary"
             rows = some.receive(mail, partial(_weighed, levels), schema)
             return lasting.run(corpus.stored, rows, corpus.LARGE_ROWS)
 
         weights = union_all(map(weighed, range(waves)))
-    texts = weights.select(F.inline(F.arrays_zip("texts", "learnt"))).toDF("text", "learnt")
-    texts = corpus.stored(texts.select(corpus.content(), "learnt"))
+    # Every wave leaves small files, and a Python task for each would cost more to start than to run.
+    weights = weights.coalesce(max(text_bytes // _TASK_BYTES, docs.sparkSession.sparkContext.defaultParallelism))
+    texts = corpus.stored(weights.select(F.inline(F.arrays_zip("content", "learnt"))))
     token_weight = np.log10(levels[0].spare / levels[0].total / (levels[0].size + 1))
-    return KneserNey(order, weights, texts, round(token_weight / WEIGHT_UNIT), text_bytes)
+    return KneserNey(order, weights.drop("content", "learnt"), texts, round(token_weight / WEIGHT_UNIT), text_bytes)
 
 
 def _entries(order: int, wave: _Wave, batches: Batches) -> Iterator[Iterator[np.ndarray]]:
     """For each row of a model: the keys, weights and ranks of the wave's n-grams."""
 
-    def parts(texts: pa.Array, weights: np.ndarray, all_ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        place, done = 0, offsets_of(list(map(np.count_nonzero, all_ranks)))
-        for rows in chunks([pa.record_batch({"text": texts})], _CACHED_BYTES):
-            symbols, sizes = _framed(*hash_words(rows["text"]), order)
-            for back, (keys, _) in enumerate(_keys(symbols, ranges(0, sizes), order)):
-                ranks = all_ranks[back, place : place + len(symbols)]
-                owned = np.flatnonzero(ranks > 0)
-                chosen = np.flatnonzero(wave.has(keys[owned]))
-                yield keys[owned[chosen]], weights[done[back] + chosen], ranks[owned[chosen]]
-                done[back] += len(owned)
-            place += len(symbols)
+    def parts(symbols: np.ndarray, weights: np.ndarray, all_ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for keys, ranks in zip(_keys(symbols, order), all_ranks):
+            owned = np.flatnonzero(ranks > 0)
+            chosen = np.flatnonzero(wave.has(keys).take(owned))
+            places = owned.take(chosen)
+            yield keys.take(places), weights.take(chosen), ranks.take(places)
+            weights = weights[len(owned) :]
 
     for batch in batches:
         arrays = expanded(batch["weights"], np.int32), expanded(batch["ranks"], np.uint8)
-        for texts, weights, ranks in zip(batch["texts"], *arrays):
-            yield map(np.concatenate, zip(*parts(texts.values, weights, ranks.reshape(order, -1))))
+        for (symbols, _), weights, ranks in zip(_decoded(batch), *arrays):
+            yield map(np.concatenate, zip(*parts(symbols, weights, ranks.reshape(order, -1))))
 
 
 def _slots(model: KneserNey) -> tuple[np.ndarray, np.ndarray]:
-    """By slot: the key and the weight of its commonest n-gram, or zeros if none of them was counted twice."""
+    """By slot: the key and the weight of its commonest n-gram, or zeros if none of them was counted twice.
+
+    A key's high bits choose its slot, as they do its wave, so the slots of one wave stay in the processor's cache.
+    """
     order, size = model.order, min(1 << model.text_bytes.bit_length(), MAX_SLOTS)
 
     def repeated(batches: Batches) -> Batches:
@@ -334,10 +371,10 @@ def _slots(model: KneserNey) -> tuple[np.ndarray, np.ndarray]:
             yield pa.record_batch(columns).filter(ranks > 2)
 
     # The key's own bits break ties, so that key and weight are taken from the same row.
-    rank = "shiftleft(CAST(rank AS long), 56) | shiftrightunsigned(gram, 8)"
+    rank = f"shiftleft(CAST(rank AS long), 56) | (gram & {(1 << 56) - 1})"
     grams = map_batches(model.weights, repeated, "gram long, weight int, rank byte")
     commonest = (f"max_by({name}, {rank}) AS {name}" for name in ("gram", "weight"))
-    filled = summarize(grams, [f"gram & {size - 1} AS slot"], *commonest)
+    filled = summarize(grams, [f"shiftrightunsigned(gram, {65 - size.bit_length()}) AS slot"], *commonest)
     keys, weights = np.zeros(size, np.int64), np.zeros(size, np.int32)
     with temporary_results(grams.sparkSession):
         for batch in corpus.stored(filled).toArrow().to_batches():
@@ -356,8 +393,8 @@ def _in_loop(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _offers(order: int, wave: _Wave, batches: Batches) -> Batches:
     for keys, weights, _ in _entries(order, wave, batches):
-        by_key, offered = sort_order(keys), np.empty(len(keys), _WEIGHT)
-        offered["key"], offered["weight"] = keys[by_key], weights[by_key]
+        (keys, by_key), offered = sorted_with_order(keys), np.empty(len(keys), _WEIGHT)
+        offered["key"], offered["weight"] = keys, weights.take(by_key)
         yield to_shards(_NOBODY, offered, wave.shards)
 
 
@@ -367,7 +404,7 @@ def _described(order: int, batches: Batches) -> Batches:
         words = split_words(rows["text"])
         symbols, sizes = _framed(words.hashes[words.sequence], words.counts, order)
         places, starts = ranges(0, sizes), offsets_of(sizes)[:-1]
-        *_, (keys, _) = _keys(symbols, places, order)
+        *_, keys = _keys(symbols, order)
         stretches = (keys ^ mixed(np.roll(keys, order))) * (places >= 2 * order - 1)
         figures = {
             "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
@@ -375,7 +412,7 @@ def _described(order: int, batches: Batches) -> Batches:
             "n_looped": np.add.reduceat(_in_loop(keys, places - order + 1), starts, dtype=np.int64),
             "family": np.maximum.reduceat(stretches >> 1, starts).view(np.int64),
         }
-        yield pa.record_batch({"doc_id": rows["doc_id"], "content": rows["content"]} | figures)
+        yield pa.record_batch({name: rows[name] for name in ("doc_id", "content", "is_valid")} | figures)
 
 
 def _scanned(block: pa.RecordBatch, order: int, wave: _Wave) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -383,10 +420,10 @@ def _scanned(block: pa.RecordBatch, order: int, wave: _Wave) -> Iterator[tuple[n
     first_row = 0
     for rows in chunks([block], _CACHED_BYTES):
         symbols, sizes = _framed(*hash_words(rows["text"]), order)
-        owners = owners_of(sizes)
-        for keys, is_used in _keys(symbols, ranges(0, sizes), order):
+        bounds = offsets_of(sizes)
+        for keys, is_used in zip(_keys(symbols, order), _used(sizes, order)):
             ends = np.flatnonzero(is_used & wave.has(keys))
-            yield keys[ends], first_row + owners[ends]
+            yield keys.take(ends), first_row + owners_of(np.diff(np.searchsorted(ends, bounds)))
         first_row += len(rows)
 
 
@@ -399,16 +436,16 @@ def _requests(order: int, wave: _Wave, slots: Broadcast, batches: Batches) -> Ba
     slot_keys, slot_weights = slots.value
     for block, rows in enumerate(chunks(batches), TaskContext.get().partitionId() << 20):
         keys, owners = map(np.concatenate, zip(*_scanned(rows, order, wave)))
-        slot = (keys & (len(slot_keys) - 1)).view(np.int64)
-        is_commonest = slot_keys[slot] == keys
-        known = np.bincount(owners, slot_weights[slot] * is_commonest, len(rows)).astype(np.int64)
+        slot = (keys >> (65 - len(slot_keys).bit_length())).view(np.int64)
+        is_commonest = slot_keys.take(slot) == keys
+        known = np.bincount(owners, slot_weights.take(slot) * is_commonest, len(rows)).astype(np.int64)
         asked = np.flatnonzero(~is_commonest)
-        asked = asked[sort_order(keys[asked])]
-        occurrences = np.empty(len(asked), _OCCURRENCE)
-        occurrences["row"], occurrences["is_new_key"] = owners[asked], run_starts(keys[asked])
+        keys, by_key = sorted_with_order(keys.take(asked))
+        occurrences, is_new_key = np.empty(len(asked), _OCCURRENCE), run_starts(keys)
+        occurrences["row"], occurrences["is_new_key"] = owners.take(asked).take(by_key), is_new_key
         figures = rows.select(["doc_id", "content"]).append_column("known", pa.array(known))
         documents = as_lists(figures.to_struct_array(), [len(rows)])
-        mail = to_shards(block, keys[asked[occurrences["is_new_key"]]].view([_KEY]), wave.shards)
+        mail = to_shards(block, keys[is_new_key].view([_KEY]), wave.shards)
         mail = mail.append_column("documents", pa.nulls(len(mail), documents.type))
         yield mail
         by_way_of = wave.first + shard_of(mixed(np.uint64([block])), wave.stop - wave.first)
@@ -419,13 +456,19 @@ def _looked_up(mail: pa.Table) -> pa.Table:
     """Answer a shard's requests with the weights, 0 for unseen n-grams, and pass on the notes."""
     is_offer, is_note = pc.equal(mail["sender"], _NOBODY), pc.is_valid(mail["documents"])
     offered = opened(mail.filter(is_offer), _WEIGHT)
-    by_key = sort_order(offered["key"])
+    keys, by_key = sorted_with_order(offered["key"].copy())
     # A last entry without weight ends every search.
-    keys, weights = np.append(offered["key"][by_key], ~np.uint64(0)), np.append(offered["weight"][by_key], np.int32(0))
+    keys, weights = np.append(keys, ~np.uint64(0)), np.append(offered["weight"].take(by_key), np.int32(0))
+    # Most n-grams that are asked for were never seen. Flags for the keys' low bits spare most of these the search.
+    is_offered = np.zeros(4 << len(keys).bit_length(), bool)
+    is_offered[keys.view(np.int64) & (len(is_offered) - 1)] = True
 
     def answer(asked: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(keys, asked)
-        return weights[places] * (keys[places] == asked)
+        answers = np.zeros(len(asked), np.int32)
+        likely = np.flatnonzero(is_offered.take(asked.view(np.int64) & (len(is_offered) - 1)))
+        places = np.searchsorted(keys, asked := asked.take(likely))
+        answers[likely] = weights.take(places) * (keys.take(places) == asked)
+        return answers
 
     requests, notes = mail.filter(pc.invert(pc.or_(is_offer, is_note))), mail.filter(is_note)
     replies = to_senders(requests, map(answer, expanded(requests["records"], np.uint64)))
@@ -455,13 +498,26 @@ def _joined(texts: DataFrame, model: KneserNey, wave: _Wave, slots: Broadcast) -
     return corpus.stored(replies.groupBy("receiver").applyInArrow(_added_up, _DOCUMENT))
 
 
+def _read_again(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """The texts with these descriptions, and a few others.
+
+    Checking for invalid UTF-8 costs as much as reading, so it is repeated only for ids under which some was found.
+    """
+    may_be_invalid = corpus.sieve(described.where("NOT is_valid").select("doc_id"), corpus.doc_id())
+    unchecked = F.col("text").cast(docs.select(corpus.text()).schema[0].dataType)
+    text = F.when(may_be_invalid | F.isnull("text"), corpus.text()).otherwise(unchecked)
+    texts = docs.select(corpus.doc_id(), F.xxhash64(text).alias("content"), text.alias("text"))
+    return texts.where(corpus.sieve(described.select("content"), F.col("content")))
+
+
 def log_perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     """For each distinct ``doc_id`` and ``content``: its ``n_tokens``, and ``log_perplexity`` to the base 10.
 
     ``n_looped`` of the tokens say again what was just said. ``family`` is the highest hash of any two adjoining
     n-grams, which near copies of a text mostly share.
     """
-    spark, texts = docs.sparkSession, corpus.spread(docs).select(corpus.doc_id(), corpus.content(), corpus.text())
+    spark, docs = docs.sparkSession, corpus.spread(docs)
+    texts = docs.select(corpus.doc_id(), corpus.content(), F.is_valid_utf8("text").alias("is_valid"), corpus.text())
 
     def steps() -> DataFrame:
         described = corpus.stored(map_batches(texts, partial(_described, model.order), _DESCRIPTION))
@@ -472,7 +528,7 @@ def log_perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
 
         figures = corpus.stored(lookup(described, model.texts.dropDuplicates(["content"]), "content"))
         # A few training texts pass the sieve too, and get the same sum both ways.
-        new_texts = texts.where(corpus.sieve(figures.where("learnt IS NULL").select("content"), F.col("content")))
+        new_texts = _read_again(docs, figures.where("learnt IS NULL"))
         slots = spark.sparkContext.broadcast(_slots(model))
         afterwards.callback(slots.destroy)
         sums = union_all(_joined(new_texts, model, wave, slots) for wave in waves)

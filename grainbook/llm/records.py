@@ -15,7 +15,7 @@ _SIZE_BYTES = 4
 
 def compressed(parts: Iterable[np.ndarray]) -> pa.Array:
     """A binary value per array. The records' first bytes are put together, then their second ones, and so on."""
-    planes = (part.view(np.uint8).reshape(-1, part.itemsize).T.copy().tobytes() for part in parts)
+    planes = (part.view(np.uint8).reshape(-1, part.itemsize).T.copy().ravel() for part in parts)
     values = [len(raw).to_bytes(_SIZE_BYTES) + pa.compress(raw, "zstd", asbytes=True) for raw in planes]
     return pa.array(values, pa.binary())
 
@@ -24,8 +24,13 @@ def expanded(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> Iter
     """The reverse of ``compressed``."""
     for value in column:
         data = value.as_buffer()
-        planes = pa.decompress(data[_SIZE_BYTES:], int.from_bytes(data[:_SIZE_BYTES]), "zstd")
-        yield np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().ravel().view(dtype)
+        raw = pa.decompress(data[_SIZE_BYTES:], int.from_bytes(data[:_SIZE_BYTES]), "zstd")
+        planes = np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+        # The high bytes of counts are mostly 0 in all records, and then need no copying.
+        records, filled = np.zeros(planes.shape[::-1], np.uint8), planes.max(axis=1, initial=0)
+        for byte in filled.nonzero()[0].tolist():
+            records[:, byte] = planes[byte]
+        yield records.ravel().view(dtype)
 
 
 def to_shards(sender: int, records: np.ndarray, shards: int) -> pa.RecordBatch:

@@ -2,10 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from grainbook.llm import kneser_ney
+from grainbook.llm import arrays, kneser_ney
 from grainbook.llm.batches import hash_words
 from grainbook.llm.corpus import content, read_documents, read_labels
 from grainbook.llm.kneser_ney import FALLBACK_DISCOUNTS, LONGEST_LOOP, log_perplexities, train_kneser_ney
@@ -115,6 +116,37 @@ def test_the_n_grams_of_training_texts_are_not_shuffled_again_to_score_them(spar
     assert for_all < 1.1 * for_one
 
 
+def test_a_model_is_read_in_few_tasks_and_without_splitting_its_texts_again(spark, table, in_small_parts, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "WAVE_BYTES", 30_000)
+    rng = random.Random(3)
+    docs = [Doc(number, prose(rng, 200)) for number in range(100)]
+    model, plain = train_kneser_ney(table(docs)), PlainKneserNey(docs, 3)
+    monkeypatch.setattr(kneser_ney, "hash_words", lambda texts: pytest.fail("A training text was split again."))
+    entries = kneser_ney._entries(3, kneser_ney._Wave(0, 1, 1), model.weights.toArrow().to_batches())
+    keys = [key for own_keys, _, _ in entries for key in own_keys]
+    assert len(keys) == len(set(keys)) == len({*plain.own, *plain.backoff} - {()})
+    assert model.weights.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_invalid_utf_8_is_scored_as_if_repaired(spark, table):
+    # Made-up texts with deliberately corrupted bytes, among valid ones with the same ids.
+    raw = [(1, b"a \xff b"), (1, b"a b"), (None, b"\xfe b a"), (None, b"b"), (2, b"a \xff"), (3, b"b b a")]
+    training = [Doc(0, "a \ufffd b a b")]
+    rows = spark.createDataFrame(raw, "doc_id long, text binary").selectExpr("doc_id", "CAST(text AS string)")
+    scores, plain = log_perplexities(rows, train_kneser_ney(table(training))).collect(), PlainKneserNey(training, 3)
+    docs = [Doc(doc_id, text.decode(errors="replace")) for doc_id, text in raw]
+    expected = sorted((str(doc.doc_id), plain.perplexity(doc)) for doc in docs)
+    found = sorted((str(row.doc_id), 10**row.log_perplexity) for row in scores)
+    assert found == [(doc_id, pytest.approx(perplexity, rel=1e-5)) for doc_id, perplexity in expected]
+
+
+@pytest.mark.parametrize("values", [[], [7, 5, 1 << 63, 5, 6, 0], [3 << 62, 1 << 62, 3 << 62, 1 << 62]])
+def test_hashes_are_sorted_stably_whichever_bits_differ(values):
+    hashes, order = arrays.sorted_with_order(np.array(values, np.uint64))
+    assert hashes.tolist() == sorted(values)
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
 def test_each_language_is_held_to_its_own_quantile(table):
     rng = random.Random(4)
     known = [Doc(number, prose(rng, 200)) for number in range(400)]
