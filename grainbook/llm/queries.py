@@ -49,9 +49,9 @@ def repeated_span_removal(spark: SparkSession, source: str) -> DataFrame:
 def trigram_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of four fifths of the corpus."""
     docs, held_out = read_documents(spark, source), F.expr("crc32(CAST(doc_id AS string)) % 5 <=> 1")
-    model = train_trigram_model(docs.where(~held_out))
+    model = train_trigram_model(docs.where(~held_out), keep_training=True)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select(
+    return score_documents(docs.where(held_out), model, with_training=True).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

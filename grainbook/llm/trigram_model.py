@@ -7,6 +7,7 @@ is broadcast. The others travel as their 64-bit hashes, so the lexicon saves byt
 
 An n-gram belongs to the shard of its first two words, or of its first word alone if that is not in the lexicon. A shard
 can thus work out its probabilities by itself, and one request per token tells a block of documents all that it needs.
+Where the training documents are scored too, the parcels that bring their counts also serve as their requests.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from grainbook.llm import corpus, trie
 from grainbook.llm.arrays import mixed, offsets_of, run_starts
@@ -37,6 +39,24 @@ _END, _FIRST_WORD = 0, 1
 _COUNT_FIELDS = ("trigrams", "hashes", "counts")
 _MERGE_CHUNKS = 8
 _MERGE_RECORDS = 1_500_000
+# The columns of a shard's row with its trie, together with those of its replies.
+_BUILT = pa.schema(
+    dict.fromkeys(("sender", "receiver", "tokens"), pa.int64())
+    | dict.fromkeys(("trie", *FIGURES, "rare"), pa.binary())
+    | {"is_crowded": pa.bool_()}
+)
+
+
+@dataclass(frozen=True)
+class TrainingDocuments:
+    """The training documents in blocks with negative numbers, and the replies that they got while the tries were built.
+
+    These cover neither a block's busy pairs nor the ``crowded`` shards, which got too many records to hold them all.
+    """
+
+    blocks: Blocks
+    replies: DataFrame
+    crowded: list[int]
 
 
 @dataclass(frozen=True)
@@ -53,6 +73,7 @@ class TrigramModel:
     n_tokens: int
     n_distinct: int
     discount: float
+    training: TrainingDocuments | None = None
 
 
 def _summed(parts: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +154,21 @@ def _addressed(sender: int, receivers: np.ndarray, trigrams: Trigrams, **fields:
     return mail.add_column(mail.schema.get_field_index("trigrams") + 1, "hashes", as_binary(hashes, sizes))
 
 
+def _is_busy(trigrams: Trigrams, busy_pair: int) -> np.ndarray:
+    """Whether each of a block's sorted, distinct trigrams starts with a busy pair."""
+    pairs = np.flatnonzero(run_starts(trigrams.ids[:, 0]) | run_starts(trigrams.ids[:, 1]))
+    fanouts = np.diff(pairs, append=len(trigrams.ids))
+    return np.repeat(fanouts > busy_pair, fanouts)
+
+
+def _replies(shard: Trie, requests: pa.RecordBatch) -> pa.Table:
+    trigrams, sizes = joined(requests["trigrams"], np.int64)
+    found = shard.look_up(trigrams, joined(requests["hashes"], np.int64)[0])
+    n_rare = np.diff(np.flatnonzero(trigrams >> SHIFTS[0] == RARE).searchsorted(offsets_of(sizes)))
+    rare = as_binary(found.pop("rare").ravel(), 2 * n_rare)
+    return replies(requests, sizes, **found).append_column("rare", rare)
+
+
 def _count_parcels(blocks: Blocks, shards: int, n_common: int) -> DataFrame:
     """Parcels of trigrams with counts. Those of busy pairs are first summed over all blocks, by whole trigram.
 
@@ -142,14 +178,12 @@ def _count_parcels(blocks: Blocks, shards: int, n_common: int) -> DataFrame:
 
     def counted(rows: pa.RecordBatch, busy: bool) -> tuple[Trigrams, np.ndarray]:
         trigrams, order, starts = _trigrams(rows, n_common).distinct()
-        pairs = np.flatnonzero(run_starts(trigrams.ids[:, 0]) | run_starts(trigrams.ids[:, 1]))
-        fanouts = np.diff(pairs, append=len(starts))
-        wanted = np.flatnonzero(np.repeat((fanouts > busy_pair) == busy, fanouts))
+        wanted = np.flatnonzero(_is_busy(trigrams, busy_pair) == busy)
         return trigrams.take(wanted), np.diff(starts, append=len(order))[wanted]
 
-    def addressed(trigrams: Trigrams, counts: np.ndarray) -> pa.RecordBatch:
+    def addressed(trigrams: Trigrams, counts: np.ndarray, sender: int = 0) -> pa.RecordBatch:
         receivers, order = _by_shard(trigrams, shards)
-        return _addressed(0, receivers, trigrams.take(order), counts=counts[order])
+        return _addressed(sender, receivers, trigrams.take(order), counts=counts[order])
 
     def as_records(trigrams: Trigrams, counts: np.ndarray) -> pa.RecordBatch:
         (packed, hashes), n_rare = trigrams.packed(), (trigrams.ids >= n_common).sum(axis=1)
@@ -159,13 +193,14 @@ def _count_parcels(blocks: Blocks, shards: int, n_common: int) -> DataFrame:
         packed, hashes, counts = records.columns
         return addressed(Trigrams.unpacked(packed.to_numpy(), joined(hashes, np.int64)[0], n_common), counts.to_numpy())
 
-    quiet = blocks.map(lambda _, rows: addressed(*counted(rows, busy=False)), schema)
+    quiet = blocks.map(lambda block, rows: addressed(*counted(rows, busy=False), block), schema)
     busy = blocks.map(lambda _, rows: as_records(*counted(rows, busy=True)), "trigram long, hashes binary, count long")
     summed = busy.groupBy("trigram", "hashes").sum("count")
     return quiet.unionByName(map_batches(summed, lambda batches: map(from_records, batches), schema))
 
 
 def _build_tries(blocks: Blocks, shards: int, lexicon: Broadcast, discount: float) -> DataFrame:
+    """A row without a sender for each trie, and the replies of the shards that aren't crowded to negative blocks."""
     n_common = len(lexicon.value[2])
 
     def merged(parts: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,25 +209,37 @@ def _build_tries(blocks: Blocks, shards: int, lexicon: Broadcast, discount: floa
         return *trigrams.packed(), np.add.reduceat(np.concatenate(counts)[order], starts)
 
     def build(key: tuple[pa.Scalar, ...], mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, unmerged = [], 0
+        parts, unmerged, requests, is_crowded = [], 0, [], False
         for batch in mail:
             parts.append([joined(batch[name], np.int64)[0] for name in _COUNT_FIELDS])
             unmerged += len(parts[-1][0])
             if unmerged > _MERGE_RECORDS:
-                parts, unmerged = [merged(parts)], 0
+                parts, unmerged, requests, is_crowded = [merged(parts)], 0, [], True
+            if not is_crowded:
+                requests.append(batch)
         trigrams, hashes, counts = merged(parts)
         payload = trie.build(trigrams, counts, lexicon.value[2], discount, hashes)
-        yield pa.record_batch({"receiver": [key[0].as_py()], "tokens": [counts.sum()], "trie": [payload]})
+        own = {"receiver": key[0].as_py(), "tokens": counts.sum(), "trie": payload, "is_crowded": is_crowded}
+        built, shard = [pa.Table.from_pylist([own], _BUILT)], Trie.mapped(payload)
+        for batch in requests:
+            if len(waiting := batch.filter(batch["sender"].to_numpy() < 0)):
+                built.append(_replies(shard, waiting))
+        yield from pa.concat_tables(built, promote_options="default").to_batches()
 
     # An empty parcel to each shard makes sure that all have a trie.
     empty_fields = (f"X'' AS {name}" for name in _COUNT_FIELDS)
-    nothing = blocks.table.sparkSession.range(shards).selectExpr("id AS receiver", *empty_fields)
-    mail = _count_parcels(blocks, shards, n_common).drop("sender").unionByName(nothing)
-    return mail.groupBy("receiver").applyInArrow(build, "receiver long, tokens long, trie binary")
+    nothing = blocks.table.sparkSession.range(shards).selectExpr("0L AS sender", "id AS receiver", *empty_fields)
+    mail = _count_parcels(blocks, shards, n_common).unionByName(nothing)
+    return mail.groupBy("receiver").applyInArrow(build, from_arrow_schema(_BUILT))
+
 
+def train_trigram_model(
+    docs: DataFrame, *, lexicon_size: int = 1 << 20, discount: float = 0.85, keep_training: bool = False
+) -> TrigramModel:
+    """Learn from every row. A null or empty text is one end, and a table without rows makes every text certain.
 
-def train_trigram_model(docs: DataFrame, *, lexicon_size: int = 1 << 20, discount: float = 0.85) -> TrigramModel:
-    """Learn from every row. A null or empty text is one end, and a table without rows makes every text certain."""
+    With ``keep_training``, ``score_documents`` can also score these rows, without sending most of their trigrams again.
+    """
     if not 0 <= lexicon_size <= WORD_MASK - _FIRST_WORD or not 0 < discount < 1:
         raise ValueError(f"lexicon_size must be at most {WORD_MASK - _FIRST_WORD}, and discount between 0 and 1")
     spark, n_documents = docs.sparkSession, docs.count()
@@ -202,10 +249,19 @@ def train_trigram_model(docs: DataFrame, *, lexicon_size: int = 1 << 20, discoun
     n_distinct, n_words = words.agg(F.count("*"), F.sum("count")).first()
     n_tokens = n_documents + (n_words or 0)
     shards = shard_count(spark, n_tokens)
-    tries = corpus.stored_outcome(
-        spark, lambda: _build_tries(_encoded(docs, lexicon), shards, lexicon, discount), corpus.LARGE_ROWS
-    )
-    return TrigramModel(words, tries, shards, lexicon, n_tokens, n_distinct + (n_documents > 0), discount)
+    if keep_training:
+        blocks = Blocks(_encoded(docs, lexicon).table.withColumn("block", -1 - F.col("block")))
+        built = corpus.stored(_build_tries(blocks, shards, lexicon, discount), corpus.LARGE_ROWS)
+        crowded = [row.receiver for row in built.where("is_crowded").select("receiver").collect()]
+        answers = built.where("sender IS NOT NULL").select("sender", "receiver", *FIGURES, "rare")
+        training = TrainingDocuments(blocks, answers, crowded)
+    else:
+        built = corpus.stored_outcome(
+            spark, lambda: _build_tries(_encoded(docs, lexicon), shards, lexicon, discount), corpus.LARGE_ROWS
+        )
+        training = None
+    tries = built.where("sender IS NULL").select("receiver", "tokens", "trie")
+    return TrigramModel(words, tries, shards, lexicon, n_tokens, n_distinct + (n_documents > 0), discount, training)
 
 
 def _unigram_level(model: TrigramModel) -> np.ndarray:
@@ -233,17 +289,22 @@ def _answers(batches: Batches) -> Batches:
             if is_trie[start]:
                 shard = Trie.mapped(batch["trie"][stop - 1].as_buffer())
             else:
-                requests = batch[start:stop]
-                trigrams, sizes = joined(requests["trigrams"], np.int64)
-                found = shard.look_up(trigrams, joined(requests["hashes"], np.int64)[0])
-                n_rare = np.diff(np.flatnonzero(trigrams >> SHIFTS[0] == RARE).searchsorted(offsets_of(sizes)))
-                rare = as_binary(found.pop("rare").ravel(), 2 * n_rare)
-                yield from replies(requests, sizes, **found).append_column("rare", rare).to_batches()
+                yield from _replies(shard, batch[start:stop]).to_batches()
+
 
+def _routes(
+    block: int, trigrams: Trigrams, shards: int, busy_pair: int, crowded: list[int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_by_shard`` says of a block's distinct trigrams, and in that order whether training has answered each."""
+    receivers, order = _by_shard(trigrams, shards)
+    if block >= 0:
+        return receivers, order, np.zeros(len(order), bool)
+    return receivers, order, ~(_is_busy(trigrams, busy_pair)[order] | np.isin(receivers, crowded))
 
-def _ask_tries(blocks: Blocks, model: TrigramModel) -> DataFrame:
-    """The replies to every block's distinct trigrams. A trie that had many tokens to learn from answers in copies."""
-    shards, waves, n_common = model.shards, WAVES, len(model.lexicon.value[2])
+
+def _ask_tries(blocks: Blocks, model: TrigramModel, crowded: list[int]) -> DataFrame:
+    """The replies that the blocks still lack. A trie that had many tokens to learn from answers in copies."""
+    shards, waves, busy_pair, n_common = model.shards, WAVES, BUSY_PAIR, len(model.lexicon.value[2])
     copies = F.ceil(F.col("tokens") * shards / (2 * model.n_tokens + 1)).alias("copies")
     busy = corpus.stored(model.tries.select("receiver", copies).where("copies > 1"))
     tries = model.tries.select(
@@ -254,8 +315,8 @@ def _ask_tries(blocks: Blocks, model: TrigramModel) -> DataFrame:
 
     def requests(wave: int, block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         trigrams = _trigrams(rows, n_common).distinct()[0]
-        receivers, order = _by_shard(trigrams, shards)
-        is_due = receivers % waves == wave
+        receivers, order, is_answered = _routes(block, trigrams, shards, busy_pair, crowded)
+        is_due = (receivers % waves == wave) & ~is_answered
         return _addressed(block, receivers[is_due], trigrams.take(order[is_due]))
 
     def answered(wave: int) -> DataFrame:
@@ -268,15 +329,21 @@ def _ask_tries(blocks: Blocks, model: TrigramModel) -> DataFrame:
     return union_all(map(answered, range(waves)))
 
 
-def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
+def _scores(docs: DataFrame, model: TrigramModel, training: TrainingDocuments | None) -> DataFrame:
     blocks, shards, discount = _encoded(docs, model.lexicon), model.shards, model.discount
+    busy_pair, crowded, early_replies = BUSY_PAIR, [], []
+    if training:
+        blocks, crowded = Blocks(blocks.table.unionByName(training.blocks.table)), training.crowded
+        # A block reads its replies in the order of their senders, so these come before all others.
+        early_replies = [training.replies.withColumn("sender", F.col("sender") - shards)]
     total = model.n_tokens + 0.5 * (model.n_distinct + 1)
     unigram_level = docs.sparkSession.sparkContext.broadcast(_unigram_level(model))
 
-    def score(_: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
+    def score(block: int, rows: pa.RecordBatch, mail: pa.Table) -> pa.Table:
         in_text = _trigrams(rows, len(unigram_level.value))
         trigrams, order, firsts = in_text.distinct()
-        asked = _by_shard(trigrams, shards)[1]
+        _, by_shard, is_answered = _routes(block, trigrams, shards, busy_pair, crowded)
+        asked = np.concatenate((by_shard[is_answered], by_shard[~is_answered]))
         in_replies, own = np.empty_like(asked), np.empty_like(order)
         in_replies[asked] = np.arange(len(asked))
         own[order] = np.repeat(in_replies, np.diff(firsts, append=len(order)))
@@ -305,13 +372,17 @@ def _scores(docs: DataFrame, model: TrigramModel) -> DataFrame:
         )
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return blocks.receive(_ask_tries(blocks, model), score, schema)
+    return blocks.receive(union_all([*early_replies, _ask_tries(blocks, model, crowded)]), score, schema)
 
 
-def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: TrigramModel, *, with_training: bool = False) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, the ``n_known`` that the model has seen, and two log10 probabilities.
 
     ``base_score`` takes each token by itself, and ``score`` after its predecessors. A null or empty text is one end,
-    repeated rows get equal results, and other columns are ignored.
+    repeated rows get equal results, and other columns are ignored. ``with_training`` adds the results of the rows that
+    the model has learnt from, which is cheaper than having them in ``docs``.
     """
-    return corpus.stored_outcome(docs.sparkSession, lambda: _scores(docs, model))
+    if with_training and not model.training:
+        raise ValueError("with_training needs a model that was trained with keep_training")
+    training = model.training if with_training else None
+    return corpus.stored_outcome(docs.sparkSession, lambda: _scores(docs, model, training))

@@ -3,6 +3,7 @@ import mmap
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import numpy as np
@@ -11,12 +12,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from grainbook.llm import elias_fano, trie
+from grainbook.llm import elias_fano, trie, trigram_model
 from grainbook.llm.duckdb_sql import UNIGRAM_SCORES_SQL
 from grainbook.llm.queries import trigram_scores
 from grainbook.llm.trigram_model import score_documents, train_trigram_model
 from tests.llm.corpora import Doc, bag, sample_docs, words
 from tests.support.compare import assert_same_rows
+from tests.support.meters import bytes_shuffled
 
 END, RARE, DISCOUNT = " end", " rare", 0.85
 
@@ -103,6 +105,25 @@ def test_the_size_of_the_lexicon_changes_no_score(table, lexicon_size):
     assert_same_rows(scores, plain_scores(training, docs, 1 << 20))
 
 
+def test_kept_training_documents_get_their_scores_from_crowded_shards_too(table, docs, in_small_parts, monkeypatch):
+    monkeypatch.setattr(trigram_model, "_MERGE_RECORDS", 6000)
+    docs = [*docs, *(Doc(1000 + n, " ".join(f"of the w{n * step}" for step in range(200))) for n in range(70))]
+    odd = [Doc(None, "a b c"), Doc(2000, None), Doc(2001, ""), Doc(2002, "a b"), Doc(2002, "a b"), Doc(2002, "b a")]
+    training, others = [*docs[10:], *odd], [*docs[:10], *odd]
+    model = train_trigram_model(table(training), lexicon_size=300, keep_training=True)
+    assert 0 < len(model.training.crowded) < model.shards
+    scores = score_documents(table(others), model, with_training=True)
+    assert_same_rows(scores, plain_scores(training, [*others, *training], 1 << 20))
+
+
+def test_the_trigrams_of_the_training_documents_are_shuffled_once(spark, table, tmp_path):
+    rng, n_docs, length = random.Random(4), 500, 1000
+    # Made-up texts of random words, in which hardly a trigram comes twice.
+    docs = [Doc(number, " ".join(f"w{rng.randrange(500)}" for _ in range(length))) for number in range(n_docs)]
+    table(docs).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bytes_shuffled(spark, lambda: trigram_scores(spark, str(tmp_path))) < 13 * n_docs * length
+
+
 def test_a_trie_tells_apart_more_words_than_there_are_short_ids():
     rng, n_common = np.random.default_rng(1), trie.RARE
     ids = n_common + rng.integers(-10, 30, (6000, 3), dtype=np.int32)
@@ -130,6 +151,13 @@ def test_empty_tables(table):
     assert bag(score_documents(table([Doc(1, "a b")]), model), "*") == {(1, 3, 0, 0.0, 0.0): 1}
 
 
+def test_empty_training_documents_can_be_kept_and_only_kept_ones_can_be_scored(table):
+    model = train_trigram_model(table([]), keep_training=True)
+    assert bag(score_documents(table([Doc(1, "a b")]), model, with_training=True), "*") == {(1, 3, 0, 0.0, 0.0): 1}
+    with pytest.raises(ValueError, match="keep_training"):
+        score_documents(table([]), replace(model, training=None), with_training=True)
+
+
 def test_settings_are_checked(table):
     with pytest.raises(ValueError, match="lexicon_size"):
         train_trigram_model(table([]), lexicon_size=1 << 21)
