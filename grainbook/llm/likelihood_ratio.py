likelihood_ratio_quality: shuffle only texts that may have copies

Symptom: likelihood_ratio_quality shuffled 751 MB for 0.51 GB of text.
Evidence: Fitting the limit shuffled every trusted text twice (401 MB), to merge copies and to group each text's grams.
Fix: Only texts whose hash may repeat are shuffled for the limit, and a text's grams are counted by sorting them within its row.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1108 -> 1224 s, shuffle 0.56 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.38 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 200 -> 173 MB; at 6 GB of input CPU 8700 -> 8527 s, shuffle 5.03 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 20.98 -> 23.83 GB, longest task 110 -> 115 s, peak JVM execution memory of a task 1223 -> 173 MB; with hot keys, at 0.6 GB of input CPU 599 -> 610 s, shuffle 0.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.69 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -2,7 +2,8 @@
 
 After Xie et al., "Data Selection for Language Models via Importance Resampling" (NeurIPS 2023). Words and word pairs
 are hashed into a fixed number of buckets, and each corpus is a multinomial over the buckets. Everything runs in the
-JVM: fitting shuffles the trusted texts and one count per bucket and task, and scoring shuffles nothing.
+JVM. Fitting shuffles one count per bucket and task, a hash of each trusted text, and those of them that may have
+copies. Scoring shuffles nothing.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,34 @@ def _with_grams(docs: DataFrame, *carried: Column) -> DataFrame:
     )
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once, with its ``content`` and number of ``copies``. Only those that may have copies are shuffled."""
+    texts = docs.select(corpus.content(), corpus.text())
+    repeated = corpus.stored(texts.groupBy("content").count().where("count > 1").select("content"))
+    may_repeat = corpus.sieve(repeated, F.col("content"))
+    merged = texts.where(may_repeat).groupBy("content", "text").agg(F.count("*").alias("copies"))
+    return texts.where(~may_repeat).withColumn("copies", F.lit(1)).unionByName(merged)
+
+
+def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """For each text and ``bucket``, its number of ``grams`` there: the length of a run in the text's sorted buckets."""
+    in_text = F.transform(F.concat("unigrams", "bigrams"), lambda gram: F.pmod(gram, buckets))
+    ordered, size = F.col("ordered"), F.size("ordered")
+    bounds = F.filter(F.sequence(F.lit(0), size), lambda n: ~F.get(ordered, n).eqNullSafe(F.get(ordered, n - 1)))
+    n_runs = F.greatest(F.size("bounds") - 1, F.lit(0))
+    runs = F.zip_with(
+        F.slice("bounds", 1, n_runs),
+        F.slice("bounds", 2, n_runs),
+        lambda start, stop: F.struct(ordered[start].alias("bucket"), (stop - start).alias("grams")),
+    )
+    return (
+        _with_grams(texts, F.col("content"), F.col("copies"))
+        .withColumn("ordered", F.sort_array(in_text))
+        .withColumn("bounds", bounds)
+        .select("content", "copies", F.inline(runs))
+    )
+
+
 def _fitted_limit(trusted: DataFrame, shares: DataFrame, buckets: int) -> DataFrame:
     """One value: -0.3, raised towards the lowest ratio that a trusted text gets if it and its copies aren't learnt.
 
@@ -40,15 +69,7 @@ def _fitted_limit(trusted: DataFrame, shares: DataFrame, buckets: int) -> DataFr
     the lowest text's gain over the floor, the ratio of a gram that no trusted text has. That part is the square of the
     trusted counts' share in the model, since good and bad texts lie the further apart the more those counts weigh.
     """
-    # Copies meet in one task, so the grams need no shuffle.
-    texts = trusted.select(corpus.content(), corpus.text()).groupBy("content", "text").agg(F.count("*").alias("copies"))
-    texts = texts.repartition(corpus.shuffle_partitions(trusted.sparkSession), "content")
-    grams = _with_grams(texts, F.col("content"), F.col("copies")).select(
-        "content", "copies", F.explode(F.concat("unigrams", "bigrams")).alias("gram")
-    )
-    own = grams.groupBy("content", F.pmod("gram", buckets).alias("bucket")).agg(
-        F.sum("copies").alias("own"), F.count("*").alias("grams")
-    )
+    own = _bucket_counts(_distinct_texts(trusted), buckets).withColumn("own", F.col("copies") * F.col("grams"))
     above_floor = F.log1p((F.col("trusted") - F.col("own")) / (buckets * F.col("raw_share")))
     mean_gain = F.sum(F.col("own") * above_floor) / F.sum("own")
     by_text = own.join(F.broadcast(shares), "bucket").groupBy("content", "n_trusted")

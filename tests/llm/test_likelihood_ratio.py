@@ -74,6 +74,43 @@ def test_the_limit_does_not_jump_at_some_number_of_trusted_texts(table):
     assert above > -0.2 and below == pytest.approx(above, abs=0.02)
 
 
+def plain_limit(spark, raw: list[Doc], good: list[Doc], buckets: int) -> float:
+    def grams(text: str | None) -> list[tuple]:
+        own = words(text)
+        return [*((word, None) for word in own), *zip(own, own[1:])]
+
+    known = spark.createDataFrame(list({gram for doc in raw for gram in grams(doc.text)}), "a string, b string")
+    hashed = f"pmod(if(b IS NULL, xxhash64(a), xxhash64(xxhash64(a), xxhash64(b))), {buckets})"
+    bucket = {(a, b): number for a, b, number in known.selectExpr("a", "b", hashed).collect()}
+    in_raw, in_good = (Counter(bucket[gram] for doc in docs for gram in grams(doc.text)) for docs in (raw, good))
+    gains = []
+    for text, copies in Counter(doc.text for doc in good if len(words(doc.text)) >= 10).items():
+        own = Counter(map(bucket.get, grams(text)))
+        prior = {n: buckets * (in_raw[n] + 1) / (in_raw.total() + buckets) for n in own}
+        gains.append(sum(own[n] * math.log1p((in_good[n] - copies * own[n]) / prior[n]) for n in own) / own.total())
+    total = in_good.total()
+    lowest = min(gains) * (1 - (total / (total + buckets)) ** 2) - math.log1p(total / buckets)
+    return -0.3 + max(lowest + 0.3, 0) * (len(gains) - 1) / (len(gains) + 1)
+
+
+def test_the_limit_leaves_out_a_text_with_all_its_copies_whatever_their_ids(spark, table):
+    rng = random.Random(6)
+    good = [Doc(number, " ".join(rng.choices("abcd", k=50))) for number in range(60)]
+    good += [Doc(number, "a b c d d e " * 5) for number in (1, 70, 70, None)]
+    good += [good[0], Doc(71, None), Doc(72, ""), Doc(73, " "), Doc(None, "a")]
+    raw = good + [Doc(number, prose(rng, 50)) for number in range(100, 160)]
+    limit = fit_log_ratios(table(raw), table(good), buckets=8192).first().min_log_ratio
+    assert limit > -0.3 and limit == pytest.approx(plain_limit(spark, raw, good, 8192), rel=1e-12)
+
+
+def test_trusted_texts_without_copies_are_not_shuffled_to_fit_the_limit(spark, table):
+    rng = random.Random(7)
+    # Made-up texts of random digits, which a shuffle can't compress.
+    docs = [Doc(number, rng.randbytes(1500).hex(" ", 100)) for number in range(500)]
+    rows = table([*docs, *docs[:1] * 100])
+    assert bytes_shuffled(spark, lambda: fit_log_ratios(rows, rows, buckets=256)) < sum(len(d.text) for d in docs) / 4
+
+
 def test_every_trusted_document_is_learnt_from(spark, tmp_path):
     ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
     ids.selectExpr("doc_id", "if(doc_id < 55000, 'a', 'b') AS text").write.parquet(f"{tmp_path}/documents.parquet")
